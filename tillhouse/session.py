@@ -1,0 +1,62 @@
+"""Creating a Spark session and sharing it between independent pieces of work."""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression slows plan building fivefold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+MAX_CONCURRENT_JOBS = 9
+
+T = TypeVar("T")
+R = TypeVar("R")
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return a session with the recommended settings. Every job also runs on any other session."""
+    builder = SparkSession.builder.appName("tillhouse")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the SQL settings that the caller has not chosen, until the block ends."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run ``action`` on all items at once, so that their Spark jobs fill the cluster together.
+
+    Results come in the order of the items. If any action fails, the others still run to their
+    end before the first error is raised.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run unrelated actions at once and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)
