@@ -1,0 +1,44 @@
+"""A lasting, append-only list of small records."""
+
+import json
+
+from pyspark.sql import SparkSession
+
+from tillhouse.sources import files
+
+
+class Journal:
+    """JSON records in a folder, numbered from 1 without gaps. It has one writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._seen = 0
+
+    def append(self, record: dict) -> None:
+        """Add a record; it becomes visible whole or not at all."""
+        files.create_text(self._spark, self._path(self._count() + 1), json.dumps(record))
+
+    def latest(self) -> dict | None:
+        """The newest record, if there is any."""
+        count = self._count()
+        return self._record(count) if count else None
+
+    def records(self) -> list[dict]:
+        """All records, oldest first."""
+        return [self._record(number) for number in range(1, self._count() + 1)]
+
+    def _count(self) -> int:
+        # A stream adds a record per batch, so the folder is listed once and probed from then on.
+        if not self._seen:
+            self._seen = len(files.list_names(self._spark, self._folder))
+        else:
+            while files.exists(self._spark, self._path(self._seen + 1)):
+                self._seen += 1
+        return self._seen
+
+    def _record(self, number: int) -> dict:
+        return json.loads(files.read_text(self._spark, self._path(number)))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:08d}.json"

@@ -1,0 +1,56 @@
+"""Working space in the cluster's shared folder, where data outlives any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """Where a job stores its results: the ``chosen`` folder, or a new one in the shared folder."""
+    return chosen or f"{shared_folder(spark)}/tillhouse/output-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder for intermediate data, removed when the application ends."""
+    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/tillhouse")
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage by writing it to the shared folder.
+
+    Compared with a checkpoint, Parquet lets later steps prune columns and tells the optimizer the
+    true size, so that estimates do not compound over the passes of a loop.
+    """
+    spark = frame.sparkSession
+    return _written(spark, frame, f"{scratch_folder(spark)}/rows")
+
+
+@contextmanager
+def staged(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for one block only, so that an endless stream leaves nothing behind."""
+    with files.temporary_path(spark, f"{shared_folder(spark)}/tillhouse") as path:
+        yield _written(spark, frame, path)
+
+
+def _written(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
