@@ -72,7 +72,7 @@ def read_files(spark: SparkSession, folder: str, streaming: bool = False) -> Dat
 
 
 def split_records(csv_files: DataFrame) -> DataFrame:
-    """One row per record, skipping empty lines. The header itself is ``record_no`` 0.
+    """One row per record, skipping empty lines. Every file has a header as ``record_no`` 0.
 
     Besides the ``record`` text, rows hold their ``source_name``, ``file_id``, ``header`` and
     ``fields``, and whether they are ``overlong``, that is, have more fields than their header.
@@ -80,15 +80,13 @@ def split_records(csv_files: DataFrame) -> DataFrame:
     text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
     return (
         csv_files.select(
-            # The name was escaped once for the folder and once more for the file's address.
-            F.expr("url_decode(url_decode(regexp_extract(path, 'source=([^/]*)/[^/]*$')))").alias(
-                "source_name"
-            ),
+            F.url_decode(F.regexp_extract("path", "source=([^/]*)/[^/]*$", 1)).alias("source_name"),
             F.regexp_extract("path", r"(-?\d+)\.csv$", 1).try_cast("bigint").alias("file_id"),
             F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"),
         )
         .withColumn("header", F.transform(_fields_of(F.get("records", 0)), _unescaped))
-        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (record_no, record)")
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
+        .fillna({"record_no": 0})
         # Spreads a large file over many tasks, and gathers small ones into well-sized outputs.
         .hint("rebalance", "file_id", "record_no")
         .withColumn("fields", _fields_of(F.col("record")))
