@@ -80,6 +80,11 @@ def column(frame: DataFrame, expression) -> list:
     return [row[0] for row in frame.select(expression).collect()]
 
 
+def failing(frame: DataFrame) -> DataFrame:
+    """The same rows, but computing them fails part of the way through."""
+    return frame.where("if(pmod(hash(*), 10) = 0, raise_error('planted'), true)")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings until the block ends."""

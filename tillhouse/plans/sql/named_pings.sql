@@ -2,8 +2,8 @@ SELECT
     line_no,
     geolocation_zip_code_prefix AS raw_zip,
     lpad(raw_zip, greatest(5, length(raw_zip))::INT, '0') AS zip,
-    if(isnan(geolocation_lat), NULL, geolocation_lat) AS lat,
-    if(isnan(geolocation_lng), NULL, geolocation_lng) AS lng,
+    if(geolocation_lat::VARCHAR LIKE '%nan', NULL, geolocation_lat) AS lat,
+    if(geolocation_lng::VARCHAR LIKE '%nan', NULL, geolocation_lng) AS lng,
     geolocation_city AS spelling,
     normalized,
     CASE

@@ -52,7 +52,7 @@ FROM (
     FROM (
         SELECT product_id, COLUMNS('_(g|cm)$') FROM completed_products
         EXCEPT
-        SELECT product_id, if(isnan(COLUMNS('_(g|cm)$')), NULL, COLUMNS('_(g|cm)$'))
+        SELECT product_id, if(COLUMNS('_(g|cm)$')::VARCHAR LIKE '%nan', NULL, COLUMNS('_(g|cm)$'))
         FROM raw_products
     )
     UNION ALL
