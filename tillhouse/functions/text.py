@@ -2,12 +2,10 @@
 
 import unicodedata
 from functools import cache
+from itertools import groupby
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillhouse.functions.columns import ColumnOrName, as_column
 
@@ -16,6 +14,8 @@ ZIP_WIDTH = 5
 # All Unicode white space; the ideographic space is the last. Spark's trim knows only U+0020.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3000 + 1))))
 
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 # Combining marks occur only in the first two Unicode planes.
 _END_OF_MARKS = 0x20000
 
@@ -34,17 +34,13 @@ def normalize_label(column: ColumnOrName) -> Column:
 def fold_accents(column: ColumnOrName) -> Column:
     """Decompose text (NFKD) and remove its combining marks: 'São' gives 'Sao', '2º' gives '2o'.
 
-    Spark has no Unicode normalization, so this runs two Arrow kernels in a Python worker. On a
-    large table, aggregate first and fold the distinct spellings.
+    Spark has no function for this but ships ICU, which is called for text that is not plain ASCII.
+    Filters are not pushed below such a call, so apply them first.
     """
-    marks = _combining_marks()
-
-    # A nested function is sent by value, so executors need not have this package installed.
-    @F.arrow_udf(StringType())
-    def without_accents(text: pa.Array) -> pa.Array:
-        return pc.replace_substring_regex(pc.utf8_normalize(text, "NFKD"), marks, "")
-
-    return without_accents(column)
+    text = as_column(column)
+    decomposed = F.reflect(F.lit(_ICU_NORMALIZER), F.lit("decompose"), text, F.lit(True))
+    folded = F.regexp_replace(decomposed, _combining_mark(), "")
+    return F.when(F.octet_length(text) > F.length(text), folded).otherwise(text)
 
 
 def normalize_name(column: ColumnOrName) -> Column:
@@ -64,6 +60,11 @@ def words(column: ColumnOrName) -> Column:
 
 
 @cache
-def _combining_marks() -> str:
-    marks = filter(unicodedata.combining, map(chr, range(_END_OF_MARKS)))
-    return f"[{''.join(marks)}]"
+def _combining_mark() -> str:
+    """A pattern for characters of nonzero combining class. Java's "mark" also takes vowel signs."""
+    ranges = []
+    for is_mark, run in groupby(range(_END_OF_MARKS), lambda c: unicodedata.combining(chr(c)) > 0):
+        if is_mark:
+            codes = list(run)
+            ranges.append(rf"\x{{{codes[0]:x}}}-\x{{{codes[-1]:x}}}")
+    return rf"(?=\P{{ASCII}})[{''.join(ranges)}]"
