@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.marketplace import MESSAGES, SKIPPED_BY_DAYLIGHT_SAVING, awkward_marketplace
 from tests.support import assert_rows, column, failing, settings
 from tillhouse.schemas import COLUMNS, ddl
-from tillhouse.session import fallback_settings, map_concurrently
+from tillhouse.session import map_concurrently, session_with_defaults
 from tillhouse.sources import drops, workspace
 from tillhouse.sources.csv import MISSING_TOKENS, read_csv, write_csv
 from tillhouse.sources.literals import literal_frame
@@ -185,11 +185,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_fallback_settings_yield_to_the_callers_and_are_undone(spark):
+def test_session_defaults_yield_to_the_callers_settings_and_leave_them_alone(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.streaming.minBatchesToRetain"
-    with fallback_settings(spark, {chosen: "3", unset: "3"}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "3")
+    with settings(spark, {chosen: "5"}):
+        sibling = session_with_defaults(spark, {chosen: "3", unset: "3"})
+    assert (sibling.conf.get(chosen), sibling.conf.get(unset)) == ("5", "3")
     assert spark.conf.get(unset, None) is None
+    assert spark.getActiveSession().conf.get(unset, None) is None
 
 
 def test_concurrent_work_finishes_before_an_error_is_raised(spark):

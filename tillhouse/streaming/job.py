@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.lake import Lake
 from tillhouse.schemas import COLUMNS, ddl
-from tillhouse.session import fallback_settings
+from tillhouse.session import session_with_defaults
 from tillhouse.sources import files
 from tillhouse.sources.workspace import staged
 
@@ -20,6 +20,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Adaptive execution cannot merge these tasks, and Spark's defaults give far too many per batch.
+_TASK_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 
 class StreamJob(ABC):
     """A stream from the folders ``inbox/INPUT`` into tables of a lake.
@@ -36,6 +42,8 @@ class StreamJob(ABC):
         self.spark = lake.spark
         self.inbox = inbox
         self.lake = lake
+        per_core = dict.fromkeys(_TASK_COUNTS, str(self.spark.sparkContext.defaultParallelism))
+        self.streams = session_with_defaults(self.spark, STATE_SETTINGS | per_core)
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -54,18 +62,14 @@ class StreamJob(ABC):
         for name in self.inputs:
             files.make_folder(self.spark, f"{self.inbox}/{name}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # Adaptive execution cannot merge the partitions of state, so Spark's default 200 is unfit.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
-        with fallback_settings(self.spark, settings):
-            return (
-                self.changes()
-                .writeStream.outputMode(self.output_mode)
-                .foreachBatch(self._handle)
-                .option("checkpointLocation", f"{self.lake.folder}/streams/{self.name}")
-                .trigger(**trigger)
-                .start()
-            )
+        return (
+            self.changes()
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._handle)
+            .option("checkpointLocation", f"{self.lake.folder}/streams/{self.name}")
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self) -> None:
         """Take in the files that have arrived since the last run, then stop."""
@@ -77,7 +81,7 @@ class StreamJob(ABC):
 
     def watch(self, name: str) -> DataFrame:
         """The rows of the Parquet files that arrive for an input, with its declared columns."""
-        reader = self.spark.readStream.schema(ddl(COLUMNS[name]))
+        reader = self.streams.readStream.schema(ddl(COLUMNS[name]))
         return reader.parquet(f"{self.inbox}/{name}", recursiveFileLookup=True)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
