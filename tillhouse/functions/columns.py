@@ -1,5 +1,7 @@
 """Conventions for column arguments and missing values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def as_one_text(names: Sequence[str]) -> Column:
+    """A never-null text that is equal for two rows exactly if these columns are, nulls included."""
+    texts = (f"string({quoted(name)})" for name in names)
+    parts = (f"coalesce(concat({text}, ':', octet_length({text}), ';'), '-')" for text in texts)
+    return F.expr(f"concat({', '.join(parts)})")
+
+
 def floating_columns(frame: DataFrame) -> list[str]:
     """Name the columns that can hold NaN."""
     return [name for name, data_type in frame.dtypes if data_type in ("float", "double")]

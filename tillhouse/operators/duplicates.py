@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted
-from tillhouse.operators.skew import balanced_join
+from tillhouse.functions.columns import as_one_text, quoted
+from tillhouse.operators.skew import MAX_HOT_KEYS, is_small
+
+HOT_COPIES = 2_000
 
 
 def drop_exact_duplicates(frame: DataFrame, ordinal: str | None = None) -> DataFrame:
@@ -22,25 +24,25 @@ def drop_exact_duplicates(frame: DataFrame, ordinal: str | None = None) -> DataF
     return firsts.selectExpr(*map(quoted, frame.columns))
 
 
-def flag_repeated(
-    frame: DataFrame, keys: Sequence[str], flag: str, keys_like: DataFrame | None = None
-) -> DataFrame:
+def flag_repeated(frame: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Flag every row whose key occurs more than once, the first too. Nulls are equal.
 
-    ``keys_like`` is as for :func:`balanced_join`.
+    If the flag goes unused, Spark drops all the work for it from the plan.
     """
-    # Never-null stand-ins allow a plain equality join, which Spark drops if the flag goes unused.
-    stand_ins = {
-        f"_key_{position}": F.expr(f"coalesce(concat(string({quoted(key)}), '.'), '')")
-        for position, key in enumerate(keys)
-    }
-    keyed = frame.withColumns(stand_ins)
-    repeated = keyed.groupBy(*stand_ins).agg(F.expr("count(*) AS _copies")).where("_copies > 1")
-    probed = None if keys_like is None else keys_like.withColumns(stand_ins)
+    keyed = frame.withColumn("_key", as_one_text(keys))
+    repeated = keyed.groupBy("_key").agg(F.expr("count(*) AS _copies")).where("_copies > 1")
+    known_hot = F.lit(False)
+    if not is_small(frame):
+        heavy = repeated.where(f"_copies >= {HOT_COPIES}")
+        heaviest = heavy.orderBy(F.desc("_copies"), "_key").limit(MAX_HOT_KEYS)
+        known_hot = F.array_contains(heaviest.agg(F.collect_list("_key")).scalar(), F.col("_key"))
+    # The rows of a hot key need no lookup, so they pass through the join under scattered keys.
     return (
-        balanced_join(keyed, repeated, list(stand_ins), "left", probed)
-        .withColumn(flag, F.expr("_copies IS NOT NULL"))
-        .drop("_copies", *stand_ins)
+        keyed.withColumn("_hot", known_hot)
+        .withColumn("_key", F.expr("if(_hot, string(spark_partition_id()), _key)"))
+        .join(repeated, "_key", "left")
+        .withColumn(flag, F.expr("_hot <=> true OR _copies IS NOT NULL"))
+        .drop("_key", "_hot", "_copies")
     )
 
 

@@ -136,6 +136,6 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
         review_versions(raw)
         .transform(keep_latest, ["review_id"], REVIEW_VERSION_ORDER)
         .transform(fill_constant, dict.fromkeys(REVIEW_TEXTS, ""))
-        .transform(flag_repeated, ["order_id"], "order_has_multiple_reviews", keys_like=raw)
+        .transform(flag_repeated, ["order_id"], "order_has_multiple_reviews")
         .select(*raw.columns, "order_has_multiple_reviews", "has_comment")
     )

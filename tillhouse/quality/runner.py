@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import distinct_list
-from tillhouse.functions.columns import nan_as_null, quoted
+from tillhouse.functions.columns import as_one_text, nan_as_null, quoted
 from tillhouse.operators.profiling import union_all
 from tillhouse.quality.rules import (
     ForeignKeyRule,
@@ -112,8 +112,8 @@ def _row_balances(table: Reader, checks: Sequence[Check]) -> Iterator[DataFrame]
 def _repeated_keys(table: Reader, checks: Sequence[Check]) -> Iterator[DataFrame]:
     def keys_of(check: Check) -> DataFrame:
         frame = table(check.table)
-        parts = ", ".join(f"string({quoted(name)})" for name in check.rule.columns or frame.columns)
-        return frame.selectExpr(f"{check.number} AS check_no", f"array({parts}) AS key")
+        key = as_one_text(check.rule.columns or frame.columns)
+        return frame.select(F.expr(f"{check.number} AS check_no"), key.alias("key"))
 
     if checks:
         keys = union_all(map(keys_of, checks))

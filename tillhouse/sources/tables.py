@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.predicates import all_of
 from tillhouse.operators.duplicates import keep_latest
+from tillhouse.operators.skew import balanced_join
 from tillhouse.sources import files
 from tillhouse.sources.journal import Journal
 
@@ -165,7 +166,8 @@ class KeyedTable:
             rows = self._table.read(replace(version, folders=folders))
             if among is None:
                 return rows
-            return rows.join(among, among.columns, "left_semi").select(*rows.columns)
+            wanted = balanced_join(rows, among.distinct(), among.columns, "left_semi")
+            return wanted.select(*rows.columns)
 
         current = rows_in(version.folders[:1])
         if pending := version.folders[1:]:

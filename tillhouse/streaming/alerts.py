@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import normalize_label
+from tillhouse.session import run_concurrently
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
 
@@ -37,10 +38,8 @@ class OverdueOrders(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         clock = self.lake.table(f"{self.name}_clock")
-        times = clock.read().union(batch.select("now")) if clock.exists() else batch
-        clock.replace(times.selectExpr("max(now) AS now"), batch_id=batch_id)
-
         watch_list = self.lake.table(f"{self.name}_watch_list")
+        times = clock.read().union(batch.select("now")) if clock.exists() else batch
         at_risk = batch.selectExpr(
             "order_id",
             "approved_at",
@@ -49,8 +48,11 @@ class OverdueOrders(StreamJob):
         ).where("deadline IS NOT NULL AND (resolved_at IS NULL OR resolved_at > deadline)")
         if watch_list.exists():
             at_risk = watch_list.read().join(batch, "order_id", "left_anti").unionByName(at_risk)
-        watch_list.replace(at_risk, batch_id=batch_id)
-
+        run_concurrently(
+            self.spark,
+            lambda: clock.replace(times.selectExpr("max(now) AS now"), batch_id=batch_id),
+            lambda: watch_list.replace(at_risk, batch_id=batch_id),
+        )
         overdue = watch_list.read().where(F.col("deadline") < clock.read().scalar())
         self.lake.table(self.name).replace(overdue, batch_id=batch_id)
 

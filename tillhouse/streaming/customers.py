@@ -6,6 +6,7 @@ from tillhouse.functions.text import zero_pad
 from tillhouse.jobs.ingest import accepted_records, judge_records, rejected_records
 from tillhouse.plans.lake import Lake
 from tillhouse.schemas import COLUMNS
+from tillhouse.session import run_concurrently
 from tillhouse.sources import drops
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.workspace import scratch_folder
@@ -25,8 +26,12 @@ class CustomerFiles(StreamJob):
         return judged.withColumn("customer_zip_code_prefix", zero_pad("customer_zip_code_prefix"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.lake.table(self.name).append(accepted_records(batch), batch_id)
-        self.lake.table(f"{self.name}_quarantine").append(rejected_records(batch), batch_id)
+        customers, quarantine = map(self.lake.table, (self.name, f"{self.name}_quarantine"))
+        run_concurrently(
+            self.spark,
+            lambda: customers.append(accepted_records(batch), batch_id),
+            lambda: quarantine.append(rejected_records(batch), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.lake.read(self.name)

@@ -66,7 +66,7 @@ class DeliveryReviews(StreamJob):
 
     Spark's outer stream-stream join needs a watermark, which would drop late rows and hold back
     the newest deliveries. So the stream only removes repeats. Each batch is joined with the stored
-    history of both sides, and a match replaces its order's row without a review.
+    history of both sides around its own times, and a match replaces its order's row without one.
     """
 
     name = "delivery_reviews"
@@ -93,14 +93,16 @@ class DeliveryReviews(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # History is written last: a repeated batch must not find itself among the earlier ones.
         if self._history.exists():
-            earlier = self._history.read()
+            earlier = self._history.read().where(_within_reach_of(batch))
             found = _matches(batch, earlier).union(_matches(earlier.unionByName(batch), batch))
         else:
             found = _matches(batch, batch)
         with staged(self.spark, found.select(*batch.columns)) as matches:
             answered = matches.select("order_id").distinct()
-            waiting = batch.where("review_id IS NULL").join(answered, "order_id", "left_anti")
-            self._pairs.merge(matches.unionByName(waiting), deletes=answered, batch_id=batch_id)
+            delivered = batch.where("review_id IS NULL")
+            rows = matches.unionByName(delivered.join(answered, "order_id", "left_anti"))
+            no_longer_waiting = answered.join(delivered, "order_id", "left_anti")
+            self._pairs.merge(rows, deletes=no_longer_waiting, batch_id=batch_id)
         self._history.append(batch, batch_id)
 
     def result(self) -> DataFrame:
@@ -129,6 +131,16 @@ def _per_order(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach_of(batch: DataFrame) -> str:
+    """A condition on plain times, by which Parquet skips history that the batch cannot match."""
+    time, window = "coalesce(delivered_at, answered_at)", f"INTERVAL {ANSWER_WINDOW_HOURS} HOURS"
+    first, last = batch.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
+    if first is None:
+        return "false"
+    span = f"BETWEEN TIMESTAMP_NTZ '{first}' - {window} AND TIMESTAMP_NTZ '{last}' + {window}"
+    return f"delivered_at {span} OR answered_at {span}"
+
+
 def _matches(with_deliveries: DataFrame, with_answers: DataFrame) -> DataFrame:
     deliveries = with_deliveries.where("review_id IS NULL").select("order_id", "delivered_at")
     answers = with_answers.where("review_id IS NOT NULL").drop("delivered_at")

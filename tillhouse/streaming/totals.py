@@ -11,6 +11,7 @@ from tillhouse.functions.text import normalize_label
 from tillhouse.functions.times import hour_of
 from tillhouse.plans.lake import Catalog, Lake
 from tillhouse.plans.views import product_categories
+from tillhouse.session import run_concurrently
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.workspace import materialize
 from tillhouse.streaming.job import StreamJob
@@ -76,14 +77,18 @@ class HourlyOrderActivity(StreamJob):
         return self.watch("order_updates").dropDuplicates(["update_id"]).withColumn("late", late)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.lake.table("late_order_updates").append(batch.where("late").drop("late"), batch_id)
+        hours, late_updates = map(self.lake.table, (self.name, "late_order_updates"))
         amounts = batch.select(
             hour_of("changed_at").alias("hour_start"),
             normalize_label("order_status").alias("order_status"),
             F.expr("bigint(NOT late) AS on_time_updates"),
             F.expr("bigint(late) AS late_updates"),
         )
-        add_to_totals(self.lake.table(self.name), amounts, ["hour_start", "order_status"], batch_id)
+        run_concurrently(
+            self.spark,
+            lambda: add_to_totals(hours, amounts, ["hour_start", "order_status"], batch_id),
+            lambda: late_updates.append(batch.where("late").drop("late"), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.lake.read(self.name)
