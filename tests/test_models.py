@@ -235,8 +235,9 @@ def test_planted_themes_are_found_with_their_ratings(spark, tmp_path):
     ]
     odd = [row for row in awkward_marketplace()["raw_reviews"] if not (row[4] or "").strip()]
     data_dir = write_tables(tmp_path, raw_reviews=rows + odd)
-    unhappy, happy = topics.review_topics(spark, data_dir, topics=2).orderBy("mean_score").collect()
+    unhappy, happy = topics.review_topics(spark, data_dir).orderBy("mean_score").collect()
     assert set(unhappy.top_terms.split(", ")) == set(themes[1])
     assert set(happy.top_terms.split(", ")) == set(themes[5])
     assert (unhappy.review_count, unhappy.low_share, happy.low_share) == (100, 1, 0)
     assert unhappy.low_lift > 1
+    assert (len(unhappy.complaint_terms.split(", ")), happy.complaint_terms) == (8, "")

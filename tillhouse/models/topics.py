@@ -1,82 +1,70 @@
-"""Discovering what review comments are about."""
+"""Discovering what review comments are about.
+
+Comments are too short for LDA, which learns from the mix of words within a document. Instead, Spark
+counts over all comments which terms stand close together, and themes are the dense blocks of that
+table. Its size is fixed by the vocabulary, however many comments there are. See Yan et al.,
+"Learning Topics in Short Texts by Non-negative Matrix Factorization on Term Correlation Matrix".
+"""
 
 import unicodedata
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import words
-from tillhouse.operators.joins import enrich
 from tillhouse.plans.lake import Catalog
 from tillhouse.plans.views import rated_low
 from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.workspace import materialize
 
-VOCABULARY_SIZE = 10_000
-MIN_STATEMENTS_PER_TERM = 3
-TERMS_PER_TOPIC = 8
+VOCABULARY_SIZE = 300
+MIN_MENTIONS = 3
+MAX_THEMES = 12
+SHOWN_TERMS = 8
+
+# Terms count as standing together up to this many places apart within a statement.
+NEIGHBOURHOOD = 3
 
-# Each step of online LDA learns from a fresh draw of about this many distinct statements.
-STATEMENTS_PER_STEP = 50_000
+# A term belongs to a theme if the theme has this share of its weight, and otherwise to none.
+MIN_SPECIFICITY = 0.7
 
 # Punctuation, line ends and the Portuguese "and" separate the statements of a comment.
 _STATEMENT_BREAK = r"(?i)[.,;!?\r\n]+|\se\s"
 
-_NEGATIONS = ("nao", "nem", "sem")
-
-_RESULT = (
-    "topic_no int, top_terms string, review_count bigint, "
-    "mean_score double, low_share double, low_lift double"
-)
+_TRIES = 10
+_STEPS_PER_TRY = 150
 
 
-def find_topics(reviews: DataFrame, topics: int, seed: int = 0) -> DataFrame:
+def find_topics(reviews: DataFrame, topics: int | None = None, seed: int = 0) -> DataFrame:
     """One row per theme of the silver reviews' messages, with its terms and how it is rated.
 
-    A comment often touches several themes, so themes are learned from single statements, and a
-    review counts once for each theme it mentions. ``low_share`` is the share of one and two stars,
-    and ``low_lift`` compares it with that of all comments: above 1, a theme goes with unhappiness.
+    Unless ``topics`` is given, their number is found from the data. A review counts once for each
+    theme that it mentions. ``low_share`` is the share of one and two stars, and ``low_lift``
+    compares it with that of all comments: above 1, the theme goes with unhappy customers.
     """
     spark = reviews.sparkSession
     statements = materialize(_statements(reviews.where("has_comment")))
-    distinct = materialize(statements.select("terms").distinct().sortWithinPartitions("terms"))
-    counter = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_STATEMENTS_PER_TERM,
-    ).fit(distinct)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return literal_frame(spark, [], _RESULT)
-
-    counted = counter.transform(distinct)
-    model = LDA(
-        k=topics,
-        maxIter=20,
-        seed=seed,
-        learningOffset=1.0,
-        docConcentration=[0.05],
-        optimizeDocConcentration=False,
-        subsamplingRate=min(STATEMENTS_PER_STEP / distinct.count(), 1.0),
-    ).fit(counted)
-    described = [
-        (topic.topic + 1, ", ".join(vocabulary[index] for index in topic.termIndices))
-        for topic in model.describeTopics(TERMS_PER_TOPIC).collect()
-    ]
-    themes = (
-        model.transform(counted)
-        .select("terms", vector_to_array(F.col("topicDistribution")).alias("mix"))
-        .selectExpr("terms", "int(array_position(mix, nullif(array_max(mix), 0))) AS topic_no")
+    mentions = statements.selectExpr("*", "posexplode(terms) AS (place, term)")
+    vocabulary = (
+        mentions.groupBy("term")
+        .agg(F.expr("count(*) AS mentions"), F.expr("count_if(is_low) AS complaints"))
+        .where(f"mentions >= {MIN_MENTIONS}")
+        .orderBy(F.desc("mentions"), "term")
+        .take(VOCABULARY_SIZE)
     )
-    rated = ["review_id", "score", "is_low"]
-    overall = statements.select(*rated).distinct().selectExpr("avg(int(is_low))").scalar()
-    return (
-        enrich(statements, materialize(themes), "terms")
-        .select("topic_no", *rated)
+    themes = dict(enumerate(_themes(vocabulary, _closeness(mentions, vocabulary), topics, seed), 1))
+    membership = [(entry.term, number) for number, theme in themes.items() for entry in theme]
+    descriptions = literal_frame(
+        spark,
+        [(number, *_describe(theme)) for number, theme in themes.items()],
+        "topic_no int, top_terms string, complaint_terms string",
+    )
+    ratings = (
+        mentions.join(literal_frame(spark, membership, "term string, topic_no int"), "term")
+        .select("topic_no", "review_id", "score", "is_low")
         .distinct()
         .groupBy("topic_no")
         .agg(
@@ -84,34 +72,91 @@ def find_topics(reviews: DataFrame, topics: int, seed: int = 0) -> DataFrame:
             F.expr("avg(score) AS mean_score"),
             F.expr("avg(int(is_low)) AS low_share"),
         )
-        .join(literal_frame(spark, described, "topic_no int, top_terms string"), "topic_no")
-        .withColumn("low_lift", F.try_divide("low_share", overall))
-        .select("topic_no", "top_terms", "review_count", "mean_score", "low_share", "low_lift")
     )
+    overall = statements.where("statement_no = 0").selectExpr("avg(int(is_low))").scalar()
+    rated = descriptions.join(ratings, "topic_no")
+    return rated.withColumn("low_lift", F.try_divide("low_share", overall))
 
 
-def review_topics(spark: SparkSession, data_dir: str, topics: int = 10) -> DataFrame:
+def review_topics(spark: SparkSession, data_dir: str, topics: int | None = None) -> DataFrame:
     """The themes of review comments, and which of them go with low scores."""
     return find_topics(Catalog(spark, data_dir).read("clean_reviews"), topics)
 
 
 def _statements(reviews: DataFrame) -> DataFrame:
-    """One row per statement, with its telling ``terms`` and its review's valid ``score``."""
+    """One row per distinct statement of a review, with its ``terms`` and the valid ``score``."""
+    statements = F.array_distinct(F.split("review_comment_message", _STATEMENT_BREAK))
     split = reviews.select(
         "review_id",
         F.when(rated_low().isNotNull(), F.col("review_score")).alias("score"),
         rated_low().alias("is_low"),
-        F.explode(F.split("review_comment_message", _STATEMENT_BREAK)).alias("words"),
+        F.posexplode(statements).alias("statement_no", "statement"),
     )
+    stop_words = [
+        unicodedata.normalize("NFKD", word).encode("ascii", "ignore").decode()
+        for word in StopWordsRemover.loadDefaultStopWords("portuguese")
+    ]
     remover = StopWordsRemover(
-        inputCol="words", outputCol="terms", stopWords=_stop_words(), caseSensitive=True
+        inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True
+    )
+    worded = split.withColumn("words", words("statement"))
+    return remover.transform(worded).drop("statement", "words")
+
+
+def _closeness(mentions: DataFrame, vocabulary: Sequence[Row]) -> np.ndarray:
+    """How often any two terms of the vocabulary stand together, relative to their frequency."""
+    index = {entry.term: position for position, entry in enumerate(vocabulary)}
+    together = (
+        mentions.selectExpr("term", f"explode(slice(terms, place + 2, {NEIGHBOURHOOD})) AS other")
+        .where(F.col("term").isin(*index) & F.col("other").isin(*index))
+        .where("term != other")
+        .groupBy(F.least("term", "other"), F.greatest("term", "other"))
+        .count()
     )
-    return remover.transform(split.withColumn("words", words("words"))).drop("words")
+    counts = np.zeros((len(index), len(index)))
+    for term, other, count in together.collect():
+        counts[index[term], index[other]] = counts[index[other], index[term]] = count
+    # The padding keeps a few rare terms that only occur together from passing for a theme.
+    totals = counts.sum(axis=1) + 0.1 * counts.sum() / max(len(index), 1)
+    return counts / np.sqrt(np.outer(totals, totals)) if counts.any() else counts
+
+
+def _themes(
+    vocabulary: Sequence[Row], closeness: np.ndarray, count: int | None, seed: int
+) -> list[list[Row]]:
+    """The vocabulary entries of each theme, most typical first; the largest theme comes first."""
+    if not closeness.any():
+        return []
+    random = np.random.default_rng(seed)
+    shape = (len(vocabulary), count or _evident_themes(closeness))
+    tries = (_factorize(closeness, random.random(shape)) for _ in range(_TRIES))
+    weights = min(tries, key=lambda found: np.linalg.norm(closeness - found @ found.T))
+    needed = MIN_SPECIFICITY * weights.sum(axis=1)
+    connected = closeness.any(axis=1)
+    themes = (
+        [vocabulary[n] for n in np.argsort(-theme) if connected[n] and theme[n] > needed[n]]
+        for theme in weights.T
+    )
+    return sorted(filter(None, themes), key=lambda theme: -sum(entry.mentions for entry in theme))
 
 
-def _stop_words() -> list[str]:
-    plain = (
-        unicodedata.normalize("NFKD", word).encode("ascii", "ignore").decode()
-        for word in StopWordsRemover.loadDefaultStopWords("portuguese")
-    )
-    return [word for word in plain if word not in _NEGATIONS]
+def _evident_themes(closeness: np.ndarray) -> int:
+    """Each block gives one large eigenvalue, so the widest gap between those tells their number."""
+    largest = np.linalg.eigvalsh(closeness)[::-1][: MAX_THEMES + 1]
+    gaps = -np.diff(largest)[1:]
+    return 2 + int(gaps.argmax()) if len(gaps) else 1
+
+
+def _factorize(closeness: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Improve non-negative ``weights`` until ``weights @ weights.T`` is near ``closeness``."""
+    for _ in range(_STEPS_PER_TRY):
+        weights *= 0.5 + 0.5 * (closeness @ weights) / (weights @ (weights.T @ weights) + 1e-12)
+    return weights
+
+
+def _describe(theme: Sequence[Row]) -> tuple[str, str]:
+    """A theme's most typical terms, and the commonest of those mostly found in low ratings."""
+    complaints = [entry for entry in theme if 2 * entry.complaints > entry.mentions]
+    complaints.sort(key=lambda entry: -entry.complaints)
+    typical, negative = (", ".join(e.term for e in t[:SHOWN_TERMS]) for t in (theme, complaints))
+    return typical, negative
