@@ -122,16 +122,18 @@ def delivered_shipments(catalog: Catalog, test_from: date) -> DataFrame:
     ``actual_days`` and ``is_late`` are the outcome. Each is null where it cannot be told.
     """
     positions = zip_positions(catalog)
+    sellers = placed(catalog, "seller", positions, roughly=True)
+    customers = placed(catalog, "customer", positions, roughly=True)
     lines = catalog.select("fact_order_items", "order_id", "order_item_id", "seller_id")
     lead_sellers = (
         lines.dropna(subset=["seller_id"])
         .groupBy("order_id")
         .agg(F.expr("min(struct(order_item_id, seller_id)).seller_id AS seller_id"))
-        .transform(enrich, placed(catalog, "seller", positions), "seller_id", keys_like=lines)
+        .transform(enrich, sellers, "seller_id", keys_like=lines)
     )
     shipments = (
         catalog.select("fact_orders", "order_id", "customer_id", PURCHASED, DELIVERED, PROMISED)
-        .transform(enrich, placed(catalog, "customer", positions), "customer_id")
+        .transform(enrich, customers, "customer_id")
         .join(lead_sellers, "order_id", "left")
         .select(
             "order_id",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.geo import great_circle_km
 from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import enrich
+from tillhouse.operators.repair import fill_from
 from tillhouse.plans import pings
 from tillhouse.plans.gold import ENGLISH_CATEGORY
 from tillhouse.plans.lake import Catalog
@@ -15,6 +16,9 @@ PURCHASED = "order_purchase_timestamp"
 DELIVERED = "order_delivered_customer_date"
 PROMISED = "order_estimated_delivery_date"
 
+# Zips that start with the same two digits lie in the same postal region.
+REGION_DIGITS = 2
+
 
 def delivered_late() -> Column:
     """Whether an order arrived on a later day than promised; null if either is unknown."""
@@ -53,12 +57,20 @@ def zip_positions(catalog: Catalog) -> DataFrame:
     return materialize(positions.toDF("zip_code_prefix", "lat", "lng"))
 
 
-def placed(catalog: Catalog, role: str, positions: DataFrame) -> DataFrame:
-    """Each ``customer`` or ``seller`` as ROLE_id, ROLE_lat and ROLE_lng."""
-    zip_column = f"{role}_zip_code_prefix"
-    parties = catalog.select(f"dim_{role}s", f"{role}_id", zip_column)
-    lookup = positions.toDF(zip_column, f"{role}_lat", f"{role}_lng")
-    return enrich(parties, lookup, zip_column).drop(zip_column)
+def placed(catalog: Catalog, role: str, positions: DataFrame, roughly: bool = False) -> DataFrame:
+    """Each ``customer`` or ``seller`` as ROLE_id, ROLE_lat and ROLE_lng.
+
+    With ``roughly``, a zip without a position gets that of its postal region.
+    """
+    parties = catalog.select(f"dim_{role}s", f"{role}_id", f"{role}_zip_code_prefix")
+    region = F.substring("zip_code_prefix", 1, REGION_DIGITS).alias("region")
+    addresses = parties.toDF("id", "zip_code_prefix").select("*", region)
+    found = enrich(addresses, positions, "zip_code_prefix")
+    if roughly:
+        regions = positions.groupBy(region).avg().toDF("region", "mean_lat", "mean_lng")
+        found = enrich(found, regions, "region", keys_like=addresses)
+        found = fill_from(fill_from(found, "lat", "mean_lat"), "lng", "mean_lng")
+    return found.select("id", "lat", "lng").toDF(f"{role}_id", f"{role}_lat", f"{role}_lng")
 
 
 def shipping_km() -> Column:
