@@ -21,8 +21,9 @@ _MAX_MEASURE = 1e12
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a category for unlisted products, and a second opinion for listed ones.
 
-    Products are dealt into folds, and each fold is judged by a Gaussian naive Bayes model learned
-    from the others. No product's own category can therefore sway the opinion on it.
+    Listed products are dealt into folds, and the unlisted ones form a fold of their own. Each fold
+    is judged by a Gaussian naive Bayes model learned from the others, so no product's own category
+    can sway the opinion on it.
     """
     sizes = feature_vector(f"ln(least({measure}, {_MAX_MEASURE}))" for measure in PRODUCT_MEASURES)
     known = F.expr("if(missing_listing_info, NULL, product_category_name) AS known_category")
@@ -32,6 +33,7 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = _fold_leaving_examples(listed)
     if fold is None:
         return products.drop("features").withColumn("predicted_category", F.expr("string(NULL)"))
+    fold = F.when(F.isnull("known_category"), FOLDS).otherwise(fold)
 
     def judge(number: int) -> DataFrame:
         numbering = StringIndexer(inputCol="known_category", outputCol="label")
@@ -43,7 +45,7 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
         judged = naming.transform(classifier.transform(products.where(fold == number)))
         return judged.select("product_id", "known_category", "predicted_category")
 
-    return union_all(map_concurrently(spark, judge, range(FOLDS)))
+    return union_all(map_concurrently(spark, judge, range(FOLDS + 1)))
 
 
 def _fold_leaving_examples(listed: DataFrame, seed: int = 0) -> Column | None:
