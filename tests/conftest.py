@@ -12,6 +12,7 @@ from tillhouse.jobs.gold import lake_with
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.layers import LAYERS
 from tillhouse.session import build_session
+from tillhouse.sources.warehouse import Warehouse, in_process_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +60,12 @@ def awkward_lake(spark: SparkSession, awkward_dir: str) -> Lake:
     return lake_with(spark, awkward_dir, None, LAYERS)
 
 
+@pytest.fixture
+def warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    with in_process_warehouse(spark) as database:
+        yield database
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     with settings(spark, AS_IF_HUGE):

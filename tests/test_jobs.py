@@ -22,7 +22,7 @@ from tillhouse.sources.csv import write_csv
 from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import MissingTableError
-from tillhouse.sources.warehouse import Warehouse, in_process_warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 
 class FlakySource:
@@ -90,13 +90,12 @@ def test_modelling_reports_a_join_that_multiplies_rows(own_lake):
     assert figures["rows_after"] > figures["rows_before"]
 
 
-def test_a_refresh_from_csv_is_exact_and_repeatable(spark, awkward_dir, tmp_path):
+def test_a_refresh_from_csv_is_exact_and_repeatable(spark, awkward_dir, warehouse, tmp_path):
     tables = RawSource(spark, awkward_dir)
     for name in RAW_TABLES:
         write_csv(tables.read(name), f"{tmp_path}/{name}.csv")
     delivered = file_times(tmp_path)
     source, lake = RawSource(spark, str(tmp_path), keep_empty=True), Lake(spark)
-    warehouse = in_process_warehouse(spark, "refreshed")
 
     build_layers(source, lake, profile=True)
     summary = refresh(spark, source, lake.folder, warehouse)

@@ -71,7 +71,7 @@ def test_every_planted_violation_is_counted(report_on):
 
 def test_an_empty_table_fails_only_its_row_count(report_on):
     (failed,) = failed_checks(report_on("empty"))
-    assert isinstance(VIOLATIONS_WHEN_DIRTY[failed][0], rules.RowCountRule)
+    assert VIOLATIONS_WHEN_DIRTY[failed][0].description == "as many rows as sound"
 
 
 def test_the_suite_has_sixty_distinct_checks():

@@ -19,7 +19,7 @@ from tillhouse.sources.csv import MISSING_TOKENS, read_csv, write_csv
 from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import KeyedTable, MissingTableError, StoredTable
-from tillhouse.sources.warehouse import LoadedTable, Warehouse, in_process_warehouse
+from tillhouse.sources.warehouse import LoadedTable, Warehouse
 
 TYPED = "zip string, note string, price decimal(18,2), at timestamp_ntz, flag boolean, lat double"
 TYPED_ROWS = [
@@ -93,6 +93,7 @@ def test_dropped_files_are_cut_as_the_csv_module_cuts_them(spark, tmp_path):
         for file_id, source, text in delivered
         for number, fields in enumerate(filter(None, csv.reader(io.StringIO(text, newline=""))))
     ]
+    expected += [(source, file_id, 0, None) for file_id, source, text in delivered if not text]
     values = F.transform("fields", drops.field_value)
     assert_rows(records.select("source_name", "file_id", "record_no", values), expected)
 
@@ -113,6 +114,8 @@ def test_readers_keep_their_version_while_the_table_changes(spark, tmp_path):
     opened = table.read()
     table.replace(opened.where("id > 1"))
     assert (opened.count(), table.read().count()) == (3, 1)
+    (superseded,) = table.superseded_folders()
+    assert all(superseded in path for path in opened.inputFiles())
 
 
 def test_a_repeated_batch_is_written_once(spark, tmp_path):
@@ -156,8 +159,7 @@ def test_merges_read_the_same_before_and_after_compaction(spark, tmp_path):
     assert_rows(table.read(among=literal_frame(spark, [(2,)], "key int")), [(2, "d")])
 
 
-def test_a_warehouse_keeps_values_and_is_replaced_by_a_second_load(spark):
-    warehouse = in_process_warehouse(spark, "typed")
+def test_a_warehouse_keeps_values_and_is_replaced_by_a_second_load(spark, warehouse):
     frame = literal_frame(spark, TYPED_ROWS, TYPED)
     nulls = sum(value is None for row in TYPED_ROWS for value in row)
     for _ in range(2):

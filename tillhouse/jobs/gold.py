@@ -6,18 +6,19 @@ from a lake that already has them, use :func:`run_modelling`.
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.silver import store_silver
 from tillhouse.operators.joins import join_audit
-from tillhouse.operators.profiling import union_all
 from tillhouse.plans import pings
 from tillhouse.plans.gold import ENGLISH_CATEGORY
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.layers import GOLD, grain_of, silver_inputs
-from tillhouse.session import map_concurrently
+from tillhouse.session import map_concurrently, run_concurrently
+from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.raw import RawSource
 
 
@@ -39,6 +40,24 @@ class Match:
     witness: str | None = None
 
 
+class Audit(NamedTuple):
+    """How one join went: the rows that went in, came out and found no partner."""
+
+    gold_table: str
+    matched_table: str
+    rows_before: int
+    rows_after: int
+    unmatched_rows: int
+
+
+_AUDIT_SCHEMA = (
+    "gold_table string, matched_table string, "
+    "rows_before bigint, rows_after bigint, unmatched_rows bigint"
+)
+
+# Joined columns that have a fallback, and whose remaining nulls are therefore worth reporting.
+_NEVER_NULL = (ENGLISH_CATEGORY,)
+
 MATCHES = (
     Match("dim_customers", "clean_geolocation", "customer_zip_code_prefix", pings.ZIP),
     Match("dim_products", "clean_category_translation", "product_category_name"),
@@ -69,44 +88,37 @@ def lake_with(
     return lake
 
 
-def audit_matches(lake: Lake, matches: Iterable[Match] = MATCHES) -> DataFrame:
-    """One row per join of the stored gold tables: rows before, rows after and rows unmatched."""
+def audit_matches(lake: Lake, matches: Iterable[Match] = MATCHES) -> list[Audit]:
+    """Measure joins on the stored tables, side by side."""
 
-    def audit(match: Match) -> DataFrame:
+    def audit(match: Match) -> Audit:
         stored = lake.read(match.gold_table)
         if match.witness:
             counts = stored.selectExpr("count(*)", f"count_if({match.witness} IS NULL)")
         else:
             rejoined = join_audit(stored, lake.read(match.matched_table), match.key)
             counts = rejoined.select("rows_before", "unmatched_rows")
-        before = lake.read(grain_of(match.gold_table)).selectExpr("count(*)")
-        return counts.toDF("rows_after", "unmatched_rows").select(
-            F.lit(match.gold_table).alias("gold_table"),
-            F.lit(match.matched_table).alias("matched_table"),
-            before.scalar().alias("rows_before"),
-            "*",
-        )
+        rows_before = lake.read(grain_of(match.gold_table)).count()
+        return Audit(match.gold_table, match.matched_table, rows_before, *counts.first())
 
-    return union_all(map(audit, matches))
+    return map_concurrently(lake.spark, audit, matches)
 
 
 def run_modelling(lake: Lake, name: str) -> DataFrame:
     """Replace one gold table, record how its joins went and confirm that it kept its row count."""
     stored = lake.store(name, GOLD[name].derive(lake.read))
-    if matches := [match for match in MATCHES if match.gold_table == name]:
-        audits = audit_matches(lake, matches).collect()
-        before, after = audits[0].rows_before, audits[0].rows_after
-    else:
-        audits = []
-        before = after = stored.count()
-    figures = {
-        "rows_before": before,
-        "rows_after": after,
-        "unmatched": {audit.matched_table: audit.unmatched_rows for audit in audits},
-    }
-    if ENGLISH_CATEGORY in stored.columns:
-        figures["missing_english_names"] = stored.where(F.isnull(ENGLISH_CATEGORY)).count()
-    lake.record_figures(name, figures)
+    watched = [column for column in stored.columns if column in _NEVER_NULL]
+    before, after, audits, nulls = run_concurrently(
+        lake.spark,
+        lake.read(grain_of(name)).count,
+        stored.count,
+        lambda: audit_matches(lake, [match for match in MATCHES if match.gold_table == name]),
+        lambda: {column: stored.where(F.isnull(column)).count() for column in watched},
+    )
+    unmatched = {audit.matched_table: audit.unmatched_rows for audit in audits}
+    lake.record_figures(
+        name, {"rows_before": before, "rows_after": after, "unmatched": unmatched, "nulls": nulls}
+    )
     if before != after:
         raise RowCountError(f"{name} has {after} rows, but {grain_of(name)} has {before}")
     return stored
@@ -140,7 +152,7 @@ def fact_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None =
 def build_star_schema(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store all five gold tables, then store and return the audit of their eight joins."""
     lake = lake_with(spark, data_dir, lake_dir, GOLD)
-    return lake.store("join_audit", audit_matches(lake).hint("rebalance"))
+    return lake.store_report("join_audit", literal_frame(spark, audit_matches(lake), _AUDIT_SCHEMA))
 
 
 def _from_exports(spark: SparkSession, data_dir: str, lake_dir: str | None, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ CHECK_REPORT = "check_report"
 
 def check_lake(lake: Lake, tables: Collection[str] = RULES) -> DataFrame:
     """Check stored tables, then store and return the report with one row per check."""
-    return lake.store(CHECK_REPORT, run_checks(lake.spark, lake.read, checks_on(tables)))
+    return lake.store_report(CHECK_REPORT, run_checks(lake.spark, lake.read, checks_on(tables)))
 
 
 def validate_master_tables(
@@ -42,6 +42,11 @@ def validate_star_schema(
     return check_lake(lake_with(spark, data_dir, lake_dir, STAR_RULES), STAR_RULES)
 
 
+def validation_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Run the whole suite and return every check with its violations and PASS or FAIL."""
+    return check_lake(lake_with(spark, data_dir, lake_dir, RULES))
+
+
 def validate_layers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the whole suite, store its report and return how many checks passed for each table."""
-    return summarize(check_lake(lake_with(spark, data_dir, lake_dir, RULES)))
+    return summarize(validation_report(spark, data_dir, lake_dir))

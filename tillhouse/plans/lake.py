@@ -43,6 +43,10 @@ class Lake:
         log.info("Stored %s in %s", name, table.path)
         return table.read()
 
+    def store_report(self, name: str, report: DataFrame) -> DataFrame:
+        """:meth:`store` a result of a few rows, such as one per check, as a single file."""
+        return self.store(name, report.coalesce(1))
+
     def record_figures(self, name: str, figures: Mapping[str, object]) -> None:
         """Log what a job measured, and keep it next to the figures of earlier runs."""
         log.info("%s: %s", name, figures)

@@ -6,8 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import total
 from tillhouse.functions.predicates import all_of, any_null, is_true, precedes
 from tillhouse.functions.text import normalize_label
+from tillhouse.operators.joins import orphan_counts
+from tillhouse.operators.profiling import duplicate_count
+
+Reader = Callable[[str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -17,6 +22,10 @@ class Rule:
     description: str
     columns: tuple[str, ...]
 
+    def fits(self, frame: DataFrame) -> bool:
+        """Whether a table has the columns that the rule looks at."""
+        return set(self.columns) <= set(frame.columns)
+
 
 @dataclass(frozen=True)
 class RowRule(Rule):
@@ -26,30 +35,14 @@ class RowRule(Rule):
 
 
 @dataclass(frozen=True)
-class UniquenessRule(Rule):
-    """Every row after the first with the same ``columns``, by default all, is a violation."""
-
-
-@dataclass(frozen=True)
-class SchemaRule(Rule):
-    """One violation unless ``holds`` for the table's column names and types."""
+class TableRule(Rule):
+    """A rule whose ``violations`` are counted from the whole table and, by name, other tables."""
 
-    holds: Callable[[dict[str, str]], bool]
+    violations: Callable[[DataFrame, Reader], int]
 
 
-@dataclass(frozen=True)
-class RowCountRule(Rule):
-    """Every row more or fewer than the ``other`` table has is a violation."""
-
-    other: str
-
-
-@dataclass(frozen=True)
-class ForeignKeyRule(Rule):
-    """Every row whose one column is null or is no ``key`` of the ``parent`` is a violation."""
-
-    parent: str
-    key: str
+class StructuralRule(TableRule):
+    """A rule on the grain of a table. In a built table, breaking it points to a faulty join."""
 
 
 def not_null(*columns: str) -> Rule:
@@ -60,12 +53,13 @@ def not_null(*columns: str) -> Rule:
 
 def no_duplicate_rows() -> Rule:
     """No two rows are equal."""
-    return UniquenessRule("no repeated rows", ())
+    return StructuralRule("no repeated rows", (), lambda frame, _: _surplus(frame, ()))
 
 
 def unique(*keys: str) -> Rule:
     """No two rows have the same key. Two nulls are the same."""
-    return UniquenessRule(f"one row per {' and '.join(keys)}", keys)
+    description = f"one row per {' and '.join(keys)}"
+    return StructuralRule(description, keys, lambda frame, _: _surplus(frame, keys))
 
 
 def in_range(
@@ -125,26 +119,42 @@ def not_before(later: str, earlier: str) -> Rule:
 
 def has_column(name: str) -> Rule:
     """The table has this column."""
-    return SchemaRule(f"has column {name}", (), lambda types: name in types)
+    return _on_schema(f"has column {name}", lambda types: name in types)
 
 
 def no_column_like(text: str) -> Rule:
     """No column name contains this text."""
     description = f"no column name contains {text!r}"
-    return SchemaRule(description, (), lambda types: all(text not in name for name in types))
+    return _on_schema(description, lambda types: all(text not in name for name in types))
 
 
 def has_type(column: str, *data_types: str) -> Rule:
     """The column has one of these types, spelled as in ``DataFrame.dtypes``."""
     description = f"{column} has type {' or '.join(data_types)}"
-    return SchemaRule(description, (column,), lambda types: types[column] in data_types)
+    return _on_schema(description, lambda types: types.get(column) in data_types)
 
 
 def same_row_count(other: str) -> Rule:
-    """The table has as many rows as another, so its joins neither added nor lost any."""
-    return RowCountRule(f"as many rows as {other}", (), other)
+    """The table has as many rows as another. Every row more or fewer is a violation."""
+
+    def difference(frame: DataFrame, read: Reader) -> int:
+        return abs(frame.count() - read(other).count())
+
+    return StructuralRule(f"as many rows as {other}", (), difference)
 
 
 def references(column: str, parent: str, key: str | None = None) -> Rule:
-    """Every row's ``column`` is found in the parent, under ``key`` or the same name."""
-    return ForeignKeyRule(f"{column} is found in {parent}", (column,), parent, key or column)
+    """Every row's ``column`` is found in the parent, as ``key`` or by its name. Null offends."""
+
+    def dangling_rows(frame: DataFrame, read: Reader) -> int:
+        return orphan_counts(frame, read(parent), column, key).agg(total("child_rows")).first()[0]
+
+    return TableRule(f"{column} is found in {parent}", (column,), dangling_rows)
+
+
+def _surplus(frame: DataFrame, keys: Sequence[str]) -> int:
+    return duplicate_count(frame, keys).first().surplus_rows
+
+
+def _on_schema(description: str, holds: Callable[[dict[str, str]], bool]) -> Rule:
+    return TableRule(description, (), lambda frame, _: int(not holds(dict(frame.dtypes))))

@@ -1,30 +1,24 @@
-"""Running any number of checks as one query.
+"""Running checks and summing up their report.
 
-All row rules of a table share one scan. All uniqueness rules share one shuffle and all foreign key
-rules another, of counts per key rather than of rows.
+All row rules of a table share one scan without a shuffle. Rules on keys shuffle only counts per
+key. These measurements run side by side, and each sends back just one number per check.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import distinct_list
-from tillhouse.functions.columns import as_one_text, nan_as_null, quoted
-from tillhouse.operators.profiling import union_all
-from tillhouse.quality.rules import (
-    ForeignKeyRule,
-    RowCountRule,
-    RowRule,
-    Rule,
-    SchemaRule,
-    UniquenessRule,
-)
+from tillhouse.functions.columns import nan_as_null
+from tillhouse.quality.rules import Reader, RowRule, Rule
+from tillhouse.session import run_concurrently
 from tillhouse.sources.literals import literal_frame
 
-Reader = Callable[[str], DataFrame]
+_REPORT = "check_no int, table_name string, description string, violations bigint"
 
 
 @dataclass(frozen=True)
@@ -42,35 +36,21 @@ def run_checks(spark: SparkSession, read: Reader, checks: Sequence[Check]) -> Da
     ``read`` gives a table by name. A failed check is a result, and never stops the others.
     """
     table = cache(lambda name: nan_as_null(read(name)))
-    runnable = [c for c in checks if set(c.rule.columns) <= set(table(c.table).columns)]
-
-    def of_kind(kind: type[Rule]) -> list[Check]:
-        return [check for check in runnable if isinstance(check.rule, kind)]
-
-    def breaks_schema(check: Check) -> bool:
-        if check not in runnable:
-            return True
-        types = dict(table(check.table).dtypes)
-        return isinstance(check.rule, SchemaRule) and not check.rule.holds(types)
+    measurements, row_checks = [], defaultdict(list)
+    for check in checks:
+        if isinstance(check.rule, RowRule):
+            row_checks[check.table].append(check)
+        else:
+            measurements.append(partial(_measure_table, table, check))
+    measurements += [partial(_measure_rows, table, *group) for group in row_checks.items()]
 
-    listed = literal_frame(
-        spark,
-        [(c.number, c.table, c.rule.description, int(breaks_schema(c))) for c in checks],
-        "check_no int, table_name string, description string, violations bigint",
-    )
-    findings = union_all(
-        [
-            listed.select("check_no", "violations"),
-            *_offending_rows(table, of_kind(RowRule)),
-            *_row_balances(table, of_kind(RowCountRule)),
-            *_repeated_keys(table, of_kind(UniquenessRule)),
-            *_dangling_keys(table, of_kind(ForeignKeyRule)),
-        ]
-    )
-    totals = findings.groupBy("check_no").agg(F.expr("abs(sum(violations)) AS violations"))
-    return totals.join(F.broadcast(listed.drop("violations")), "check_no").selectExpr(
-        *listed.columns, "if(violations = 0, 'PASS', 'FAIL') AS status"
-    )
+    # A check whose columns are absent cannot be measured, and keeps this one violation.
+    violations = {check.number: 1 for check in checks}
+    for measured in run_concurrently(spark, *measurements):
+        violations |= measured
+    rows = [(c.number, c.table, c.rule.description, violations[c.number]) for c in checks]
+    status = F.expr("if(violations = 0, 'PASS', 'FAIL')")
+    return literal_frame(spark, rows, _REPORT).withColumn("status", status)
 
 
 def summarize(report: DataFrame) -> DataFrame:
@@ -92,49 +72,12 @@ def failed_checks(report: DataFrame) -> list[int]:
     return sorted(row.check_no for row in report.where("violations > 0").collect())
 
 
-def _offending_rows(table: Reader, checks: Sequence[Check]) -> Iterator[DataFrame]:
-    for name in dict.fromkeys(check.table for check in checks):
-        frame = table(name)
-        broken = [F.when(c.rule.offends(frame), c.number) for c in checks if c.table == name]
-        yield (
-            frame.where(F.coalesce(*broken).isNotNull())
-            .select(F.explode(F.array_compact(F.array(*broken))).alias("check_no"))
-            .selectExpr("check_no", "1L AS violations")
-        )
-
-
-def _row_balances(table: Reader, checks: Sequence[Check]) -> Iterator[DataFrame]:
-    for check in checks:
-        yield table(check.table).selectExpr(f"{check.number} AS check_no", "1L AS violations")
-        yield table(check.rule.other).selectExpr(f"{check.number} AS check_no", "-1L AS violations")
-
-
-def _repeated_keys(table: Reader, checks: Sequence[Check]) -> Iterator[DataFrame]:
-    def keys_of(check: Check) -> DataFrame:
-        frame = table(check.table)
-        key = as_one_text(check.rule.columns or frame.columns)
-        return frame.select(F.expr(f"{check.number} AS check_no"), key.alias("key"))
+def _measure_rows(table: Reader, name: str, checks: Sequence[Check]) -> dict[int, int]:
+    frame = table(name)
+    counts = {c.number: F.count_if(c.rule.offends(frame)) for c in checks if c.rule.fits(frame)}
+    return dict(zip(counts, frame.agg(*counts.values()).first(), strict=True)) if counts else {}
 
-    if checks:
-        keys = union_all(map(keys_of, checks))
-        yield keys.groupBy("check_no", "key").agg(F.expr("count(*) - 1 AS violations")).drop("key")
 
-
-def _dangling_keys(table: Reader, checks: Sequence[Check]) -> Iterator[DataFrame]:
-    def keys_of(check: Check, name: str, column: str, is_parent: bool) -> DataFrame:
-        return table(name).selectExpr(
-            f"{check.number} AS check_no",
-            f"string({quoted(column)}) AS key",
-            f"{is_parent} AS is_parent",
-        )
-
-    if checks:
-        used = [keys_of(c, c.table, c.rule.columns[0], is_parent=False) for c in checks]
-        known = [keys_of(c, c.rule.parent, c.rule.key, is_parent=True) for c in checks]
-        yield (
-            union_all(used + known)
-            .groupBy("check_no", "key")
-            .agg(F.expr("count_if(NOT is_parent) AS violations"), F.expr("any(is_parent) AS found"))
-            .where("key IS NULL OR NOT found")
-            .select("check_no", "violations")
-        )
+def _measure_table(table: Reader, check: Check) -> dict[int, int]:
+    frame = table(check.table)
+    return {check.number: check.rule.violations(frame, table)} if check.rule.fits(frame) else {}

@@ -5,5 +5,5 @@ SELECT
     count(*) FILTER (status = 'FAIL') AS checks_failed,
     coalesce(string_agg(check_no, ', ' ORDER BY check_no) FILTER (status = 'FAIL'), '')
         AS failed_check_nos
-FROM (FROM master_table_checks UNION ALL FROM order_table_checks UNION ALL FROM star_schema_checks)
+FROM all_checks
 GROUP BY ROLLUP (table_name)

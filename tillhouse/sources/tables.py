@@ -120,6 +120,15 @@ class StoredTable:
         kept = [folder for folder in current.folders if _partition_value(folder) not in replaced]
         self._commit(replace(current, folders=kept + written))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold nothing of the current version, for a retention job to consider.
+
+        One may still be in use by a running reader or writer, or be pinned by a release.
+        """
+        live = {folder.partition("/")[0] for folder in self.version().folders}
+        written = files.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in written if name not in live]
+
     def _write(self, frame: DataFrame, partition_by: str | None) -> list[str]:
         folder = f"write={uuid.uuid4()}"
         path = f"{self.path}/{folder}"
