@@ -9,7 +9,7 @@ from tillhouse.functions.predicates import all_of, is_true
 from tillhouse.functions.text import normalize_name, zero_pad
 from tillhouse.operators.duplicates import keep_latest
 from tillhouse.operators.filters import all_positive, within_ranges
-from tillhouse.operators.joins import enrich, orphan_counts
+from tillhouse.operators.joins import enrich, orphan_counts, orphans
 from tillhouse.operators.profiling import count_where, duplicate_count, stack_labelled, union_all
 from tillhouse.operators.repair import map_values
 from tillhouse.operators.sampling import stratified_sample
@@ -108,6 +108,12 @@ def product_gap_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def orphaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that no category report shows, because the dimension lacks their product."""
+    catalog = Catalog(spark, data_dir)
+    return orphans(catalog.read("clean_order_items"), catalog.read("clean_products"), "product_id")
+
+
 def missing_dates_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing order dates per status: expected for a canceled order, suspicious if delivered."""
     raw = Catalog(spark, data_dir).read("raw_orders")

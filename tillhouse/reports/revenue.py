@@ -53,6 +53,29 @@ def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_revenue(Catalog(spark, data_dir).select("fact_orders", PURCHASED, "total_price"))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why revenue by month and revenue by category add up to different totals.
+
+    Every line falls into one row: by whether its order is ``dated``, ``undated`` or ``unknown``,
+    and by whether it has a category. Only dated lines have a month.
+    """
+    catalog = Catalog(spark, data_dir)
+    lines = catalog.select("fact_order_items", "order_id", "product_id", "price")
+    orders = catalog.select("fact_orders", "order_id", PURCHASED).selectExpr(
+        "order_id", f"nvl2({PURCHASED}, 'dated', 'undated') AS dating"
+    )
+    products = catalog.select("dim_products", "product_id").withColumn("listed", F.lit(True))
+    return (
+        enrich(lines, products, "product_id")
+        .transform(enrich, orders, "order_id", keys_like=lines)
+        .groupBy(
+            F.expr("coalesce(dating, 'unknown') AS order_dating"),
+            F.expr("listed IS NOT NULL AS has_category"),
+        )
+        .agg(F.expr("count(*) AS line_count"), money_total("price").alias("revenue"))
+    )
+
+
 def best_products_per_category(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The best-selling products of every category, next to the category's whole revenue."""
     catalog = Catalog(spark, data_dir)
