@@ -4,11 +4,12 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations, product
+from string import ascii_letters
 
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, column, sql_rows
 from tillhouse.functions.geo import EARTH_RADIUS_KM
 from tillhouse.operators.baskets import frequent_sets, memberships, repeat_links
 from tillhouse.operators.centrality import item_centrality
@@ -16,7 +17,7 @@ from tillhouse.operators.clustering import weighted_kmeans
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.geometric_median import geometric_medians
 from tillhouse.operators.proximity import sites_around
-from tillhouse.operators.spelling import close_spellings
+from tillhouse.operators.spelling import spelling_links
 from tillhouse.reports.cities import city_name_clusters
 from tillhouse.reports.geography import zip_geometric_median
 from tillhouse.sources.literals import literal_frame
@@ -111,15 +112,35 @@ def test_frequent_sets_use_the_higher_of_both_thresholds(spark):
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
-def test_no_close_spelling_is_missed(spark, max_edits):
+def test_two_texts_are_linked_exactly_if_they_are_close(spark, max_edits):
     rng = random.Random(max_edits)
-    texts = {"".join(letters) for length in range(4) for letters in product("aé😀", repeat=length)}
-    texts |= {"".join(rng.choices("abé", k=rng.randint(4, 9))) for _ in range(250)}
-    rows = [("here", text) for text in texts] + [("there", "az")]
-    frame = literal_frame(spark, rows, "place string, text string")
-    found = close_spellings(frame, "text", ["place"], max_edits).collect()
-    expected = [pair for pair in combinations(texts, 2) if edit_distance(*pair) <= max_edits]
-    assert {frozenset((row.one, row.other)) for row in found} == set(map(frozenset, expected))
+    texts = ["".join(letters) for length in range(4) for letters in product("aé😀", repeat=length)]
+    texts += {"".join(rng.choices("aé", k=rng.randint(4, 9))) for _ in range(80)}
+    pairs = dict(enumerate(combinations(texts, 2)))
+    rows = [(number, text) for number, pair in pairs.items() for text in pair]
+    frame = literal_frame(spark, rows, "pair int, text string")
+    found = spelling_links(frame, "text", ["pair"], max_edits)
+    close = {number for number, pair in pairs.items() if edit_distance(*pair) <= max_edits}
+    assert set(column(found, "pair")) == close
+
+
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_a_crowd_with_a_common_start_is_grouped_as_by_all_pairs(spark, max_edits):
+    rng = random.Random(max_edits)
+    letters = ascii_letters[: 10 * max_edits**2]
+    lengths = rng.choices([3, 4, 5], weights=[1, 18, 1], k=400)
+    texts = {"rio" + "".join(rng.choices(letters, k=length)) for length in lengths}
+    expected = groups_of(p for p in combinations(texts, 2) if edit_distance(*p) <= max_edits)
+    assert len(set(map(frozenset, expected.values()))) > 5
+    frame = literal_frame(spark, [(text,) for text in texts], "text string")
+    assert groups_of(spelling_links(frame, "text", [], max_edits).collect()) == expected
+
+
+def test_a_dense_crowd_gives_few_links(spark):
+    texts = [(f"rio {a}{b}",) for a, b in product(ascii_letters, repeat=2)]
+    links = spelling_links(literal_frame(spark, texts, "text string"), "text", [], 2).collect()
+    assert len(links) < 50 * len(texts)
+    assert len({text for link in links for text in link}) == len(texts)
 
 
 def test_city_names_take_the_commonest_name_of_their_group(spark, sample_dir):

@@ -18,6 +18,9 @@ _LEVELS = range(2, 13)
 
 SPOTS_PER_LEAF = 32
 
+# Shuffling by the cells of a coarse grid would put most points into a few tasks.
+MAX_BROADCAST_CELLS = 50_000
+
 # Far more than the float error in a chord of the unit sphere, far less than any real distance.
 _MARGIN = 1e-12
 
@@ -36,8 +39,10 @@ def sites_around(
         .agg(F.expr("min(site) AS site"), F.expr("count(*) AS sites"))
     )
     cells = materialize(_summarize_cells(spots))
-    fullest = dict(cells.groupBy("level").max("spots").collect())
-    leaf_level = next((n for n in _LEVELS if fullest.get(n, 0) <= spots_per_leaf), _LEVELS[-1])
+    grids = cells.groupBy("level").agg(F.count("*"), F.max("spots")).collect()
+    large = {level for level, cell_count, _ in grids if cell_count > MAX_BROADCAST_CELLS}
+    coarse = {level for level, _, fullest in grids if fullest > spots_per_leaf}
+    leaf_level = min(set(_LEVELS) - coarse, default=_LEVELS[-1])
 
     frontier = points.toDF("point", "lat", "lng").withColumns(
         unit_vector("lat", "lng")
@@ -45,7 +50,8 @@ def sites_around(
     )
     chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     for level in range(_LEVELS[0], leaf_level + 1):
-        frontier = _descend(frontier, cells.where(f"level = {level}"), chord)
+        grid = cells.where(f"level = {level}")
+        frontier = _descend(frontier, grid if level in large else F.broadcast(grid), chord)
 
     return (
         frontier.join(spots.withColumn("cell", _cell_at(str(leaf_level))), "cell")

@@ -1,47 +1,85 @@
-"""Finding texts that are a few edits apart without comparing all of them.
+"""Linking texts that are a few edits apart without comparing all of them.
 
 Cut into ``k + 1`` segments, a text keeps at least one segment intact through ``k`` edits, and that
 segment moves only a little. So texts are joined on segments and only the matches are compared.
 See Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
+
+Where very many texts share a segment, even that is too many comparisons. Those texts are grouped
+by patterns instead, at a cost that depends on their length rather than on their number.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.workspace import materialize
+
 
-def close_spellings(
-    frame: DataFrame, text: str, within: Sequence[str], max_edits: int
-) -> DataFrame:
-    """The different texts, as ``one`` and ``other``, that are at most ``max_edits`` apart.
+def spelling_links(frame: DataFrame, text: str, within: Sequence[str], max_edits: int) -> DataFrame:
+    """Enough links, as ``one`` and ``other``, to connect all texts at most ``max_edits`` apart.
 
-    Only texts that agree on the columns ``within`` are paired. A pair may be listed several times.
+    Only texts that agree on the columns ``within`` are linked. A link may be listed several times.
     """
     texts = frame.select(*within, F.col(text).alias("one")).dropna().distinct()
-    numbered = texts.withColumn("segment_no", F.expr(f"explode(sequence(0, {max_edits}))"))
-    bucket = [*within, "size", "segment_no"]
+    index, probes = _segments(texts, within, max_edits)
+    bucket = [*within, "size", "segment_no", "segment"]
+    patterns_per_text = f"pow(2 * size + 1, {max_edits})"
+    crowded = materialize(
+        index.groupBy(*bucket).count().where(f"count > {patterns_per_text}").drop("count")
+    )
+    compared = (
+        probes.join(index.join(crowded, bucket, "left_anti"), bucket)
+        .where(f"levenshtein(one, other, {max_edits}) > 0")
+        .select(*within, "one", "other")
+    )
+    if crowded.isEmpty():
+        return compared
+    in_crowds = probes.join(crowded, bucket, "left_semi").select(*within, "one")
+    return compared.unionByName(_links_by_pattern(in_crowds, within, max_edits))
+
+
+def _segments(texts: DataFrame, within: Sequence[str], edits: int) -> tuple[DataFrame, DataFrame]:
+    """The segments that each text has, and those that a text close to it would have."""
+    numbered = texts.withColumn("segment_no", F.expr(f"explode(sequence(0, {edits}))"))
+    place = [*within, "size", "segment_no"]
 
     def segment(shift: str) -> str:
-        start = f"int(segment_no * size DIV {max_edits + 1})"
-        end = f"int((segment_no + 1) * size DIV {max_edits + 1})"
+        start = f"int(segment_no * size DIV {edits + 1})"
+        end = f"int((segment_no + 1) * size DIV {edits + 1})"
         return f"substring(one, {start} + {shift} + 1, {end} - {start}) AS segment"
 
     sized = numbered.withColumn("size", F.length("one"))
-    index = sized.selectExpr(*bucket, segment("0"), "one AS other")
     # A text looks for partners that are as long or shorter. The edits before a segment bound its
     # shift, and those after it bound how far the shift is from the difference in length.
-    edits_after = f"({max_edits} - segment_no)"
-    lowest = f"greatest(-segment_no, longer_by - {edits_after})"
-    highest = f"least(segment_no, longer_by + {edits_after})"
+    lowest = f"greatest(-segment_no, longer_by - ({edits} - segment_no))"
+    highest = f"least(segment_no, longer_by + ({edits} - segment_no))"
     probes = (
-        numbered.withColumn("longer_by", F.expr(f"explode(sequence(0, {max_edits}))"))
+        numbered.withColumn("longer_by", F.expr(f"explode(sequence(0, {edits}))"))
         .withColumn("size", F.expr("length(one) - longer_by"))
         .withColumn("shift", F.expr(f"explode(sequence({lowest}, {highest}))"))
-        .selectExpr(*bucket, segment("shift"), "one")
-    )
-    return (
-        probes.join(index, [*bucket, "segment"])
-        .where(f"levenshtein(one, other, {max_edits}) > 0")
-        .select(*within, "one", "other")
+        .selectExpr(*place, segment("shift"), "one")
     )
+    return sized.selectExpr(*place, segment("0"), "one AS other"), probes
+
+
+def _links_by_pattern(texts: DataFrame, within: Sequence[str], edits: int) -> DataFrame:
+    """Link each text to the first that fits the same pattern.
+
+    A pattern is a text with one blank per edit, each standing for any one character or none. Two
+    texts are close exactly if they fit a common pattern, so nothing has to be compared.
+    """
+    # The texts are few bytes but much work, so adaptive execution must not merge their tasks.
+    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "one")
+    patterns = spread.distinct().selectExpr("*", "array() AS pieces", "one AS rest")
+    for _ in range(edits):
+        # An even position is the gap between two characters, an odd one is a character.
+        blanked = patterns.withColumn("at", F.expr("explode(sequence(0, 2 * length(rest)))"))
+        patterns = blanked.withColumns(
+            {
+                "pieces": F.expr("concat(pieces, array(left(rest, int(at DIV 2))))"),
+                "rest": F.expr("substring(rest, int((at + 1) DIV 2) + 1)"),
+            }
+        )
+    first = F.min("one").over(Window.partitionBy("rest", "pieces", *within))
+    return patterns.select(*within, "one", first.alias("other")).where("one != other")

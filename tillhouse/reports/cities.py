@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import commonest
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import enrich
-from tillhouse.operators.spelling import close_spellings
+from tillhouse.operators.spelling import spelling_links
 from tillhouse.plans.pings import CITY, STATE, ZIP, place_tallies, standardize_city
 from tillhouse.schemas import LINE_NO
 from tillhouse.sources.raw import RawSource
@@ -78,7 +78,7 @@ def city_name_clusters(spark: SparkSession, data_dir: str, max_edits: int = 2) -
     sightings = materialize(
         tallies.select(ZIP, STATE, CITY, "ping_count").toDF("zip", "state", "city", "pings")
     )
-    links = close_spellings(sightings, "city", ["zip", "state"], max_edits).selectExpr(
+    links = spelling_links(sightings, "city", ["zip", "state"], max_edits).selectExpr(
         "struct(state, one AS city)", "struct(state, other AS city)"
     )
     names = materialize(
