@@ -16,6 +16,7 @@ from tillhouse.schemas import COLUMNS, ddl
 from tillhouse.session import map_concurrently, session_with_defaults
 from tillhouse.sources import drops, workspace
 from tillhouse.sources.csv import MISSING_TOKENS, read_csv, write_csv
+from tillhouse.sources.journal import Journal
 from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import KeyedTable, MissingTableError, StoredTable
@@ -48,6 +49,11 @@ def test_types_are_inferred_unless_declared(spark, tmp_path):
     ]
 
 
+def test_whole_numbers_may_have_a_point_but_no_fraction(spark, tmp_path):
+    frame = read_csv(spark, csv_file(tmp_path, "score\n5\n40.0\n4.5\n"), {"score": "int"})
+    assert column(frame, "score") == [5, 40, None]
+
+
 def test_missing_value_tokens_are_null_even_in_quotes(spark, tmp_path):
     lines = "".join(f'{token},"{token}"\r\n' for token in MISSING_TOKENS)
     frame = read_csv(spark, csv_file(tmp_path, f"a,b\r\n{lines}"))
@@ -159,6 +165,27 @@ def test_merges_read_the_same_before_and_after_compaction(spark, tmp_path):
     assert_rows(table.read(among=literal_frame(spark, [(2,)], "key int")), [(2, "d")])
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    def rows(start: int, end: int, value: str = "md5(string(id))"):
+        return spark.range(start, end, numPartitions=1).selectExpr("id", f"{value} AS value")
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_pending=1)
+    table.replace(rows(0, 10_000))
+    settled = set(table.read().inputFiles())
+    for change_no in range(3):
+        table.merge(rows(0, 1, f"'{change_no}'"), deletes=rows(change_no + 1, change_no + 2))
+    assert_rows(table.read().where("id < 4"), [(0, "2")])
+    assert table.read().count() == 9_997
+    assert settled < set(table.read().inputFiles())
+
+
+def test_a_journal_is_read_to_its_end_by_a_newcomer(spark, tmp_path):
+    writer = Journal(spark, str(tmp_path))
+    for number in range(12):
+        writer.append({"number": number})
+        assert Journal(spark, str(tmp_path)).latest() == {"number": number}
+
+
 def test_a_warehouse_keeps_values_and_is_replaced_by_a_second_load(spark, warehouse):
     frame = literal_frame(spark, TYPED_ROWS, TYPED)
     nulls = sum(value is None for row in TYPED_ROWS for value in row)

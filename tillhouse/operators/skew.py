@@ -21,10 +21,15 @@ SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size, from its plan alone. For joins it is far too high."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for a frame is within the session's broadcast limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(frame) <= limit
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -90,7 +90,7 @@ def read_csv(
     declared |= _infer_types(text, undeclared)
 
     typed = {
-        name: parse_timestamp(field) if name in timestamps else field.try_cast(declared[name])
+        name: parse_timestamp(field) if name in timestamps else _cast(field, declared[name])
         for name, field in fields.items()
     }
     if ordinal is not None and ordinal not in typed:
@@ -125,6 +125,13 @@ def latest_export(spark: SparkSession, path: str) -> str | None:
     return record and f"{path}/{record['folder']}"
 
 
+def _cast(field: Column, data_type: str) -> Column:
+    if data_type in ("int", "bigint"):
+        # Data frame libraries write the integers of a column with gaps as 5.0.
+        field = F.when(field.endswith(".0"), F.left(field, F.length(field) - 2)).otherwise(field)
+    return field.try_cast(data_type)
+
+
 def _infer_types(text: DataFrame, fields: Mapping[str, Column]) -> dict[str, str]:
     def narrowest_type(field: Column) -> Column:
         fitting = (F.when(F.every(field.rlike(shape)), t) for t, shape in _TYPE_SHAPES.items())

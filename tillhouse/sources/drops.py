@@ -41,7 +41,7 @@ def land_files(drops: DataFrame, folder: str) -> None:
     A file gets its name only when complete, and a task that is run again writes the same files.
     """
     files.make_folder(drops.sparkSession, folder)
-    address = re.sub("^s3a:", "s3:", files.uri(drops.sparkSession, folder))
+    address = re.sub("^s3a:", "s3:", quote(files.absolute(drops.sparkSession, folder), safe=":/@"))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(address)

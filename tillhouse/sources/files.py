@@ -14,10 +14,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute address with its file system's scheme."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme, so that it means the same to any other program."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

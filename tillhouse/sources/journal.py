@@ -29,12 +29,14 @@ class Journal:
         return [self._record(number) for number in range(1, self._count() + 1)]
 
     def _count(self) -> int:
-        # A stream adds a record per batch, so the folder is listed once and probed from then on.
-        if not self._seen:
-            self._seen = len(files.list_names(self._spark, self._folder))
-        else:
-            while files.exists(self._spark, self._path(self._seen + 1)):
-                self._seen += 1
+        # A stream adds a record per batch, so the end is found in growing strides, not by listing.
+        stride = 1
+        while stride:
+            if files.exists(self._spark, self._path(self._seen + stride)):
+                self._seen += stride
+                stride *= 2
+            else:
+                stride //= 2
         return self._seen
 
     def _record(self, number: int) -> dict:

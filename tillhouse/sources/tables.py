@@ -16,13 +16,15 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.predicates import all_of
 from tillhouse.operators.duplicates import keep_latest
-from tillhouse.operators.skew import balanced_join
+from tillhouse.operators.skew import balanced_join, estimated_bytes
 from tillhouse.sources import files
 from tillhouse.sources.journal import Journal
 
 # Spark's folder name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_MAX_PENDING_SHARE = 0.25
+
 _CHANGE_NO = "_change_no"
 _DELETED = "_deleted"
 
@@ -89,10 +91,11 @@ class StoredTable:
             folders = self._write(frame, partition_by)
             self._commit(Version(folders, frame.schema.jsonValue(), partition_by, batch_id))
 
-    def rewrite(self, frame: DataFrame) -> None:
-        """Store the table's content afresh as ``frame``, remembering the batches it includes."""
+    def rewrite(self, frame: DataFrame, keeping: Sequence[str] = ()) -> None:
+        """Store ``frame`` in place of all folders but those kept; the included batches stay."""
         current = self.version()
-        self._commit(replace(current, folders=self._write(frame, current.partition_by)))
+        folders = [*keeping, *self._write(frame, current.partition_by)]
+        self._commit(replace(current, folders=folders))
 
     def append(self, frame: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, creating the table if need be."""
@@ -146,8 +149,8 @@ class StoredTable:
 class KeyedTable:
     """A stored table with one row per key, changed at the cost of the change rather than the table.
 
-    Changes are appended and override older rows when read. After ``max_pending`` of them, the
-    table is rewritten as a whole to keep reading cheap.
+    Changes are appended and override older rows when read. More than ``max_pending`` of them are
+    folded into one, and into the table itself once they have grown to a fair share of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 8):
@@ -209,11 +212,17 @@ class KeyedTable:
             change = change.unionByName(removals, allowMissingColumns=True)
         self._table.append(change, batch_id)
         if change_no > self._max_pending:
-            self.compact()
+            self._compact()
 
-    def compact(self) -> None:
-        """Fold the pending changes into the table. Its rows stay the same."""
-        self._table.rewrite(_as_change(self.read(), 0))
+    def _compact(self) -> None:
+        version = self._table.version()
+        settled, pending = version.folders[:1], version.folders[1:]
+        base, changes = (self._table.read(replace(version, folders=f)) for f in (settled, pending))
+        if estimated_bytes(changes) < _MAX_PENDING_SHARE * estimated_bytes(base):
+            newest = keep_latest(changes, self._keys, [_CHANGE_NO])
+            self._table.rewrite(newest.withColumn(_CHANGE_NO, F.lit(1)), keeping=settled)
+        else:
+            self._table.rewrite(_as_change(self.read(), 0))
 
 
 def _as_change(frame: DataFrame, change_no: int, deleted: bool = False) -> DataFrame:
