@@ -1,5 +1,6 @@
-SELECT a.product_id AS source, b.product_id AS target, count(DISTINCT order_id) AS weight
-FROM raw_order_items a
-JOIN raw_order_items b USING (order_id)
+WITH members AS (SELECT DISTINCT order_id, product_id FROM raw_order_items)
+SELECT a.product_id AS source, b.product_id AS target, count(*) AS weight
+FROM members a
+JOIN members b USING (order_id)
 WHERE a.product_id != b.product_id
 GROUP BY ALL
