@@ -75,11 +75,17 @@ def test_an_export_replaces_the_last_one_and_loses_nothing(spark, tmp_path):
 def test_the_ordinal_follows_file_order_across_splits(spark, tmp_path):
     path = csv_file(tmp_path, "n\n" + "".join(f"{n}\n" for n in range(3_000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        frame = read_csv(spark, path, multiline=False, ordinal="line")
+        frame = read_csv(spark, path, ordinal="line")
         assert frame.select(F.spark_partition_id()).distinct().count() > 1
         assert column(frame.orderBy("line"), "n") == list(range(3_000))
 
 
+def test_a_large_file_with_quoted_line_breaks_is_not_cut_inside_a_record(spark, tmp_path):
+    path = csv_file(tmp_path, "note\n" + '"two\nlines"\n' * 1_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert read_csv(spark, path).collect() == [("two\nlines",)] * 1_000
+
+
 def test_exports_are_bound_by_name_and_pass_extra_columns_on(spark, tmp_path):
     header = "seller_state,rating,seller_id,seller_city,seller_zip_code_prefix"
     csv_file(tmp_path, f'{header}\nSP,4,s1,"two\nlines",01310\n', "shops.csv")

@@ -155,7 +155,7 @@ def _run(spark: SparkSession, options: Options) -> None:
 
 def _source(spark: SparkSession, options: Options) -> RawSource:
     file_names = dict(assignment.split("=", 1) for assignment in options.file)
-    return RawSource(spark, options.source, file_names, options.keep_empty, options.single_line)
+    return RawSource(spark, options.source, file_names, options.keep_empty)
 
 
 def _warehouse(url: str) -> Warehouse:
@@ -183,7 +183,6 @@ def _parser() -> argparse.ArgumentParser:
         option("--source", required=True, help="folder of raw exports")
         option("--file", nargs="+", default=[], metavar="EXPORT=FILE", help="other file names")
         option("--keep-empty", action="store_true", help="only unquoted empty fields are null")
-        option("--single-line", nargs="+", default=[], metavar="EXPORT", help="splittable CSV")
 
     option = command(_refresh)
     source_options(option)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.times import parse_timestamp
+from tillhouse.operators.skew import estimated_bytes
 from tillhouse.schemas import TIME
 from tillhouse.sources.journal import Journal
 
@@ -56,29 +57,28 @@ def read_csv(
     *,
     timestamps: Sequence[str] = (),
     keep_empty: bool = False,
-    multiline: bool = True,
     ordinal: str | None = None,
 ) -> DataFrame:
     """Read a CSV file, a folder of files with one header, or the export last written to ``path``.
 
-    Columns are bound by header name. A value that does not fit its type becomes null.
+    Columns are bound by header name. A value that does not fit its type becomes null. Large files
+    are split over many tasks, unless the table has line breaks inside quotes.
 
     :param types: types of columns that must be present. Other columns get the narrowest type
         that fits all their values, which takes an extra pass and strips codes of leading zeros.
     :param timestamps: columns to read with :func:`parse_timestamp`.
     :param keep_empty: take only unquoted empty fields as null, as :func:`write_csv` writes them.
         Otherwise all ``MISSING_TOKENS`` are null, quoted or not.
-    :param multiline: allow line breaks inside quotes. Such a file is read by a single task, so
-        turn this off for large files that have none.
     :param ordinal: the name of a column that sorts rows in file order, added unless present.
     """
+    path = latest_export(spark, path) or path
     text = spark.read.options(
         **_DIALECT,
-        multiLine=multiline,
+        multiLine=not _worth_splitting(spark, path),
         enforceSchema=False,
         # Spark nulls this text even inside quotes, so it has to be one that cannot occur.
         nullValue=uuid.uuid4().hex,
-    ).csv(latest_export(spark, path) or path)
+    ).csv(path)
     fields = {name: F.col(quoted(name)) for name in text.columns}
     if not keep_empty:
         fields = {name: null_if_missing(field) for name, field in fields.items()}
@@ -125,6 +125,20 @@ def latest_export(spark: SparkSession, path: str) -> str | None:
     return record and f"{path}/{record['folder']}"
 
 
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and no record goes on over a line end.
+
+    Spark can split CSV files only at line ends, and only if told that none are inside quotes.
+    """
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    lines = spark.read.text(path)
+    if estimated_bytes(lines) <= task_bytes:
+        return False
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    open_quotes = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return not sizes.where(f"length > {task_bytes}").isEmpty() and open_quotes.isEmpty()
+
+
 def _cast(field: Column, data_type: str) -> Column:
     if data_type in ("int", "bigint"):
         # Data frame libraries write the integers of a column with gaps as 5.0.

@@ -1,6 +1,6 @@
 """The bronze layer: exports as they were delivered. Nothing here ever writes to them."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +16,12 @@ class RawSource:
 
     :param file_names: other names for exports, such as ``{"raw_orders": "orders_2024.csv"}``.
     :param keep_empty: the CSV files tell empty text from null and use no missing-value tokens.
-    :param single_line: CSV exports without line breaks inside quotes, whose files can be split.
     """
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
     keep_empty: bool = False
-    single_line: Collection[str] = ()
 
     def read(self, name: str) -> DataFrame:
         """Read an export with its declared columns, bound by name."""
@@ -31,14 +29,8 @@ class RawSource:
         path = self._locate(name)
         if path.endswith(".parquet"):
             return self.spark.read.schema(ddl(columns)).parquet(path)
-        return read_csv(
-            self.spark,
-            path,
-            columns,
-            keep_empty=self.keep_empty,
-            multiline=name not in self.single_line,
-            ordinal=LINE_NO if LINE_NO in columns else None,
-        )
+        ordinal = LINE_NO if LINE_NO in columns else None
+        return read_csv(self.spark, path, columns, keep_empty=self.keep_empty, ordinal=ordinal)
 
     def contents(self) -> dict[str, DataFrame]:
         """The nine exports by name, without the column that only records file order."""
