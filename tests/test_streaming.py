@@ -16,6 +16,7 @@ from tillhouse.sources.tables import StoredTable
 from tillhouse.streaming.alerts import OverdueOrders
 from tillhouse.streaming.customers import CustomerFiles
 from tillhouse.streaming.geolocation import ZipPositions
+from tillhouse.streaming.replay import replay
 from tillhouse.streaming.reviews import DeliveryReviews, LatestReviews
 from tillhouse.streaming.totals import CategoryRevenue, HourlyOrderActivity
 
@@ -122,6 +123,12 @@ def test_a_repeated_batch_is_not_added_to_the_totals_twice(spark, deliver):
     assert_rows(totals, [("toys", 2, Decimal("4.00"), 0), (None, 2, Decimal("0.00"), 2)])
 
 
+def test_history_is_not_replayed_into_a_job_that_has_run(spark, deliver, lake, awkward_dir):
+    deliver(OverdueOrders, order_updates=[update(1, "a", "approved", 0)])
+    with pytest.raises(FileExistsError):
+        replay(spark, awkward_dir, lake.folder, OverdueOrders)
+
+
 def test_each_customer_file_is_ingested_once(deliver, lake, tmp_path):
     inbox = Path(tmp_path, *CustomerFiles.inputs)
     inbox.mkdir()

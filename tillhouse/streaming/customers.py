@@ -11,7 +11,7 @@ from tillhouse.sources import drops
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.workspace import scratch_folder
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.replay import WAVES, final_result, wave_of
+from tillhouse.streaming.replay import run_waves, wave_of
 
 
 class CustomerFiles(StreamJob):
@@ -43,7 +43,8 @@ def stream_customer_files(
     """Land the customer files of ``csv_drops`` in waves and ingest each file exactly once."""
     delivered = RawSource(spark, data_dir).read("csv_drops").where("source_name = 'customers'")
     job = CustomerFiles(scratch_folder(spark), Lake(spark, lake_dir))
-    for wave in range(WAVES):
+
+    def land(wave: int) -> None:
         drops.land_files(delivered.where(wave_of("file_id") == wave), job.inbox)
-        job.catch_up()
-    return final_result(job)
+
+    return run_waves(job, land)

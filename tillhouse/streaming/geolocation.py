@@ -33,7 +33,8 @@ class ZipPositions(StreamJob):
         self._zips = KeyedTable(self.spark, lake.path(self.name), [ZIP])
 
     def changes(self) -> DataFrame:
-        pings = usable_pings(self.watch("raw_geolocation"))
+        # State compares bits, so adding zero makes the latitude -0.0 equal to 0.0.
+        pings = usable_pings(self.watch("raw_geolocation")).withColumn(LAT, F.col(LAT) + 0.0)
         # A copy adds nothing to the position, but may come from an earlier line than the one seen.
         positions = pings.drop(LINE_NO).dropDuplicates().select(ZIP, LAT, LNG)
         names = pings.select(ZIP, CITY, STATE, LINE_NO)

@@ -42,6 +42,7 @@ class StreamJob(ABC):
         self.spark = lake.spark
         self.inbox = inbox
         self.lake = lake
+        self.checkpoint = f"{lake.folder}/streams/{self.name}"
         per_core = dict.fromkeys(_TASK_COUNTS, str(self.spark.sparkContext.defaultParallelism))
         self.streams = session_with_defaults(self.spark, STATE_SETTINGS | per_core)
 
@@ -66,7 +67,7 @@ class StreamJob(ABC):
             self.changes()
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._handle)
-            .option("checkpointLocation", f"{self.lake.folder}/streams/{self.name}")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )

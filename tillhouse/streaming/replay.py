@@ -41,19 +41,25 @@ def replay(
         waves.write.partitionBy("wave").parquet(f"{staging}/{name}")
         files.make_folder(spark, f"{job.inbox}/{name}")
 
-    map_concurrently(spark, stage, job.inputs)
-    for wave in range(WAVES):
+    def deliver(wave: int) -> None:
         for name in job.inputs:
             if files.exists(spark, staged := f"{staging}/{name}/wave={wave}"):
                 files.move(spark, staged, f"{job.inbox}/{name}/wave-{wave}")
-        job.catch_up()
-    return final_result(job)
 
+    map_concurrently(spark, stage, job.inputs)
+    return run_waves(job, deliver)
 
-def final_result(job: StreamJob) -> DataFrame:
-    """A job's table after a replay; empty if there was no input, and so no batch to create it."""
+
+def run_waves(job: StreamJob, deliver: Callable[[int], None]) -> DataFrame:
+    """Have each wave delivered to a new job's inbox and taken in; return the job's result."""
+    if files.exists(job.spark, job.checkpoint):
+        raise FileExistsError(f"{job.name} has run in this lake; a replay would repeat input")
+    for wave in range(WAVES):
+        deliver(wave)
+        job.catch_up()
     try:
         return job.result()
     except MissingTableError:
+        # Without any input, there was no batch to create the tables.
         job.create_tables()
         return job.result()
