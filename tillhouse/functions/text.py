@@ -40,7 +40,7 @@ def fold_accents(column: ColumnOrName) -> Column:
     text = as_column(column)
     decomposed = F.reflect(F.lit(_ICU_NORMALIZER), F.lit("decompose"), text, F.lit(True))
     folded = F.regexp_replace(decomposed, _combining_mark(), "")
-    return F.when(F.octet_length(text) > F.length(text), folded).otherwise(text)
+    return F.when(text.rlike(r"\P{ASCII}"), folded).otherwise(text)
 
 
 def normalize_name(column: ColumnOrName) -> Column:

@@ -45,10 +45,9 @@ def geometric_medians(
     """
     points = materialize(points.toDF("key", "x", "y"))
     # The clamp undoes float error in the mean, so that coinciding points give exactly their place.
-    guesses = points.groupBy("key").agg(
-        F.expr("count(*) AS points"),
-        *(F.expr(f"least(greatest(avg({a}), min({a})), max({a})) AS centre_{a}") for a in "xy"),
-    )
+    means = (F.expr(f"least(greatest(avg({a}), min({a})), max({a})) AS centre_{a}") for a in "xy")
+    # Guesses become grouping keys, so a recomputed task must not come up with other last digits.
+    guesses = materialize(points.groupBy("key").agg(F.expr("count(*) AS points"), *means))
     close_enough = F.col("mean_distance") <= (1 + tolerance) * F.col("lower_bound")
     solved, cell_size = [], _CELL_SIZE
     while True:

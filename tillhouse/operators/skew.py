@@ -18,6 +18,9 @@ MAX_HOT_KEYS = 200
 # Several salts per shuffle partition even out the hash collisions among them.
 SALTS_PER_PARTITION = 4
 
+# Estimates are in Parquet bytes, and rows with a repeated key take many times that in a shuffle.
+PARQUET_COMPRESSION = 5
+
 _SALT = "_salt"
 
 
@@ -26,10 +29,10 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for a frame is within the session's broadcast limit."""
+def is_small(frame: DataFrame, margin: int = 1) -> bool:
+    """Whether ``margin`` times a frame's estimated size is within the broadcast limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return margin * estimated_bytes(frame) <= limit
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -86,8 +89,8 @@ def balanced_join(
     ``keys_like``, a frame with the same keys that is cheaper to compute, or else in ``rows``.
     """
     probed = rows if keys_like is None else keys_like
-    hot_keys = [] if is_small(probed) or is_small(lookup) else find_hot_keys(probed, keys)
-    return salted_join(rows, lookup, keys, how, hot_keys)
+    harmless = is_small(probed, PARQUET_COMPRESSION) or is_small(lookup)
+    return salted_join(rows, lookup, keys, how, [] if harmless else find_hot_keys(probed, keys))
 
 
 def _hashed_like(rows: DataFrame, keys: Sequence[str]) -> Column:
