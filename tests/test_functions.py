@@ -14,7 +14,7 @@ from tests.marketplace import BAD_TIMES, SKIPPED_BY_DAYLIGHT_SAVING
 from tests.support import column
 from tillhouse.functions import aggregates, geo, predicates, text, times
 from tillhouse.functions.columns import nan_as_null
-from tillhouse.sources.literals import literal_frame
+from tillhouse.runtime.literals import literal_frame
 
 
 @pytest.fixture

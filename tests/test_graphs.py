@@ -20,7 +20,7 @@ from tillhouse.operators.proximity import sites_around
 from tillhouse.operators.spelling import spelling_links
 from tillhouse.reports.cities import city_name_clusters
 from tillhouse.reports.geography import zip_geometric_median
-from tillhouse.sources.literals import literal_frame
+from tillhouse.runtime.literals import literal_frame
 
 
 def groups_of(links) -> dict:

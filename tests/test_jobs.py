@@ -16,10 +16,10 @@ from tillhouse.jobs.refresh import GOLD_TASK, QualityError, build_layers, progre
 from tillhouse.jobs.validation import CHECK_REPORT, check_lake
 from tillhouse.plans.lake import Catalog, Lake
 from tillhouse.plans.layers import GOLD, LAYERS, SILVER
+from tillhouse.runtime.literals import literal_frame
+from tillhouse.runtime.session import map_concurrently
 from tillhouse.schemas import COLUMNS, RAW_TABLES, ddl
-from tillhouse.session import map_concurrently
 from tillhouse.sources.csv import write_csv
-from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import MissingTableError
 from tillhouse.sources.warehouse import Warehouse

@@ -14,7 +14,7 @@ from tests.support import assert_rows, run_sql, sql_rows, write_tables
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.models import categories, delivery, forecast, hubs, offers, reviews, topics
 from tillhouse.plans.lake import Lake
-from tillhouse.sources.literals import literal_frame
+from tillhouse.runtime.literals import literal_frame
 
 
 def area_under_curve(rows, label: str, score: str) -> float:

@@ -9,7 +9,7 @@ from tests.support import assert_rows
 from tillhouse.quality import rules
 from tillhouse.quality.runner import Check, failed_checks, run_checks, summarize
 from tillhouse.quality.suite import RULES, checks_on
-from tillhouse.sources.literals import literal_frame
+from tillhouse.runtime.literals import literal_frame
 
 SCHEMA = "id int, code string, x double, starts int, ends int"
 SOUND = [(1, "ab", 1.0, 1, 1), (2, "cd", 5.0, 1, 2)]

@@ -18,7 +18,7 @@ from tillhouse.operators.sampling import stratified_sample
 from tillhouse.plans.lake import Catalog
 from tillhouse.plans.layers import GOLD
 from tillhouse.reports import revenue
-from tillhouse.sources.literals import literal_frame
+from tillhouse.runtime.literals import literal_frame
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.marketplace import MESSAGES, SKIPPED_BY_DAYLIGHT_SAVING, awkward_marketplace
 from tests.support import assert_rows, column, failing, settings
+from tillhouse.runtime import workspace
+from tillhouse.runtime.journal import Journal
+from tillhouse.runtime.literals import literal_frame
+from tillhouse.runtime.session import map_concurrently, session_with_defaults
 from tillhouse.schemas import COLUMNS, ddl
-from tillhouse.session import map_concurrently, session_with_defaults
-from tillhouse.sources import drops, workspace
+from tillhouse.sources import drops
 from tillhouse.sources.csv import MISSING_TOKENS, read_csv, write_csv
-from tillhouse.sources.journal import Journal
-from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import KeyedTable, MissingTableError, StoredTable
 from tillhouse.sources.warehouse import LoadedTable, Warehouse

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, column, write_rows
 from tillhouse.plans.lake import Lake
-from tillhouse.sources.literals import literal_frame
+from tillhouse.runtime.literals import literal_frame
 from tillhouse.sources.tables import StoredTable
 from tillhouse.streaming.alerts import OverdueOrders
 from tillhouse.streaming.customers import CustomerFiles

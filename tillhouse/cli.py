@@ -18,7 +18,7 @@ from tillhouse.jobs.validation import check_lake
 from tillhouse.plans.lake import Catalog, Lake
 from tillhouse.plans.layers import GOLD, LAYERS, SILVER
 from tillhouse.quality.runner import failed_checks, summarize
-from tillhouse.session import build_session, map_concurrently
+from tillhouse.runtime.session import build_session, map_concurrently
 from tillhouse.sources.csv import write_csv
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.warehouse import Warehouse

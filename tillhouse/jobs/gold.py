@@ -17,8 +17,8 @@ from tillhouse.plans import pings
 from tillhouse.plans.gold import ENGLISH_CATEGORY
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.layers import GOLD, grain_of, silver_inputs
-from tillhouse.session import map_concurrently, run_concurrently
-from tillhouse.sources.literals import literal_frame
+from tillhouse.runtime.literals import literal_frame
+from tillhouse.runtime.session import map_concurrently, run_concurrently
 from tillhouse.sources.raw import RawSource
 
 

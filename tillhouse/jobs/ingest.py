@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import money_total
 from tillhouse.functions.predicates import all_of
 from tillhouse.plans.lake import Lake
+from tillhouse.runtime.session import run_concurrently
+from tillhouse.runtime.workspace import materialize, scratch_folder
 from tillhouse.schemas import COLUMNS, REVIEW_TIMES, TIME
-from tillhouse.session import run_concurrently
 from tillhouse.sources import drops
 from tillhouse.sources.raw import RawSource
-from tillhouse.sources.workspace import materialize, scratch_folder
 
 REVIEW_TYPES = COLUMNS["raw_reviews"] | dict.fromkeys(REVIEW_TIMES, TIME)
 LINE_TYPES = COLUMNS["raw_order_items"] | {"shipping_limit_date": TIME}

@@ -7,9 +7,9 @@ from tillhouse.functions.predicates import any_null
 from tillhouse.operators.duplicates import flag_repeated
 from tillhouse.operators.joins import enrich
 from tillhouse.plans.lake import Catalog, Lake
+from tillhouse.runtime.session import run_concurrently
+from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import BUSINESS_KEYS
-from tillhouse.session import run_concurrently
-from tillhouse.sources.workspace import materialize
 
 
 def with_reasons(lines: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:

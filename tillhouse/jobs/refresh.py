@@ -17,9 +17,9 @@ from tillhouse.operators.profiling import row_counts
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.layers import GOLD, LAYERS, SILVER
 from tillhouse.quality.runner import failed_checks, summarize
-from tillhouse.session import map_concurrently
-from tillhouse.sources.journal import Journal
-from tillhouse.sources.literals import literal_frame
+from tillhouse.runtime.journal import Journal
+from tillhouse.runtime.literals import literal_frame
+from tillhouse.runtime.session import map_concurrently
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.warehouse import Warehouse
 

@@ -12,8 +12,8 @@ from tillhouse.operators.profiling import cardinality, duplicate_count, profile
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.layers import SILVER
 from tillhouse.quality.anomalies import line_anomalies, order_anomalies, payment_anomalies
+from tillhouse.runtime.session import map_concurrently, run_concurrently
 from tillhouse.schemas import BUSINESS_KEYS, LINE_NO
-from tillhouse.session import map_concurrently, run_concurrently
 from tillhouse.sources.raw import RawSource
 
 # One-row measurements by heading: of the export, and of the stored silver table.

@@ -9,13 +9,13 @@ from tillhouse.functions.aggregates import money_total
 from tillhouse.functions.predicates import is_among
 from tillhouse.functions.times import month_of
 from tillhouse.operators.duplicates import keep_latest
-from tillhouse.operators.profiling import stack_labelled
 from tillhouse.operators.skew import balanced_join
+from tillhouse.operators.stacking import stack_labelled
 from tillhouse.plans import gold, silver
 from tillhouse.plans.lake import Catalog, Lake
 from tillhouse.plans.views import PURCHASED
+from tillhouse.runtime.workspace import materialize
 from tillhouse.sources.tables import KeyedTable, StoredTable
-from tillhouse.sources.workspace import materialize
 
 MONTH = "purchase_month"
 

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models.training import feature_vector
-from tillhouse.operators.profiling import union_all
+from tillhouse.operators.stacking import union_all
 from tillhouse.plans.lake import Catalog
+from tillhouse.runtime.session import map_concurrently
 from tillhouse.schemas import PRODUCT_MEASURES
-from tillhouse.session import map_concurrently
 
 FOLDS = 4
 

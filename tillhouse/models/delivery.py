@@ -27,8 +27,8 @@ from tillhouse.plans.views import (
     shipping_km,
     zip_positions,
 )
-from tillhouse.session import run_concurrently
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.session import run_concurrently
+from tillhouse.runtime.workspace import materialize
 
 # Durations beyond this are taken as errors in the dates, and capped before learning.
 MAX_PLAUSIBLE_DAYS = 90

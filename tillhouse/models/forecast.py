@@ -15,7 +15,7 @@ from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import enrich
 from tillhouse.plans.lake import Catalog
 from tillhouse.plans.views import PURCHASED, dated_orders, product_categories
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 FORECAST_FROM = date(2024, 8, 1)
 HORIZON_DAYS = 28

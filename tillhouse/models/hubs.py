@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.clustering import nearest_centre, weighted_kmeans
 from tillhouse.plans.lake import Catalog
 from tillhouse.plans.views import customer_zips, zip_positions
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 # How far a hub may lie from the mean position of its customers: about four kilometres.
 TOLERANCE_DEGREES = 0.04

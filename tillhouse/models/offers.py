@@ -19,7 +19,7 @@ from tillhouse.operators.ordering import running_totals, top_per_group
 from tillhouse.operators.skew import balanced_join
 from tillhouse.plans.lake import Catalog
 from tillhouse.plans.views import PURCHASED, with_customer
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 # The market's taste weighs as much as this many of a person's own purchases.
 MARKET_WEIGHT = 4

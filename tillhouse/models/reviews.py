@@ -21,8 +21,8 @@ from tillhouse.models.training import (
 )
 from tillhouse.plans.lake import Catalog, Lake
 from tillhouse.plans.views import DELIVERED, PROMISED, PURCHASED, rated_low
+from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import REVIEW_TEXTS
-from tillhouse.sources.workspace import materialize
 
 HASHED_TERMS = 2**16
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import words
 from tillhouse.plans.lake import Catalog
 from tillhouse.plans.views import rated_low
-from tillhouse.sources.literals import literal_frame
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.literals import literal_frame
+from tillhouse.runtime.workspace import materialize
 
 VOCABULARY_SIZE = 300
 MIN_MENTIONS = 3

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.lake import Lake
-from tillhouse.sources.journal import Journal
+from tillhouse.runtime.journal import Journal
 
 # Models learn from the time before this day and are judged on the time from it on.
 TEST_FROM = date(2024, 6, 1)

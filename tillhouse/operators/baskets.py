@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import enrich
 from tillhouse.operators.skew import balanced_join
-from tillhouse.sources.literals import literal_frame
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.literals import literal_frame
+from tillhouse.runtime.workspace import materialize
 
 
 def memberships(lines: DataFrame) -> DataFrame:

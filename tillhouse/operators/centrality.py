@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import enrich
-from tillhouse.operators.profiling import union_all
-from tillhouse.operators.skew import find_hot_keys, is_small, salted_join
-from tillhouse.sources.workspace import materialize
+from tillhouse.operators.skew import find_hot_keys, salted_join
+from tillhouse.operators.stacking import union_all
+from tillhouse.runtime.sizes import is_small
+from tillhouse.runtime.workspace import materialize
 
 SMALL_BASKET = 16
 HOPS_PER_STORED_STEP = 10

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import as_one_text, quoted
-from tillhouse.operators.skew import MAX_HOT_KEYS, is_small
+from tillhouse.operators.skew import MAX_HOT_KEYS
+from tillhouse.runtime.sizes import is_small
 
 HOT_COPIES = 2_000
 

@@ -15,9 +15,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.profiling import union_all
 from tillhouse.operators.skew import balanced_join
-from tillhouse.sources.workspace import materialize
+from tillhouse.operators.stacking import union_all
+from tillhouse.runtime.workspace import materialize
 
 # Executors get the solver with each task, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName
 from tillhouse.functions.predicates import all_of
 from tillhouse.operators.joins import enrich
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 BLOCK = "_block"
 

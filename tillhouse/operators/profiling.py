@@ -1,23 +1,13 @@
 """Measuring what a table holds: missing values, repeats, distinct values and anomalies."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, as_column, nan_as_null, quoted
-from tillhouse.sources.literals import literal_frame
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Concatenate frames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Concatenate frames, with a first column ``label`` that tells which one a row came from."""
-    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+from tillhouse.operators.stacking import union_all
+from tillhouse.runtime.literals import literal_frame
 
 
 def row_counts(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:

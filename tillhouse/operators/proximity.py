@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.geo import EARTH_RADIUS_KM, great_circle_km, unit_vector
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 # Each level cuts a cell into 4 by 4. Cells are 2,500 km wide at level 2 and 2 m at level 12.
 _LEVELS = range(2, 13)

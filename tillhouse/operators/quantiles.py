@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
-from tillhouse.operators.skew import is_small
+from tillhouse.runtime.sizes import is_small
 
 # A sketch cuts a range into this many slices, each to within a tenth of its size.
 _SLICES = 200

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 # A stratum's lottery numbers are cut into 2**14 slices, of which only one is ever sorted.
 SLICE_BITS = 14

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.sizes import is_small
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 
@@ -24,17 +26,6 @@ PARQUET_COMPRESSION = 5
 _SALT = "_salt"
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's estimate of a frame's size, from its plan alone. For joins it is far too high."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(frame: DataFrame, margin: int = 1) -> bool:
-    """Whether ``margin`` times a frame's estimated size is within the broadcast limit."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return margin * estimated_bytes(frame) <= limit
-
-
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill half a shuffle partition or more, from a sample."""
     tallies = (

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 
 def spelling_links(frame: DataFrame, text: str, within: Sequence[str], max_edits: int) -> DataFrame:

@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.layers import GOLD, LAYERS, SILVER, grain_of
-from tillhouse.sources.journal import Journal
+from tillhouse.runtime.journal import Journal
+from tillhouse.runtime.workspace import output_folder
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import StoredTable
-from tillhouse.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 

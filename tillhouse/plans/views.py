@@ -10,7 +10,7 @@ from tillhouse.operators.repair import fill_from
 from tillhouse.plans import pings
 from tillhouse.plans.gold import ENGLISH_CATEGORY
 from tillhouse.plans.lake import Catalog
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 PURCHASED = "order_purchase_timestamp"
 DELIVERED = "order_delivered_customer_date"

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import distinct_list
 from tillhouse.functions.columns import nan_as_null
 from tillhouse.quality.rules import Reader, RowRule, Rule
-from tillhouse.session import run_concurrently
-from tillhouse.sources.literals import literal_frame
+from tillhouse.runtime.literals import literal_frame
+from tillhouse.runtime.session import run_concurrently
 
 _REPORT = "check_no int, table_name string, description string, violations bigint"
 

@@ -10,15 +10,16 @@ from tillhouse.functions.text import normalize_name, zero_pad
 from tillhouse.operators.duplicates import keep_latest
 from tillhouse.operators.filters import all_positive, within_ranges
 from tillhouse.operators.joins import enrich, orphan_counts, orphans
-from tillhouse.operators.profiling import count_where, duplicate_count, stack_labelled, union_all
+from tillhouse.operators.profiling import count_where, duplicate_count
 from tillhouse.operators.repair import map_values
 from tillhouse.operators.sampling import stratified_sample
+from tillhouse.operators.stacking import stack_labelled, union_all
 from tillhouse.plans import pings, silver
 from tillhouse.plans.gold import ENGLISH_CATEGORY
 from tillhouse.plans.lake import Catalog
 from tillhouse.quality.anomalies import line_anomalies, order_anomalies, payment_anomalies
+from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import ORDER_TIMES, PRODUCT_MEASURES
-from tillhouse.sources.workspace import materialize
 
 # Each relation as child table, child column, parent table and parent column.
 RELATIONS = {

@@ -8,9 +8,9 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import enrich
 from tillhouse.operators.spelling import spelling_links
 from tillhouse.plans.pings import CITY, STATE, ZIP, place_tallies, standardize_city
+from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import LINE_NO
 from tillhouse.sources.raw import RawSource
-from tillhouse.sources.workspace import materialize
 
 
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

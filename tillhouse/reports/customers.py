@@ -8,7 +8,7 @@ from tillhouse.functions.times import elapsed_days, month_of
 from tillhouse.operators.sketches import distinct_sketch
 from tillhouse.plans.lake import Catalog, Lake
 from tillhouse.plans.views import PURCHASED, dated_orders, with_customer
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 PERSON = "customer_unique_id"
 

@@ -18,7 +18,7 @@ from tillhouse.plans.views import (
     delivered_late,
     with_customer,
 )
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 # Orders in these statuses will never be delivered, so they are no backlog.
 ABANDONED_STATUSES = ("canceled", "unavailable")

@@ -6,14 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import holds_for_all, holds_for_any
 from tillhouse.functions.text import ZIP_WIDTH, is_lower
 from tillhouse.operators import sketches
-from tillhouse.operators.profiling import (
-    cardinality,
-    duplicate_summary,
-    frequencies,
-    profile,
-    stack_labelled,
-    union_all,
-)
+from tillhouse.operators.profiling import cardinality, duplicate_summary, frequencies, profile
+from tillhouse.operators.stacking import stack_labelled, union_all
 from tillhouse.schemas import BUSINESS_KEYS, LINE_NO, PRODUCT_MEASURES
 from tillhouse.sources.raw import RawSource
 

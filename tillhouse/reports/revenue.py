@@ -16,8 +16,8 @@ from tillhouse.operators.ordering import (
 from tillhouse.plans.gold import ENGLISH_CATEGORY
 from tillhouse.plans.lake import Catalog, Lake
 from tillhouse.plans.views import PURCHASED, dated_orders, product_categories, with_customer
+from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import MONEY_TOTAL
-from tillhouse.sources.workspace import materialize
 
 
 def top_categories(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from tillhouse.sources import files
+from tillhouse.runtime import files
 
 
 class Journal:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources import files
+from tillhouse.runtime import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

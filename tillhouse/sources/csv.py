@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.times import parse_timestamp
-from tillhouse.operators.skew import estimated_bytes
+from tillhouse.runtime.journal import Journal
+from tillhouse.runtime.sizes import bytes_per_task, estimated_bytes
 from tillhouse.schemas import TIME
-from tillhouse.sources.journal import Journal
 
 # Whole fields that spreadsheets and data frame libraries write for a missing value.
 MISSING_TOKENS = (
@@ -130,7 +130,7 @@ def _worth_splitting(spark: SparkSession, path: str) -> bool:
 
     Spark can split CSV files only at line ends, and only if told that none are inside quotes.
     """
-    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    task_bytes = bytes_per_task(spark)
     lines = spark.read.text(path)
     if estimated_bytes(lines) <= task_bytes:
         return False

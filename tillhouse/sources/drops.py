@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_timestamp
+from tillhouse.runtime import files
 from tillhouse.schemas import MONEY, TIME
-from tillhouse.sources import files
 from tillhouse.sources.csv import null_if_missing
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"

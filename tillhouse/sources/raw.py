@@ -5,8 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.runtime import files
 from tillhouse.schemas import COLUMNS, LINE_NO, RAW_TABLES, ddl
-from tillhouse.sources import files
 from tillhouse.sources.csv import read_csv
 
 

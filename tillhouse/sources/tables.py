@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.predicates import all_of
 from tillhouse.operators.duplicates import keep_latest
-from tillhouse.operators.skew import balanced_join, estimated_bytes
-from tillhouse.sources import files
-from tillhouse.sources.journal import Journal
+from tillhouse.operators.skew import balanced_join
+from tillhouse.runtime import files
+from tillhouse.runtime.journal import Journal
+from tillhouse.runtime.sizes import estimated_bytes
 
 # Spark's folder name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import normalize_label
-from tillhouse.session import run_concurrently
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
 

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.text import zero_pad
 from tillhouse.jobs.ingest import accepted_records, judge_records, rejected_records
 from tillhouse.plans.lake import Lake
+from tillhouse.runtime.session import run_concurrently
+from tillhouse.runtime.workspace import scratch_folder
 from tillhouse.schemas import COLUMNS
-from tillhouse.session import run_concurrently
 from tillhouse.sources import drops
 from tillhouse.sources.raw import RawSource
-from tillhouse.sources.workspace import scratch_folder
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import run_waves, wave_of
 

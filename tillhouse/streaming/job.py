@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.lake import Lake
+from tillhouse.runtime import files
+from tillhouse.runtime.session import session_with_defaults
+from tillhouse.runtime.workspace import staged
 from tillhouse.schemas import COLUMNS, ddl
-from tillhouse.session import session_with_defaults
-from tillhouse.sources import files
-from tillhouse.sources.workspace import staged
 
 # No job drops late rows, so state grows with the input and has to live on disk, not on the heap.
 STATE_SETTINGS = {

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.lake import Lake
-from tillhouse.session import map_concurrently
-from tillhouse.sources import files
+from tillhouse.runtime import files
+from tillhouse.runtime.session import map_concurrently
+from tillhouse.runtime.workspace import scratch_folder
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import MissingTableError
-from tillhouse.sources.workspace import scratch_folder
 from tillhouse.streaming.job import StreamJob
 
 WAVES = 3

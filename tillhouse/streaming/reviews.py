@@ -9,9 +9,9 @@ from tillhouse.operators.joins import enrich
 from tillhouse.plans import gold, silver
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.views import DELIVERED
+from tillhouse.runtime.workspace import staged
 from tillhouse.schemas import REVIEW_TEXTS
 from tillhouse.sources.tables import KeyedTable
-from tillhouse.sources.workspace import staged
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
 

@@ -11,9 +11,9 @@ from tillhouse.functions.text import normalize_label
 from tillhouse.functions.times import hour_of
 from tillhouse.plans.lake import Catalog, Lake
 from tillhouse.plans.views import product_categories
-from tillhouse.session import run_concurrently
+from tillhouse.runtime.session import run_concurrently
+from tillhouse.runtime.workspace import materialize
 from tillhouse.sources.tables import StoredTable
-from tillhouse.sources.workspace import materialize
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
 
