@@ -1,6 +1,6 @@
 """The command line, from a folder of exports to reports."""
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_rows
 from tillhouse.cli import main, named_jobs
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.jobs.publishing import Destination
@@ -35,3 +35,13 @@ def test_step_by_step_from_exports_to_readers(spark, awkward_dir, tmp_path, caps
     assert main(["sql", "--lake", lake, "SELECT count(*) AS sellers FROM dim_sellers"]) == 0
     shown = capsys.readouterr().out
     assert "home" in shown and " 20|" in shown
+
+
+def test_the_table_of_a_stream_can_be_queried(spark, tmp_path, capsys):
+    lake, inbox = str(tmp_path / "lake"), tmp_path / "inbox"
+    for line_no, lat in enumerate([-10.0, -20.0]):
+        ping = (line_no, "1310", lat, -50.0, "SP", "SP")
+        write_rows(inbox / "raw_geolocation" / f"{line_no}.parquet", "raw_geolocation", [ping])
+        assert main(["stream", "live_geolocation", "--inbox", str(inbox), "--lake", lake]) == 0
+    assert main(["sql", "--lake", lake, "SELECT sum(geolocation_lat) FROM live_geolocation"]) == 0
+    assert "-15.0|" in capsys.readouterr().out

@@ -15,7 +15,7 @@ from tillhouse.jobs.publishing import GATES, Destination, load_gold, release_if_
 from tillhouse.jobs.refresh import refresh
 from tillhouse.jobs.silver import run_cleaning
 from tillhouse.jobs.validation import check_lake
-from tillhouse.plans.lake import Catalog, Lake
+from tillhouse.plans.lake import Lake
 from tillhouse.plans.layers import GOLD, LAYERS, SILVER
 from tillhouse.quality.runner import failed_checks, summarize
 from tillhouse.runtime.session import build_session, map_concurrently
@@ -131,8 +131,8 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
-    """Query the silver and gold tables in SQL."""
-    Catalog(spark, options.lake).register_views()
+    """Query the stored tables in SQL."""
+    Lake(spark, options.lake).register_views()
     _show(spark.sql(options.statement))
 
 

@@ -15,7 +15,7 @@ from tillhouse.plans import gold, silver
 from tillhouse.plans.lake import Catalog, Lake
 from tillhouse.plans.views import PURCHASED
 from tillhouse.runtime.workspace import materialize
-from tillhouse.sources.tables import KeyedTable, StoredTable
+from tillhouse.sources.tables import StoredTable
 
 MONTH = "purchase_month"
 
@@ -24,7 +24,7 @@ class CurrentOrders:
     """The stored silver orders, kept up to date by merging batches of updates into them."""
 
     def __init__(self, lake: Lake):
-        self._table = KeyedTable(lake.spark, lake.path("current_orders"), ["order_id"])
+        self._table = lake.keyed_table("current_orders", ["order_id"])
 
     def reset(self, clean_orders: DataFrame) -> None:
         """Start afresh from an export, which any update supersedes."""

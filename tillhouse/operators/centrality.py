@@ -15,7 +15,7 @@ from tillhouse.operators.stacking import union_all
 from tillhouse.runtime.sizes import is_small
 from tillhouse.runtime.workspace import materialize
 
-SMALL_BASKET = 16
+SMALL_BASKET = 64
 HOPS_PER_STORED_STEP = 10
 
 

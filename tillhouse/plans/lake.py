@@ -1,15 +1,16 @@
 """Where the tables live, and reading them whether or not they have been stored."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.layers import GOLD, LAYERS, SILVER, grain_of
+from tillhouse.runtime import files
 from tillhouse.runtime.journal import Journal
 from tillhouse.runtime.workspace import output_folder
 from tillhouse.sources.raw import RawSource
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.tables import KeyedTable, StoredTable, read_table
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +33,19 @@ class Lake:
         """A table of the lake, which need not exist yet."""
         return StoredTable(self.spark, self.path(name))
 
+    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """A table of the lake into which rows are merged by key."""
+        return KeyedTable(self.spark, self.path(name), keys)
+
+    def register_views(self) -> None:
+        """Make every stored table available to ``spark.sql`` under its name."""
+        for name in [*LAYERS, *files.list_names(self.spark, f"{self.folder}/marts")]:
+            if self.table(name).exists():
+                self.read(name).createOrReplaceTempView(name)
+
     def read(self, name: str) -> DataFrame:
         """The rows of a stored table."""
-        return self.table(name).read()
+        return read_table(self.spark, self.path(name))
 
     def store(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a table and return its rows as stored."""
@@ -86,11 +97,6 @@ class Catalog:
                 return grain.select(*columns)
         return self.read(name).select(*columns)
 
-    def register_views(self) -> None:
-        """Make the silver and gold tables available to ``spark.sql`` under their names."""
-        for name in LAYERS:
-            self.read(name).createOrReplaceTempView(name)
-
     def _open(self, name: str) -> DataFrame:
         if name not in LAYERS:
             return self._raw.read(name)

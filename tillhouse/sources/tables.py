@@ -42,18 +42,20 @@ class Version:
     schema: dict
     partition_by: str | None = None
     batch_id: int | None = None
+    merge_keys: list[str] | None = None
 
 
 class StoredTable:
     """A table that changes atomically.
 
     A write that carries a ``batch_id`` is skipped if the table already includes that batch, which
-    makes a restarted stream exactly-once.
+    makes a restarted stream exactly-once. ``merge_keys`` marks the storage of a keyed table.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, merge_keys: list[str] | None = None):
         self.spark = spark
         self.path = path
+        self._merge_keys = merge_keys
         self._versions = Journal(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
@@ -89,8 +91,8 @@ class StoredTable:
     ) -> None:
         """Make ``frame`` the whole table, with a folder per value of ``partition_by`` if given."""
         if not self.includes(batch_id):
-            folders = self._write(frame, partition_by)
-            self._commit(Version(folders, frame.schema.jsonValue(), partition_by, batch_id))
+            folders, schema = self._write(frame, partition_by), frame.schema.jsonValue()
+            self._commit(Version(folders, schema, partition_by, batch_id, self._merge_keys))
 
     def rewrite(self, frame: DataFrame, keeping: Sequence[str] = ()) -> None:
         """Store ``frame`` in place of all folders but those kept; the included batches stay."""
@@ -155,8 +157,8 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 8):
-        self._table = StoredTable(spark, path)
         self._keys = list(keys)
+        self._table = StoredTable(spark, path, self._keys)
         self._max_pending = max_pending
 
     def exists(self) -> bool:
@@ -226,6 +228,15 @@ class KeyedTable:
             self._table.rewrite(_as_change(self.read(), 0))
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the stored or keyed table at ``path``."""
+    table = StoredTable(spark, path)
+    version = table.version()
+    if version.merge_keys:
+        return KeyedTable(spark, path, version.merge_keys).read()
+    return table.read(version)
+
+
 def _as_change(frame: DataFrame, change_no: int, deleted: bool = False) -> DataFrame:
     return frame.withColumns({_CHANGE_NO: F.lit(change_no), _DELETED: F.lit(deleted)})
 

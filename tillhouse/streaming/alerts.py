@@ -56,9 +56,6 @@ class OverdueOrders(StreamJob):
         overdue = watch_list.read().where(F.col("deadline") < clock.read().scalar())
         self.lake.table(self.name).replace(overdue, batch_id=batch_id)
 
-    def result(self) -> DataFrame:
-        return self.lake.read(self.name)
-
 
 def stream_overdue_orders(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None

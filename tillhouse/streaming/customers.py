@@ -33,9 +33,6 @@ class CustomerFiles(StreamJob):
             lambda: quarantine.append(rejected_records(batch), batch_id),
         )
 
-    def result(self) -> DataFrame:
-        return self.lake.read(self.name)
-
 
 def stream_customer_files(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None

@@ -16,7 +16,6 @@ from tillhouse.plans.pings import (
     usable_pings,
 )
 from tillhouse.schemas import LINE_NO
-from tillhouse.sources.tables import KeyedTable
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
 
@@ -30,7 +29,7 @@ class ZipPositions(StreamJob):
 
     def __init__(self, inbox: str, lake: Lake):
         super().__init__(inbox, lake)
-        self._zips = KeyedTable(self.spark, lake.path(self.name), [ZIP])
+        self._zips = lake.keyed_table(self.name, [ZIP])
 
     def changes(self) -> DataFrame:
         # State compares bits, so adding zero makes the latitude -0.0 equal to 0.0.
@@ -57,9 +56,6 @@ class ZipPositions(StreamJob):
         rows = standardize_city(with_state.withColumn(CITY, F.col("first_city")))
         self._zips.merge(rows.select(ZIP, LAT, LNG, CITY, STATE, "ping_count"), batch_id=batch_id)
 
-    def result(self) -> DataFrame:
-        return self._zips.read()
-
 
 def stream_geolocation(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None

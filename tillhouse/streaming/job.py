@@ -54,9 +54,9 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The job's main table as it is stored now."""
+        """The job's main table, which has the job's name, as it is stored now."""
+        return self.lake.read(self.name)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. Look for files ``every`` so often, or else stop once caught up."""

@@ -11,7 +11,6 @@ from tillhouse.plans.lake import Lake
 from tillhouse.plans.views import DELIVERED
 from tillhouse.runtime.workspace import staged
 from tillhouse.schemas import REVIEW_TEXTS
-from tillhouse.sources.tables import KeyedTable
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
 
@@ -34,8 +33,8 @@ class LatestReviews(StreamJob):
 
     def __init__(self, inbox: str, lake: Lake):
         super().__init__(inbox, lake)
-        self._orders = KeyedTable(self.spark, lake.path(self.name), ["order_id"])
-        self._filings = KeyedTable(self.spark, lake.path(f"{self.name}_filings"), _FILING_KEY)
+        self._orders = lake.keyed_table(self.name, ["order_id"])
+        self._filings = lake.keyed_table(f"{self.name}_filings", _FILING_KEY)
 
     def changes(self) -> DataFrame:
         versions = silver.review_versions(self.watch("raw_reviews")).drop(*REVIEW_TEXTS)
@@ -57,9 +56,6 @@ class LatestReviews(StreamJob):
                 self._orders.merge(current, deletes=emptied, batch_id=batch_id)
             self._filings.merge(batch, deletes=moved_out, batch_id=batch_id)
 
-    def result(self) -> DataFrame:
-        return self._orders.read()
-
 
 class DeliveryReviews(StreamJob):
     """Pair deliveries with the reviews answered within seven days, whichever arrives first.
@@ -75,7 +71,7 @@ class DeliveryReviews(StreamJob):
     def __init__(self, inbox: str, lake: Lake):
         super().__init__(inbox, lake)
         self._history = lake.table(f"{self.name}_history")
-        self._pairs = KeyedTable(self.spark, lake.path(self.name), _ANSWER_KEY)
+        self._pairs = lake.keyed_table(self.name, _ANSWER_KEY)
 
     def changes(self) -> DataFrame:
         deliveries = self.watch("raw_orders").select(
@@ -105,9 +101,6 @@ class DeliveryReviews(StreamJob):
             self._pairs.merge(rows, deletes=no_longer_waiting, batch_id=batch_id)
         self._history.append(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self._pairs.read()
-
 
 def stream_latest_reviews(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None

@@ -58,9 +58,6 @@ class CategoryRevenue(StreamJob):
         amounts = per_product.join(self._categories, "product_id", "left").drop("product_id")
         add_to_totals(self.lake.table(self.name), amounts, ["category"], batch_id)
 
-    def result(self) -> DataFrame:
-        return self.lake.read(self.name)
-
 
 class HourlyOrderActivity(StreamJob):
     """Count distinct updates per hour and status, and keep the late ones in a side table.
@@ -90,9 +87,6 @@ class HourlyOrderActivity(StreamJob):
             lambda: late_updates.append(batch.where("late").drop("late"), batch_id),
         )
 
-    def result(self) -> DataFrame:
-        return self.lake.read(self.name)
-
 
 def stream_category_revenue(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
