@@ -19,8 +19,9 @@ from tillhouse.runtime.session import map_concurrently, session_with_defaults
 from tillhouse.schemas import COLUMNS, ddl
 from tillhouse.sources import drops
 from tillhouse.sources.csv import MISSING_TOKENS, read_csv, write_csv
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.raw import RawSource
-from tillhouse.sources.tables import KeyedTable, MissingTableError, StoredTable
+from tillhouse.sources.tables import MissingTableError, StoredTable
 from tillhouse.sources.warehouse import LoadedTable, Warehouse
 
 TYPED = "zip string, note string, price decimal(18,2), at timestamp_ntz, flag boolean, lat double"

@@ -129,6 +129,12 @@ def test_history_is_not_replayed_into_a_job_that_has_run(spark, deliver, lake, a
         replay(spark, awkward_dir, lake.folder, OverdueOrders)
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, deliver, lake):
+    lake.table(OverdueOrders.name).replace(spark.range(1), batch_id=5)
+    with pytest.raises(FileNotFoundError):
+        deliver(OverdueOrders)
+
+
 def test_each_customer_file_is_ingested_once(deliver, lake, tmp_path):
     inbox = Path(tmp_path, *CustomerFiles.inputs)
     inbox.mkdir()

@@ -9,8 +9,9 @@ from tillhouse.plans.layers import GOLD, LAYERS, SILVER, grain_of
 from tillhouse.runtime import files
 from tillhouse.runtime.journal import Journal
 from tillhouse.runtime.workspace import output_folder
+from tillhouse.sources.keyed import KeyedTable, read_table
 from tillhouse.sources.raw import RawSource
-from tillhouse.sources.tables import KeyedTable, StoredTable, read_table
+from tillhouse.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 

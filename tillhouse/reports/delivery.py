@@ -32,6 +32,7 @@ def delivery_by_review_score(orders: DataFrame) -> DataFrame:
         .groupBy("review_score")
         .agg(F.expr("count(days) AS order_count"), F.expr("avg(days) AS mean_delivery_days"))
         .where("order_count > 0")
+        .orderBy("review_score")
     )
 
 

@@ -5,36 +5,26 @@ new folder, and a one-line record naming the live folders is added afterwards. R
 newest record. Files that no record names any longer stay in place for readers still using them.
 """
 
+import dataclasses
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.predicates import all_of
-from tillhouse.operators.duplicates import keep_latest
-from tillhouse.operators.skew import balanced_join
 from tillhouse.runtime import files
 from tillhouse.runtime.journal import Journal
-from tillhouse.runtime.sizes import estimated_bytes
 
 # Spark's folder name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_MAX_PENDING_SHARE = 0.25
-
-_CHANGE_NO = "_change_no"
-_DELETED = "_deleted"
-
 
 class MissingTableError(LookupError):
     """A table was needed before any complete version of it had been stored."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Version:
     """One complete state of a table. ``batch_id`` is the last stream batch that it includes."""
 
@@ -44,6 +34,10 @@ class Version:
     batch_id: int | None = None
     merge_keys: list[str] | None = None
 
+    def part(self, folders: slice) -> "Version":
+        """The same version with only some of its folders."""
+        return dataclasses.replace(self, folders=self.folders[folders])
+
 
 class StoredTable:
     """A table that changes atomically.
@@ -98,7 +92,7 @@ class StoredTable:
         """Store ``frame`` in place of all folders but those kept; the included batches stay."""
         current = self.version()
         folders = [*keeping, *self._write(frame, current.partition_by)]
-        self._commit(replace(current, folders=folders))
+        self._commit(dataclasses.replace(current, folders=folders))
 
     def append(self, frame: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, creating the table if need be."""
@@ -108,7 +102,7 @@ class StoredTable:
             current = self.version()
             folders = current.folders + self._write(frame, current.partition_by)
             last_batch = current.batch_id if batch_id is None else batch_id
-            self._commit(replace(current, folders=folders, batch_id=last_batch))
+            self._commit(dataclasses.replace(current, folders=folders, batch_id=last_batch))
 
     def replace_partitions(self, frame: DataFrame, values: Iterable[object]) -> None:
         """Make ``frame`` the content of the partitions with these dates, integers or texts.
@@ -124,7 +118,7 @@ class StoredTable:
         if strays := set(map(_partition_value, written)) - replaced:
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
         kept = [folder for folder in current.folders if _partition_value(folder) not in replaced]
-        self._commit(replace(current, folders=kept + written))
+        self._commit(dataclasses.replace(current, folders=kept + written))
 
     def superseded_folders(self) -> list[str]:
         """The folders that hold nothing of the current version, for a retention job to consider.
@@ -146,99 +140,7 @@ class StoredTable:
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
     def _commit(self, version: Version) -> None:
-        self._versions.append(asdict(version))
-
-
-class KeyedTable:
-    """A stored table with one row per key, changed at the cost of the change rather than the table.
-
-    Changes are appended and override older rows when read. More than ``max_pending`` of them are
-    folded into one, and into the table itself once they have grown to a fair share of it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 8):
-        self._keys = list(keys)
-        self._table = StoredTable(spark, path, self._keys)
-        self._max_pending = max_pending
-
-    def exists(self) -> bool:
-        """Whether a write has ever been completed."""
-        return self._table.exists()
-
-    def includes(self, batch_id: int | None) -> bool:
-        """Whether the given stream batch has been written already."""
-        return self._table.includes(batch_id)
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows.
-
-        ``among`` holds values of some of the key columns. It narrows the result to rows with those
-        values before any of them is shuffled.
-        """
-        version = self._table.version()
-
-        def rows_in(folders: list[str]) -> DataFrame:
-            rows = self._table.read(replace(version, folders=folders))
-            if among is None:
-                return rows
-            wanted = balanced_join(rows, among.distinct(), among.columns, "left_semi")
-            return wanted.select(*rows.columns)
-
-        current = rows_in(version.folders[:1])
-        if pending := version.folders[1:]:
-            changes = rows_in(pending)
-            same_key = all_of(current[key].eqNullSafe(changes[key]) for key in self._keys)
-            newest = keep_latest(changes, self._keys, [_CHANGE_NO]).where(f"NOT {_DELETED}")
-            current = current.join(changes, same_key, "left_anti").unionByName(newest)
-        return current.drop(_CHANGE_NO, _DELETED)
-
-    def replace(self, frame: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``frame``, which has one row per key, the whole table."""
-        self._table.replace(_as_change(frame, 0), batch_id=batch_id)
-
-    def merge(
-        self, upserts: DataFrame, deletes: DataFrame | None = None, batch_id: int | None = None
-    ) -> None:
-        """Insert or replace ``upserts`` and remove the keys in ``deletes``.
-
-        No key may occur twice. A key column that ``deletes`` lacks is taken as null.
-        """
-        if not self.exists():
-            self.replace(upserts, batch_id)
-            return
-        if self.includes(batch_id):
-            return
-        change_no = len(self._table.version().folders)
-        change = _as_change(upserts, change_no)
-        if deletes is not None:
-            removals = _as_change(deletes, change_no, deleted=True)
-            change = change.unionByName(removals, allowMissingColumns=True)
-        self._table.append(change, batch_id)
-        if change_no > self._max_pending:
-            self._compact()
-
-    def _compact(self) -> None:
-        version = self._table.version()
-        settled, pending = version.folders[:1], version.folders[1:]
-        base, changes = (self._table.read(replace(version, folders=f)) for f in (settled, pending))
-        if estimated_bytes(changes) < _MAX_PENDING_SHARE * estimated_bytes(base):
-            newest = keep_latest(changes, self._keys, [_CHANGE_NO])
-            self._table.rewrite(newest.withColumn(_CHANGE_NO, F.lit(1)), keeping=settled)
-        else:
-            self._table.rewrite(_as_change(self.read(), 0))
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the stored or keyed table at ``path``."""
-    table = StoredTable(spark, path)
-    version = table.version()
-    if version.merge_keys:
-        return KeyedTable(spark, path, version.merge_keys).read()
-    return table.read(version)
-
-
-def _as_change(frame: DataFrame, change_no: int, deleted: bool = False) -> DataFrame:
-    return frame.withColumns({_CHANGE_NO: F.lit(change_no), _DELETED: F.lit(deleted)})
+        self._versions.append(dataclasses.asdict(version))
 
 
 def _partition_value(folder: str) -> str:

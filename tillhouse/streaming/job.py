@@ -60,6 +60,9 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. Look for files ``every`` so often, or else stop once caught up."""
+        # Batches would be numbered from 0 again, and the table would skip them as already written.
+        if self.lake.table(self.name).exists() and not files.exists(self.spark, self.checkpoint):
+            raise FileNotFoundError(f"{self.name} exists, but not its state in {self.checkpoint}")
         for name in self.inputs:
             files.make_folder(self.spark, f"{self.inbox}/{name}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
