@@ -101,7 +101,7 @@ def test_dropped_files_are_cut_as_the_csv_module_cuts_them(spark, tmp_path):
     delivered = [*awkward_marketplace()["csv_drops"], (-1, "x", 'a,b\n"""",",\n"\n\n"",\n5" nail,')]
     folder = str(tmp_path / "drop folder")
     drops.land_files(literal_frame(spark, delivered, ddl(COLUMNS["csv_drops"])), folder)
-    records = drops.split_records(drops.read_files(spark, folder))
+    records = drops.split_records(drops.read_files(spark.read, folder))
     expected = [
         (source, file_id, number, [None if field in MISSING_TOKENS else field for field in fields])
         for file_id, source, text in delivered

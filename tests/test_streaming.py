@@ -123,6 +123,15 @@ def test_a_repeated_batch_is_not_added_to_the_totals_twice(spark, deliver):
     assert_rows(totals, [("toys", 2, Decimal("4.00"), 0), (None, 2, Decimal("0.00"), 2)])
 
 
+def test_a_backlog_is_taken_in_batches_of_limited_size(deliver, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(HourlyOrderActivity, "max_bytes_per_batch", 1)
+    for number in range(2):
+        path = tmp_path / "order_updates" / f"{number}.parquet"
+        write_rows(path, "order_updates", [update(number, "a", "created", 0)])
+    assert_rows(deliver(HourlyOrderActivity), [(START, "created", 2, 0)])
+    assert lake.table(HourlyOrderActivity.name).version().batch_id == 1
+
+
 def test_history_is_not_replayed_into_a_job_that_has_run(spark, deliver, lake, awkward_dir):
     deliver(OverdueOrders, order_updates=[update(1, "a", "approved", 0)])
     with pytest.raises(FileExistsError):

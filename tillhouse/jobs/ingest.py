@@ -63,7 +63,7 @@ def ingest_folder(
     lake: Lake, folder: str, name: str, types: Mapping[str, str], strict: bool = False
 ) -> DataFrame:
     """Store a drop folder as the tables NAME and NAME_quarantine; return all judged records."""
-    judged = materialize(judge_records(drops.read_files(lake.spark, folder), types, strict))
+    judged = materialize(judge_records(drops.read_files(lake.spark.read, folder), types, strict))
     run_concurrently(
         lake.spark,
         lambda: lake.table(name).replace(accepted_records(judged)),
@@ -103,7 +103,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``leading_zero_values`` warns of codes that look like integers but would not survive as such.
     """
-    records = drops.split_records(drops.read_files(spark, _landed(spark, data_dir)))
+    records = drops.split_records(drops.read_files(spark.read, _landed(spark, data_dir)))
     # Headers and rejected records stay in without values, so that every column gets its row.
     counts = F.expr("record_no > 0 AND NOT overlong")
     cells = records.select("*", F.inline(F.arrays_zip("header", "fields")).alias("name", "field"))

@@ -14,8 +14,9 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.times import parse_timestamp
 from tillhouse.runtime import files
@@ -60,9 +61,8 @@ def land_files(drops: DataFrame, folder: str) -> None:
     payloads.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
 
 
-def read_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The CSV files anywhere in a drop folder, or the stream of those that arrive there."""
-    reader = spark.readStream if streaming else spark.read
     return (
         reader.format("binaryFile")
         .schema(FILE_SCHEMA)

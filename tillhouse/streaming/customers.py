@@ -21,7 +21,7 @@ class CustomerFiles(StreamJob):
     inputs = ("source=customers",)
 
     def changes(self) -> DataFrame:
-        arrivals = drops.read_files(self.streams, f"{self.inbox}/{self.inputs[0]}", streaming=True)
+        arrivals = drops.read_files(self.reader(), f"{self.inbox}/{self.inputs[0]}")
         judged = judge_records(arrivals, COLUMNS["raw_customers"])
         return judged.withColumn("customer_zip_code_prefix", zero_pad("customer_zip_code_prefix"))
 

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.plans.lake import Lake
 from tillhouse.runtime import files
@@ -38,13 +38,16 @@ class StreamJob(ABC):
     inputs: tuple[str, ...]
     output_mode = "append"
 
+    # A backlog is taken in several batches, so that a failure never costs more than one of them.
+    max_bytes_per_batch = 2**36
+
     def __init__(self, inbox: str, lake: Lake):
         self.spark = lake.spark
         self.inbox = inbox
         self.lake = lake
         self.checkpoint = f"{lake.folder}/streams/{self.name}"
         per_core = dict.fromkeys(_TASK_COUNTS, str(self.spark.sparkContext.defaultParallelism))
-        self.streams = session_with_defaults(self.spark, STATE_SETTINGS | per_core)
+        self._streams = session_with_defaults(self.spark, STATE_SETTINGS | per_core)
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -85,9 +88,13 @@ class StreamJob(ABC):
 
     def watch(self, name: str) -> DataFrame:
         """The rows of the Parquet files that arrive for an input, with its declared columns."""
-        reader = self.streams.readStream.schema(ddl(COLUMNS[name]))
+        reader = self.reader().schema(ddl(COLUMNS[name]))
         return reader.parquet(f"{self.inbox}/{name}", recursiveFileLookup=True)
 
+    def reader(self) -> DataStreamReader:
+        """A reader of file streams with this job's settings."""
+        return self._streams.readStream.option("maxBytesPerTrigger", self.max_bytes_per_batch)
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # This advances the state exactly once, even for a batch that all tables skip. It also takes
         # the batch out of the stream's session, in which adaptive execution is turned off.
