@@ -6,16 +6,17 @@ it stays a single hub node that passes scores on between its members; the result
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import enrich
-from tillhouse.operators.skew import find_hot_keys, salted_join
+from tillhouse.operators.skew import balanced_join, find_hot_keys, salted_join, spread
 from tillhouse.operators.stacking import union_all
 from tillhouse.runtime.sizes import is_small
 from tillhouse.runtime.workspace import materialize
 
 SMALL_BASKET = 64
+TIER_RATIO = 4
 HOPS_PER_STORED_STEP = 10
 
 
@@ -34,12 +35,11 @@ def item_centrality(
     item_count, largest = items.selectExpr("count(*)", "coalesce(max(largest), 0)").first()
     numbered = materialize(enrich(members, items, "item", ["node", "total_weight"]).drop("item"))
     pairs = materialize(_direct_arcs(numbered.where(f"basket_size <= {small_basket}")))
-    neighbours = pairs.selectExpr("source AS node", "1L AS neighbours")
-    hops = [pairs]
     if largest > small_basket:
         large = _with_hubs(numbered.where(f"basket_size > {small_basket}"))
-        neighbours = neighbours.unionByName(_neighbours_through(large, pairs))
-        hops = _hops_through(large, pairs)
+        neighbours, hops = _neighbours_by_tier(large, pairs), _hops_through(large, pairs)
+    else:
+        neighbours, hops = pairs.selectExpr("source AS node", "1L AS neighbours"), [pairs]
 
     uniform = 1 / max(item_count, 1)
     steps = [_propagation(arcs) for arcs in hops]
@@ -99,57 +99,61 @@ def _propagation(arcs: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return propagate
 
 
-def _neighbours_through(large: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Rows of ``node`` and ``neighbours`` that add up to what large baskets add to ``pairs``.
+def _neighbours_by_tier(large: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows of ``node`` and ``neighbours`` that add up to each item's distinct neighbours.
 
-    Items in the very same large baskets are kin, with the same neighbours there, so the counting
-    is done once per kin. Their largest basket, the anchor, counts by its size alone.
+    Baskets fall into tiers by size, and a neighbour counts in the highest tier in which it is met.
+    Items with the very same baskets from some tier up are kin: they have the same neighbours in
+    that tier, so one stands in for all. A few huge baskets thus come down to a few kin.
     """
-    kinship = materialize(
-        large.groupBy("node").agg(
-            # A 128-bit fingerprint of the set of baskets, which may be too long to hold.
-            F.expr("struct(bit_xor(xxhash64(1, hub)) AS a, bit_xor(xxhash64(2, hub)) AS b) AS kin"),
-            F.expr("count(*) AS hubs"),
-            F.expr("max(struct(basket_size, hub)) AS anchor"),
-        )
+    tiered = large.selectExpr("node", "hub", f"1 + int(log({TIER_RATIO}, basket_size)) AS tier")
+    from_top = Window.partitionBy("node").orderBy(F.desc("tier"))
+    # The set of baskets may be too long to hold, so kin are told by a 128-bit fingerprint of it.
+    halves = (F.expr(f"bit_xor(bit_xor(xxhash64({seed}, hub)))").over(from_top) for seed in (1, 2))
+    kinship = materialize(tiered.groupBy("node", "tier").agg(F.struct(*halves).alias("kin")))
+    stand_ins = kinship.groupBy("tier", "kin").agg(
+        F.expr("min(node) AS node"), F.expr("count(*) AS neighbours")
     )
-    presence = materialize(
-        enrich(large, kinship, "node")
-        .groupBy("kin", "anchor", "hub")
-        .agg(F.expr("count(*) AS size"))
-    )
-    others = presence.selectExpr("hub", "kin AS other", "size")
-    beyond_anchor = (
-        presence.where("hub != anchor.hub")
-        .select("kin", "anchor", "hub")
-        .join(others, "hub")
-        .selectExpr("kin", "anchor.hub AS hub", "other", "size")
+    present = materialize(balanced_join(tiered, stand_ins, ["node", "tier"]))
+    meetings = (
+        spread(present.selectExpr("hub", "tier", "node AS source"), "source", "hub")
+        .join(present.selectExpr("hub", "node AS target", "neighbours"), "hub")
+        .drop("hub")
         .distinct()
-        .join(others, ["hub", "other"], "left_anti")
-        .groupBy("kin")
-        .agg(F.expr("sum(size) AS beyond"))
+        .unionByName(pairs.selectExpr("0 AS tier", "source", "target", "1L AS neighbours"))
     )
-    reach = enrich(kinship, beyond_anchor, "kin").selectExpr(
-        "node", "anchor.basket_size - 1 + coalesce(beyond, 0) AS neighbours"
+    gains = materialize(_new_neighbours(materialize(meetings), tiered))
+    kin_gains = stand_ins.drop("neighbours").join(gains, ["node", "tier"])
+    return union_all(
+        [
+            gains.where("tier = 0").drop("tier"),
+            enrich(kinship, kin_gains, "kin", ["neighbours"]).select("node", "neighbours"),
+            # In its highest tier, an item has also met itself.
+            kinship.select("node").distinct().selectExpr("node", "-1L AS neighbours"),
+        ]
     )
 
-    def side(name: str) -> DataFrame:
-        return kinship.selectExpr(f"node AS {name}", f"struct(hubs, kin) AS {name}_side")
-
-    # A direct pair that also shares a large basket is counted twice so far. To find out, walk the
-    # baskets of whichever of the two has fewer.
-    counted_twice = (
-        pairs.transform(enrich, side("source"), "source", how="inner")
-        .transform(enrich, side("target"), "target", how="inner", keys_like=pairs)
-        .selectExpr(
-            "source",
-            "target",
-            "least(source_side, target_side).kin AS kin",
-            "greatest(source_side, target_side).kin AS other",
-        )
-        .join(presence.select("kin", "hub"), "kin")
-        .join(others, ["hub", "other"], "left_semi")
-        .select("source", "target")
+
+def _new_neighbours(meetings: DataFrame, tiered: DataFrame) -> DataFrame:
+    """Per ``node`` and ``tier``, the ``neighbours`` met there that share no higher basket with it.
+
+    To find out, the baskets of whichever of the two has fewer are looked up for the other.
+    """
+    hubs = materialize(tiered.groupBy("node").agg(F.expr("count(*) AS hubs")))
+    walked = meetings
+    for end in ("source", "target"):
+        walked = enrich(walked, hubs.toDF(end, f"{end}_hubs"), end, how="inner", keys_like=meetings)
+    met_higher = (
+        walked.withColumn("node", F.expr("if(source_hubs <= target_hubs, source, target)"))
+        .join(tiered.toDF("node", "hub", "hub_tier"), "node")
+        .where("hub_tier > tier")
+        .withColumn("node", F.expr("if(node = source, target, source)"))
+        .join(tiered, ["node", "hub"], "left_semi")
+        .select(*meetings.columns)
         .distinct()
     )
-    return reach.unionByName(counted_twice.selectExpr("source AS node", "-1L AS neighbours"))
+    return (
+        meetings.unionByName(met_higher.withColumn("neighbours", -F.col("neighbours")))
+        .groupBy(F.expr("source AS node"), "tier")
+        .agg(F.expr("sum(neighbours) AS neighbours"))
+    )

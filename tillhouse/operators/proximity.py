@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.geo import EARTH_RADIUS_KM, great_circle_km, unit_vector
+from tillhouse.operators.skew import spread
 from tillhouse.runtime.workspace import materialize
 
 # Each level cuts a cell into 4 by 4. Cells are 2,500 km wide at level 2 and 2 m at level 12.
@@ -44,7 +45,7 @@ def sites_around(
     coarse = {level for level, _, fullest in grids if fullest > spots_per_leaf}
     leaf_level = min(set(_LEVELS) - coarse, default=_LEVELS[-1])
 
-    frontier = points.toDF("point", "lat", "lng").withColumns(
+    frontier = spread(points.toDF("point", "lat", "lng"), "point").withColumns(
         unit_vector("lat", "lng")
         | {"cell": _cell_at("0", "lat", "lng"), "counted": F.expr("0L"), "counting": F.lit(True)}
     )

@@ -84,6 +84,11 @@ def balanced_join(
     return salted_join(rows, lookup, keys, how, [] if harmless else find_hot_keys(probed, keys))
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are few bytes but much work to all cores, where Spark would use one task."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def _hashed_like(rows: DataFrame, keys: Sequence[str]) -> Column:
     # Equal numbers of different width hash differently, so both sides use the types of one.
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import spread
 from tillhouse.runtime.workspace import materialize
 
 
@@ -69,9 +70,7 @@ def _links_by_pattern(texts: DataFrame, within: Sequence[str], edits: int) -> Da
     A pattern is a text with one blank per edit, each standing for any one character or none. Two
     texts are close exactly if they fit a common pattern, so nothing has to be compared.
     """
-    # The texts are few bytes but much work, so adaptive execution must not merge their tasks.
-    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "one")
-    patterns = spread.distinct().selectExpr("*", "array() AS pieces", "one AS rest")
+    patterns = spread(texts, "one").distinct().selectExpr("*", "array() AS pieces", "one AS rest")
     for _ in range(edits):
         # An even position is the gap between two characters, an odd one is a character.
         blanked = patterns.withColumn("at", F.expr("explode(sequence(0, 2 * length(rest)))"))
