@@ -147,7 +147,7 @@ def test_a_blocked_build_leaves_the_earlier_release_in_place(spark, own_lake, tm
 
 
 def test_rejected_records_are_kept_with_their_file_and_reason(spark, tmp_path):
-    text = 'price,order_id\n1.5,good\n"12,50",comma\n1,long,extra\nNA\n'
+    text = '\ufeffprice,order_id\n1.5,good\n"12,50",comma\n1,long,extra\nNA\n'
     lake = Lake(spark)
     data_dir = write_tables(tmp_path, csv_drops=[(7, "order_items", text)])
     accounts = ingest.ingest_order_items(spark, data_dir, lake.folder)

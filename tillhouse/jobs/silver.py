@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.profiling import cardinality, duplicate_count, profile
+from tillhouse.operators.profiling import cardinality, duplicate_count, overview
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.layers import SILVER
 from tillhouse.quality.anomalies import line_anomalies, order_anomalies, payment_anomalies
@@ -53,19 +53,13 @@ def run_cleaning(source: RawSource, lake: Lake, name: str) -> DataFrame:
         stored = lake.store(name, SILVER[name].function(raw))
         return _measure(stored, _MEASURED_AFTER.get(name, {}))
 
-    after, columns, repeats, before = run_concurrently(
+    after, general, before = run_concurrently(
         lake.spark,
         clean_and_measure,
-        lambda: profile(content).collect(),
-        lambda: duplicate_count(content).first(),
+        lambda: overview(content).first().asDict(recursive=True),
         lambda: _measure(content, _MEASURED_BEFORE.get(name, {})),
     )
-    figures = {
-        "rows": columns[0].row_count,
-        "nulls": {column.column_name: column.null_count for column in columns},
-        "repeated_rows": repeats.surplus_rows,
-    }
-    lake.record_figures(name, figures | before | after)
+    lake.record_figures(name, general | before | after)
     return lake.read(name)
 
 

@@ -39,6 +39,17 @@ def profile(frame: DataFrame) -> DataFrame:
     )
 
 
+def overview(frame: DataFrame) -> DataFrame:
+    """One row, from one scan: ``rows``, a struct of ``nulls`` per column, and ``repeated_rows``."""
+    names = map(quoted, frame.columns)
+    nulls = ", ".join(f"coalesce(sum(nvl2({name}, 0, _copies)), 0) AS {name}" for name in names)
+    return _copies(frame, frame.columns).selectExpr(
+        "coalesce(sum(_copies), 0) AS rows",
+        f"struct({nulls}) AS nulls",
+        "coalesce(sum(_copies - 1), 0) AS repeated_rows",
+    )
+
+
 def duplicate_count(frame: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One row with ``surplus_rows``: rows minus distinct rows, or minus distinct ``keys``.
 
