@@ -106,6 +106,21 @@ def test_every_awkward_order_is_scored_even_with_nothing_to_learn_from(
     assert all(row.is_test and 0 <= row[-1] <= limit for row in rows)
 
 
+def test_outcomes_in_the_test_period_sway_no_prediction(spark, awkward_dir, tmp_path):
+    before = delivery.predict_late_delivery(spark, awkward_dir).collect()
+    tested = {row.order_id for row in before if row.is_test}
+    assert 0 < len(tested) < len(before)
+    tables = awkward_marketplace()
+    tables["raw_orders"] = [
+        (*order[:6], "2030-01-01", order[7]) if order[0] in tested else order
+        for order in tables["raw_orders"]
+    ]
+    after = delivery.predict_late_delivery(spark, write_tables(tmp_path, **tables)).collect()
+    assert all(row.is_late for row in after if row.is_test)
+    expected = {row.order_id: pytest.approx(row.late_probability) for row in before}
+    assert {row.order_id: row.late_probability for row in after} == expected
+
+
 def test_categories_are_guessed_far_better_than_by_the_commonest(spark, large_dir):
     rows = categories.predict_product_category(spark, large_dir).collect()
     known = Counter(row.known_category for row in rows if row.known_category is not None)
