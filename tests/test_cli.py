@@ -37,6 +37,13 @@ def test_step_by_step_from_exports_to_readers(spark, awkward_dir, tmp_path, caps
     assert "home" in shown and " 20|" in shown
 
 
+def test_a_refresh_loads_the_warehouse_it_is_given(spark, awkward_dir, warehouse, tmp_path):
+    folders = ["--source", awkward_dir, "--lake", str(tmp_path)]
+    assert main(["refresh", *folders, "--jdbc-url", warehouse.url]) == 0
+    loaded = warehouse.read(spark, "dim_sellers")
+    assert_matches_sql(loaded, awkward_dir, equivalent_sql("dim_sellers"))
+
+
 def test_the_table_of_a_stream_can_be_queried(spark, tmp_path, capsys):
     lake, inbox = str(tmp_path / "lake"), tmp_path / "inbox"
     for line_no, lat in enumerate([-10.0, -20.0]):

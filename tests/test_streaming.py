@@ -132,6 +132,22 @@ def test_a_backlog_is_taken_in_batches_of_limited_size(deliver, lake, tmp_path,
     assert lake.table(HourlyOrderActivity.name).version().batch_id == 1
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(lake, tmp_path):
+    job = HourlyOrderActivity(str(tmp_path), lake)
+    query = job.start(every="200 milliseconds")
+    try:
+        for number in (1, 2):
+            draft = tmp_path / f"{number}.parquet"
+            write_rows(draft, "order_updates", [update(number, "a", "created", 0)])
+            draft.rename(tmp_path / "order_updates" / draft.name)
+            # The first wait may end on a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(job.result(), [(START, "created", number, 0)])
+    finally:
+        query.stop()
+
+
 def test_history_is_not_replayed_into_a_job_that_has_run(spark, deliver, lake, awkward_dir):
     deliver(OverdueOrders, order_updates=[update(1, "a", "approved", 0)])
     with pytest.raises(FileExistsError):
