@@ -1,10 +1,12 @@
 """Creating a Spark session and sharing it between independent pieces of work."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -41,11 +43,33 @@ def session_with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> S
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
     for key, value in {**defaults, **spark.conf.getAll}.items():
-        if inherited.get(key) != value:
+        if inherited.get(key) == value:
+            continue
+        try:
             sibling.conf.set(key, value)
+        except AnalysisException as refusal:
+            # A builder can put core settings into a session, though no session may set them.
+            if "CANNOT_MODIFY" not in (refusal.getCondition() or ""):
+                raise
     return sibling
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings until the block ends."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``action`` on all items at once, so that their Spark jobs fill the cluster together.
 
