@@ -1,8 +1,10 @@
 """Small operations on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,6 +22,16 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """``path`` as Arrow's file systems name it, for tasks that open files themselves."""
+    return as_arrow_address(absolute(spark, path))
+
+
+def as_arrow_address(absolute_path: str) -> str:
+    """:func:`arrow_address` for a path that has its scheme already."""
+    return re.sub("^s3a:", "s3:", quote(absolute_path, safe=":/@"))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     file_system, location = _resolve(spark, folder)
@@ -54,13 +66,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)

@@ -17,7 +17,7 @@ class Journal:
 
     def append(self, record: dict) -> None:
         """Add a record; it becomes visible whole or not at all."""
-        files.create_text(self._spark, self._path(self._count() + 1), json.dumps(record))
+        files.create_file(self._spark, self._path(self._count() + 1), json.dumps(record).encode())
 
     def latest(self) -> dict | None:
         """The newest record, if there is any."""

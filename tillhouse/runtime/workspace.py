@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime import files
+from tillhouse.runtime.session import settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, shuffle files stay on the executors until the JVM happens to collect garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -51,6 +57,18 @@ def staged(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
         yield _written(spark, frame, path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize` for jobs of many large steps, which need disk for one step at a time.
+
+    The shuffle files of a step are released once its table is written, and the tables when the
+    block ends.
+    """
+    parent = f"{shared_folder(spark)}/tillhouse"
+    with files.temporary_path(spark, parent) as folder, settings(spark, _RELEASE_SHUFFLES):
+        yield lambda frame: _written(spark, frame, f"{folder}/{uuid.uuid4().hex}")
+
+
 def _written(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

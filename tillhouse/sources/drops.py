@@ -7,7 +7,6 @@ Large exports with a single header belong with :func:`tillhouse.sources.csv.read
 A drop folder holds ``source=NAME/FILE_ID.csv``.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -42,7 +41,7 @@ def land_files(drops: DataFrame, folder: str) -> None:
     A file gets its name only when complete, and a task that is run again writes the same files.
     """
     files.make_folder(drops.sparkSession, folder)
-    address = re.sub("^s3a:", "s3:", quote(files.absolute(drops.sparkSession, folder), safe=":/@"))
+    address = files.arrow_address(drops.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(address)
