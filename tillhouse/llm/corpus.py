@@ -1,7 +1,8 @@
-"""Reading the tables of a corpus folder: ``documents``, ``labels``, ``pages``, ``conversations``."""
+"""Reading the tables of a corpus folder: ``documents``, ``labels`` and ``pages``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.llm.ratings import as_ratings
 from tillhouse.operators.skew import spread
 from tillhouse.runtime.sizes import bytes_per_task, estimated_bytes
 
@@ -10,3 +11,8 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     """A table with a text per row. One that Spark would leave to one task is dealt to all cores."""
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     return spread(table) if estimated_bytes(table) <= bytes_per_task(spark) else table
+
+
+def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grade of every labelled document."""
+    return as_ratings(spark.read.parquet(f"{data_dir}/labels.parquet"))

@@ -7,15 +7,80 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, packing, warc
-from tillhouse.llm.corpus import read_texts
+from tillhouse.llm.corpus import read_ratings, read_texts
+from tillhouse.llm.expressions import words_of
 from tillhouse.llm.html_text import extract_text
 from tillhouse.llm.licenses import scan_licenses
+from tillhouse.llm.near_duplicates import similarity_groups
+from tillhouse.llm.quality_classifier import fit_classifier, grade_documents
+from tillhouse.llm.quality_rules import apply_rules, fit_log_ratios
+from tillhouse.llm.ratings import CLEAN, rated_sample
+from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.tasks import per_block
 from tillhouse.runtime.workspace import scratch_folder
 
 # The three licence names whose mentions are counted and located on their own.
 BASE_LICENSE_NAMES = ("MIT License", "Apache License", "General Public License")
 
+# At most this many of the documents that are labelled clean make up the trusted target.
+MAX_TRUSTED_DOCUMENTS = 200_000
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of shingles, and the smallest id in its group of near duplicates."""
+    groups = similarity_groups(read_texts(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many words lie in repeated passages, where, and a digest of the others."""
+    kept_words = F.array_join(words_of(F.col("kept_text")), " ")
+    return remove_repeats(read_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(kept_words, 256).alias("kept_sha256"),
+        "removed_spans",
+    )
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the measures that the quality rules take, and whether they keep it."""
+    return with_rule_verdicts(read_texts(spark, data_dir), data_dir).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "log_ratio",
+    )
+
+
+def with_rule_verdicts(
+    docs: DataFrame, data_dir: str, max_trusted: int = MAX_TRUSTED_DOCUMENTS
+) -> DataFrame:
+    """Apply the quality rules to ``docs``, trusting the folder's documents that are labelled clean."""
+    spark = docs.sparkSession
+    clean = read_ratings(spark, data_dir).where(F.col("grade") == CLEAN)
+    trusted = rated_sample(read_texts(spark, data_dir), clean, max_trusted)
+    return apply_rules(docs, fit_log_ratios(docs, trusted))
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its expected grade (0 junk, 1 toxic, 2 clean), and how likely it is clean."""
+    graded = with_grades(read_texts(spark, data_dir), data_dir)
+    return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
+def with_grades(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Grade ``docs`` with a model of the folder's labelled documents, keeping the clean ones."""
+    spark = docs.sparkSession
+    model = fit_classifier(read_texts(spark, data_dir), read_ratings(spark, data_dir))
+    return grade_documents(docs, model, min_grade=CLEAN)
+
 
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None

@@ -1,7 +1,7 @@
 """The words of a block of texts as NumPy arrays of positions and 64-bit hashes."""
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def combine(left: np.ndarray, right: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A hash of each ordered pair."""
-    return mix((left + np.uint64(seed)) * _GOLDEN + right)
+    """A hash of each ordered pair. Pairs that collide under one seed do not under another."""
+    return mix(left * (_GOLDEN ^ np.uint64(seed << 33 | seed << 1)) + right)
 
 
 def window_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
@@ -87,14 +87,19 @@ class Words:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
-    def hashes(self) -> np.ndarray:
-        """A hash of all the bytes of each word."""
+    def cut_to(self, size: int) -> "Words":
+        """The first ``size`` bytes of each word."""
+        return replace(self, ends=np.minimum(self.ends, self.starts + size))
+
+    def hashes(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A hash of all the bytes of each word, or of each ``chosen`` one."""
         eight_bytes_at = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
-        lengths = self.ends - self.starts
+        starts, ends = self.starts[chosen], self.ends[chosen]
+        lengths = ends - starts
 
         def chunk(words: np.ndarray | slice, skipped: int) -> np.ndarray:
             inside = _LOW_BYTES[np.minimum(lengths[words] - skipped, 8)]
-            return eight_bytes_at[self.starts[words] + skipped] & inside
+            return eight_bytes_at[starts[words] + skipped] & inside
 
         hashes = combine(lengths.astype(np.uint64), chunk(slice(None), 0))
         longer = np.flatnonzero(lengths > 8)
@@ -102,7 +107,7 @@ class Words:
             hashes[longer] = combine(hashes[longer], chunk(longer, skipped))
             longer = longer[lengths[longer] > skipped + 8]
         for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[starts[word] : ends[word]])
         return hashes
 
 
