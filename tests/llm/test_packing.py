@@ -73,7 +73,7 @@ def test_the_sample_corpus_packs_with_little_padding(spark, sample_dir, ids_of,
 def test_odd_repeated_and_long_rows_are_all_placed(spark, ids_of):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id"), (20, "a " * 2047), (21, "a " * 2048)]
     rows.append((22, " ".join(prose(0, 50_000))))
-    clashing = dict.fromkeys(["start", "length", "offset", "token_ids"], F.lit("?"))
+    clashing = dict.fromkeys(["start", "length", "offset", "tokens"], F.lit("?"))
     docs = literal_frame(spark, rows, DOCUMENTS).withColumns(clashing)
     assert sequence_lengths(queries.packing_plan(docs), rows, ids_of)
 
@@ -90,9 +90,9 @@ def test_conversations_become_sequences_with_loss_on_the_answers(spark, ids_of):
 
     trained = []
     for one in sequences:
-        assert len(one.token_ids) == len(one.loss_mask) == 32
+        marked = zip(struct.unpack("<32I", one.tokens), one.loss_mask, strict=True)
         assert len(one.segment_lengths) <= 3 and sum(one.loss_mask) <= 12
-        trained += [token for token, bears in zip(one.token_ids, one.loss_mask) if bears]
+        trained += [token for token, bears_loss in marked if bears_loss]
     answers = [token for turn in turns if turn[2] == "assistant" for token in ids_of(turn[3])]
     assert sorted(trained) == sorted(answers)
     everything = sum(len(ids_of(turn[3])) for turn in set(turns))

@@ -51,6 +51,13 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     return docs.withColumn("token_ids", to_ids("text"))
 
 
+def encode_packed(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """:func:`encode` into ``tokens``, a binary column of little-endian 32-bit ids."""
+    definition = read_definition(tokenizer_file)
+    to_bytes = per_block(docs.sparkSession, lambda texts: load(definition).pack(texts), "binary")
+    return docs.withColumn("tokens", to_bytes("text"))
+
+
 def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add ``decoded_text``, the vocabulary strings of ``token_ids`` put together.
 
@@ -142,6 +149,10 @@ class Tokenizer:
         ids = np.frombuffer(b"".join(encoded), np.int32)
         return as_lists(np.cumsum([0, *map(len, encoded)]) // ids.itemsize, ids)
 
+    def pack(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as bytes."""
+        return pa.array([self._encode_text(text or "") for text in texts.to_pylist()], pa.binary())
+
     def decode_all(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
         ids = id_lists.flatten().fill_null(_NO_SYMBOL).to_numpy()

@@ -4,8 +4,9 @@ Besides its tokens, a sequence limits its segments, which cost attention bookkee
 loss-bearing tokens, which cost memory for logits. That makes this vector bin packing, solved by the
 dot-product heuristic of Panigrahy et al., "Heuristics for Vector Bin Packing" (2011).
 
-Examples have ``token_ids`` and optionally a ``loss_mask``. They pass through :func:`cut_examples`,
-:func:`place_pieces` and :func:`assemble_sequences`.
+Examples have ``tokens``, little-endian 32-bit ids in a binary column as data loaders map them, and
+optionally a ``loss_mask`` of booleans. They pass through :func:`cut_examples`, :func:`place_pieces`
+and :func:`assemble_sequences`.
 """
 
 import math
@@ -23,6 +24,8 @@ from tillhouse.runtime.workspace import materialize
 # Pieces that are packed together. Only the last of a shard's thousands of sequences stays unfilled.
 PIECES_PER_SHARD = 8192
 
+ID_BYTES = 4
+
 _SEQUENCE_IDS_PER_SHARD = 1 << 24
 _PLACEMENT = ("sequence_id", "offset")
 
@@ -43,9 +46,9 @@ class Limits:
 def document_examples(
     docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 1
 ) -> DataFrame:
-    """``doc_id`` and ``token_ids`` of each row, closed by ``end_id``. A null text is only that."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer_file)
-    return encoded.select("doc_id", F.array_append("token_ids", end_id).alias("token_ids"))
+    """``doc_id`` and ``tokens`` of each row, closed by ``end_id``. A null text is only that."""
+    encoded = bpe.encode_packed(docs.select("doc_id", "text"), tokenizer_file)
+    return encoded.select("doc_id", F.concat("tokens", _packed(end_id)).alias("tokens"))
 
 
 def conversation_examples(
@@ -62,38 +65,39 @@ def conversation_examples(
     a further example, the next ``part``, every ``max_turns`` turn numbers.
     """
     distinct_turns = turns.select("conv_id", "turn", "role", "text").distinct()
-    ids = F.array_append("token_ids", end_id)
-    mask = F.array_repeat(F.col("role").eqNullSafe(trained_role), F.size(ids))
-    turn = F.struct("turn", ids.alias("token_ids"), mask.alias("loss_mask"))
+    mask = F.array_repeat(F.col("role").eqNullSafe(trained_role), _token_count())
     return (
-        bpe.encode(distinct_turns, tokenizer_file)
+        bpe.encode_packed(distinct_turns, tokenizer_file)
+        .withColumn("tokens", F.concat("tokens", _packed(end_id)))
+        .withColumn("loss_mask", mask)
         .groupBy("conv_id", F.floor(F.zeroifnull("turn") / max_turns).alias("part"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .withColumns({name: F.flatten(f"turns.{name}") for name in ("token_ids", "loss_mask")})
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "tokens", "loss_mask"))).alias("turns"))
+        .withColumns({"tokens": _joined("turns.tokens"), "loss_mask": F.flatten("turns.loss_mask")})
         .drop("turns")
     )
 
 
 def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """One row per piece, with its share of ``token_ids`` and ``loss_mask``.
+    """One row per piece, with its share of ``tokens`` and ``loss_mask``.
 
-    An example that fits a sequence stays whole, and one without tokens has no piece. Adds ``start``,
-    ``length``, ``loss_tokens`` and ``example_tokens``. Where there is no mask, all tokens bear loss.
+    An example that fits a sequence stays whole, and one without tokens has no piece. Adds
+    ``start``, ``length``, ``loss_tokens`` and ``example_tokens``. Where there is no mask, all
+    tokens bear loss.
     """
-    masked = "loss_mask" in examples.columns
-    size = F.size("token_ids")
-    loss_tokens = F.size(F.filter("loss_mask", lambda bears_loss: bears_loss)) if masked else size
-    if masked:
+    size, start, length = _token_count(), F.col("start"), F.col("length")
+    shares = {"tokens": F.col("tokens").substr(start * ID_BYTES + 1, length * ID_BYTES)}
+    loss_tokens = size
+    if "loss_mask" in examples.columns:
         everything = F.array_repeat(F.lit(True), size)
         examples = examples.withColumn("loss_mask", F.coalesce("loss_mask", everything))
+        shares["loss_mask"] = F.slice("loss_mask", start + 1, length)
+        loss_tokens = F.size(F.array_remove("loss_mask", False))
     short_step = min(limits.tokens, limits.loss_tokens)
     step = F.when(loss_tokens <= limits.loss_tokens, limits.tokens).otherwise(short_step)
-    lists = ["token_ids", "loss_mask"] if masked else ["token_ids"]
-    starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, "length"))
     return (
         examples.withColumns({"example_tokens": size, "length": step})
-        .withColumn("start", F.explode(starts))
-        .withColumns({name: F.slice(name, F.col("start") + 1, F.col("length")) for name in lists})
+        .withColumn("start", F.explode(F.when(size > 0, F.sequence(F.lit(0), size - 1, length))))
+        .withColumns(shares)
         .withColumns({"length": size, "loss_tokens": loss_tokens})
     )
 
@@ -133,23 +137,20 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
-    """One row per sequence: padded ``token_ids``, ``loss_mask`` and the ``segment_lengths``."""
+    """One row per sequence: padded ``tokens``, their ``loss_mask`` and the ``segment_lengths``."""
     if "loss_mask" not in placed.columns:
-        placed = placed.withColumn("loss_mask", F.array_repeat(F.lit(True), F.size("token_ids")))
-
-    def padded(name: str, filler: object) -> Column:
-        content = F.flatten(f"pieces.{name}")
-        padding = F.array_repeat(F.lit(filler), limits.tokens - F.size(content))
-        return F.concat(content, padding).alias(name)
-
-    piece = F.struct("offset", "length", "token_ids", "loss_mask")
+        placed = placed.withColumn("loss_mask", F.array_repeat(F.lit(True), _token_count()))
+    tokens = F.rpad(_joined("pieces.tokens"), limits.tokens * ID_BYTES, _packed(pad_id))
+    mask = F.flatten("pieces.loss_mask")
+    padding = F.array_repeat(F.lit(False), limits.tokens - F.size(mask))
+    piece = F.struct("offset", "length", "tokens", "loss_mask")
     return (
         placed.groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(
             "sequence_id",
-            padded("token_ids", pad_id),
-            padded("loss_mask", False),
+            tokens.alias("tokens"),
+            F.concat(mask, padding).alias("loss_mask"),
             F.col("pieces.length").alias("segment_lengths"),
         )
     )
@@ -184,3 +185,15 @@ def pack_vectors(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray,
         if not waiting[best]:
             needs[0, best] = capacity[0] + 1
     return bins, offsets
+
+
+def _packed(token_id: int) -> Column:
+    return F.lit(token_id.to_bytes(ID_BYTES, "little"))
+
+
+def _token_count() -> Column:
+    return (F.length("tokens") / ID_BYTES).cast("int")
+
+
+def _joined(parts: str) -> Column:
+    return F.aggregate(parts, F.lit(b""), lambda so_far, part: F.concat(so_far, part))

@@ -1,8 +1,5 @@
 """Each operator applied to a whole corpus folder, with long outputs reduced to digests."""
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +13,6 @@ from tillhouse.llm.quality_classifier import fit_classifier, grade_documents
 from tillhouse.llm.quality_rules import apply_rules, fit_log_ratios
 from tillhouse.llm.ratings import CLEAN, rated_sample
 from tillhouse.llm.substring_dedup import remove_repeats
-from tillhouse.llm.tasks import per_block
 from tillhouse.runtime.workspace import scratch_folder
 
 # The three licence names whose mentions are counted and located on their own.
@@ -125,9 +121,8 @@ def packed_documents(
 
 def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Per piece of a document: its place in a sequence of 2,048 tokens, and a checksum of its ids."""
-    checksum = per_block(docs.sparkSession, _checksums, "long")
     pieces = packing.cut_examples(packing.document_examples(docs, tokenizer_file))
-    summaries = pieces.withColumn("ids_crc32", checksum("token_ids")).drop("token_ids")
+    summaries = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
     return packing.place_pieces(summaries).selectExpr(
         "doc_id",
         "bigint(start) AS start",
@@ -152,10 +147,3 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its title and all its visible text."""
     pages = read_texts(spark, data_dir, "pages")
     return extract_text(pages).select("page_id", "url", "title", "text")
-
-
-def _checksums(id_lists: pa.ListArray) -> pa.Array:
-    """The CRC-32 of each list, written as little-endian 32-bit integers."""
-    ids = id_lists.flatten().to_numpy().astype("<u4")
-    bounds = id_lists.offsets.to_numpy() - id_lists.offsets[0].as_py()
-    return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(bounds, bounds[1:])], "int64")
