@@ -102,5 +102,5 @@ def test_spacing_spans_and_rows_with_odd_ids(spark):
 
 
 def test_the_sample_corpus_matches_sql(spark, sample_dir):
-    result = queries.repeated_passages(spark, sample_dir).drop("removed_spans")
+    result = queries.repeated_passages(spark, sample_dir)
     assert_rows(result, corpus_sql(sample_dir, REPEATED_PASSAGES_SQL))

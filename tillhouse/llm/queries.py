@@ -29,15 +29,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many words lie in repeated passages, where, and a digest of the others."""
-    kept_words = F.array_join(words_of(F.col("kept_text")), " ")
-    return remove_repeats(read_texts(spark, data_dir)).select(
-        "doc_id",
-        "n_words",
-        "n_removed",
-        F.sha2(kept_words, 256).alias("kept_sha256"),
-        "removed_spans",
-    )
+    """Per document: how many words lie in repeated passages, and a digest of the others."""
+    digest = F.sha2(F.array_join(words_of(F.col("kept_text")), " "), 256)
+    cut = remove_repeats(read_texts(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
