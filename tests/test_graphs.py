@@ -11,6 +11,7 @@ import pytest
 
 from tests.support import assert_rows, column, sql_rows
 from tillhouse.functions.geo import EARTH_RADIUS_KM
+from tillhouse.operators import centrality
 from tillhouse.operators.baskets import frequent_sets, memberships, repeat_links
 from tillhouse.operators.centrality import item_centrality
 from tillhouse.operators.clustering import weighted_kmeans
@@ -99,6 +100,23 @@ def test_centrality_is_the_same_whichever_baskets_become_hubs(lines, baskets, sm
     assert_rows(found, [(item, len(weights[item]), scores[item]) for item in weights])
 
 
+def test_overlapping_large_baskets_are_never_stored_as_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    large = [set(rng.sample(range(2_000), 500)) for _ in range(24)]
+    rows = [(number, item) for number, items in enumerate(large) for item in items]
+    stored, materialize = [], centrality.materialize
+
+    def counting(frame):
+        stored.append((frame := materialize(frame)).count())
+        return frame
+
+    monkeypatch.setattr(centrality, "materialize", counting)
+    found = item_centrality(memberships(literal_frame(spark, rows, "b int, item int")), 1, 0.85)
+    reach = {item: set().union(*(b for b in large if item in b)) for item in set().union(*large)}
+    assert_rows(found.drop("score"), [(item, len(met) - 1) for item, met in reach.items()])
+    assert max(stored) <= len(rows) + len(reach)
+
+
 def test_frequent_sets_use_the_higher_of_both_thresholds(spark):
     contents = ["abc"] * 3 + ["ab", "cd", "cd"] + ["a"] * 4
     rows = [(number, label) for number, labels in enumerate(contents) for label in labels]
@@ -183,8 +201,7 @@ def test_sites_around_on_the_whole_globe(spark):
     assert_rows(sites_around(*frames, radius_km=50, spots_per_leaf=3), expected)
 
 
-@pytest.mark.parametrize("max_uncondensed", [10, 10_000])
-def test_geometric_medians_of_awkward_shapes(spark, max_uncondensed):
+def test_geometric_medians_of_awkward_shapes(spark):
     rng = np.random.default_rng(2)
     blob = rng.normal(0, 0.01, 400) + 1j * rng.normal(0, 0.01, 400) + (-23.1 - 46.7j)
     shapes = {
@@ -197,7 +214,7 @@ def test_geometric_medians_of_awkward_shapes(spark, max_uncondensed):
     }
     rows = [(name, p.real, p.imag) for name, points in shapes.items() for p in points.tolist()]
     frame = literal_frame(spark, rows, "name string, x double, y double")
-    found = geometric_medians(frame, max_uncondensed=max_uncondensed).collect()
+    found = geometric_medians(frame).collect()
     assert {row.key: row.points for row in found} == {name: len(p) for name, p in shapes.items()}
     for row in found:
         cost = np.abs(shapes[row.key] - complex(row.centre_x, row.centre_y)).mean()

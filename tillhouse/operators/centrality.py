@@ -1,22 +1,23 @@
 """PageRank and neighbour counts in the network of items that share baskets.
 
 A small basket is turned into direct links. A large one would give a quadratic number of them, so
-it stays a single hub node that passes scores on between its members; the result is the same.
+it stays a single hub node that passes scores on between its members, and one bitmap of them from
+which neighbours are counted. The result is the same.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import enrich
+from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.skew import balanced_join, find_hot_keys, salted_join, spread
 from tillhouse.operators.stacking import union_all
 from tillhouse.runtime.sizes import is_small
 from tillhouse.runtime.workspace import materialize
 
 SMALL_BASKET = 64
-TIER_RATIO = 4
 HOPS_PER_STORED_STEP = 10
 
 
@@ -37,7 +38,7 @@ def item_centrality(
     pairs = materialize(_direct_arcs(numbered.where(f"basket_size <= {small_basket}")))
     if largest > small_basket:
         large = _with_hubs(numbered.where(f"basket_size > {small_basket}"))
-        neighbours, hops = _neighbours_by_tier(large, pairs), _hops_through(large, pairs)
+        neighbours, hops = _neighbours_by_bitmap(large, pairs), _hops_through(large, pairs)
     else:
         neighbours, hops = pairs.selectExpr("source AS node", "1L AS neighbours"), [pairs]
 
@@ -99,61 +100,45 @@ def _propagation(arcs: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return propagate
 
 
-def _neighbours_by_tier(large: DataFrame, pairs: DataFrame) -> DataFrame:
+def _neighbours_by_bitmap(large: DataFrame, pairs: DataFrame) -> DataFrame:
     """Rows of ``node`` and ``neighbours`` that add up to each item's distinct neighbours.
 
-    Baskets fall into tiers by size, and a neighbour counts in the highest tier in which it is met.
-    Items with the very same baskets from some tier up are kin: they have the same neighbours in
-    that tier, so one stands in for all. A few huge baskets thus come down to a few kin.
+    The members of large baskets get consecutive seats. A *circle* is a large basket, or one member
+    that is met in a small basket, and an item's seated neighbours are the union of its circles'
+    bitmaps. Items with the very same circles are kin, for whom that union is taken only once.
     """
-    tiered = large.selectExpr("node", "hub", f"1 + int(log({TIER_RATIO}, basket_size)) AS tier")
-    from_top = Window.partitionBy("node").orderBy(F.desc("tier"))
-    # The set of baskets may be too long to hold, so kin are told by a 128-bit fingerprint of it.
-    halves = (F.expr(f"bit_xor(bit_xor(xxhash64({seed}, hub)))").over(from_top) for seed in (1, 2))
-    kinship = materialize(tiered.groupBy("node", "tier").agg(F.struct(*halves).alias("kin")))
-    stand_ins = kinship.groupBy("tier", "kin").agg(
-        F.expr("min(node) AS node"), F.expr("count(*) AS neighbours")
+    members = large.select("node").distinct()
+    seats = materialize(running_totals(members, ["node"], {"seat": F.lit(1)}))
+    seated = pairs
+    for end in ("source", "target"):
+        seated = balanced_join(seated, seats.toDF(end, f"{end}_seat"), [end], keys_like=pairs)
+    seated = materialize(seated.selectExpr("source AS node", "target AS circle"))
+    circles = large.selectExpr("node", "hub AS circle").unionByName(seated)
+
+    # The set of circles may be too long to hold, so kin are told by a 128-bit fingerprint of it.
+    halves = (F.expr(f"bit_xor(xxhash64({seed}, circle))") for seed in (1, 2))
+    kinship = materialize(circles.groupBy("node").agg(F.struct(*halves).alias("kin")))
+    stand_ins = kinship.groupBy("kin").agg(F.expr("min(node) AS node"))
+    visits = materialize(balanced_join(circles, stand_ins, ["node"]).drop("node"))
+
+    alone = seated.selectExpr("circle AS node", "circle").distinct()
+    bitmaps = materialize(
+        enrich(large.selectExpr("node", "hub AS circle").unionByName(alone), seats, "node")
+        .groupBy("circle", F.expr("bitmap_bucket_number(seat) AS bucket"))
+        .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(seat)) AS bitmap"))
     )
-    present = materialize(balanced_join(tiered, stand_ins, ["node", "tier"]))
-    meetings = (
-        spread(present.selectExpr("hub", "tier", "node AS source"), "source", "hub")
-        .join(present.selectExpr("hub", "node AS target", "neighbours"), "hub")
-        .drop("hub")
-        .distinct()
-        .unionByName(pairs.selectExpr("0 AS tier", "source", "target", "1L AS neighbours"))
+    met = materialize(
+        balanced_join(spread(visits, "kin"), bitmaps, ["circle"], keys_like=visits)
+        .groupBy("kin", "bucket")
+        .agg(F.expr("bitmap_count(bitmap_or_agg(bitmap)) AS seats"))
+        .groupBy("kin")
+        # In each of its large baskets, an item has also met itself.
+        .agg(F.expr("sum(seats) - 1 AS neighbours"))
     )
-    gains = materialize(_new_neighbours(materialize(meetings), tiered))
-    kin_gains = stand_ins.drop("neighbours").join(gains, ["node", "tier"])
     return union_all(
         [
-            gains.where("tier = 0").drop("tier"),
-            enrich(kinship, kin_gains, "kin", ["neighbours"]).select("node", "neighbours"),
-            # In its highest tier, an item has also met itself.
-            kinship.select("node").distinct().selectExpr("node", "-1L AS neighbours"),
+            enrich(kinship, met, "kin").drop("kin"),
+            pairs.selectExpr("source AS node", "1L AS neighbours"),
+            seated.selectExpr("node", "-1L AS neighbours"),
         ]
     )
-
-
-def _new_neighbours(meetings: DataFrame, tiered: DataFrame) -> DataFrame:
-    """Per ``node`` and ``tier``, the ``neighbours`` met there that share no higher basket with it.
-
-    To find out, the baskets of whichever of the two has fewer are looked up for the other.
-    """
-    hubs = materialize(tiered.groupBy("node").agg(F.expr("count(*) AS hubs")))
-    walked = meetings
-    for end in ("source", "target"):
-        walked = enrich(walked, hubs.toDF(end, f"{end}_hubs"), end, how="inner", keys_like=meetings)
-    met_higher = (
-        walked.withColumn("node", F.expr("if(source_hubs <= target_hubs, source, target)"))
-        .join(tiered.toDF("node", "hub", "hub_tier"), "node")
-        .where("hub_tier > tier")
-        .withColumn("node", F.expr("if(node = source, target, source)"))
-        .join(tiered, ["node", "hub"], "left_semi")
-        .select(*meetings.columns)
-        .distinct()
-    )
-    return (
-        meetings.unionByName(met_higher.withColumn("neighbours", -F.col("neighbours")))
-        .groupBy(F.expr("source AS node"), "tier")
-        .agg(F.expr("sum(neighbours) AS neighbours"))
-    )

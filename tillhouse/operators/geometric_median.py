@@ -1,10 +1,10 @@
 """The point with the least mean distance to a group's points, to a proven accuracy.
 
-A crowded group is first condensed by Spark to the centroids of a polar grid around a first guess,
-so that every group fits in a task, where Weiszfeld's iteration solves it. Replacing points by their
-centroid can only shorten distances. A lower bound for the condensed group thus also holds for the
-real one, and a pass over all points shows whether the answer is close enough. The rare group for
-which it is not is done again with a finer grid around that answer.
+Every group is first condensed by Spark to the centroids of a polar grid around a first guess,
+so that even a crowded one fits in a task, where Weiszfeld's iteration solves it. Replacing points
+by their centroid can only shorten distances. A lower bound for the condensed group thus also holds
+for the real one, and a pass over all points shows whether the answer is close enough. The rare
+group for which it is not is done again with a finer grid around that answer.
 """
 
 import sys
@@ -22,8 +22,6 @@ from tillhouse.runtime.workspace import materialize
 # Executors get the solver with each task, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_UNCONDENSED = 5_000
-
 # The size of a grid cell relative to its distance from the guess, and its shrinking on each retry.
 _CELL_SIZE = 0.07
 _REFINEMENT = 0.7
@@ -35,9 +33,7 @@ _OVERSHOOT = 1.8
 _NEGLIGIBLE = 1e-150
 
 
-def geometric_medians(
-    points: DataFrame, tolerance: float = 0.001, max_uncondensed: int = MAX_UNCONDENSED
-) -> DataFrame:
+def geometric_medians(points: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """From rows of key, x and y: each ``key`` with its centre.
 
     Returns ``key``, ``points``, ``centre_x``, ``centre_y`` and the centre's ``mean_distance``,
@@ -51,7 +47,7 @@ def geometric_medians(
     close_enough = F.col("mean_distance") <= (1 + tolerance) * F.col("lower_bound")
     solved, cell_size = [], _CELL_SIZE
     while True:
-        condensed = _condense(points, guesses, cell_size, max_uncondensed)
+        condensed = _condense(points, guesses, cell_size)
         answers = materialize(_measure(points, _solve(condensed, tolerance / 3)))
         solved.append(answers.where(close_enough).drop("lower_bound"))
         guesses = answers.where(~close_enough).select(*guesses.columns)
@@ -93,18 +89,14 @@ def weiszfeld(
     return centres, bounds
 
 
-def _condense(points: DataFrame, guesses: DataFrame, cell_size: float, limit: int) -> DataFrame:
-    """One row per group, with its ``masses``: at most ``limit`` points, or one per grid cell."""
+def _condense(points: DataFrame, guesses: DataFrame, cell_size: float) -> DataFrame:
+    """One row per group, with its ``masses``: one per occupied grid cell."""
     ring = f"floor(ln(nullif(hypot(dx, dy), 0)) / {cell_size}D)"
     sector = f"floor(atan2(dy, dx) / {cell_size}D)"
     return (
         balanced_join(points, guesses, ["key"])
         .selectExpr(*guesses.columns, "x - centre_x AS dx", "y - centre_y AS dy")
-        .groupBy(
-            *guesses.columns,
-            F.expr(f"if(points > {limit}, {ring}, dx)"),
-            F.expr(f"if(points > {limit}, {sector}, dy)"),
-        )
+        .groupBy(*guesses.columns, F.expr(ring), F.expr(sector))
         .agg(F.expr("struct(avg(dx) AS dx, avg(dy) AS dy, count(*) / points AS weight) AS mass"))
         .groupBy(*guesses.columns)
         .agg(F.expr("sort_array(collect_list(mass)) AS masses"))
