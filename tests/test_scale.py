@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from itertools import accumulate, groupby
+from unittest.mock import create_autospec
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tests.support import assert_matches_sql, assert_rows, column
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.operators import ordering, quantiles, skew
 from tillhouse.operators.duplicates import flag_repeated
+from tillhouse.operators.joins import DistinctCount, attach_rollup
 from tillhouse.operators.periods import value_periods
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.plans.lake import Catalog
@@ -165,6 +167,27 @@ def test_gold_tables_without_any_broadcast(spark, sample_dir, name):
     assert_matches_sql(table, sample_dir, equivalent_sql(name))
 
 
+def test_the_order_fact_shuffles_each_input_once(spark, sample_dir):
+    plan = physical_plan(Catalog(spark, sample_dir).read("fact_orders"))
+    assert "Expand" not in plan and plan.count("hashpartitioning(order_id") == 4
+
+
+def test_distinct_counts_are_the_same_for_a_hot_parent(spark):
+    children = spark.range(ROWS).selectExpr("if(id % 3 = 0, 0, id) AS key", "id % 100 AS value")
+    assert len(skew.find_hot_keys(children, ["key"])) == 1
+    parents = spark.range(4).toDF("key")
+    counted = attach_rollup(parents, children, "key", {"n": DistinctCount("value")})
+    assert_rows(counted, [(0, 100), (1, 1), (2, 1), (3, None)])
+
+
+def test_the_line_fact_samples_its_three_keys_in_one_pass(spark, sample_dir, monkeypatch):
+    inputs = list(map(Catalog(spark, sample_dir).read, GOLD["fact_order_items"].inputs))
+    sample = create_autospec(type(inputs[0]).sample, side_effect=type(inputs[0]).sample)
+    monkeypatch.setattr(type(inputs[0]), "sample", sample)
+    GOLD["fact_order_items"].function(*inputs)
+    assert sample.call_count == 1
+
+
 def test_the_country_bounds_reach_the_scan(spark, sample_dir):
     plan = physical_plan(Catalog(spark, sample_dir).read("clean_geolocation"))
     assert "PushedFilters: [IsNotNull(geolocation_lat)" in plan

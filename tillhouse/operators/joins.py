@@ -1,12 +1,14 @@
 """Joins for dimensional models. A null key never has a partner."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
-from tillhouse.operators.skew import balanced_join
+from tillhouse.operators.skew import PARQUET_COMPRESSION, KeySample, balanced_join, find_hot_keys
+from tillhouse.runtime.sizes import is_small
 
 
 def enrich(
@@ -17,7 +19,7 @@ def enrich(
     *,
     right_on: str | None = None,
     how: str = "left",
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Append ``columns`` of a dimension that has one row per key; by default, all of them.
 
@@ -33,15 +35,37 @@ def enrich(
     return joined.selectExpr(*map(quoted, [*rows.columns, *columns]))
 
 
+class DistinctCount(NamedTuple):
+    """An aggregate for :func:`attach_rollup`: the number of a column's distinct values."""
+
+    column: str
+
+
 def attach_rollup(
-    parent: DataFrame, child: DataFrame, on: str, aggregates: Mapping[str, Column]
+    parent: DataFrame, child: DataFrame, on: str, aggregates: Mapping[str, Column | DistinctCount]
 ) -> DataFrame:
     """Append aggregates over each parent's child rows; all are null for a childless parent.
 
     The children are reduced to the parent's grain first, so no row is multiplied and a parent with
-    very many children is summed up by many tasks.
+    very many children is summed up by many tasks. Distinct values are gathered as sets within that
+    one shuffle. Only for hot parents are they spread and counted in a second one.
     """
-    rollup = child.groupBy(on).agg(*(value.alias(name) for name, value in aggregates.items()))
+
+    def rollup_of(rows: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
+        return rows.groupBy(on).agg(
+            *(
+                (count_distinct(*value) if isinstance(value, DistinctCount) else value).alias(name)
+                for name, value in aggregates.items()
+            )
+        )
+
+    needs_sets = any(isinstance(value, DistinctCount) for value in aggregates.values())
+    may_be_hot = needs_sets and not is_small(child, PARQUET_COMPRESSION)
+    hot_keys = find_hot_keys(child, [on]) if may_be_hot else []
+    is_hot = F.xxhash64(on).isin(hot_keys)
+    rollup = rollup_of(child.where(~is_hot), lambda name: F.size(F.collect_set(name)).cast("long"))
+    if hot_keys:
+        rollup = rollup.union(rollup_of(child.where(is_hot), F.count_distinct))
     return parent.join(rollup, on, "left").selectExpr(*map(quoted, [*parent.columns, *aggregates]))
 
 

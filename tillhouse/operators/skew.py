@@ -5,8 +5,9 @@ not so when rows are joined to an aggregate. Salting works for every plan.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.sizes import is_small
@@ -26,22 +27,38 @@ PARQUET_COMPRESSION = 5
 _SALT = "_salt"
 
 
+class KeySample:
+    """The hot values of several keys of a frame, from one sampling pass when first asked for."""
+
+    def __init__(self, frame: DataFrame, *keys: Sequence[str]):
+        self.frame = frame
+        self._keys = [list(key) for key in keys]
+
+    def hot(self, key: Sequence[str]) -> list[int]:
+        """Hashes of the values that would each fill half a shuffle partition or more."""
+        tallies = [tally for tally in self._tallies if tally.number == self._keys.index(list(key))]
+        whole_sample = max((tally.sampled for tally in tallies), default=0)
+        threshold = whole_sample / (2 * _shuffle_partitions(self.frame))
+        return [t.value for t in tallies if t.value is not None and t.sampled >= threshold]
+
+    @cached_property
+    def _tallies(self) -> list[Row]:
+        hashes = F.array(*(F.xxhash64(*key) for key in self._keys))
+        return (
+            self.frame.select(hashes.alias("hashes"))
+            .sample(SAMPLE_FRACTION, seed=0)
+            .selectExpr("posexplode(hashes) AS (number, value)")
+            .groupingSets([["number", "value"], ["number"]], "number", "value")
+            .agg(F.expr("count(*) AS sampled"))
+            .where(f"sampled >= {MIN_SAMPLED_ROWS}")
+            .orderBy(F.desc("sampled"), "value")
+            .take(len(self._keys) * (1 + MAX_HOT_KEYS))
+        )
+
+
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill half a shuffle partition or more, from a sample."""
-    tallies = (
-        frame.select(F.xxhash64(*keys).alias("key"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("key")
-        .agg(F.expr("count(*) AS sampled"))
-        .where(f"sampled >= {MIN_SAMPLED_ROWS}")
-        .orderBy(F.desc("sampled"), "key")
-        .take(1 + MAX_HOT_KEYS)
-    )
-    if not tallies:
-        return []
-    whole_sample, *heaviest = tallies
-    threshold = whole_sample.sampled / (2 * _shuffle_partitions(frame))
-    return [tally.key for tally in heaviest if tally.sampled >= threshold]
+    """:meth:`KeySample.hot` for a single key."""
+    return KeySample(frame, keys).hot(keys)
 
 
 def salted_join(
@@ -72,16 +89,17 @@ def balanced_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``lookup`` with few rows per key.
 
     Where a side is small there is nothing to balance. Otherwise hot keys are looked for in
-    ``keys_like``, a frame with the same keys that is cheaper to compute, or else in ``rows``.
+    ``keys_like``, a cheaper frame with the same keys or a sample of one, or else in ``rows``.
     """
     probed = rows if keys_like is None else keys_like
-    harmless = is_small(probed, PARQUET_COMPRESSION) or is_small(lookup)
-    return salted_join(rows, lookup, keys, how, [] if harmless else find_hot_keys(probed, keys))
+    sample = probed if isinstance(probed, KeySample) else KeySample(probed, keys)
+    harmless = is_small(sample.frame, PARQUET_COMPRESSION) or is_small(lookup)
+    return salted_join(rows, lookup, keys, how, [] if harmless else sample.hot(keys))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

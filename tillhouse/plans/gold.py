@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import distinct_list, money_total
 from tillhouse.operators.duplicates import latest_row
-from tillhouse.operators.joins import attach_rollup, enrich
+from tillhouse.operators.joins import DistinctCount, attach_rollup, enrich
 from tillhouse.operators.repair import fill_from
+from tillhouse.operators.skew import KeySample
 from tillhouse.plans import pings
 from tillhouse.schemas import REVIEW_TIMES
 
@@ -47,8 +48,8 @@ def fact_orders(
         "nums_items": F.expr("count(*)"),
         "total_price": money_total("price"),
         "total_freight": money_total("freight_value"),
-        "nums_unique_products": F.count_distinct("product_id"),
-        "nums_unique_sellers": F.count_distinct("seller_id"),
+        "nums_unique_products": DistinctCount("product_id"),
+        "nums_unique_sellers": DistinctCount("seller_id"),
     }
     payment_totals = {
         "total_payment_value": money_total("payment_value"),
@@ -71,8 +72,9 @@ def fact_order_items(
 
     A sale is real even if its order, product or seller is unknown, so it stays, with nulls.
     """
+    sample = KeySample(items, ["order_id"], ["product_id"], ["seller_id"])
     return (
-        items.transform(enrich, orders, "order_id", ["customer_id"])
-        .transform(enrich, products, "product_id", ["product_category_name"], keys_like=items)
-        .transform(enrich, sellers, "seller_id", ["seller_city", "seller_state"], keys_like=items)
+        items.transform(enrich, orders, "order_id", ["customer_id"], keys_like=sample)
+        .transform(enrich, products, "product_id", ["product_category_name"], keys_like=sample)
+        .transform(enrich, sellers, "seller_id", ["seller_city", "seller_state"], keys_like=sample)
     )
