@@ -47,9 +47,26 @@ def test_delivery_days_beat_the_median(spark, large_dir):
     error = sum(abs(row.actual_days - row.predicted_days) for row in tested)
     assert error < 0.65 * sum(abs(row.actual_days - median) for row in tested)
 
-    orders = literal_frame(spark, [("new", 10.0), (None, 2000.0)], "seller_id string, km double")
-    near, far = delivery.DeliveryTimeModel(lake).score(orders).orderBy("km").collect()
+    delays = lake.read("delivery_days_seller_delays").orderBy("total_delay").collect()
+    quick, slow = delays[0].seller_id, delays[-1].seller_id
+    orders = [("a", 10.0, 2), ("b", 2000.0, 2), ("c", 10.0, 2)]
+    sellers = [("a", quick), ("a", "new"), ("c", quick), ("c", slow)]
+    shipments = delivery.Shipments(
+        literal_frame(spark, orders, "order_id string, km double, seller_count long"),
+        literal_frame(spark, sellers, "order_id string, seller_id string"),
+    )
+    near, far, slowed = sorted(delivery.DeliveryTimeModel(lake).score(shipments).collect())
     assert 0 < near.expected_days < far.expected_days
+    assert slowed.expected_days > near.expected_days + 1
+
+
+def test_long_deliveries_are_learned_and_a_mistyped_year_is_not(spark):
+    rows = [(f"o{n}", 100.0, 1, 150.0 if n else 40_000.0) for n in range(30)]
+    schema = "order_id string, km double, seller_count long, actual_days double"
+    orders = literal_frame(spark, rows, schema)
+    shipments = delivery.Shipments(orders, orders.selectExpr("order_id", "'s' AS seller_id"))
+    learned = delivery.DeliveryTimeModel(Lake(spark)).train(shipments)
+    assert [row.expected_days for row in learned.collect()] == pytest.approx([150] * 30, abs=1)
 
 
 def test_late_deliveries_are_ranked_and_calibrated(spark, large_dir):
@@ -87,7 +104,7 @@ def test_text_is_judged_whatever_its_case_accents_or_own_score(spark, tmp_path):
 @pytest.mark.parametrize(
     ("model", "needs", "limit"),
     [
-        (delivery.predict_delivery_days, ["purchase_timestamp", "delivered_customer_date"], 90),
+        (delivery.predict_delivery_days, ["purchase_timestamp", "delivered_customer_date"], 1),
         (
             delivery.predict_late_delivery,
             ["purchase_timestamp", "delivered_customer_date", "estimated_delivery_date"],
@@ -236,6 +253,33 @@ def test_the_forecast_ignores_what_happened_after_its_start(spark):
     )
 
 
+def test_old_history_and_a_partial_week_count_in_the_forecast(spark):
+    start = date(2024, 8, 1)
+
+    def total(oldest: float) -> float:
+        days = [(start - timedelta(age), oldest if age == 201 else 10.0) for age in range(1, 202)]
+        daily = literal_frame(spark, days, "calendar_day date, revenue double")
+        outlook = forecast.forecast_daily(daily.selectExpr("'toys' AS category", "*"), start)
+        return sum(row.forecast_revenue for row in outlook.collect())
+
+    assert total(10.0) == pytest.approx(280)
+    assert total(500.0) < 275
+
+
+def test_a_theme_of_rare_terms_is_found_and_every_comment_is_counted(spark, tmp_path):
+    # Comments made up for the test: four common themes of praise and a rare one of complaints.
+    rng, rows = random.Random(0), [("silent", "o", 3, None, "?", None, None)]
+    for theme, score, count in [*((letter, 5, 2_000) for letter in "bcdf"), ("x", 1, 600)]:
+        terms = [f"{theme}u{a}{b}" for a in "ghjklmnp" for b in "bcdfqrstvz"]
+        comments = (" ".join(rng.sample(terms, 5)) for _ in range(count))
+        rows += [(f"{theme}{n}", "o", score, None, c, None, None) for n, c in enumerate(comments)]
+    found = topics.review_topics(spark, write_tables(tmp_path, raw_reviews=rows))
+    assert_rows(
+        found.select("topic_no", "review_count", "mean_score"),
+        [(0, 1, 3.0), *((number, 2_000, 5.0) for number in (1, 2, 3, 4)), (5, 600, 1.0)],
+    )
+
+
 def test_planted_themes_are_found_with_their_ratings(spark, tmp_path):
     # Comments made up for the test: complaints about delivery and praise for the product.
     themes = {
@@ -250,7 +294,8 @@ def test_planted_themes_are_found_with_their_ratings(spark, tmp_path):
     ]
     odd = [row for row in awkward_marketplace()["raw_reviews"] if not (row[4] or "").strip()]
     data_dir = write_tables(tmp_path, raw_reviews=rows + odd)
-    unhappy, happy = topics.review_topics(spark, data_dir).orderBy("mean_score").collect()
+    found = topics.review_topics(spark, data_dir).where("topic_no > 0")
+    unhappy, happy = found.orderBy("mean_score").collect()
     assert set(unhappy.top_terms.split(", ")) == set(themes[1])
     assert set(happy.top_terms.split(", ")) == set(themes[5])
     assert (unhappy.review_count, unhappy.low_share, happy.low_share) == (100, 1, 0)

@@ -14,9 +14,6 @@ from tillhouse.schemas import PRODUCT_MEASURES
 
 FOLDS = 4
 
-# Measures are capped here, so that an infinite one cannot ruin its category's statistics.
-_MAX_MEASURE = 1e12
-
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a category for unlisted products, and a second opinion for listed ones.
@@ -25,7 +22,8 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     is judged by a Gaussian naive Bayes model learned from the others, so no product's own category
     can sway the opinion on it.
     """
-    sizes = feature_vector(f"ln(least({measure}, {_MAX_MEASURE}))" for measure in PRODUCT_MEASURES)
+    # An infinite measure counts as a missing one; it would ruin its category's statistics.
+    sizes = feature_vector(f"ln(nullif({measure}, double('inf')))" for measure in PRODUCT_MEASURES)
     known = F.expr("if(missing_listing_info, NULL, product_category_name) AS known_category")
     catalogue = Catalog(spark, data_dir).read("clean_products")
     products = catalogue.select("product_id", known, sizes.alias("features"))

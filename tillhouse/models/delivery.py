@@ -1,6 +1,7 @@
 """Predicting at purchase how long an order will take, and whether it will miss its promise."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -30,65 +31,85 @@ from tillhouse.plans.views import (
 from tillhouse.runtime.session import run_concurrently
 from tillhouse.runtime.workspace import materialize
 
-# Durations beyond this are taken as errors in the dates, and capped before learning.
-MAX_PLAUSIBLE_DAYS = 90
+# Under Cauchy's loss, an error of this many days counts half, and a mistyped year hardly at all.
+ERROR_SCALE_DAYS = 20
 
 # A seller's own record counts as much as the market's once they have this many orders.
 SELLER_PRIOR_ORDERS = 5
 
-_TRANSIT_FEATURES = ("km / 1000", "km IS NULL")
+_TRANSIT_FEATURES = ("km / 1000", "km IS NULL", "ln(seller_count)")
 _LATENESS_FEATURES = (
     *_TRANSIT_FEATURES,
-    "expected_days / 10",
-    "promised_days / 10",
-    "ln((promised_days + 1) / (expected_days + 1))",
+    "asinh(expected_days / 10)",
+    "tanh(promised_days / 60)",
+    "tanh(ln((greatest(promised_days, 0) + 1) / (expected_days + 1)) / 2)",
 )
 
 
+class Shipments(NamedTuple):
+    """``orders``, one row each, and ``sellers``: each pair of ``order_id`` and ``seller_id``."""
+
+    orders: DataFrame
+    sellers: DataFrame
+
+    def where(self, condition: str) -> "Shipments":
+        """The orders that meet a condition."""
+        return self._replace(orders=self.orders.where(condition))
+
+
 class DeliveryTimeModel:
-    """Delivery days as a straight line in distance, plus how much slower the seller tends to be.
+    """Delivery days from distance and number of sellers, plus the delay of the slowest seller.
 
-    The line is a stored regression. The sellers' delays are a stored table, as there may be any
-    number of them.
+    The first part is a stored regression. The sellers' delays are a stored table, as there may be
+    any number of them.
     """
 
     def __init__(self, lake: Lake, name: str = "delivery_days"):
         self._transit = ModelStore(lake, f"{name}_transit")
         self._sellers = lake.table(f"{name}_seller_delays")
 
-    def train(self, shipments: DataFrame) -> DataFrame:
+    def train(self, shipments: Shipments) -> DataFrame:
         """Learn from :func:`delivered_shipments` and store the model.
 
-        Returns them with ``expected_days`` as it would be had each not been seen, which makes it a
-        fair input for a further model.
+        Returns the orders with ``expected_days`` as it would be had each not been seen, which makes
+        it a fair input for a further model.
         """
-        examples = shipments.withColumn("days", _plausible("actual_days"))
-        regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
-        transit = regression.fit(_with_transit_features(training_rows(examples, "days")))
-        delays = transit.transform(_with_transit_features(examples))
-        per_seller = (
-            delays.dropna(subset=["seller_id"])
-            .groupBy("seller_id")
-            .agg(F.expr("sum(days - prediction) AS total_delay"), F.expr("count(*) AS orders"))
+        orders, sellers = shipments
+        transit = _fit_robustly(_with_transit_features(training_rows(orders, "actual_days")))
+        in_transit = transit.transform(_with_transit_features(orders))
+        error = F.col("actual_days") - F.col("prediction")
+        errors = in_transit.select(
+            "order_id", _trust(error).alias("trust"), (_trust(error) * error).alias("delay")
+        )
+        records = enrich(sellers, errors, "order_id", how="inner")
+        per_seller = records.groupBy("seller_id").agg(
+            F.expr("sum(delay) AS total_delay"), F.expr("sum(trust) AS orders")
         )
         run_concurrently(
-            shipments.sparkSession,
+            orders.sparkSession,
             lambda: self._transit.save(transit),
             lambda: self._sellers.replace(per_seller),
         )
-        others = f"(total_delay - (days - prediction)) / (orders - 1 + {SELLER_PRIOR_ORDERS})"
-        return self._expect(shipments, delays, others)
+        others = f"(total_delay - delay) / (orders - trust + {SELLER_PRIOR_ORDERS})"
+        return self._expect(in_transit, records, others)
 
-    def score(self, shipments: DataFrame) -> DataFrame:
-        """Add ``expected_days`` by the stored model to rows with ``seller_id`` and ``km``."""
+    def score(self, shipments: Shipments) -> DataFrame:
+        """Add ``expected_days`` by the stored model to orders with ``km`` and ``seller_count``."""
         transit = self._transit.load(LinearRegressionModel)
+        in_transit = transit.transform(_with_transit_features(shipments.orders))
         usual = f"total_delay / (orders + {SELLER_PRIOR_ORDERS})"
-        return self._expect(shipments, transit.transform(_with_transit_features(shipments)), usual)
+        return self._expect(in_transit, shipments.sellers, usual)
 
-    def _expect(self, shipments: DataFrame, in_transit: DataFrame, delay: str) -> DataFrame:
-        known = enrich(in_transit, self._sellers.read(), "seller_id", keys_like=shipments)
-        expected = _plausible(f"prediction + zeroifnull({delay})")
-        return known.select(*shipments.columns, expected.alias("expected_days"))
+    def _expect(self, in_transit: DataFrame, sellers: DataFrame, delay: str) -> DataFrame:
+        slowest = (
+            enrich(sellers, self._sellers.read(), "seller_id")
+            .groupBy("order_id")
+            .agg(F.expr(f"max(zeroifnull({delay})) AS slowest"))
+        )
+        return in_transit.join(slowest, "order_id", "left").selectExpr(
+            "* EXCEPT (features, prediction, slowest)",
+            "greatest(prediction + zeroifnull(slowest), 0) AS expected_days",
+        )
 
 
 class LatenessModel:
@@ -98,54 +119,55 @@ class LatenessModel:
         self._duration = DeliveryTimeModel(lake, name)
         self._classifier = ModelStore(lake, name)
 
-    def train(self, shipments: DataFrame) -> None:
+    def train(self, shipments: Shipments) -> None:
         """Learn from :func:`delivered_shipments` that have a promise, and store the model."""
         rows = training_rows(self._duration.train(shipments), "is_late")
         classifier = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4, weightCol="weight")
         self._classifier.save(classifier.fit(_with_lateness_features(rows)))
 
-    def score(self, shipments: DataFrame) -> DataFrame:
-        """Add ``late_probability`` to rows with ``seller_id``, ``km`` and ``promised_days``."""
+    def score(self, shipments: Shipments) -> DataFrame:
+        """Add ``late_probability`` to orders that also have ``promised_days``."""
         expected, classifier = run_concurrently(
-            shipments.sparkSession,
+            shipments.orders.sparkSession,
             lambda: self._duration.score(shipments),
             lambda: self._classifier.load(LogisticRegressionModel),
         )
+        probability = positive_probability().alias("late_probability")
         scored = classifier.transform(_with_lateness_features(expected))
-        return scored.select(*shipments.columns, positive_probability().alias("late_probability"))
+        return scored.select(*shipments.orders.columns, probability)
 
 
-def delivered_shipments(catalog: Catalog, test_from: date) -> DataFrame:
-    """One row per order with purchase and delivery times.
+def delivered_shipments(catalog: Catalog, test_from: date) -> Shipments:
+    """The orders that have purchase and delivery times, and the sellers of all their lines.
 
-    ``seller_id`` (of its first line), ``km`` and ``promised_days`` are known at purchase;
+    ``seller_count``, ``km`` to the farthest seller and ``promised_days`` are known at purchase;
     ``actual_days`` and ``is_late`` are the outcome. Each is null where it cannot be told.
     """
     positions = zip_positions(catalog)
-    sellers = placed(catalog, "seller", positions, roughly=True)
+    lines = catalog.select("fact_order_items", "order_id", "seller_id")
+    facts = catalog.select("fact_orders", "order_id", "customer_id", PURCHASED, DELIVERED, PROMISED)
     customers = placed(catalog, "customer", positions, roughly=True)
-    lines = catalog.select("fact_order_items", "order_id", "order_item_id", "seller_id")
-    lead_sellers = (
-        lines.dropna(subset=["seller_id"])
+    sellers, addressed = run_concurrently(
+        lines.sparkSession,
+        lambda: materialize(lines.dropna().distinct()),
+        lambda: materialize(enrich(facts, customers, "customer_id")),
+    )
+    routes = (
+        enrich(sellers, placed(catalog, "seller", positions, roughly=True), "seller_id")
+        .transform(enrich, addressed, "order_id", keys_like=sellers)
         .groupBy("order_id")
-        .agg(F.expr("min(struct(order_item_id, seller_id)).seller_id AS seller_id"))
-        .transform(enrich, sellers, "seller_id", keys_like=lines)
+        .agg(F.max(shipping_km()).alias("km"), F.expr("count(*) AS seller_count"))
     )
-    shipments = (
-        catalog.select("fact_orders", "order_id", "customer_id", PURCHASED, DELIVERED, PROMISED)
-        .transform(enrich, customers, "customer_id")
-        .join(lead_sellers, "order_id", "left")
-        .select(
-            "order_id",
-            held_out(PURCHASED, test_from).alias("is_test"),
-            "seller_id",
-            shipping_km().alias("km"),
-            fractional_days(PURCHASED, PROMISED).alias("promised_days"),
-            fractional_days(PURCHASED, DELIVERED).alias("actual_days"),
-            delivered_late().alias("is_late"),
-        )
+    orders = addressed.join(routes, "order_id", "left").select(
+        "order_id",
+        held_out(PURCHASED, test_from).alias("is_test"),
+        "seller_count",
+        "km",
+        fractional_days(PURCHASED, PROMISED).alias("promised_days"),
+        fractional_days(PURCHASED, DELIVERED).alias("actual_days"),
+        delivered_late().alias("is_late"),
     )
-    return materialize(shipments).where("actual_days IS NOT NULL")
+    return Shipments(materialize(orders), sellers).where("actual_days IS NOT NULL")
 
 
 def predict_delivery_days(
@@ -164,14 +186,26 @@ def predict_late_delivery(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn which orders miss their promised day, store the model and score all that had one."""
-    shipments = delivered_shipments(Catalog(spark, data_dir), test_from).dropna(subset=["is_late"])
+    delivered = delivered_shipments(Catalog(spark, data_dir), test_from)
+    shipments = delivered.where("is_late IS NOT NULL")
     model = LatenessModel(Lake(spark, lake_dir))
     model.train(shipments.where("NOT is_test"))
     return model.score(shipments).select("order_id", "is_test", "is_late", "late_probability")
 
 
-def _plausible(days: str) -> Column:
-    return F.expr(f"least(greatest({days}, 0), {MAX_PLAUSIBLE_DAYS})")
+def _trust(error: Column) -> Column:
+    return 1 / (1 + (error / ERROR_SCALE_DAYS) ** 2)
+
+
+def _fit_robustly(rows: DataFrame) -> LinearRegressionModel:
+    """Reweighted least squares: rows are first weighed by their duration, then by their error."""
+    regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="trust")
+
+    def fit(examples: DataFrame, error: str) -> LinearRegressionModel:
+        trust = F.col("weight") * _trust(F.expr(error))
+        return regression.fit(examples.select("features", "label", trust.alias("trust")))
+
+    return fit(fit(rows, "label").transform(rows), "label - prediction")
 
 
 def _with_transit_features(shipments: DataFrame) -> DataFrame:
@@ -179,5 +213,4 @@ def _with_transit_features(shipments: DataFrame) -> DataFrame:
 
 
 def _with_lateness_features(shipments: DataFrame) -> DataFrame:
-    capped = shipments.withColumn("promised_days", _plausible("promised_days"))
-    return capped.withColumn("features", feature_vector(_LATENESS_FEATURES))
+    return shipments.withColumn("features", feature_vector(_LATENESS_FEATURES))

@@ -2,6 +2,7 @@
 
 Most categories sell too little for a trend or a weekly rhythm of their own. Both are therefore
 fitted to the whole marketplace, and its forecast is divided by the categories' recent shares.
+All history counts, with weights that fade with its age.
 """
 
 from datetime import date
@@ -20,7 +21,7 @@ from tillhouse.runtime.workspace import materialize
 FORECAST_FROM = date(2024, 8, 1)
 HORIZON_DAYS = 28
 
-TREND_WEEKS = 26
+TREND_HALF_LIFE_WEEKS = 10
 SHARE_HALF_LIFE_DAYS = 90
 
 # With fewer weeks of history, a slope would be mostly noise.
@@ -33,8 +34,7 @@ def forecast_daily(daily: DataFrame, start: date, horizon: int = HORIZON_DAYS) -
     Returns ``category``, ``calendar_day`` and ``forecast_revenue``.
     """
     history = daily.withColumn("age", F.datediff(F.lit(start), "calendar_day")).where("age > 0")
-    recent = history.where(f"age <= {7 * TREND_WEEKS}")
-    market = recent.groupBy("age").agg(F.expr("double(sum(revenue))"))
+    market = history.groupBy("age").agg(F.expr("double(sum(revenue)) AS total")).where("total > 0")
     outlook = _extrapolate(dict(market.collect()), horizon)
 
     fading = f"double(greatest(revenue, 0)) * pow(0.5, age / {SHARE_HALF_LIFE_DAYS})"
@@ -73,13 +73,26 @@ def forecast_category_revenue(
 
 def _extrapolate(revenue_by_age: dict[int, float], horizon: int) -> list[float]:
     """Continue daily totals, keyed by days before the start, by a line and a weekly rhythm."""
-    weeks = max(max(revenue_by_age, default=0) // 7, 1)
-    days = [max(revenue_by_age.get(age, 0.0), 0.0) for age in range(7 * weeks, 0, -1)]
-    by_week = np.reshape(days, (weeks, 7))
-    if not by_week.any():
+    if not revenue_by_age:
         return [0.0] * horizon
-    midweeks = 7 * np.arange(-weeks, 0) + 3
-    line = np.polyfit(midweeks, by_week.mean(axis=1), deg=int(weeks >= _MIN_WEEKS_FOR_SLOPE))
-    rhythm = by_week.mean(axis=0) / by_week.mean()
+    span = max(revenue_by_age)
+    weeks = -(-span // 7)
+    days = np.zeros(7 * weeks)
+    days[[-age for age in revenue_by_age]] = list(revenue_by_age.values())
+    by_week = days.reshape(weeks, 7)
+    # The oldest week counts from the first day with revenue.
+    observed = (np.arange(7 * weeks, 0, -1) <= span).reshape(weeks, 7)
+    fading = 0.5 ** (np.arange(weeks)[::-1] / TREND_HALF_LIFE_WEEKS)
+
+    seen = fading @ observed
+    usual = np.full(7, days.sum() / span)
+    rhythm = np.divide(fading @ by_week, seen, out=usual, where=seen > 0)
+    if not rhythm.any():
+        return [0.0] * horizon
+    rhythm /= rhythm.mean()
+    exposure = np.maximum(observed @ rhythm, np.finfo(float).eps)
+    midweeks, levels = 7 * np.arange(-weeks, 0) + 3, by_week.sum(axis=1) / exposure
+    degree = int(weeks >= _MIN_WEEKS_FOR_SLOPE)
+    line = np.polyfit(midweeks, levels, degree, w=np.sqrt(fading * exposure))
     ahead = np.arange(horizon)
     return (np.polyval(line, ahead).clip(min=0) * rhythm[ahead % 7]).tolist()

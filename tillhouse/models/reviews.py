@@ -36,8 +36,8 @@ _FACTS = (
 )
 _ORDER_FEATURES = (
     "days_late > 0",
-    "ln(1 + least(greatest(days_late, 0), 30))",
-    "least(greatest(delivery_days, 0), 60) / 10",
+    "ln(1 + greatest(days_late, 0))",
+    "asinh(delivery_days / 10)",
     "delivery_days IS NULL",
     "order_status != 'delivered'",
     "order_status IN ('canceled', 'unavailable')",

@@ -1,86 +1,80 @@
 """Discovering what review comments are about.
 
-Comments are too short for LDA, which learns from the mix of words within a document. Instead, Spark
-counts over all comments which terms stand close together, and themes are the dense blocks of that
-table. Its size is fixed by the vocabulary, however many comments there are. See Yan et al.,
-"Learning Topics in Short Texts by Non-negative Matrix Factorization on Term Correlation Matrix".
+Comments are too short for LDA, which learns from the mix of words within a document. Instead, all
+terms form a graph in which those that stand close together are linked, and themes are its
+communities. Their number follows from the data.
 """
 
 import unicodedata
-from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import words
+from tillhouse.operators.communities import communities
+from tillhouse.operators.joins import enrich
+from tillhouse.operators.ordering import running_totals, top_per_group
 from tillhouse.plans.lake import Catalog
 from tillhouse.plans.views import rated_low
-from tillhouse.runtime.literals import literal_frame
 from tillhouse.runtime.workspace import materialize
 
-VOCABULARY_SIZE = 300
-MIN_MENTIONS = 3
-MAX_THEMES = 12
 SHOWN_TERMS = 8
 
 # Terms count as standing together up to this many places apart within a statement.
 NEIGHBOURHOOD = 3
 
-# A term belongs to a theme if the theme has this share of its weight, and otherwise to none.
-MIN_SPECIFICITY = 0.7
-
 # Punctuation, line ends and the Portuguese "and" separate the statements of a comment.
 _STATEMENT_BREAK = r"(?i)[.,;!?\r\n]+|\se\s"
 
-_TRIES = 10
-_STEPS_PER_TRY = 150
-
 
-def find_topics(reviews: DataFrame, topics: int | None = None, seed: int = 0) -> DataFrame:
+def find_topics(reviews: DataFrame, min_lift: float = 1.0) -> DataFrame:
     """One row per theme of the silver reviews' messages, with its terms and how it is rated.
 
-    Unless ``topics`` is given, their number is found from the data. A review counts once for each
-    theme that it mentions. ``low_share`` is the share of one and two stars, and ``low_lift``
-    compares it with that of all comments: above 1, the theme goes with unhappy customers.
+    Themes are numbered from 1 by size; a higher ``min_lift`` gives more and narrower ones. A review
+    counts once for each theme that it mentions, and under ``topic_no`` 0 if it mentions none.
+    ``low_share`` is the share of one and two stars, and ``low_lift`` compares it with that of all
+    comments: above 1, the theme goes with unhappy customers.
     """
-    spark = reviews.sparkSession
     statements = materialize(_statements(reviews.where("has_comment")))
+    comments = statements.where("statement_no = 0").select("review_id", "score", "is_low")
     mentions = statements.selectExpr("*", "posexplode(terms) AS (place, term)")
-    vocabulary = (
+    together = mentions.selectExpr(
+        "term", f"explode(slice(terms, place + 2, {NEIGHBOURHOOD})) AS other", "1L AS weight"
+    )
+    themes = communities(together.where("term != other"), min_lift).toDF("term", "theme")
+    terms = materialize(
         mentions.groupBy("term")
         .agg(F.expr("count(*) AS mentions"), F.expr("count_if(is_low) AS complaints"))
-        .where(f"mentions >= {MIN_MENTIONS}")
-        .orderBy(F.desc("mentions"), "term")
-        .take(VOCABULARY_SIZE)
-    )
-    themes = dict(enumerate(_themes(vocabulary, _closeness(mentions, vocabulary), topics, seed), 1))
-    membership = [(entry.term, number) for number, theme in themes.items() for entry in theme]
-    descriptions = literal_frame(
-        spark,
-        [(number, *_describe(theme)) for number, theme in themes.items()],
-        "topic_no int, top_terms string, complaint_terms string",
+        .join(themes, "term")
     )
+    mentioned = enrich(mentions, terms, "term", ["theme"], how="inner").select("review_id", "theme")
     ratings = (
-        mentions.join(literal_frame(spark, membership, "term string, topic_no int"), "term")
-        .select("topic_no", "review_id", "score", "is_low")
-        .distinct()
-        .groupBy("topic_no")
+        comments.join(mentioned.distinct(), "review_id", "left")
+        .groupBy("theme")
         .agg(
             F.expr("count(*) AS review_count"),
             F.expr("avg(score) AS mean_score"),
             F.expr("avg(int(is_low)) AS low_share"),
         )
     )
-    overall = statements.where("statement_no = 0").selectExpr("avg(int(is_low))").scalar()
-    rated = descriptions.join(ratings, "topic_no")
-    return rated.withColumn("low_lift", F.try_divide("low_share", overall))
+    is_theme = F.expr("int(theme IS NOT NULL)")
+    by_size = [is_theme, F.desc("review_count"), "theme"]
+    negative = terms.where("2 * complaints > mentions")
+    overall = comments.selectExpr("avg(int(is_low))").scalar()
+    return (
+        running_totals(ratings, by_size, {"topic_no": is_theme})
+        .join(_commonest(terms, "mentions", "top_terms"), "theme", "left")
+        .join(_commonest(negative, "complaints", "complaint_terms"), "theme", "left")
+        .fillna("", ["top_terms", "complaint_terms"])
+        .select(F.col("topic_no").cast("int"), "top_terms", "complaint_terms", *ratings.columns[1:])
+        .withColumn("low_lift", F.try_divide("low_share", overall))
+    )
 
 
-def review_topics(spark: SparkSession, data_dir: str, topics: int | None = None) -> DataFrame:
+def review_topics(spark: SparkSession, data_dir: str, min_lift: float = 1.0) -> DataFrame:
     """The themes of review comments, and which of them go with low scores."""
-    return find_topics(Catalog(spark, data_dir).read("clean_reviews"), topics)
+    return find_topics(Catalog(spark, data_dir).read("clean_reviews"), min_lift)
 
 
 def _statements(reviews: DataFrame) -> DataFrame:
@@ -103,60 +97,8 @@ def _statements(reviews: DataFrame) -> DataFrame:
     return remover.transform(worded).drop("statement", "words")
 
 
-def _closeness(mentions: DataFrame, vocabulary: Sequence[Row]) -> np.ndarray:
-    """How often any two terms of the vocabulary stand together, relative to their frequency."""
-    index = {entry.term: position for position, entry in enumerate(vocabulary)}
-    together = (
-        mentions.selectExpr("term", f"explode(slice(terms, place + 2, {NEIGHBOURHOOD})) AS other")
-        .where(F.col("term").isin(*index) & F.col("other").isin(*index))
-        .where("term != other")
-        .groupBy(F.least("term", "other"), F.greatest("term", "other"))
-        .count()
-    )
-    counts = np.zeros((len(index), len(index)))
-    for term, other, count in together.collect():
-        counts[index[term], index[other]] = counts[index[other], index[term]] = count
-    # The padding keeps a few rare terms that only occur together from passing for a theme.
-    totals = counts.sum(axis=1) + 0.1 * counts.sum() / max(len(index), 1)
-    return counts / np.sqrt(np.outer(totals, totals)) if counts.any() else counts
-
-
-def _themes(
-    vocabulary: Sequence[Row], closeness: np.ndarray, count: int | None, seed: int
-) -> list[list[Row]]:
-    """The vocabulary entries of each theme, most typical first; the largest theme comes first."""
-    if not closeness.any():
-        return []
-    random = np.random.default_rng(seed)
-    shape = (len(vocabulary), count or _evident_themes(closeness))
-    tries = (_factorize(closeness, random.random(shape)) for _ in range(_TRIES))
-    weights = min(tries, key=lambda found: np.linalg.norm(closeness - found @ found.T))
-    needed = MIN_SPECIFICITY * weights.sum(axis=1)
-    connected = closeness.any(axis=1)
-    themes = (
-        [vocabulary[n] for n in np.argsort(-theme) if connected[n] and theme[n] > needed[n]]
-        for theme in weights.T
-    )
-    return sorted(filter(None, themes), key=lambda theme: -sum(entry.mentions for entry in theme))
-
-
-def _evident_themes(closeness: np.ndarray) -> int:
-    """Each block gives one large eigenvalue, so the widest gap between those tells their number."""
-    largest = np.linalg.eigvalsh(closeness)[::-1][: MAX_THEMES + 1]
-    gaps = -np.diff(largest)[1:]
-    return 2 + int(gaps.argmax()) if len(gaps) else 1
-
-
-def _factorize(closeness: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Improve non-negative ``weights`` until ``weights @ weights.T`` is near ``closeness``."""
-    for _ in range(_STEPS_PER_TRY):
-        weights *= 0.5 + 0.5 * (closeness @ weights) / (weights @ (weights.T @ weights) + 1e-12)
-    return weights
-
-
-def _describe(theme: Sequence[Row]) -> tuple[str, str]:
-    """A theme's most typical terms, and the commonest of those mostly found in low ratings."""
-    complaints = [entry for entry in theme if 2 * entry.complaints > entry.mentions]
-    complaints.sort(key=lambda entry: -entry.complaints)
-    typical, negative = (", ".join(e.term for e in t[:SHOWN_TERMS]) for t in (theme, complaints))
-    return typical, negative
+def _commonest(terms: DataFrame, by: str, name: str) -> DataFrame:
+    """Per theme, the list of its first terms by a count."""
+    shown = top_per_group(terms, ["theme"], [F.desc(by), "term"], SHOWN_TERMS, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))
+    return shown.groupBy("theme").agg(F.array_join(in_order["term"], ", ").alias(name))
