@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.marketplace import awkward_marketplace
-from tests.support import AS_IF_HUGE, settings, write_tables
+from tests.support import AS_IF_HUGE, write_tables
 from tillhouse.jobs.gold import lake_with
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.layers import LAYERS
-from tillhouse.runtime.session import build_session
+from tillhouse.runtime.session import build_session, settings
 from tillhouse.sources.warehouse import Warehouse, in_process_warehouse
 
 

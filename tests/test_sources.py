@@ -1,6 +1,7 @@
 """Reading and writing: CSV, drop folders, stored tables, warehouses and working space."""
 
 import csv
+import gzip
 import io
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,17 +12,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.marketplace import MESSAGES, SKIPPED_BY_DAYLIGHT_SAVING, awkward_marketplace
-from tests.support import assert_rows, column, failing, settings
+from tests.support import assert_rows, column, failing
 from tillhouse.runtime import workspace
 from tillhouse.runtime.journal import Journal
 from tillhouse.runtime.literals import literal_frame
-from tillhouse.runtime.session import map_concurrently, session_with_defaults
+from tillhouse.runtime.session import map_concurrently, session_with_defaults, settings
 from tillhouse.schemas import COLUMNS, ddl
-from tillhouse.sources import drops
-from tillhouse.sources.csv import MISSING_TOKENS, read_csv, write_csv
+from tillhouse.sources import drops, keyed
+from tillhouse.sources.csv import MISSING_TOKENS, REFUSAL, read_csv, scan_csv, write_csv
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.raw import RawSource
-from tillhouse.sources.tables import MissingTableError, StoredTable
+from tillhouse.sources.tables import MAX_FOLDERS, MissingTableError, StoredTable
 from tillhouse.sources.warehouse import LoadedTable, Warehouse
 
 TYPED = "zip string, note string, price decimal(18,2), at timestamp_ntz, flag boolean, lat double"
@@ -69,15 +70,26 @@ def test_an_absent_declared_column_is_an_error(spark, tmp_path):
 
 def test_an_export_replaces_the_last_one_and_loses_nothing(spark, tmp_path):
     frame = literal_frame(spark, TYPED_ROWS, TYPED)
-    write_csv(frame.limit(1), str(tmp_path))
-    write_csv(frame, str(tmp_path))
-    assert_rows(read_csv(spark, str(tmp_path), dict(frame.dtypes), keep_empty=True), TYPED_ROWS)
+    path = tmp_path / "export"
+    write_csv(frame.limit(1), str(path))
+    write_csv(frame, str(path))
+    with pytest.raises(Exception, match="planted"):
+        write_csv(failing(spark.range(100)), str(path))
+    assert_rows(read_csv(spark, str(path), dict(frame.dtypes), keep_empty=True), TYPED_ROWS)
+    texts = (io.StringIO(file.read_bytes().decode(), newline="") for file in path.rglob("*.csv"))
+    assert sum(len(list(csv.DictReader(text))) for text in texts) == len(TYPED_ROWS)
+
+
+def test_an_export_never_displaces_other_files(spark, tmp_path):
+    csv_file(tmp_path, "mine\n")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
 
 
 def test_the_ordinal_follows_file_order_across_splits(spark, tmp_path):
     path = csv_file(tmp_path, "n\n" + "".join(f"{n}\n" for n in range(3_000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        frame = read_csv(spark, path, ordinal="line")
+        frame = read_csv(spark, path, multi_line=False, ordinal="line")
         assert frame.select(F.spark_partition_id()).distinct().count() > 1
         assert column(frame.orderBy("line"), "n") == list(range(3_000))
 
@@ -88,6 +100,35 @@ def test_a_large_file_with_quoted_line_breaks_is_not_cut_inside_a_record(spark,
         assert read_csv(spark, path).collect() == [("two\nlines",)] * 1_000
 
 
+@pytest.mark.parametrize("split_bytes", ["500", "128m"])
+def test_rows_do_not_depend_on_the_size_of_a_split(spark, tmp_path, split_bytes):
+    path = csv_file(tmp_path, "a,b,c\n" + "1,2,3\n" * 300 + ' \n5" tv,"two\nlines",7" tv\n')
+    odd_rows = [(" ", None, None), ('5" tv', "two\nlines", '7" tv')]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_rows(read_csv(spark, path), [("1", "2", "3")] * 300 + odd_rows)
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_record_with_too_many_fields_is_refused(spark, tmp_path, multi_line):
+    overlong = ["o1,12,50,3.00", "o2,1,,", 'o3,"1",,x,y']
+    path = csv_file(tmp_path, "\r\n".join(["id,price,freight", '"a,b,c,d",1', *overlong]))
+    types = {"id": "string", "price": "int", "freight": "int"}
+    records = scan_csv(spark, path, types, multi_line=multi_line)
+    assert column(records, f"{REFUSAL}.record") == [None, *overlong]
+    with pytest.raises(Exception, match="o1,12,50"):
+        read_csv(spark, path, types, multi_line=multi_line).count()
+
+
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    csv_file(tmp_path, "\ufeffid,price\na,1\n", "1.csv")
+    csv_file(tmp_path, '\n"price",batch,id\r\n2,7,b', "2.csv")
+    csv_file(tmp_path, "", "3.csv")
+    (tmp_path / "4.csv.gz").write_bytes(gzip.compress(b"id\nc\n"))
+    found = read_csv(spark, str(tmp_path), {"id": "string", "price": "int"}, ordinal="line")
+    expected = [("a", 1, None), ("b", 2, 7), ("c", None, None)]
+    assert found.orderBy("line").drop("line").collect() == expected
+
+
 def test_exports_are_bound_by_name_and_pass_extra_columns_on(spark, tmp_path):
     header = "seller_state,rating,seller_id,seller_city,seller_zip_code_prefix"
     csv_file(tmp_path, f'{header}\nSP,4,s1,"two\nlines",01310\n', "shops.csv")
@@ -139,6 +180,28 @@ def test_a_repeated_batch_is_written_once(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_many_batches_leave_few_folders_and_a_large_one_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(-100_000, 0, numPartitions=1))
+    history = table.version().folders
+    table.append(spark.range(0), batch_id=0)
+    assert table.version().folders == history and table.includes(0)
+    for batch_id in range(1, 51):
+        table.append(literal_frame(spark, [(batch_id,)], "id long"), batch_id)
+        assert len(table.version().folders) <= MAX_FOLDERS
+    assert table.version().folders[:1] == history
+    assert sorted(column(table.read().where("id > 0"), "id")) == list(range(1, 51))
+
+
+def test_few_wanted_keys_reach_the_scan_and_many_are_joined(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(100))
+    few = table.read(among=spark.range(2))
+    assert "PushedFilters: [In(id" in few._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(keyed, "MAX_LISTED_KEYS", 1)
+    assert_rows(table.read(among=spark.range(2)), few.collect())
+
+
 def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     may, june, july = (date(2024, month, 1) for month in (5, 6, 7))
     schema = "month date, n int"
@@ -231,6 +294,14 @@ def test_session_defaults_yield_to_the_callers_settings_and_leave_them_alone(spa
     assert spark.getActiveSession().conf.get(unset, None) is None
 
 
+def test_working_tables_and_their_setting_last_for_one_block(spark):
+    before = spark.conf.getAll
+    with workspace.working_tables(spark) as store:
+        written = Path(store(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+        assert written.exists()
+    assert not written.exists() and spark.conf.getAll == before
+
+
 def test_concurrent_work_finishes_before_an_error_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):

@@ -41,6 +41,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The file at ``path``, or the files in that folder without hidden ones, sorted."""
+    file_system, location = _resolve(spark, path)
+    found = (status.getPath() for status in file_system.listStatus(location) if status.isFile())
+    paths = (one.toString() for one in found)
+    return sorted(one for one in paths if not one.rpartition("/")[2].startswith((".", "_")))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     file_system, location = _resolve(spark, folder)
@@ -66,6 +80,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+@contextmanager
+def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
+    """The lines of a UTF-8 file, which may be compressed. Only those asked for are read."""
+    file_system, location = _resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stream = codecs(file_system.getConf()).getCodec(location), file_system.open(location)
+    decoded = getattr(spark._jvm, "java.io.InputStreamReader")(
+        codec.createInputStream(stream) if codec else stream, "UTF-8"
+    )
+    reader = getattr(spark._jvm, "java.io.BufferedReader")(decoded)
+    try:
+        yield (f"{line}\n" for line in iter(reader.readLine, None))
+    finally:
+        reader.close()
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"

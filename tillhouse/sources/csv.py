@@ -1,16 +1,29 @@
 """CSV tables with a header, doubled inner quotes and line breaks inside quotes."""
 
+import csv
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.times import parse_timestamp
-from tillhouse.runtime.journal import Journal
-from tillhouse.runtime.sizes import bytes_per_task, estimated_bytes
+from tillhouse.runtime import files
+from tillhouse.runtime.session import map_concurrently
 from tillhouse.schemas import TIME
+from tillhouse.sources.published import publish
+
+# Null for a sound record; otherwise its ``file``, the ``reason`` and the ``record`` as written.
+REFUSAL = "_refusal"
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# RFC 4180. The quantifiers are possessive, so that matching is linear however long a field is.
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'\G"?((?<="){INSIDE_QUOTES}(?=",)|(?<!")[^,]*+)"?,'
 
 # Whole fields that spreadsheets and data frame libraries write for a missing value.
 MISSING_TOKENS = (
@@ -50,36 +63,61 @@ def null_if_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
+def fields_of(record: Column) -> Column:
+    """The fields of a record without their outer quotes; inner quotes are still doubled."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+
+
+def overlong_refusal(is_overlong: Column, file: Column, record: Column) -> Column:
+    """The ``REFUSAL`` of records with more fields than their header, whose values have shifted."""
+    details = file.alias("file"), F.lit("overlong").alias("reason"), record.alias("record")
+    return F.when(is_overlong, F.struct(*details)).alias(REFUSAL)
+
+
+def all_accepted(records: DataFrame) -> DataFrame:
+    """The records without their ``REFUSAL`` column. Computing them fails if any is refused."""
+    if REFUSAL not in records.columns:
+        return records
+    complaint = F.raise_error(F.concat(F.lit("Refused a CSV record: "), F.to_json(REFUSAL)))
+    return records.where(F.when(F.isnull(REFUSAL), True).otherwise(complaint)).drop(REFUSAL)
+
+
 def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, **options
+) -> DataFrame:
+    """:func:`scan_csv`, for which a record with too many fields is an error."""
+    return all_accepted(scan_csv(spark, path, types, **options))
+
+
+def scan_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
     *,
     timestamps: Sequence[str] = (),
     keep_empty: bool = False,
+    multi_line: bool = True,
     ordinal: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file, a folder of files with one header, or the export last written to ``path``.
+    """Read a CSV file or a folder of them, with a ``REFUSAL`` on records that have too many fields.
 
-    Columns are bound by header name. A value that does not fit its type becomes null. Large files
-    are split over many tasks, unless the table has line breaks inside quotes.
+    Columns are bound by name to each file's header. A value that does not fit its type becomes
+    null, as do the fields that a record or a file lacks.
 
     :param types: types of columns that must be present. Other columns get the narrowest type
         that fits all their values, which takes an extra pass and strips codes of leading zeros.
     :param timestamps: columns to read with :func:`parse_timestamp`.
     :param keep_empty: take only unquoted empty fields as null, as :func:`write_csv` writes them.
         Otherwise all ``MISSING_TOKENS`` are null, quoted or not.
+    :param multi_line: quotes may hold line breaks, so each file is read by one task. Without it,
+        every line that is not blank is a record, and large files are split over many tasks.
     :param ordinal: the name of a column that sorts rows in file order, added unless present.
     """
-    path = latest_export(spark, path) or path
-    text = spark.read.options(
-        **_DIALECT,
-        multiLine=not _worth_splitting(spark, path),
-        enforceSchema=False,
-        # Spark nulls this text even inside quotes, so it has to be one that cannot occur.
-        nullValue=uuid.uuid4().hex,
-    ).csv(path)
-    fields = {name: F.col(quoted(name)) for name in text.columns}
+    by_header = _files_by_header(spark, path) or {tuple(types or ()): []}
+    scans = (_scan_texts(spark, *group, multi_line) for group in by_header.items())
+    text = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), scans)
+    names = dict.fromkeys(name for header in by_header for name in header)
+    fields = {name: F.col(quoted(name)) for name in names}
     if not keep_empty:
         fields = {name: null_if_missing(field) for name, field in fields.items()}
 
@@ -87,56 +125,71 @@ def read_csv(
     if absent := [name for name in declared if name not in fields and name != ordinal]:
         raise ValueError(f"{path} lacks the columns {absent}")
     undeclared = {name: field for name, field in fields.items() if name not in declared}
-    declared |= _infer_types(text, undeclared)
+    declared |= _infer_types(text.where(F.isnull(REFUSAL)), undeclared)
 
     typed = {
         name: parse_timestamp(field) if name in timestamps else _cast(field, declared[name])
         for name, field in fields.items()
     }
     if ordinal is not None and ordinal not in typed:
-        typed[ordinal] = F.struct(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("row"),
-        )
-    return text.select(*(value.alias(name) for name, value in typed.items()))
+        row = F.monotonically_increasing_id().alias("row")
+        typed[ordinal] = F.struct("_origin.file_path", "_origin.file_block_start", row)
+    return text.select(*(value.alias(name) for name, value in typed.items()), REFUSAL)
 
 
-def write_csv(frame: DataFrame, path: str) -> str:
-    """Export a frame without loss, in place of any earlier export; return the folder of its files.
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Export a frame to the folder ``path``, in place of an earlier export once it is complete."""
+    publish(frame.sparkSession, {path: partial(write_new_csv, frame)})
 
-    Null is an empty field and empty text is ``""``. The files go to a new folder inside ``path``,
-    which takes over from the earlier export only once it is complete.
-    """
-    spark = frame.sparkSession
-    folder = f"export-{uuid.uuid4().hex}"
+
+def write_new_csv(frame: DataFrame, path: str) -> None:
+    """Write a frame to a new folder without loss: null is an empty field, empty text is ``""``."""
     times = [name for name, data_type in frame.dtypes if data_type == TIME]
     plain = frame.withColumns({name: F.col(quoted(name)).cast("string") for name in times})
     plain.write.options(
         **_DIALECT, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).csv(f"{path}/{folder}")
-    Journal(spark, f"{path}/_exports").append({"folder": folder})
-    return f"{path}/{folder}"
+    ).csv(path)
 
 
-def latest_export(spark: SparkSession, path: str) -> str | None:
-    """The folder with the files that :func:`write_csv` last wrote to ``path``, if any."""
-    record = Journal(spark, f"{path}/_exports").latest()
-    return record and f"{path}/{record['folder']}"
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Group the files by their column names. Only the first record of each is read."""
 
+    def header_of(file: str) -> tuple[str, ...]:
+        with files.open_lines(spark, file) as lines:
+            records = csv.reader(line.removeprefix(BYTE_ORDER_MARK) for line in lines)
+            names = next(filter(None, records), [])
+        usable = (name and name not in names[:place] for place, name in enumerate(names))
+        return tuple(names[place] if ok else f"_c{place}" for place, ok in enumerate(usable))
 
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and no record goes on over a line end.
+    paths, groups = files.list_files(spark, path), defaultdict(list)
+    for file, header in zip(paths, map_concurrently(spark, header_of, paths), strict=True):
+        if header:
+            groups[header].append(file)
+    return groups if len(groups) > 1 else dict.fromkeys(groups, [path])
 
-    Spark can split CSV files only at line ends, and only if told that none are inside quotes.
-    """
-    task_bytes = bytes_per_task(spark)
-    lines = spark.read.text(path)
-    if estimated_bytes(lines) <= task_bytes:
-        return False
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    open_quotes = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return not sizes.where(f"length > {task_bytes}").isEmpty() and open_quotes.isEmpty()
+
+def _scan_texts(
+    spark: SparkSession, header: Sequence[str], paths: list[str], multi_line: bool
+) -> DataFrame:
+    """The fields of files with one header as text, with their ``_origin`` and ``REFUSAL``."""
+    names = [quoted(name) for name in header]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, "_uneven"]))
+    text = reader.options(
+        **_DIALECT,
+        multiLine=multi_line,
+        # Spark nulls this text even inside quotes, so it has to be one that cannot occur.
+        nullValue=uuid.uuid4().hex,
+        # Spark shows a record that has too few or too many fields, but only if it parses them all.
+        columnNameOfCorruptRecord="_uneven",
+        columnPruning=False,
+    ).csv(paths)
+    record = F.btrim("_uneven", F.lit("\r\n"))
+    is_overlong = F.size(fields_of(record)) > len(header)
+    if names:
+        is_overlong |= record.isNotNull() & F.isnotnull(names[-1])
+    refusal = overlong_refusal(is_overlong, F.col("_metadata.file_path"), record)
+    origin = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_origin")
+    return text.select(*names, origin, refusal)
 
 
 def _cast(field: Column, data_type: str) -> Column:

@@ -1,14 +1,14 @@
 """Drop folders: many small CSV files, each with its own column order and line ends.
 
-Spark's CSV reader takes one header for all files and cannot tell a record with surplus fields from
-a short one. So each file is read whole and cut into records and fields with built-in functions.
-Large exports with a single header belong with :func:`tillhouse.sources.csv.read_csv` instead.
+Spark's CSV reader would need a scan for every order of columns. So each file is read whole and cut
+into records and fields with built-in functions, in one scan.
+Large exports belong with :func:`tillhouse.sources.csv.read_csv` instead.
 
 A drop folder holds ``source=NAME/FILE_ID.csv``.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,16 +20,17 @@ from pyspark.sql.streaming import DataStreamReader
 from tillhouse.functions.times import parse_timestamp
 from tillhouse.runtime import files
 from tillhouse.schemas import MONEY, TIME
-from tillhouse.sources.csv import null_if_missing
+from tillhouse.sources.csv import (
+    BYTE_ORDER_MARK,
+    INSIDE_QUOTES,
+    fields_of,
+    null_if_missing,
+    overlong_refusal,
+)
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-# RFC 4180. The quantifiers are possessive, so that matching is linear however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:(?<![^,\n])"{_INSIDE_QUOTES}"|[^"\r\n]++|"|\r(?!\n))++'
-_FIELD = rf'\G"?((?<="){_INSIDE_QUOTES}(?=",)|(?<!")[^,]*+)"?,'
-
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_RECORD = rf'(?:(?<![^,\n])"{INSIDE_QUOTES}"|[^"\r\n]++|"|\r(?!\n))++'
 
 # A cast alone would also take outer white space and exponents, and would drop decimals.
 _NUMBER_SHAPES = {"int": r"\A-?\d+\z", MONEY: r"\A-?\d+(?:\.\d\d?)?\z"}
@@ -73,26 +74,34 @@ def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 def split_records(csv_files: DataFrame) -> DataFrame:
     """One row per record, skipping empty lines. Every file has a header as ``record_no`` 0.
 
-    Besides the ``record`` text, rows hold their ``source_name``, ``file_id``, ``header`` and
-    ``fields``, and whether they are ``overlong``, that is, have more fields than their header.
+    Besides the ``record`` text, rows hold their file's ``path``, ``source_name``, ``file_id`` and
+    ``header``, their ``fields``, and whether they are ``overlong``, with more than the header.
     """
-    text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
+    text = F.ltrim(F.col("content").cast("string"), F.lit(BYTE_ORDER_MARK))
     return (
         csv_files.select(
+            "path",
             F.url_decode(F.regexp_extract("path", "source=([^/]*)/[^/]*$", 1)).alias("source_name"),
             F.regexp_extract("path", r"(-?\d+)\.csv$", 1).try_cast("bigint").alias("file_id"),
             F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"),
         )
-        .withColumn("header", F.transform(_fields_of(F.get("records", 0)), _unescaped))
+        .withColumn("header", F.transform(fields_of(F.get("records", 0)), _unescaped))
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
         .fillna({"record_no": 0})
         # Spreads a large file over many tasks, and gathers small ones into well-sized outputs.
         .hint("rebalance", "file_id", "record_no")
-        .withColumn("fields", _fields_of(F.col("record")))
+        .withColumn("fields", fields_of(F.col("record")))
         .withColumn("overlong", F.expr("size(fields) > size(header)"))
     )
 
 
+def typed_records(csv_files: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The declared columns of all records, with a refusal as :func:`scan_csv` gives it."""
+    values = (as_type(field_named(name), kind).alias(name) for name, kind in types.items())
+    refusal = overlong_refusal(F.col("overlong"), F.col("path"), F.col("record"))
+    return split_records(csv_files).where("record_no > 0").select(*values, refusal)
+
+
 def field_value(field: Column) -> Column:
     """The text that one of a record's ``fields`` stands for; null for a missing value."""
     return _unescaped(null_if_missing(field))
@@ -112,9 +121,5 @@ def as_type(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(_NUMBER_SHAPES[data_type]), text.try_cast(data_type))
 
 
-def _fields_of(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-
-
 def _unescaped(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))

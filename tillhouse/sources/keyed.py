@@ -1,6 +1,7 @@
 """Upserts and deletes on a stored table, which plain Parquet lacks."""
 
-from collections.abc import Sequence
+import dataclasses
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,16 @@ from tillhouse.functions.predicates import all_of
 from tillhouse.operators.duplicates import keep_latest
 from tillhouse.operators.skew import balanced_join
 from tillhouse.runtime.sizes import estimated_bytes
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.tables import StoredTable, without_bookkeeping
 
 # The first folder of a version holds settled rows, and each further one a change.
 _SETTLED, _PENDING = slice(1), slice(1, None)
 
 _MAX_PENDING_SHARE = 0.25
 
+# Up to this many wanted keys are handed to the Parquet scan; more are joined with the table.
+MAX_LISTED_KEYS = 500
+
 _CHANGE_NO = "_change_no"
 _DELETED = "_deleted"
 
@@ -24,7 +28,8 @@ class KeyedTable:
     """A stored table with one row per key, changed at the cost of the change rather than the table.
 
     Changes are appended and override older rows when read. More than ``max_pending`` of them are
-    folded into one, and into the table itself once they have grown to a fair share of it.
+    folded into one, and into the table itself once they have grown to a fair share of it. Files are
+    sorted by key, so that a lookup of a few keys skips most of their pages.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 8):
@@ -37,19 +42,12 @@ class KeyedTable:
         return self._table.exists()
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows.
-
-        ``among`` holds values of some of the key columns. It narrows the result to rows with those
-        values before any of them is shuffled.
-        """
+        """The current rows, or only those whose first key is in the one column of ``among``."""
         version = self._table.version()
+        narrow = _only(self._keys[0], among)
 
         def rows_in(folders: slice) -> DataFrame:
-            rows = self._table.read(version.part(folders))
-            if among is None:
-                return rows
-            wanted = balanced_join(rows, among.distinct(), among.columns, "left_semi")
-            return wanted.select(*rows.columns)
+            return narrow(self._table.read(version.part(folders)))
 
         current = rows_in(_SETTLED)
         if version.folders[_PENDING]:
@@ -61,14 +59,15 @@ class KeyedTable:
 
     def replace(self, frame: DataFrame, batch_id: int | None = None) -> None:
         """Make ``frame``, which has one row per key, the whole table."""
-        self._table.replace(_as_change(frame, 0), batch_id=batch_id)
+        self._table.replace(self._sorted(_as_change(frame, 0)), batch_id=batch_id)
 
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
         """Insert or replace ``upserts`` and remove the keys in ``deletes``.
 
-        No key may occur twice. A key column that ``deletes`` lacks is taken as null.
+        No key may occur twice. A key column that ``deletes`` lacks is taken as null. A plain
+        stored table becomes a keyed one without being rewritten, and gains any new columns.
         """
         if not self.exists():
             self.replace(upserts, batch_id)
@@ -80,28 +79,52 @@ class KeyedTable:
         if deletes is not None:
             removals = _as_change(deletes, change_no, deleted=True)
             change = change.unionByName(removals, allowMissingColumns=True)
-        self._table.append(change, batch_id)
+        self._table.append(self._sorted(self._admit(change)), batch_id)
         if change_no > self._max_pending:
             self._compact()
 
+    def _admit(self, change: DataFrame) -> DataFrame:
+        """Give the table and a change the same columns."""
+        version, stored = self._table.version(), self._table.read()
+        change = stored.limit(0).unionByName(change, allowMissingColumns=True)
+        if change.columns != stored.columns:
+            schema = change.schema.jsonValue()
+            self._table.commit(dataclasses.replace(version, schema=schema, merge_keys=self._keys))
+        return change
+
     def _compact(self) -> None:
         version = self._table.version()
         settled = self._table.read(version.part(_SETTLED))
         changes = self._table.read(version.part(_PENDING))
         if estimated_bytes(changes) < _MAX_PENDING_SHARE * estimated_bytes(settled):
-            newest = keep_latest(changes, self._keys, [_CHANGE_NO])
-            self._table.rewrite(newest.withColumn(_CHANGE_NO, F.lit(1)), version.folders[_SETTLED])
+            newest = keep_latest(changes, self._keys, [_CHANGE_NO]).withColumn(_CHANGE_NO, F.lit(1))
+            self._table.rewrite(self._sorted(newest), version.folders[_SETTLED])
         else:
-            self._table.rewrite(_as_change(self.read(), 0))
+            in_ranges = _as_change(self.read(), 0).repartitionByRange(*self._keys)
+            self._table.rewrite(self._sorted(in_ranges))
+
+    def _sorted(self, frame: DataFrame) -> DataFrame:
+        return frame.sortWithinPartitions(*self._keys)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the stored or keyed table at ``path``."""
     table = StoredTable(spark, path)
     version = table.version()
-    if version.merge_keys:
-        return KeyedTable(spark, path, version.merge_keys).read()
-    return table.read(version)
+    keyed = version.merge_keys and KeyedTable(spark, path, version.merge_keys)
+    return without_bookkeeping(keyed.read() if keyed else table.read(version))
+
+
+def _only(key: str, among: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows with a wanted key, before any of them is shuffled."""
+    if among is None:
+        return lambda rows: rows
+    wanted = among.toDF(key).dropna().distinct()
+    listed = [row[key] for row in wanted.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        is_wanted = F.col(key).isin(listed)
+        return lambda rows: rows.where(is_wanted)
+    return lambda rows: balanced_join(rows, wanted, [key], "left_semi").select(*rows.columns)
 
 
 def _as_change(frame: DataFrame, change_no: int, deleted: bool = False) -> DataFrame:

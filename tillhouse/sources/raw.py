@@ -1,36 +1,55 @@
 """The bronze layer: exports as they were delivered. Nothing here ever writes to them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime import files
 from tillhouse.schemas import COLUMNS, LINE_NO, RAW_TABLES, ddl
-from tillhouse.sources.csv import read_csv
+from tillhouse.sources import drops
+from tillhouse.sources.csv import all_accepted, scan_csv
 
 
 @dataclass(frozen=True)
 class RawSource:
     """A folder that holds each export as ``NAME.parquet`` or ``NAME.csv``, a file or a folder.
 
+    An export that arrives as many small files may also be a drop folder, such as ``source=reviews``
+    for ``raw_reviews``.
+
     :param file_names: other names for exports, such as ``{"raw_orders": "orders_2024.csv"}``.
     :param keep_empty: the CSV files tell empty text from null and use no missing-value tokens.
+    :param single_line: the exports that have no line breaks inside quotes. Only their CSV files
+        can be split over several tasks.
     """
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
     keep_empty: bool = False
+    single_line: Collection[str] = ()
 
     def read(self, name: str) -> DataFrame:
-        """Read an export with its declared columns, bound by name."""
+        """An export with its declared columns, bound by name. A refused record is an error."""
+        return all_accepted(self.scan(name))
+
+    def scan(self, name: str) -> DataFrame:
+        """All records of an export. Those from CSV have a column that tells if they are refused."""
         columns = COLUMNS[name]
         path = self._locate(name)
         if path.endswith(".parquet"):
             return self.spark.read.schema(ddl(columns)).parquet(path)
-        ordinal = LINE_NO if LINE_NO in columns else None
-        return read_csv(self.spark, path, columns, keep_empty=self.keep_empty, ordinal=ordinal)
+        if path.endswith(_drop_folder(name)):
+            return drops.typed_records(drops.read_files(self.spark.read, path), columns)
+        return scan_csv(
+            self.spark,
+            path,
+            columns,
+            keep_empty=self.keep_empty,
+            multi_line=name not in self.single_line,
+            ordinal=LINE_NO if LINE_NO in columns else None,
+        )
 
     def contents(self) -> dict[str, DataFrame]:
         """The nine exports by name, without the column that only records file order."""
@@ -38,8 +57,12 @@ class RawSource:
 
     def _locate(self, name: str) -> str:
         chosen = self.file_names.get(name)
-        candidates = [chosen] if chosen else [f"{name}.parquet", f"{name}.csv"]
+        candidates = [chosen] if chosen else [f"{name}.parquet", f"{name}.csv", _drop_folder(name)]
         for candidate in candidates:
             if files.exists(self.spark, f"{self.folder}/{candidate}"):
                 return f"{self.folder}/{candidate}"
         raise FileNotFoundError(f"{self.folder} has no {' or '.join(candidates)}")
+
+
+def _drop_folder(name: str) -> str:
+    return f"source={name.removeprefix('raw_')}"

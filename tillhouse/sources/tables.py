@@ -3,6 +3,9 @@
 Spark's overwrite mode deletes a table before it writes the new one. Here every write goes to a
 new folder, and a one-line record naming the live folders is added afterwards. Readers follow the
 newest record. Files that no record names any longer stay in place for readers still using them.
+
+The folders lie under a hidden name, so that a tool which opens a table directly cannot add up its
+versions. :mod:`tillhouse.sources.published` serves such tools.
 """
 
 import dataclasses
@@ -13,9 +16,18 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.columns import quoted
 from tillhouse.runtime import files
 from tillhouse.runtime.journal import Journal
 
+# Columns with this prefix serve the jobs that maintain a table, and are not shown to its readers.
+BOOKKEEPING = "lake__"
+
+# Beyond this many, the folders of a table that is appended to are merged.
+MAX_FOLDERS = 16
+
+_DATA = "_data"
+
 # Spark's folder name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -77,7 +89,8 @@ class StoredTable:
         reader = self.spark.read.schema(schema)
         paths = [f"{self.path}/{folder}" for folder in version.folders]
         if version.partition_by and paths:
-            return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+            partitioned = reader.option("basePath", f"{self.path}/{_DATA}").parquet(*paths)
+            return partitioned.select(*map(quoted, schema.names))
         return reader.parquet(*paths)
 
     def replace(
@@ -85,24 +98,35 @@ class StoredTable:
     ) -> None:
         """Make ``frame`` the whole table, with a folder per value of ``partition_by`` if given."""
         if not self.includes(batch_id):
-            folders, schema = self._write(frame, partition_by), frame.schema.jsonValue()
-            self._commit(Version(folders, schema, partition_by, batch_id, self._merge_keys))
+            self.commit(dataclasses.replace(self.draft(frame, partition_by), batch_id=batch_id))
+
+    def draft(self, frame: DataFrame, partition_by: str | None = None) -> Version:
+        """Write a version that can be read and checked before :meth:`commit` makes it current."""
+        folders, schema = self._write(frame, partition_by), frame.schema.jsonValue()
+        return Version(folders, schema, partition_by, merge_keys=self._merge_keys)
+
+    def commit(self, version: Version) -> None:
+        """Show readers this version."""
+        self._versions.append(dataclasses.asdict(version))
 
     def rewrite(self, frame: DataFrame, keeping: Sequence[str] = ()) -> None:
         """Store ``frame`` in place of all folders but those kept; the included batches stay."""
         current = self.version()
         folders = [*keeping, *self._write(frame, current.partition_by)]
-        self._commit(dataclasses.replace(current, folders=folders))
+        self.commit(dataclasses.replace(current, folders=folders))
 
     def append(self, frame: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, creating the table if need be."""
+        """Add rows, creating the table if need be. A batch without rows adds no folder."""
         if not self.exists():
             self.replace(frame, batch_id=batch_id)
         elif not self.includes(batch_id):
             current = self.version()
-            folders = current.folders + self._write(frame, current.partition_by)
+            added = [] if frame.isEmpty() else self._write(frame, current.partition_by)
+            folders = current.folders + added
             last_batch = current.batch_id if batch_id is None else batch_id
-            self._commit(dataclasses.replace(current, folders=folders, batch_id=last_batch))
+            self.commit(dataclasses.replace(current, folders=folders, batch_id=last_batch))
+            if len(folders) > MAX_FOLDERS and not (current.merge_keys or current.partition_by):
+                self._merge_small_folders()
 
     def replace_partitions(self, frame: DataFrame, values: Iterable[object]) -> None:
         """Make ``frame`` the content of the partitions with these dates, integers or texts.
@@ -118,19 +142,32 @@ class StoredTable:
         if strays := set(map(_partition_value, written)) - replaced:
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
         kept = [folder for folder in current.folders if _partition_value(folder) not in replaced]
-        self._commit(dataclasses.replace(current, folders=kept + written))
+        self.commit(dataclasses.replace(current, folders=kept + written))
 
     def superseded_folders(self) -> list[str]:
         """The folders that hold nothing of the current version, for a retention job to consider.
 
         One may still be in use by a running reader or writer, or be pinned by a release.
         """
-        live = {folder.partition("/")[0] for folder in self.version().folders}
-        written = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in written if name not in live]
+        live = {folder.split("/")[1] for folder in self.version().folders}
+        written = files.list_names(self.spark, f"{self.path}/{_DATA}")
+        return [f"{self.path}/{_DATA}/{name}" for name in written if name not in live]
+
+    def _merge_small_folders(self) -> None:
+        """Merge the newest folders, back to one that is larger than all of them together.
+
+        A row thus moves only when its folder about doubles, a logarithmic number of times.
+        """
+        version = self.version()
+        sizes = [files.size_of(self.spark, f"{self.path}/{folder}") for folder in version.folders]
+        first = len(sizes) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        newest = self.read(version.part(slice(first, None)))
+        self.rewrite(newest.hint("rebalance"), keeping=version.folders[:first])
 
     def _write(self, frame: DataFrame, partition_by: str | None) -> list[str]:
-        folder = f"write={uuid.uuid4()}"
+        folder = f"{_DATA}/write={uuid.uuid4()}"
         path = f"{self.path}/{folder}"
         if partition_by is None:
             frame.write.parquet(path)
@@ -139,8 +176,10 @@ class StoredTable:
         frame.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
-    def _commit(self, version: Version) -> None:
-        self._versions.append(dataclasses.asdict(version))
+
+def without_bookkeeping(frame: DataFrame) -> DataFrame:
+    """The columns of a table that are meant for its readers."""
+    return frame.drop(*(name for name in frame.columns if name.startswith(BOOKKEEPING)))
 
 
 def _partition_value(folder: str) -> str:
