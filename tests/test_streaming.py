@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from tests.support import assert_rows, column, write_rows
 from tillhouse.plans.lake import Lake
@@ -16,6 +17,7 @@ from tillhouse.sources.tables import StoredTable
 from tillhouse.streaming.alerts import OverdueOrders
 from tillhouse.streaming.customers import CustomerFiles
 from tillhouse.streaming.geolocation import ZipPositions
+from tillhouse.streaming.job import STATE_SETTINGS
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.reviews import DeliveryReviews, LatestReviews
 from tillhouse.streaming.totals import CategoryRevenue, HourlyOrderActivity
@@ -35,7 +37,7 @@ def deliver(tmp_path, lake, monkeypatch):
     With ``crash``, the job first dies right after committing its first table, and is restarted.
     """
     file_numbers = count()
-    commit = StoredTable._commit
+    commit = StoredTable.commit
 
     def commit_and_die(table, version):
         commit(table, version)
@@ -46,7 +48,7 @@ def deliver(tmp_path, lake, monkeypatch):
             write_rows(tmp_path / name / f"{next(file_numbers)}.parquet", name, rows)
         if crash:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(StoredTable, "_commit", commit_and_die)
+                patch.setattr(StoredTable, "commit", commit_and_die)
                 make_job(str(tmp_path), lake).catch_up()
         job = make_job(str(tmp_path), lake)
         job.catch_up()
@@ -106,6 +108,31 @@ def test_alerts_rise_for_silent_orders_and_are_withdrawn_by_late_news(deliver):
     assert alerts(update(5, "a", "shipped", 72, delay=300)) == ["b"]
 
 
+def test_a_batch_of_one_row_rewrites_no_history(deliver, lake):
+    approvals = [update(n, f"o{n}", "approved", n) for n in range(200)]
+    deliver(OverdueOrders, order_updates=approvals)
+    tables = [lake.table(name) for name in ("overdue_orders", "overdue_orders_watch_list")]
+    before = [table.version().folders for table in tables]
+    alerts = deliver(OverdueOrders, order_updates=[update(200, "new", "created", 200)])
+    assert sorted(column(alerts, "order_id")) == sorted(f"o{n}" for n in range(128))
+    for table, folders in zip(tables, before, strict=True):
+        assert table.version().folders[:-1] == folders
+        assert column(table.read(table.version().part(slice(-1, None))), "order_id") == ["o127"]
+
+
+def test_a_stream_can_be_built_after_a_builder_has_set_the_shared_folder(spark, lake, tmp_path):
+    def share(folder: str) -> None:
+        SparkSession.builder.config("spark.checkpoint.dir", folder).getOrCreate()
+
+    before = spark.conf.get("spark.checkpoint.dir")
+    share(str(tmp_path))
+    try:
+        stream = OverdueOrders(str(tmp_path), lake).reader().format("rate").load()
+    finally:
+        share(before)
+    assert STATE_SETTINGS.items() <= stream.sparkSession.conf.getAll.items()
+
+
 def test_late_updates_are_counted_once_and_kept_aside(deliver, lake):
     late = update(1, "a", "created", 0, delay=25)
     deliver(HourlyOrderActivity, order_updates=[late])

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import normalize_label
-from tillhouse.runtime.session import run_concurrently
+from tillhouse.runtime.workspace import staged
+from tillhouse.schemas import TIME
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
 
@@ -15,8 +16,9 @@ RESOLVING_STATUSES = ("shipped", "delivered", "canceled")
 class OverdueOrders(StreamJob):
     """Maintain ``overdue_orders``: raise alerts as time passes, and withdraw them on late news.
 
-    Time is the newest change seen in the feed. Orders not known to have been resolved in time are
-    kept on a watch list, so that they fall overdue even if they never send another update.
+    Time is the newest change seen in the feed. Orders whose deadline is still ahead are kept on a
+    watch list, so that they fall overdue even if they never send another update. A batch writes
+    only its own orders and those whose deadline has just passed.
     """
 
     name = "overdue_orders"
@@ -38,23 +40,28 @@ class OverdueOrders(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         clock = self.lake.table(f"{self.name}_clock")
-        watch_list = self.lake.table(f"{self.name}_watch_list")
+        alerts = self.lake.keyed_table(self.name, ["order_id"])
+        watch_list = self.lake.keyed_table(f"{self.name}_watch_list", ["order_id"])
         times = clock.read().union(batch.select("now")) if clock.exists() else batch
-        at_risk = batch.selectExpr(
+        clock.replace(times.selectExpr("max(now) AS now"), batch_id=batch_id)
+        now = F.lit(clock.read().selectExpr("string(now)").first()[0]).cast(TIME)
+        has_passed = F.col("deadline") < now
+
+        changed = batch.selectExpr(
             "order_id",
             "approved_at",
             f"approved_at + INTERVAL {HOURS_TO_SHIP} HOURS AS deadline",
             "resolved_at",
-        ).where("deadline IS NOT NULL AND (resolved_at IS NULL OR resolved_at > deadline)")
+        ).where("deadline IS NOT NULL")
         if watch_list.exists():
-            at_risk = watch_list.read().join(batch, "order_id", "left_anti").unionByName(at_risk)
-        run_concurrently(
-            self.spark,
-            lambda: clock.replace(times.selectExpr("max(now) AS now"), batch_id=batch_id),
-            lambda: watch_list.replace(at_risk, batch_id=batch_id),
-        )
-        overdue = watch_list.read().where(F.col("deadline") < clock.read().scalar())
-        self.lake.table(self.name).replace(overdue, batch_id=batch_id)
+            silent = watch_list.read().where(has_passed).join(batch, "order_id", "left_anti")
+            changed = changed.unionByName(silent)
+        at_risk = F.expr("resolved_at IS NULL OR resolved_at > deadline")
+        # The watch list is written last: a repeated batch must still find the silent orders on it.
+        contents = (alerts, at_risk & has_passed), (watch_list, at_risk & ~has_passed)
+        with staged(self.spark, changed) as orders:
+            for table, belongs in contents:
+                table.merge(orders.where(belongs), orders.where(~belongs), batch_id)
 
 
 def stream_overdue_orders(

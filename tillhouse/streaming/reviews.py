@@ -23,8 +23,9 @@ _ANSWER_KEY = ["order_id", "review_id", "review_score", "answered_at"]
 class LatestReviews(StreamJob):
     """Maintain one row per reviewed order while reviews are edited, repeated and refiled.
 
-    The stream's state picks the latest version of each review. A table of filings remembers which
-    order holds it, so that an order which loses a review can fall back on its next one.
+    The stream's state picks the latest version of each review. Filings are stored both by order and
+    by review, so that a batch looks up just its own, and an order which loses a review can fall
+    back on its next one.
     """
 
     name = "latest_reviews"
@@ -35,18 +36,23 @@ class LatestReviews(StreamJob):
         super().__init__(inbox, lake)
         self._orders = lake.keyed_table(self.name, ["order_id"])
         self._filings = lake.keyed_table(f"{self.name}_filings", _FILING_KEY)
+        self._homes = lake.keyed_table(f"{self.name}_homes", ["review_id"])
 
     def changes(self) -> DataFrame:
         versions = silver.review_versions(self.watch("raw_reviews")).drop(*REVIEW_TEXTS)
         return keep_latest(versions, ["review_id"], silver.REVIEW_VERSION_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Filings are written last: a repeated batch must still find where its reviews came from.
-        if not self._filings.exists():
+        # Homes are written last: a repeated batch must still find where its reviews came from.
+        if self._homes.exists():
+            self._refile(batch, batch_id)
+        else:
             self._orders.merge(_per_order(batch), batch_id=batch_id)
             self._filings.merge(batch, batch_id=batch_id)
-            return
-        earlier = self._filings.read(among=batch.select("review_id"))
+        self._homes.merge(batch.select(*_FILING_KEY), batch_id=batch_id)
+
+    def _refile(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = self._homes.read(among=batch.select("review_id"))
         with staged(self.spark, earlier.join(batch, _FILING_KEY, "left_anti")) as moved_out:
             losers = moved_out.select("order_id").distinct()
             neighbours = self._filings.read(among=losers.union(batch.select("order_id")))
