@@ -10,12 +10,20 @@ import pytest
 from tests.marketplace import awkward_marketplace
 from tests.support import assert_matches_sql, assert_rows, failing, sql_rows, write_tables
 from tillhouse.equivalent_sql import equivalent_sql
-from tillhouse.jobs import gold, ingest, quarantine, silver, updates
-from tillhouse.jobs.publishing import GATES, Destination, release_if_sound
-from tillhouse.jobs.refresh import GOLD_TASK, QualityError, build_layers, progress_report, refresh
+from tillhouse.jobs import figures, gold, ingest, quarantine, silver, updates
+from tillhouse.jobs.publishing import GATES, Destination, publish_tables, release_if_sound
+from tillhouse.jobs.refresh import (
+    GOLD_TASK,
+    QualityError,
+    build_layers,
+    intake_report,
+    progress_report,
+    refresh,
+)
 from tillhouse.jobs.validation import CHECK_REPORT, check_lake
-from tillhouse.plans.lake import Catalog, Lake
+from tillhouse.plans.lake import MONTH, Lake
 from tillhouse.plans.layers import GOLD, LAYERS, SILVER
+from tillhouse.reports.revenue import monthly_revenue_trend, revenue_cube
 from tillhouse.runtime.literals import literal_frame
 from tillhouse.runtime.session import map_concurrently
 from tillhouse.schemas import COLUMNS, RAW_TABLES, ddl
@@ -31,8 +39,8 @@ class FlakySource:
     def __init__(self, source: RawSource, name: str, failures: int):
         self._source, self._name, self._failures = source, name, failures
 
-    def read(self, name: str):
-        rows = self._source.read(name)
+    def scan(self, name: str):
+        rows = self._source.scan(name)
         if name == self._name and self._failures:
             self._failures -= 1
             return failing(rows)
@@ -58,6 +66,7 @@ def test_cleaning_records_the_profile_of_its_export(spark, tmp_path):
     assert lake.figures("clean_payments") == {
         "rows": 3,
         "nulls": dict.fromkeys(COLUMNS["raw_payments"], 0) | {"payment_type": 1},
+        "rows_written": 3,
         "repeated_rows": 1,
         "repeated_keys": {"surplus_rows": 2},
         "anomalies": {
@@ -81,13 +90,16 @@ def test_gold_waits_for_all_of_silver(spark, awkward_dir):
     assert not lake.table("dim_sellers").exists()
 
 
-def test_modelling_reports_a_join_that_multiplies_rows(own_lake):
+def test_a_join_that_multiplies_rows_leaves_all_gold_tables_as_they_were(own_lake):
+    names = ["dim_sellers", "fact_order_items"]
+    before = [own_lake.table(name).version() for name in names]
     sellers = own_lake.read("clean_sellers")
     own_lake.store("clean_sellers", sellers.union(sellers))
     with pytest.raises(gold.RowCountError):
-        gold.run_modelling(own_lake, "fact_order_items")
-    figures = own_lake.figures("fact_order_items")
-    assert figures["rows_after"] > figures["rows_before"]
+        gold.store_gold(own_lake, names)
+    assert [own_lake.table(name).version() for name in names] == before
+    recorded = own_lake.figures("fact_order_items")
+    assert recorded["rows_after"] > recorded["rows_before"]
 
 
 def test_a_refresh_from_csv_is_exact_and_repeatable(spark, awkward_dir, warehouse, tmp_path):
@@ -97,18 +109,53 @@ def test_a_refresh_from_csv_is_exact_and_repeatable(spark, awkward_dir, warehous
     delivered = file_times(tmp_path)
     source, lake = RawSource(spark, str(tmp_path), keep_empty=True), Lake(spark)
 
-    build_layers(source, lake, profile=True)
+    build_layers(source, lake)
     summary = refresh(spark, source, lake.folder, warehouse)
 
     assert_matches_sql(summary, awkward_dir, equivalent_sql("refresh_summary"))
     for name in LAYERS:
         assert_matches_sql(lake.read(name), awkward_dir, equivalent_sql(name))
     assert_rows(warehouse.read(spark, "fact_orders"), lake.read("fact_orders").collect())
+    check_lake(lake, ["dim_sellers"])
     assert lake.read(CHECK_REPORT).count() == 60
+    trail = figures.audit_trail(spark, lake.folder)
+    assert_rows(trail.groupBy("run_no", "value_change").count(), [(1, None, 116), (2, 0, 116)])
+    second = trail.where("run_no = 2").drop("run_no", "value_change")
+    assert_matches_sql(second, awkward_dir, equivalent_sql("refresh_figures"))
     assert lake.figures("clean_reviews")["repeated_keys_left"] == {"surplus_rows": 0}
     assert file_times(tmp_path) == delivered
 
 
+@pytest.mark.parametrize("file", ["raw_order_items.csv/a.csv", "source=order_items/1.csv"])
+def test_shifted_amounts_are_quarantined_once(spark, own_lake, tmp_path, file):
+    header = ",".join(reversed(COLUMNS["raw_order_items"]))
+    (tmp_path / file).parent.mkdir()
+    (tmp_path / file).write_text(f'{header}\n3,12,50,,s,p,1,o\n3,"12,50",,s,p,1,o\n3,7,,s,p,2,o\n')
+    for _ in range(2):
+        silver.store_silver(RawSource(spark, str(tmp_path)), own_lake, ["clean_order_items"])
+    report = intake_report(spark, own_lake.folder).where("refused_records > 0")
+    assert_rows(report, [("clean_order_items", 2, 1, Decimal("7.00"))])
+    [(path, *refusal)] = own_lake.read("clean_order_items_quarantine").collect()
+    assert path.endswith(file) and refusal == ["overlong", "3,12,50,,s,p,1,o"]
+
+
+def test_outside_readers_find_one_copy_after_reruns_and_failures(spark, tmp_path):
+    for size in (5, 3):
+        publish_tables(spark, {"a": spark.range(size), "b": spark.range(size)}, str(tmp_path))
+    with pytest.raises(Exception, match="planted"):
+        publish_tables(spark, {"a": spark.range(9), "b": failing(spark.range(99))}, str(tmp_path))
+    fresh = spark.newSession()
+    for name in "ab":
+        assert fresh.read.csv(f"{tmp_path}/{name}.csv", header=True).count() == 3
+        assert_rows(fresh.sql(f"FROM parquet.`{tmp_path}/{name}.parquet`"), [(0,), (1,), (2,)])
+
+
+def test_another_session_sees_the_cube_once_after_a_rerun(spark, awkward_lake, tmp_path):
+    for _ in range(2):
+        cube = revenue_cube(spark, awkward_lake.folder, str(tmp_path))
+    assert_rows(spark.newSession().sql("SELECT * FROM revenue_cube"), cube.collect())
+
+
 def test_failed_checks_can_keep_data_out_of_the_warehouse(spark, awkward_dir):
     with pytest.raises(QualityError):
         refresh(spark, awkward_dir, warehouse=Warehouse("jdbc:unreachable"), fail_on_violation=True)
@@ -171,8 +218,7 @@ def test_updates_may_be_shuffled_repeated_and_interrupted(spark, awkward_dir):
     random.Random(0).shuffle(feed)
     schema = ddl(COLUMNS["order_updates"])
     first, second = (literal_frame(spark, feed[start::2], schema) for start in (0, 1))
-    orders = updates.CurrentOrders(Lake(spark))
-    orders.reset(Catalog(spark, awkward_dir).read("clean_orders"))
+    orders = updates.CurrentOrders(gold.lake_with(spark, awkward_dir, None, ["clean_orders"]))
     with pytest.raises(Exception, match="planted"):
         orders.merge(failing(first))
     assert orders.read().count() == len(sql_rows(awkward_dir, "clean_orders"))
@@ -181,33 +227,32 @@ def test_updates_may_be_shuffled_repeated_and_interrupted(spark, awkward_dir):
     assert_matches_sql(orders.read(), awkward_dir, equivalent_sql("current_orders"))
 
 
-def test_only_touched_months_are_rewritten_and_an_emptied_one_goes(spark, tmp_path):
-    def order(order_id: str, purchased: str | None) -> tuple:
-        return order_id, "c1", "created", purchased, None, None, None, None
-
-    noon = datetime(2024, 11, 1, 12)
-    data_dir = write_tables(
-        tmp_path,
-        raw_orders=[order("stays", "2024-01-05"), order("moves", "2024-02-05")],
-        raw_order_items=[("new", 1, "p1", "s1", None, Decimal(9), Decimal(1))],
-        order_updates=[
-            (1, noon, noon, *order("moves", None)),
-            (2, noon, noon, *order("new", "2024-03-05")),
-        ],
-    )
-    catalog, table = Catalog(spark, data_dir), Lake(spark).table("by_month")
-    updates.store_by_month(table, catalog.read("fact_orders"))
-    january = [path for path in table.read().inputFiles() if "2024-01-01" in path]
-    newest = updates.newest_versions(catalog.read("order_updates"))
-    for _ in range(2):
-        updates.refresh_months(table, newest.drop("last_update_id", "last_changed_at"), catalog)
-        assert_rows(
-            table.read().select("order_id", updates.MONTH, "total_price"),
-            [
-                ("stays", date(2024, 1, 1), None),
-                ("moves", None, None),
-                ("new", date(2024, 3, 1), Decimal("9.00")),
-            ],
-        )
-    assert set(january) < set(table.read().inputFiles())
-    assert not any("2024-02-01" in folder for folder in table.version().folders)
+def test_two_feeds_reach_the_reports_and_rewrite_only_their_months(spark, tmp_path):
+    def order(order_id: str, month: int | None) -> tuple:
+        return order_id, "c1", "created", month and f"2024-{month:02d}-05", None, None, None, None
+
+    noon, facts = datetime(2024, 11, 1, 12), ["fact_orders", "fact_order_items"]
+    exported = {f"o{month}": month for month in range(1, 9)}
+    feeds = [{"o2": None, "new": 3}, {"new": 4, "o5": 4}]
+    ids = [*exported, "new"]
+    lines = [(name, 1, "p1", "s1", None, Decimal(n), Decimal(1)) for n, name in enumerate(ids)]
+
+    def built(folder: str, months: dict) -> Lake:
+        orders = [order(*entry) for entry in months.items()]
+        data_dir = write_tables(tmp_path / folder, raw_orders=orders, raw_order_items=lines)
+        return gold.lake_with(spark, data_dir, None, facts)
+
+    lake, rebuilt = built("before", exported), built("after", exported | feeds[0] | feeds[1])
+    files_before = set(lake.read("fact_orders").inputFiles())
+    for number, feed in enumerate(feeds):
+        rows = [(number, noon, noon, *order(*entry)) for entry in feed.items()]
+        batch = literal_frame(spark, rows, ddl(COLUMNS["order_updates"]))
+        rewritten = updates.apply_updates(lake, batch)
+
+    assert sorted(rewritten) == [date(2024, month, 1) for month in (3, 4, 5)]
+    for name in ["clean_orders", *facts]:
+        assert_rows(lake.read(name), rebuilt.read(name).collect())
+    trend = monthly_revenue_trend(spark, lake.folder).collect()
+    assert len(trend) == 3 and trend == monthly_revenue_trend(spark, rebuilt.folder).collect()
+    untouched = files_before & set(lake.read("fact_orders").inputFiles())
+    assert {int(path.partition(f"{MONTH}=2024-")[2][:2]) for path in untouched} == {1, 6, 7, 8}

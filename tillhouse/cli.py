@@ -11,9 +11,16 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.gold import run_modelling
-from tillhouse.jobs.publishing import GATES, Destination, load_gold, release_if_sound
+from tillhouse.jobs.publishing import (
+    GATES,
+    Destination,
+    load_gold,
+    publish_tables,
+    release_if_sound,
+)
 from tillhouse.jobs.refresh import refresh
 from tillhouse.jobs.silver import run_cleaning
+from tillhouse.jobs.updates import apply_updates
 from tillhouse.jobs.validation import check_lake
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.layers import GOLD, LAYERS, SILVER
@@ -81,9 +88,9 @@ def _refresh(spark: SparkSession, options: Options) -> None:
         spark,
         _source(spark, options),
         options.lake,
-        _warehouse(options.jdbc_url) if options.jdbc_url else None,
+        _warehouse(options) if options.jdbc_url else None,
         resume=options.resume,
-        profile=options.profile,
+        profile=not options.no_profile,
         fail_on_violation=options.fail_on_violation,
     )
     _show(summary.orderBy("table_name"))
@@ -120,20 +127,24 @@ def _publish(spark: SparkSession, options: Options) -> int:
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Replace the gold tables in a SQL warehouse."""
-    _show(load_gold(Lake(spark, options.lake), _warehouse(options.jdbc_url)))
+    _show(load_gold(Lake(spark, options.lake), _warehouse(options)))
 
 
 def _export(spark: SparkSession, options: Options) -> None:
-    """Export stored tables as CSV."""
+    """Keep stored tables at fixed paths, as CSV and as Parquet, for other tools."""
     lake = Lake(spark, options.lake)
-    for name in options.tables:
-        print(write_csv(lake.read(name), f"{options.to}/{name}.csv"))
+    publish_tables(spark, {name: lake.read(name) for name in options.tables}, options.to)
+
+
+def _update(spark: SparkSession, options: Options) -> None:
+    """Apply the export order_updates to the stored orders and facts."""
+    apply_updates(Lake(spark, options.lake), _source(spark, options).read("order_updates"))
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
     """Query the stored tables in SQL."""
     Lake(spark, options.lake).register_views()
-    _show(spark.sql(options.statement))
+    _deliver(spark.sql(options.statement), options)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -147,20 +158,24 @@ def _run(spark: SparkSession, options: Options) -> None:
     job = named_jobs()[options.name]
     stores = "lake_dir" in inspect.signature(job).parameters
     result = job(spark, options.data, **({"lake_dir": options.lake} if stores else {}))
-    if options.csv:
-        print(write_csv(result, options.csv))
-    else:
-        _show(result)
+    _deliver(result, options)
 
 
 def _source(spark: SparkSession, options: Options) -> RawSource:
     file_names = dict(assignment.split("=", 1) for assignment in options.file)
-    return RawSource(spark, options.source, file_names, options.keep_empty)
+    return RawSource(spark, options.source, file_names, options.keep_empty, options.single_line)
 
 
-def _warehouse(url: str) -> Warehouse:
+def _warehouse(options: Options) -> Warehouse:
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-    return Warehouse(url, login)
+    return Warehouse(options.jdbc_url, login, options.connections, options.batch_size)
+
+
+def _deliver(result: DataFrame, options: Options) -> None:
+    if options.csv:
+        write_csv(result, options.csv)
+    else:
+        _show(result)
 
 
 def _show(frame: DataFrame) -> None:
@@ -183,12 +198,24 @@ def _parser() -> argparse.ArgumentParser:
         option("--source", required=True, help="folder of raw exports")
         option("--file", nargs="+", default=[], metavar="EXPORT=FILE", help="other file names")
         option("--keep-empty", action="store_true", help="only unquoted empty fields are null")
+        option(
+            "--single-line",
+            nargs="+",
+            default=[],
+            metavar="EXPORT",
+            help="exports without line breaks inside quotes, whose CSV files can be split",
+        )
+
+    def warehouse_options(option: Callable[..., argparse.Action], required: bool) -> None:
+        option("--jdbc-url", required=required, help="warehouse to load")
+        option("--connections", type=int, default=Warehouse.connections, help="writers per table")
+        option("--batch-size", type=int, default=Warehouse.batch_size, help="rows per insert")
 
     option = command(_refresh)
     source_options(option)
-    option("--jdbc-url", help="warehouse to load after the checks")
+    warehouse_options(option, required=False)
     option("--resume", action="store_true", help="finish the last refresh instead of a new one")
-    option("--profile", action="store_true", help="also record a profile of every export")
+    option("--no-profile", action="store_true", help="add no figures to the audit trail")
     option("--fail-on-violation", action="store_true", help="stop before loading if a check fails")
 
     source_options(command(_clean, list(SILVER)))
@@ -199,9 +226,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--to", required=True, help="folder in which readers look up the release")
     option("--gate", choices=list(GATES), default="structural")
 
-    command(_load)("--jdbc-url", required=True)
-    command(_export, list(LAYERS))("--to", required=True, help="folder for the CSV exports")
-    command(_sql)("statement")
+    source_options(command(_update))
+    warehouse_options(command(_load), required=True)
+    command(_export, list(LAYERS))("--to", required=True, help="folder for the exports")
+
+    option = command(_sql)
+    option("statement")
+    option("--csv", help="export the whole result to this folder")
 
     option = command(_stream)
     option("name", choices=list(STREAMS))

@@ -4,12 +4,11 @@ Each entry point first stores the silver tables it needs from the exports in ``d
 from a lake that already has them, use :func:`run_modelling`.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.jobs.silver import store_silver
 from tillhouse.operators.joins import join_audit
@@ -20,6 +19,7 @@ from tillhouse.plans.layers import GOLD, grain_of, silver_inputs
 from tillhouse.runtime.literals import literal_frame
 from tillhouse.runtime.session import map_concurrently, run_concurrently
 from tillhouse.sources.raw import RawSource
+from tillhouse.sources.tables import Version
 
 
 class RowCountError(RuntimeError):
@@ -71,11 +71,24 @@ MATCHES = (
 
 
 def store_gold(lake: Lake, names: Collection[str] = GOLD) -> None:
-    """Replace gold tables side by side. None is begun unless all their inputs are complete."""
+    """Replace gold tables side by side, and record how their joins went.
+
+    None is begun unless all their inputs are complete, and none becomes current unless all have
+    kept their row counts.
+    """
     inputs = {name: lake.read(name) for name in silver_inputs(names)}
-    map_concurrently(
-        lake.spark, lambda name: lake.table(name).replace(GOLD[name].derive(inputs.get)), names
-    )
+
+    def audited_draft(name: str) -> Version:
+        draft = lake.draft(name, GOLD[name].derive(inputs.get))
+        figures = _audit(name, lake.table(name).read(draft), inputs)
+        lake.record_figures(name, figures)
+        before, after = figures["rows_before"], figures["rows_after"]
+        if before != after:
+            raise RowCountError(f"{name} has {after} rows, but {grain_of(name)} has {before}")
+        return draft
+
+    for name, draft in zip(names, map_concurrently(lake.spark, audited_draft, names), strict=True):
+        lake.table(name).commit(draft)
 
 
 def lake_with(
@@ -88,40 +101,21 @@ def lake_with(
     return lake
 
 
-def audit_matches(lake: Lake, matches: Iterable[Match] = MATCHES) -> list[Audit]:
-    """Measure joins on the stored tables, side by side."""
-
-    def audit(match: Match) -> Audit:
-        stored = lake.read(match.gold_table)
-        if match.witness:
-            counts = stored.selectExpr("count(*)", f"count_if({match.witness} IS NULL)")
-        else:
-            rejoined = join_audit(stored, lake.read(match.matched_table), match.key)
-            counts = rejoined.select("rows_before", "unmatched_rows")
-        rows_before = lake.read(grain_of(match.gold_table)).count()
-        return Audit(match.gold_table, match.matched_table, rows_before, *counts.first())
-
-    return map_concurrently(lake.spark, audit, matches)
+def recorded_audits(lake: Lake) -> list[Audit]:
+    """How each join went when its gold table was last built."""
+    recorded = {name: lake.figures(name) for name in GOLD}
+    return [
+        Audit(name, matched_table, figures["rows_before"], figures["rows_after"], unmatched)
+        for name, figures in recorded.items()
+        if figures
+        for matched_table, unmatched in figures["unmatched"].items()
+    ]
 
 
 def run_modelling(lake: Lake, name: str) -> DataFrame:
-    """Replace one gold table, record how its joins went and confirm that it kept its row count."""
-    stored = lake.store(name, GOLD[name].derive(lake.read))
-    watched = [column for column in stored.columns if column in _NEVER_NULL]
-    before, after, audits, nulls = run_concurrently(
-        lake.spark,
-        lake.read(grain_of(name)).count,
-        stored.count,
-        lambda: audit_matches(lake, [match for match in MATCHES if match.gold_table == name]),
-        lambda: {column: stored.where(F.isnull(column)).count() for column in watched},
-    )
-    unmatched = {audit.matched_table: audit.unmatched_rows for audit in audits}
-    lake.record_figures(
-        name, {"rows_before": before, "rows_after": after, "unmatched": unmatched, "nulls": nulls}
-    )
-    if before != after:
-        raise RowCountError(f"{name} has {after} rows, but {grain_of(name)} has {before}")
-    return stored
+    """Replace one gold table as :func:`store_gold` does, and return it."""
+    store_gold(lake, [name])
+    return lake.read(name)
 
 
 def dim_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -152,8 +146,34 @@ def fact_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None =
 def build_star_schema(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store all five gold tables, then store and return the audit of their eight joins."""
     lake = lake_with(spark, data_dir, lake_dir, GOLD)
-    return lake.store_report("join_audit", literal_frame(spark, audit_matches(lake), _AUDIT_SCHEMA))
+    audits = literal_frame(spark, recorded_audits(lake), _AUDIT_SCHEMA)
+    return lake.store_report("join_audit", audits)
 
 
 def _from_exports(spark: SparkSession, data_dir: str, lake_dir: str | None, name: str) -> DataFrame:
     return run_modelling(lake_with(spark, data_dir, lake_dir, GOLD[name].inputs), name)
+
+
+def _audit(name: str, built: DataFrame, inputs: Mapping[str, DataFrame]) -> dict:
+    """Count a gold table's rows and all its witnessed and watched nulls in one scan."""
+    matches = [match for match in MATCHES if match.gold_table == name]
+    watched = [column for column in built.columns if column in _NEVER_NULL]
+    counted = [*watched, *(match.witness for match in matches if match.witness)]
+
+    def rejoin(match: Match) -> int:
+        return join_audit(built, inputs[match.matched_table], match.key).first().unmatched_rows
+
+    before, (after, *counts), rejoined = run_concurrently(
+        built.sparkSession,
+        inputs[grain_of(name)].count,
+        built.selectExpr("count(*)", *(f"count_if({column} IS NULL)" for column in counted)).first,
+        lambda: {match: rejoin(match) for match in matches if not match.witness},
+    )
+    nulls = dict(zip(counted, counts, strict=True))
+    unmatched = {m.matched_table: nulls[m.witness] if m.witness else rejoined[m] for m in matches}
+    return {
+        "rows_before": before,
+        "rows_after": after,
+        "unmatched": unmatched,
+        "nulls": {column: nulls[column] for column in watched},
+    }

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.figures import record_refresh
 from tillhouse.jobs.gold import store_gold
-from tillhouse.jobs.publishing import load_gold
+from tillhouse.jobs.publishing import load_gold, table_totals
 from tillhouse.jobs.silver import run_cleaning, store_silver
 from tillhouse.jobs.validation import check_lake
 from tillhouse.operators.profiling import row_counts
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 
 TRIES_PER_RUN = 2
 GOLD_TASK = "gold"
+FIGURES_TASK = "figures"
 
 
 class QualityError(RuntimeError):
@@ -36,12 +38,14 @@ class QualityError(RuntimeError):
 class Progress:
     """The lasting record of one refresh: every try of every task, over all of its runs."""
 
-    def __init__(self, lake: Lake, resume: bool):
+    def __init__(self, lake: Lake, resume: bool, profile: bool):
         runs = Journal(lake.spark, f"{lake.folder}/refreshes/runs")
         previous = runs.latest() if resume else None
         refresh_id = previous["refresh_id"] if previous else uuid.uuid4().hex
         self._run_no = previous["run_no"] + 1 if previous else 1
-        runs.append({"refresh_id": refresh_id, "run_no": self._run_no})
+        # Figures must cover all tables or none, so a resumed refresh goes on as it began.
+        self.profile = previous.get("profile", False) if previous else profile
+        runs.append({"refresh_id": refresh_id, "run_no": self._run_no, "profile": self.profile})
         self._journal = Journal(lake.spark, f"{lake.folder}/refreshes/{refresh_id}")
         self._tries = self._journal.records()
         self._lock = threading.Lock()
@@ -81,23 +85,26 @@ class Progress:
 
 
 def build_layers(
-    source: RawSource, lake: Lake, resume: bool = False, profile: bool = False
+    source: RawSource, lake: Lake, resume: bool = False, profile: bool = True
 ) -> Progress:
     """Store the nine silver tables side by side and, once all are complete, the gold tables.
 
     :param resume: carry on with the lake's last refresh, leaving its finished tables alone.
-    :param profile: also record each export's profile, which costs a shuffle of all its rows.
+    :param profile: add the exports' profiles and the join audits to the lake's audit trail. A
+        profile costs a shuffle of all the export's rows.
     """
-    progress = Progress(lake, resume)
+    progress = Progress(lake, resume, profile)
 
     def clean(name: str) -> None:
-        if profile:
+        if progress.profile:
             run_cleaning(source, lake, name)
         else:
             store_silver(source, lake, [name])
 
     map_concurrently(lake.spark, lambda name: progress.complete(name, partial(clean, name)), SILVER)
     progress.complete(GOLD_TASK, partial(store_gold, lake))
+    if progress.profile:
+        progress.complete(FIGURES_TASK, partial(record_refresh, lake))
     return progress
 
 
@@ -119,14 +126,15 @@ def refresh(
     warehouse: Warehouse | None = None,
     *,
     resume: bool = False,
-    profile: bool = False,
+    profile: bool = True,
     fail_on_violation: bool = False,
 ) -> DataFrame:
     """Rebuild the lake from a folder of exports, check it, and load the warehouse if one is given.
 
     Returns each table's layer, rows and number of failed checks; the full report is stored in the
     lake. Failed checks stop nothing unless ``fail_on_violation``, which keeps bad data out of the
-    warehouse. For ``resume`` and ``profile``, see :func:`build_layers`.
+    warehouse. CSV records with too many fields are quarantined; see :func:`intake_report`. For
+    ``resume`` and ``profile``, see :func:`build_layers`.
     """
     lake = Lake(spark, lake_dir)
     exports = RawSource(spark, source) if isinstance(source, str) else source
@@ -144,5 +152,17 @@ def refresh(
     )
 
 
+def intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each table of a refreshed lake: its rows, its refused CSV records and its revenue."""
+    lake = Lake(spark, data_dir)
+    quarantines = {name: lake.table(f"{name}_quarantine") for name in SILVER}
+    refused = {name: table.read() for name, table in quarantines.items() if table.exists()}
+    return (
+        table_totals({name: lake.read(name) for name in LAYERS})
+        .join(row_counts(spark, refused).toDF("table_name", "refused"), "table_name", "left")
+        .selectExpr("table_name", "row_count", "zeroifnull(refused) AS refused_records", "revenue")
+    )
+
+
 def _stored_row_counts(lake: Lake) -> DataFrame:
     return row_counts(lake.spark, {name: lake.read(name) for name in LAYERS})

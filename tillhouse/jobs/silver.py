@@ -1,19 +1,24 @@
 """Cleaning jobs: profile one export, clean it and replace its silver table.
 
 Each entry point reads the exports in ``data_dir``, writes to the lake in ``lake_dir`` and returns
-the table as stored. The profile is logged and kept; see :meth:`Lake.figures`.
+the table as stored. The profile is logged and kept; see :meth:`Lake.figures`. CSV records that are
+refused go to the table NAME_quarantine instead.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.profiling import cardinality, duplicate_count, overview
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.layers import SILVER
 from tillhouse.quality.anomalies import line_anomalies, order_anomalies, payment_anomalies
 from tillhouse.runtime.session import map_concurrently, run_concurrently
+from tillhouse.runtime.workspace import staged
 from tillhouse.schemas import BUSINESS_KEYS, LINE_NO
+from tillhouse.sources.csv import REFUSAL
 from tillhouse.sources.raw import RawSource
 
 # One-row measurements by heading: of the export, and of the stored silver table.
@@ -39,26 +44,30 @@ _MEASURED_AFTER: dict[str, Measurements] = {
 
 def store_silver(source: RawSource, lake: Lake, names: Iterable[str]) -> None:
     """Replace silver tables side by side, without profiling their exports."""
-    map_concurrently(
-        lake.spark, lambda name: lake.table(name).replace(SILVER[name].derive(source.read)), names
-    )
+
+    def store(name: str) -> None:
+        with _accepted_records(source, lake, name) as raw:
+            lake.table(name).replace(SILVER[name].function(raw))
+
+    map_concurrently(lake.spark, store, names)
 
 
 def run_cleaning(source: RawSource, lake: Lake, name: str) -> DataFrame:
     """Replace one silver table and record the profile of its export."""
-    raw = source.read(*SILVER[name].inputs)
-    content = raw.drop(LINE_NO)
-
-    def clean_and_measure() -> dict:
-        stored = lake.store(name, SILVER[name].function(raw))
-        return _measure(stored, _MEASURED_AFTER.get(name, {}))
-
-    after, general, before = run_concurrently(
-        lake.spark,
-        clean_and_measure,
-        lambda: overview(content).first().asDict(recursive=True),
-        lambda: _measure(content, _MEASURED_BEFORE.get(name, {})),
-    )
+    with _accepted_records(source, lake, name) as raw:
+        content = raw.drop(LINE_NO)
+
+        def clean_and_measure() -> dict:
+            stored = lake.store(name, SILVER[name].function(raw))
+            measured = _measure(stored, _MEASURED_AFTER.get(name, {}))
+            return {"rows_written": stored.count(), **measured}
+
+        after, general, before = run_concurrently(
+            lake.spark,
+            clean_and_measure,
+            lambda: overview(content).first().asDict(recursive=True),
+            lambda: _measure(content, _MEASURED_BEFORE.get(name, {})),
+        )
     lake.record_figures(name, general | before | after)
     return lake.read(name)
 
@@ -111,5 +120,18 @@ def clean_reviews(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     return run_cleaning(RawSource(spark, data_dir), Lake(spark, lake_dir), "clean_reviews")
 
 
+@contextmanager
+def _accepted_records(source: RawSource, lake: Lake, name: str) -> Iterator[DataFrame]:
+    """The export behind a silver table. CSV is parsed once, however often the block reads it."""
+    records = source.scan(*SILVER[name].inputs)
+    if REFUSAL not in records.columns:
+        yield records
+        return
+    with staged(lake.spark, records) as parsed:
+        refused = parsed.where(F.isnotnull(REFUSAL)).select(f"{REFUSAL}.*")
+        lake.table(f"{name}_quarantine").replace(refused)
+        yield parsed.where(F.isnull(REFUSAL)).drop(REFUSAL)
+
+
 def _measure(frame: DataFrame, measurements: Measurements) -> dict[str, dict]:
     return {heading: measure(frame).first().asDict() for heading, measure in measurements.items()}

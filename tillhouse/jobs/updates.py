@@ -1,5 +1,6 @@
 """Applying the feed of order updates, in which rows arrive late, twice and out of order."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,48 +9,57 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import money_total
 from tillhouse.functions.predicates import is_among
 from tillhouse.functions.times import month_of
+from tillhouse.jobs.gold import store_gold
+from tillhouse.jobs.silver import store_silver
 from tillhouse.operators.duplicates import keep_latest
 from tillhouse.operators.skew import balanced_join
 from tillhouse.operators.stacking import stack_labelled
 from tillhouse.plans import gold, silver
-from tillhouse.plans.lake import Catalog, Lake
+from tillhouse.plans.lake import MONTH, Lake
+from tillhouse.plans.layers import GOLD, silver_inputs
 from tillhouse.plans.views import PURCHASED
-from tillhouse.runtime.workspace import materialize
-from tillhouse.sources.tables import StoredTable
+from tillhouse.runtime.workspace import staged
+from tillhouse.sources.raw import RawSource
+from tillhouse.sources.tables import BOOKKEEPING, without_bookkeeping
 
-MONTH = "purchase_month"
+_UPDATE_ID = f"{BOOKKEEPING}update_id"
+_CHANGED_AT = f"{BOOKKEEPING}changed_at"
 
 
 class CurrentOrders:
-    """The stored silver orders, kept up to date by merging batches of updates into them."""
+    """A lake's ``clean_orders``, kept up to date by merging batches of updates into that table.
 
-    def __init__(self, lake: Lake):
-        self._table = lake.keyed_table("current_orders", ["order_id"])
+    Any update supersedes an exported row. A refresh starts afresh from its own export.
+    """
 
-    def reset(self, clean_orders: DataFrame) -> None:
-        """Start afresh from an export, which any update supersedes."""
-        untouched = {
-            "last_update_id": F.expr("CAST(NULL AS bigint)"),
-            "last_changed_at": F.expr("CAST(NULL AS timestamp_ntz)"),
-        }
-        self._table.replace(clean_orders.withColumns(untouched))
+    def __init__(self, lake: Lake):
+        self._table = lake.keyed_table("clean_orders", ["order_id"])
 
     def merge(self, updates: DataFrame) -> None:
         """Insert or replace orders, in one atomic step, unless a newer version is stored already.
 
         Batches can therefore be merged in any order and any number of times.
         """
+        version = f"({_CHANGED_AT}, {_UPDATE_ID})"
         stored = (
-            self._table.read()
-            .where("last_update_id IS NOT NULL")
-            .selectExpr("order_id AS stored_id", "(last_changed_at, last_update_id) AS version")
+            self._versioned()
+            .where(f"{_UPDATE_ID} IS NOT NULL")
+            .selectExpr("order_id AS stored_id", f"{version} AS stored_version")
         )
-        superseded = F.expr("order_id = stored_id AND (last_changed_at, last_update_id) <= version")
+        superseded = F.expr(f"order_id = stored_id AND {version} <= stored_version")
         self._table.merge(newest_versions(updates).join(stored, superseded, "left_anti"))
 
-    def read(self) -> DataFrame:
-        """One row per order, with the ``last_update_id`` that gave it its content, if any."""
-        return self._table.read().drop("last_changed_at")
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """All orders or those with the ids ``among``, each with its ``last_update_id``, if any."""
+        orders = self._versioned(among).withColumn("last_update_id", F.col(_UPDATE_ID))
+        return without_bookkeeping(orders)
+
+    def _versioned(self, among: DataFrame | None = None) -> DataFrame:
+        orders = self._table.read(among)
+        if _UPDATE_ID in orders.columns:
+            return orders
+        never = f"bigint(NULL) AS {_UPDATE_ID}", f"CAST(NULL AS timestamp_ntz) AS {_CHANGED_AT}"
+        return orders.selectExpr("*", *never)
 
 
 def newest_versions(updates: DataFrame) -> DataFrame:
@@ -57,44 +67,87 @@ def newest_versions(updates: DataFrame) -> DataFrame:
     newest = keep_latest(updates.drop("logged_at"), ["order_id"], ["changed_at", "update_id"])
     return silver.clean_orders(newest).selectExpr(
         "* EXCEPT (update_id, changed_at)",
-        "update_id AS last_update_id",
-        "changed_at AS last_changed_at",
+        f"update_id AS {_UPDATE_ID}",
+        f"changed_at AS {_CHANGED_AT}",
     )
 
 
+def apply_updates(lake: Lake, updates: DataFrame) -> list[date | None]:
+    """Merge a batch into a lake's silver orders, and bring the facts that it stores in line.
+
+    Returns the purchase months that were rewritten. After a failure, apply the batch again.
+    """
+    orders = CurrentOrders(lake)
+    orders.merge(updates)
+    has_orders, has_lines = (lake.table(n).exists() for n in ("fact_orders", "fact_order_items"))
+    if not (has_orders or has_lines):
+        return []
+    named = orders.read(among=updates.select("order_id")).drop("last_update_id")
+    with staged(lake.spark, named) as changed:
+        if has_lines and _gives_lines_another_customer(lake, changed):
+            store_gold(lake, ["fact_order_items"])
+        return _rewrite_months(lake, changed) if has_orders else []
+
+
 def upsert_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the exported orders, merge the feed into them month by month and return the table."""
-    catalog = Catalog(spark, data_dir)
-    orders = CurrentOrders(Lake(spark, lake_dir))
-    orders.reset(catalog.read("clean_orders"))
-    updates = catalog.read("order_updates")
+    """Apply the feed to a lake month by month and return its silver orders.
+
+    If the lake has no orders yet, the exported ones are stored first.
+    """
+    source = RawSource(spark, data_dir)
+    lake, updates = _completed(source, lake_dir, ["clean_orders"]), source.read("order_updates")
     # Plain bounds on logged_at reach the scan, so a batch reads little more than its own rows.
     months = updates.groupBy(month_of("logged_at")).agg(F.min("logged_at"), F.max("logged_at"))
     for _, first, last in sorted(months.collect()):
         in_month = f"logged_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-        orders.merge(updates.where(in_month))
-    return orders.read()
+        apply_updates(lake, updates.where(in_month))
+    return CurrentOrders(lake).read()
 
 
-def store_by_month(table: StoredTable, fact_orders: DataFrame) -> None:
-    """Store the order fact with a partition per purchase month; undated orders have their own."""
-    table.replace(fact_orders.withColumn(MONTH, month_of(PURCHASED)), partition_by=MONTH)
+def incremental_fact_orders(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Apply the whole feed to a lake and compare its order fact before and after, by month.
+
+    If the lake has no order fact yet, it is built from the exports first.
+    """
+    source = RawSource(spark, data_dir)
+    lake = _completed(source, lake_dir, ["fact_orders"])
+    table = lake.table("fact_orders")
+    before = table.read()
+    months = apply_updates(lake, source.read("order_updates"))
+    return (
+        stack_labelled({"before": before, "after": table.read()}, "state")
+        .groupBy(F.col(MONTH).alias("purchase_month"))
+        .agg(
+            F.expr("count_if(state = 'before') AS orders_before"),
+            F.expr("count_if(state = 'after') AS orders_after"),
+            money_total(F.expr("if(state = 'after', total_price, NULL)")).alias("revenue_after"),
+        )
+        .withColumn("rewritten", is_among("purchase_month", months))
+    )
+
 
+def _completed(source: RawSource, lake_dir: str | None, names: Collection[str]) -> Lake:
+    """The lake, after storing whichever of these tables and their inputs it lacks."""
+    lake = Lake(source.spark, lake_dir)
+    missing = {name for name in [*silver_inputs(names), *names] if not lake.table(name).exists()}
+    store_silver(source, lake, missing - GOLD.keys())
+    store_gold(lake, missing & GOLD.keys())
+    return lake
 
-def refresh_months(table: StoredTable, changed: DataFrame, catalog: Catalog) -> list[date | None]:
-    """Put the ``changed`` silver orders into a fact stored by month; return the months rewritten.
 
-    Those are the months that a changed order was in or moves to. No other month is written.
-    """
-    stored, changed = table.read(), materialize(changed)
-    changed_ids = changed.select("order_id")
+def _rewrite_months(lake: Lake, changed: DataFrame) -> list[date | None]:
+    """Rewrite the months of the order fact that a ``changed`` order was in or moves to."""
+    table = lake.table("fact_orders")
+    stored, changed_ids = table.read(), changed.select("order_id")
     left_behind = stored.join(changed_ids, "order_id", "left_semi").select(MONTH)
     touched = left_behind.union(changed.select(month_of(PURCHASED))).distinct()
     months = [row[MONTH] for row in touched.collect()]
 
     children = (
-        balanced_join(catalog.read(name), changed_ids, ["order_id"], "left_semi")
-        for name in ("clean_order_items", "clean_payments", "clean_reviews")
+        balanced_join(lake.read(name), changed_ids, ["order_id"], "left_semi")
+        for name in GOLD["fact_orders"].inputs[1:]
     )
     rebuilt = gold.fact_orders(changed, *children).withColumn(MONTH, month_of(PURCHASED))
     staying = stored.where(is_among(MONTH, months)).join(changed_ids, "order_id", "left_anti")
@@ -102,23 +155,9 @@ def refresh_months(table: StoredTable, changed: DataFrame, catalog: Catalog) ->
     return months
 
 
-def incremental_fact_orders(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """Store the order fact by month, apply the whole feed to it and compare before with after."""
-    catalog = Catalog(spark, data_dir)
-    table = Lake(spark, lake_dir).table("fact_orders_by_month")
-    store_by_month(table, catalog.read("fact_orders"))
-    before = table.read()
-    changed = newest_versions(catalog.read("order_updates"))
-    months = refresh_months(table, changed.drop("last_update_id", "last_changed_at"), catalog)
-    return (
-        stack_labelled({"before": before, "after": table.read()}, "state")
-        .groupBy(MONTH)
-        .agg(
-            F.expr("count_if(state = 'before') AS orders_before"),
-            F.expr("count_if(state = 'after') AS orders_after"),
-            money_total(F.expr("if(state = 'after', total_price, NULL)")).alias("revenue_after"),
-        )
-        .withColumn("rewritten", is_among(MONTH, months))
-    )
+def _gives_lines_another_customer(lake: Lake, changed: DataFrame) -> bool:
+    """The customer is all that the line fact takes from an order, so most updates leave it be."""
+    lines = lake.read("fact_order_items").select("order_id", "customer_id")
+    orders = changed.selectExpr("order_id", "customer_id AS current_id")
+    stale = balanced_join(lines, orders, ["order_id"]).where("NOT customer_id <=> current_id")
+    return not stale.isEmpty()

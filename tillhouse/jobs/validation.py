@@ -17,8 +17,12 @@ CHECK_REPORT = "check_report"
 
 
 def check_lake(lake: Lake, tables: Collection[str] = RULES) -> DataFrame:
-    """Check stored tables, then store and return the report with one row per check."""
-    return lake.store_report(CHECK_REPORT, run_checks(lake.spark, lake.read, checks_on(tables)))
+    """Check stored tables, then store and return the report with one row per check.
+
+    The report on only some tables is stored under another name, and leaves the full one alone.
+    """
+    name = CHECK_REPORT if set(RULES) <= set(tables) else f"partial_{CHECK_REPORT}"
+    return lake.store_report(name, run_checks(lake.spark, lake.read, checks_on(tables)))
 
 
 def validate_master_tables(

@@ -5,16 +5,22 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.times import month_of
 from tillhouse.plans.layers import GOLD, LAYERS, SILVER, grain_of
 from tillhouse.runtime import files
 from tillhouse.runtime.journal import Journal
 from tillhouse.runtime.workspace import output_folder
 from tillhouse.sources.keyed import KeyedTable, read_table
 from tillhouse.sources.raw import RawSource
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.tables import BOOKKEEPING, StoredTable, Version
 
 log = logging.getLogger(__name__)
 
+MONTH = f"{BOOKKEEPING}month"
+
+# Tables that are stored by the month of a column, so that an update rewrites only its own months.
+STORED_BY_MONTH = {"fact_orders": "order_purchase_timestamp"}
+
 
 class Lake:
     """A folder of stored tables: ``silver/``, ``gold/`` and ``marts/`` for everything else.
@@ -48,12 +54,18 @@ class Lake:
         """The rows of a stored table."""
         return read_table(self.spark, self.path(name))
 
+    def draft(self, name: str, frame: DataFrame) -> Version:
+        """Write a version of a table that readers do not see until the table commits it."""
+        if name in STORED_BY_MONTH:
+            dated = frame.withColumn(MONTH, month_of(STORED_BY_MONTH[name]))
+            return self.table(name).draft(dated, partition_by=MONTH)
+        return self.table(name).draft(frame)
+
     def store(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a table and return its rows as stored."""
-        table = self.table(name)
-        table.replace(frame)
-        log.info("Stored %s in %s", name, table.path)
-        return table.read()
+        self.table(name).commit(self.draft(name, frame))
+        log.info("Stored %s in %s", name, self.path(name))
+        return self.read(name)
 
     def store_report(self, name: str, report: DataFrame) -> DataFrame:
         """:meth:`store` a result of a few rows, such as one per check, as a single file."""
@@ -101,5 +113,6 @@ class Catalog:
     def _open(self, name: str) -> DataFrame:
         if name not in LAYERS:
             return self._raw.read(name)
-        stored = self._lake.table(name)
-        return stored.read() if stored.exists() else (SILVER | GOLD)[name].derive(self.read)
+        if self._lake.table(name).exists():
+            return self._lake.read(name)
+        return (SILVER | GOLD)[name].derive(self.read)
