@@ -1,10 +1,11 @@
-"""How customers pay, and whether they paid what was due."""
+"""How customers pay, whether they paid what was due, and which sellers the money is for."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import money_total
 from tillhouse.functions.times import month_of
+from tillhouse.operators.apportioning import apportion
 from tillhouse.operators.joins import enrich
 from tillhouse.plans.lake import Catalog
 from tillhouse.plans.views import PURCHASED, dated_orders
@@ -47,3 +48,31 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("amount_share", F.try_divide("amount", month_total.cast("double")))
         .selectExpr("* EXCEPT (mean_installments)", "mean_installments")
     )
+
+
+def allocate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split what each paid order brought in among its sellers, to the cent.
+
+    Shares follow ``amount_due``, a seller's prices and freight, with a negative one as 0; if all
+    are 0, they are equal. An order without lines has one row without a seller.
+    """
+    catalog = Catalog(spark, data_dir)
+    paid = catalog.select("fact_orders", "order_id", "total_payment_value").dropna()
+    due = (
+        catalog.select("fact_order_items", "order_id", "seller_id", "price", "freight_value")
+        .groupBy("order_id", "seller_id")
+        .agg(F.expr("sum(zeroifnull(price) + zeroifnull(freight_value)) AS due"))
+    )
+    claims = paid.join(due, "order_id", "left").selectExpr(
+        "order_id",
+        "seller_id",
+        f"CAST(zeroifnull(due) AS {MONEY_TOTAL}) AS amount_due",
+        "total_payment_value AS paid",
+    )
+    cents, weight = F.expr("abs(paid) * 100"), F.expr("greatest(amount_due, 0) * 100")
+    return apportion(claims, "order_id", cents, weight, tiebreak="seller_id").selectExpr(
+        "order_id",
+        "seller_id",
+        "amount_due",
+        f"CAST(share * if(paid < 0, -0.01BD, 0.01BD) AS {MONEY_TOTAL}) AS amount_paid",
+    )

@@ -18,6 +18,7 @@ from tillhouse.plans.lake import Catalog, Lake
 from tillhouse.plans.views import PURCHASED, dated_orders, product_categories, with_customer
 from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import MONEY_TOTAL
+from tillhouse.sources.published import publish_as_view
 
 
 def top_categories(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -148,9 +149,9 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_cube(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store totals for every combination of month, customer state and category, for dashboards.
 
-    The stored table is also registered as the SQL view ``revenue_cube``. ``rolled_up`` tells an
-    attribute that is summed over from an unknown one: it adds 4 for month, 2 for state and 1 for
-    category.
+    Other tools find it at ``open/revenue_cube.parquet`` in the lake, and all sessions that share
+    Spark's catalog under the view ``revenue_cube``. ``rolled_up`` tells an attribute that is summed
+    over from an unknown one: it adds 4 for month, 2 for state and 1 for category.
     """
     catalog = Catalog(spark, data_dir)
     lines = catalog.select("fact_order_items", "order_id", "product_id", "price", "freight_value")
@@ -192,8 +193,9 @@ def revenue_cube(spark: SparkSession, data_dir: str, lake_dir: str | None = None
         )
         .agg(*totals)
     )
-    stored = Lake(spark, lake_dir).store("revenue_cube", cube)
-    stored.createOrReplaceTempView("revenue_cube")
+    lake = Lake(spark, lake_dir)
+    stored = lake.store("revenue_cube", cube)
+    publish_as_view(stored, f"{lake.folder}/open/revenue_cube.parquet", "revenue_cube")
     return stored
 
 
