@@ -1,6 +1,7 @@
 """Column expressions and small relational steps that the text operators share."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,12 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def lookup_table(values: Iterable[float], digits: int) -> Column:
+    """A constant array, parsed once. Thousands of separate literals would swamp the planner."""
+    as_json = json.dumps([round(value, digits) for value in values], separators=(",", ":"))
+    return F.from_json(F.lit(as_json), "array<double>")
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, in place of any with the same names.
 

@@ -5,19 +5,23 @@ depend only on the term. Two documents pick the same with a probability that is
 generalised Jaccard similarity: the sum of the smaller weights over the sum of the greater ones.
 """
 
+import functools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, as_column
-from tillhouse.llm.expressions import indexes, let, words_of
+from tillhouse.llm.expressions import indexes, let, lookup_table, with_fields, words_of
 
 # The standard error of a likeness is at most one half over the root of this.
-SAMPLES = 32
+SAMPLES = 64
 
 _SAMPLE_DIGITS = 8
-_UNIFORM_BITS = 21
+
+# Gamma numbers are looked up among this many quantiles, as Spark's logarithm is ten times slower.
+_QUANTILES = 1 << 14
 
 
 def fingerprint_documents(
@@ -30,9 +34,10 @@ def fingerprint_documents(
     """
     words = words_of(F.lower("text"))
     terms = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
-    weighted = docs.select(*keys, "text", F.xxhash64("text").alias("_text_hash")).select(
-        *keys, "_text_hash", F.inline_outer(let(terms, _counted))
+    counted = docs.select(
+        *keys, F.xxhash64("text").alias("_text_hash"), let(terms, _counted).alias("_counted")
     )
+    weighted = counted.select(*keys, "_text_hash", F.inline_outer("_counted"))
     return fingerprint_terms(weighted, [*keys, "_text_hash"], samples).drop("_text_hash")
 
 
@@ -42,10 +47,15 @@ def fingerprint_terms(terms: DataFrame, keys: Sequence[str], samples: int = SAMP
     Weights may be any real numbers. Terms whose weight is null or not positive are left out.
     """
     hashed = terms.select(*keys, F.xxhash64("term").alias("_term"), F.ln("weight").alias("_level"))
+    tables = F.struct(
+        lookup_table(_gamma_quantiles(), digits=5).alias("_gamma"),
+        lookup_table(map(math.log, _gamma_quantiles()), digits=5).alias("_log_gamma"),
+    )
     least = F.array(*(F.min(F.expr(_log_rank(sample))) for sample in range(samples)))
     # A rank follows from the term and the point that were picked, so it can stand for both.
     digits = F.transform(least, lambda rank: F.format_string("%08x", F.hash(rank)))
-    return hashed.groupBy(*keys).agg(F.array_join(digits, "").alias("fingerprint"))
+    fingerprint = F.array_join(digits, "").alias("fingerprint")
+    return with_fields(hashed, tables).groupBy(*keys).agg(fingerprint)
 
 
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
@@ -78,14 +88,23 @@ def _counted(terms: Column) -> Column:
 def _log_rank(sample: int) -> str:
     """SQL for a term's rank in one sample, where the least wins.
 
-    ``step`` and ``scale`` are Gamma(2, 1), each from two uniform numbers, and ``shift`` is uniform.
+    Separate bits of one hash give the Gamma(2, 1) ``step`` and scale, and the uniform ``shift``.
     """
+    bits = f"xxhash64(_term, {sample}L)"
+    step = f"get(_gamma, int({bits} & {_QUANTILES - 1}))"
+    log_scale = f"get(_log_gamma, int({bits} >> 16 & {_QUANTILES - 1}))"
+    shift = f"({bits} >>> 32) * {2.0**-32!r}D"
+    return f"{log_scale} - {step} * (floor(_level / {step} + {shift}) - {shift} + 1)"
+
+
+@functools.cache
+def _gamma_quantiles() -> list[float]:
+    """Evenly spaced quantiles of Gamma(2, 1), whose tail is (1 + x) / exp(x), by Newton's method."""
 
-    def uniform(draw: int) -> str:
-        bits = f"xxhash64(_term, {2 * sample + draw // 3}L) >> {_UNIFORM_BITS * (draw % 3)}"
-        return f"(({bits} & {2**_UNIFORM_BITS - 1}) + 0.5D) * {2.0**-_UNIFORM_BITS!r}D"
+    def quantile(tail: float) -> float:
+        x = 20.0
+        for _ in range(16):
+            x -= (x - math.log1p(x) + math.log(tail)) * (1 + x) / x
+        return x
 
-    step = f"-ln(({uniform(0)}) * ({uniform(1)}))"
-    scale = f"-ln(({uniform(3)}) * ({uniform(4)}))"
-    shift = uniform(2)
-    return f"ln({scale}) - ({step}) * (floor(_level / ({step}) + {shift}) - {shift} + 1)"
+    return [quantile((number + 0.5) / _QUANTILES) for number in range(_QUANTILES)]

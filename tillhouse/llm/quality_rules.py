@@ -5,13 +5,12 @@ from the whole raw corpus (Xie et al., "Data Selection via Importance Resampling
 is rejected if, per n-gram, it is clearly less likely under the trusted one.
 """
 
-import json
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import indexes, let, with_fields, words_of
+from tillhouse.llm.expressions import indexes, let, lookup_table, with_fields, words_of
 
 BUCKETS = 1 << 15
 
@@ -98,9 +97,7 @@ def _ngram_hashes(text: Column) -> Column:
 
 
 def _mean_log_ratio(text: Column, log_ratios: list[float]) -> Column:
-    # Parsed once when the plan is optimized; an array of separate literals would swamp the planner.
-    as_json = json.dumps([round(ratio, 3) for ratio in log_ratios], separators=(",", ":"))
-    table = F.from_json(F.lit(as_json), "array<double>")
+    table = lookup_table(log_ratios, digits=3)
 
     def add(total: Column, ngram: Column) -> Column:
         return total + table[F.pmod(ngram, F.lit(len(log_ratios)))]
@@ -134,7 +131,10 @@ def _repeated_words(words: Column) -> Column:
         starts = let(F.sort_array(placed), repeated_starts)
         return F.when(_surplus(hashes) > 0, let(starts, covered)).otherwise(0)
 
-    def window_hash(start: Column) -> Column:
-        return F.xxhash64(F.slice(words, start + 1, REPEAT_WINDOW))
+    def windows(hashes: Column) -> Column:
+        def window_hash(start: Column) -> Column:
+            return F.xxhash64(*(hashes[start + step] for step in range(REPEAT_WINDOW)))
 
-    return let(F.transform(indexes(F.size(words) - REPEAT_WINDOW + 1), window_hash), count)
+        return F.transform(indexes(F.size(hashes) - REPEAT_WINDOW + 1), window_hash)
+
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), windows), count)
