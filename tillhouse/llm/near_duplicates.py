@@ -11,7 +11,6 @@ from tillhouse.llm.expressions import ROW_KEY, attach, keyed_texts, only_occurre
 from tillhouse.llm.set_join import Similarity, connecting_links
 from tillhouse.llm.shingles import shingles_of
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.skew import balanced_join
 from tillhouse.runtime.workspace import Store, materialize, working_tables
 
 SHINGLE_WORDS = 5
@@ -96,6 +95,7 @@ def _linked(
     rooted = store(
         classes.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     )
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = balanced_join(rooted, names, ["root"]).select("digest", "component_id")
-    return balanced_join(rows.drop("elements"), named, ["digest"])
+    # Joins of stored tables let adaptive execution split a huge component or class of copies.
+    names = store(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    named = store(rooted.join(names, "root").select("digest", "component_id"))
+    return rows.join(named, "digest")

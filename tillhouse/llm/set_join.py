@@ -126,15 +126,23 @@ def _pivot_pairs(ranked: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _open_prefixes(ranked: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's ``group`` of connected sets, and its ``prefix`` elements that other groups have."""
+    """Each set's ``group`` of connected sets, and its ``prefix`` elements that other groups have.
+
+    ``list_entries`` is what scanning their lists would meet: one entry per listed group.
+    """
     grouped = ranked.join(crowds.toDF("set_id", "crowd"), "set_id", "left")
     postings = _prefix_postings(grouped, similarity).select(
         "set_id", "size", "element", "room", F.coalesce("crowd", "set_id").alias("group")
     )
-    lists = postings.groupBy("element").agg(F.count_distinct("group").alias("groups"))
+    listed_groups = F.count_distinct(F.when(_is_listed(similarity), F.col("group")))
+    lists = (
+        postings.groupBy("element")
+        .agg(listed_groups.alias("groups"), F.expr("min(group) < max(group) AS mixed"))
+        .where("mixed AND groups > 0")
+    )
     probe = _prefix_postings(ranked, similarity)
     return (
-        balanced_join(postings, lists.where("groups > 1"), ["element"], keys_like=probe)
+        balanced_join(postings, lists, ["element"], keys_like=probe)
         .groupBy("set_id", "size", "group")
         .agg(
             F.sort_array(F.collect_list(F.struct("room", "element")), asc=False).alias("prefix"),
@@ -164,8 +172,13 @@ def _signatures(prefixes: DataFrame, boundary: int, similarity: Similarity) -> D
         .select(*owner, F.inline("prefix").alias("room", "key"))
         .withColumns({"hits": F.lit(1), "probes": ~is_light})
     )
-    listed = similarity.reached(F.col("room"), size, size)
-    return subsets.unionByName(elements).withColumn("listed", listed).where("probes OR listed")
+    signatures = subsets.unionByName(elements).withColumn("listed", _is_listed(similarity))
+    return signatures.where("probes OR listed")
+
+
+def _is_listed(similarity: Similarity) -> Column:
+    """Whether a posting leaves its set room to be similar to one that is at least as large."""
+    return similarity.reached(F.col("room"), F.col("size"), F.col("size"))
 
 
 def _candidates(signatures: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
