@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import DOCUMENTS, corpus_sql, documents, edited, split
+from tests.support import column
 from tillhouse.llm import queries
 from tillhouse.llm.fingerprints import fingerprint_documents
 from tillhouse.runtime.literals import literal_frame
@@ -51,7 +52,7 @@ def test_each_stage_acts_on_its_own_cases(spark, sample_dir):
         kept = materialize(stage(spark, docs, sample_dir))
         assert kept.dtypes == docs.dtypes
         gone = docs.select("doc_id").exceptAll(kept.select("doc_id"))
-        dropped.append(sorted(row.doc_id for row in gone.collect()))
+        dropped.append(column(gone.orderBy("doc_id"), "doc_id"))
         docs = kept
     assert dropped == [[100, 101, 107, 108], [102], [5, 103, 104], [106]]
 

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, prose, split
 from tillhouse.llm.corpus import read_ratings, read_texts
-from tillhouse.llm.quality_rules import PSEUDO_COUNT, apply_rules, fit_log_ratios
+from tillhouse.llm.quality_rules import (
+    BUCKETS,
+    MEAN_BUCKETS,
+    PSEUDO_COUNT,
+    apply_rules,
+    fit_log_ratios,
+)
 from tillhouse.llm.ratings import CLEAN, JUNK
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -51,8 +57,8 @@ def test_the_ratio_is_a_mean_over_unigrams_and_bigrams(spark):
     raw = documents(spark, ["good words"] * 30 + ["bad stuff"] * 10 + [None])
     ratios = fit_log_ratios(raw, documents(spark, ["good words"] * 20))
     found = in_id_order(apply_rules(raw, ratios), "log_ratio")
-    good = math.log((20 + PSEUDO_COUNT) / (15 + PSEUDO_COUNT))
-    bad = math.log(PSEUDO_COUNT / (5 + PSEUDO_COUNT))
+    prior = PSEUDO_COUNT + MEAN_BUCKETS * 80 / BUCKETS
+    good, bad = math.log((20 + prior) / (15 + prior)), math.log(prior / (5 + prior))
     assert found == pytest.approx([good] * 30 + [bad] * 10 + [0], abs=1e-3)
 
 

@@ -14,8 +14,10 @@ from tillhouse.llm.expressions import indexes, let, lookup_table, with_fields, w
 
 BUCKETS = 1 << 15
 
-# Added to a bucket's trusted and expected count, so that little evidence gives a ratio near one.
-PSEUDO_COUNT = 5
+# Both multinomials are smoothed by this count plus this many mean buckets. Only an n-gram that is
+# really common then gets a strong ratio, and a text is not condemned by a few copies of itself.
+PSEUDO_COUNT = 10
+MEAN_BUCKETS = 2
 
 # Where all is well, the two multinomials agree and ratios scatter on both sides of zero.
 MIN_LOG_RATIO = -0.25
@@ -41,10 +43,13 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
         .agg(F.expr("sum(trusted) AS trusted"), F.expr("count(*) - sum(trusted) AS raw"))
         .collect()
     )
-    scale = sum(row.trusted for row in counts) / max(sum(row.raw for row in counts), 1)
-    ratios = [0.0] * buckets
-    for bucket, seen, raw in counts:
-        ratios[bucket] = math.log((seen + PSEUDO_COUNT) / (raw * scale + PSEUDO_COUNT))
+    trusted_total, raw_total = (sum(row[name] for row in counts) for name in ("trusted", "raw"))
+    # Both are scaled to the smaller corpus; scaling one up would pass its noise off as evidence.
+    size = min(trusted_total, raw_total)
+    ratios, prior = [0.0] * buckets, PSEUDO_COUNT + MEAN_BUCKETS * size / buckets
+    for bucket, seen, raw in counts if size else ():
+        found, expected = seen * size / trusted_total, raw * size / raw_total
+        ratios[bucket] = math.log((found + prior) / (expected + prior))
     return ratios
 
 
