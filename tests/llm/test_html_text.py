@@ -33,7 +33,10 @@ MARKUP = st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/
         ('<i style="visibility:hidden">no<b style="visibility:visible">yes</b></i>', "yes"),
         ('a<span style="display:block">b</span><div style="display:inline">c</div>d', "a\nb\ncd"),
         ("<svg><title/><text>drawn</text></svg> after", "drawn after"),
-        ("<ul><li>a<ul><li>b<li>c<br>d</ul><li hidden>no<li>e</ul>", "* a\n  * b\n  * c\n    d\n* e"),
+        (
+            "<ul><li>a<ul><li>b<li>c<br>d</ul><li hidden>no<li>e</ul>",
+            "* a\n  * b\n  * c\n    d\n* e",
+        ),
         ("<ol start=9><li>a<li>b<br>c<li value=1>d</ol>", "9. a\n10. b\n    c\n1. d"),
         ("<dl><dt>term<dd>meaning</dl><blockquote>said</blockquote>", "term\n  meaning\n\n  said"),
         ("<table><th>name<th>n<tr><td>a<td align=right>100", "name  n\na     100"),

@@ -71,8 +71,8 @@ def test_the_sample_corpus_packs_with_little_padding(spark, sample_dir, ids_of,
 
 
 def test_odd_repeated_and_long_rows_are_all_placed(spark, ids_of):
-    rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id"), (20, "a " * 2047), (21, "a " * 2048)]
-    rows.append((22, " ".join(prose(0, 50_000))))
+    rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]
+    rows += [(20, "a " * 2047), (21, "a " * 2048), (22, " ".join(prose(0, 50_000)))]
     clashing = dict.fromkeys(["start", "length", "offset", "tokens"], F.lit("?"))
     docs = literal_frame(spark, rows, DOCUMENTS).withColumns(clashing)
     assert sequence_lengths(queries.packing_plan(docs), rows, ids_of)

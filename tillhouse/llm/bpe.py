@@ -2,6 +2,9 @@
 
 Each distinct word is merged once per worker and then remembered, so nearly all of a text costs one
 dictionary lookup per word. Nothing is shuffled.
+
+Characters are classified by Python's Unicode tables. Ids can differ from those of ``tokenizers``
+for letters and combining marks that are newer than its own tables.
 """
 
 import functools
@@ -72,7 +75,7 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
 
 def read_definition(tokenizer_file: str | None) -> bytes:
-    """The content of a tokenizer file; ``ValueError`` if it needs a feature that is missing here."""
+    """The content of a tokenizer file; ``ValueError`` if it needs an unsupported feature."""
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_bytes()
     load(definition)

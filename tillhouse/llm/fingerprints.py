@@ -20,7 +20,7 @@ SAMPLES = 64
 
 _SAMPLE_DIGITS = 8
 
-# Gamma numbers are looked up among this many quantiles, as Spark's logarithm is ten times slower.
+# Gamma numbers are looked up among this many quantiles, which saves three logarithms per sample.
 _QUANTILES = 1 << 14
 
 
@@ -99,7 +99,7 @@ def _log_rank(sample: int) -> str:
 
 @functools.cache
 def _gamma_quantiles() -> list[float]:
-    """Evenly spaced quantiles of Gamma(2, 1), whose tail is (1 + x) / exp(x), by Newton's method."""
+    """Even quantiles of Gamma(2, 1), whose tail is (1 + x) / exp(x), by Newton's method."""
 
     def quantile(tail: float) -> float:
         x = 20.0

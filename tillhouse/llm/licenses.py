@@ -38,7 +38,7 @@ def scan_licenses(
     notices: Mapping[str, str] = NOTICES,
     min_score: float = 0.7,
 ) -> DataFrame:
-    """Add ``n_words`` and ``license_matches``, every place where ``text`` names or quotes a licence.
+    """Add ``n_words`` and ``license_matches``: wherever ``text`` names or quotes a licence.
 
     Case and ASCII punctuation, such as comment marks, are ignored. A match has a ``label``, its
     ``template``, its ``first_word`` and ``last_word`` counted from 0, and as ``score`` the share of

@@ -33,18 +33,18 @@ def fit_classifier(
     """Learn from ``ratings`` of ``doc_id`` and integer ``grade``, higher being better.
 
     The features of at most ``max_examples`` rated documents are gathered. Ratings without a grade
-    or a document are ignored, and of several ratings of one document the lowest counts. If none is
-    left, there is no model.
+    or a document are ignored. Of several ratings of one id the lowest counts, and of several texts
+    only one. If no example is left, there is no model.
     """
     graded = ratings.dropna(subset=["grade"]).groupBy("doc_id").agg(F.min("grade").alias("grade"))
     features = per_block(
         docs.sparkSession, _feature_lists, "features array<int>, values array<float>"
     )
     sample = rated_sample(docs, graded, max_examples)
-    examples = with_fields(sample, features("text")).select(
-        "grade", "features", "values", F.xxhash64("doc_id").alias("shuffled")
+    examples = sample.groupBy(F.xxhash64("doc_id").alias("shuffled"), "grade").agg(
+        F.max(features("text")).alias("example")
     )
-    table = examples.toArrow().sort_by("shuffled")
+    table = examples.select("shuffled", "grade", "example.*").toArrow().sort_by("shuffled")
     if not table.num_rows:
         return None
     lists = table["features"].combine_chunks(), table["values"].combine_chunks()
@@ -78,7 +78,7 @@ def grade_documents(
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """The words, word stems and punctuation runs of each whole text, and how varied its words are."""
+    """The words, stems and punctuation runs of each whole text, and how varied its words are."""
     words, marks = Words.of(texts, NOT_ALPHANUMERIC, lower=True), Words.of(texts, _NOT_PUNCTUATION)
     owners, lengths = words.owners(), np.maximum(words.counts(), 1)
     is_long = words.ends - words.starts > STEM_BYTES

@@ -53,7 +53,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_rule_verdicts(
     docs: DataFrame, data_dir: str, max_trusted: int = MAX_TRUSTED_DOCUMENTS
 ) -> DataFrame:
-    """Apply the quality rules to ``docs``, trusting the folder's documents that are labelled clean."""
+    """Apply the quality rules to ``docs``, trusting the folder's documents labelled clean."""
     spark = docs.sparkSession
     clean = read_ratings(spark, data_dir).where(F.col("grade") == CLEAN)
     trusted = rated_sample(read_texts(spark, data_dir), clean, max_trusted)
@@ -88,7 +88,7 @@ def token_round_trip(
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: where it names the three base licences, all labels found, and the best score."""
+    """Per document: where it names the three base licences, all its labels, and the best score."""
 
     def labels(matches: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
@@ -115,7 +115,7 @@ def packed_documents(
 
 
 def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Per piece of a document: its place in a sequence of 2,048 tokens, and a checksum of its ids."""
+    """Per piece of a document: its place in a sequence of 2,048 tokens, and its ids' checksum."""
     pieces = packing.cut_examples(packing.document_examples(docs, tokenizer_file))
     summaries = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
     return packing.place_pieces(summaries).selectExpr(

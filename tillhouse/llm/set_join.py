@@ -214,7 +214,7 @@ def _candidates(signatures: DataFrame, similarity: Similarity, store: Store) ->
 
 
 def _verified(pairs: DataFrame, ranked: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are similar. Adaptive execution splits the join on a much-used ``other_id``."""
+    """The similar pairs. Adaptive execution splits the join on a much-used ``other_id``."""
     own = ranked.select("set_id", "size", "elements")
     other = own.toDF("other_id", "other_size", "other_elements")
     overlap = F.size(F.array_intersect("elements", "other_elements"))
