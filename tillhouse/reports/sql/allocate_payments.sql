@@ -24,7 +24,8 @@ WITH claims AS (
     SELECT
         *,
         abs(cents) - sum(share) OVER (PARTITION BY order_id) AS leftover,
-        row_number() OVER (PARTITION BY order_id ORDER BY remainder DESC, seller_id NULLS LAST) AS no
+        row_number() OVER (PARTITION BY order_id ORDER BY remainder DESC, seller_id NULLS LAST)
+            AS no
     FROM divided
 )
 SELECT
