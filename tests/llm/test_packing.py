@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, corpus_sql, prose
 from tillhouse.llm import bpe, packing, queries
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.packing import Limits, pack_vectors
 from tillhouse.runtime.literals import literal_frame
 
@@ -97,3 +98,10 @@ def test_conversations_become_sequences_with_loss_on_the_answers(spark, ids_of):
     assert sorted(trained) == sorted(answers)
     everything = sum(len(ids_of(turn[3])) for turn in set(turns))
     assert sum(sum(one.segment_lengths) for one in sequences) == everything
+
+
+def test_the_command_line_packs_the_sample_conversations(spark, sample_dir, tmp_path):
+    main(["conversation_sequences", "--data", sample_dir, "--to", f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    loads = np.array([(sum(one.segment_lengths), sum(one.loss_mask)) for one in sequences])
+    assert (loads <= (2048, 1536)).all() and (loads.mean(axis=0) / (2048, 1536)).max() > 0.9

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import bpe, packing, warc
 from tillhouse.llm.corpus import read_ratings, read_texts
 from tillhouse.llm.expressions import words_of
+from tillhouse.llm.fingerprints import fingerprint_documents
 from tillhouse.llm.html_text import extract_text
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.near_duplicates import similarity_groups
@@ -21,6 +22,8 @@ BASE_LICENSE_NAMES = ("MIT License", "Apache License", "General Public License")
 # At most this many of the documents that are labelled clean make up the trusted target.
 MAX_TRUSTED_DOCUMENTS = 200_000
 
+INSTRUCTION_LIMITS = packing.Limits(tokens=2048, segments=16, loss_tokens=1536)
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of shingles, and the smallest id in its group of near duplicates."""
@@ -28,6 +31,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: a fingerprint from which its likeness to any other can be estimated."""
+    return fingerprint_documents(read_texts(spark, data_dir))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many words lie in repeated passages, and a digest of the others."""
     digest = F.sha2(F.array_join(words_of(F.col("kept_text")), " "), 256)
@@ -110,7 +118,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """The :func:`packing_plan` of all documents."""
+    """Per piece of a document: its place in a training sequence."""
     return packing_plan(read_texts(spark, data_dir), tokenizer_file)
 
 
@@ -129,6 +137,18 @@ def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     )
 
 
+def conversation_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    limits: packing.Limits = INSTRUCTION_LIMITS,
+) -> DataFrame:
+    """All conversations as padded training sequences, with loss only on the assistant's turns."""
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    pieces = packing.cut_examples(packing.conversation_examples(turns, tokenizer_file), limits)
+    return packing.assemble_sequences(packing.place_pieces(pieces, limits), limits)
+
+
 def archive_round_trip(
     spark: SparkSession, data_dir: str, archive_dir: str | None = None
 ) -> DataFrame:
