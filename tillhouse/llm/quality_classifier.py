@@ -90,7 +90,7 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     word_keys.sort()
     distinct = word_keys[np.diff(word_keys, prepend=-1) != 0]
     vocabulary = np.bincount(distinct >> FEATURE_BITS, minlength=len(texts))
-    band = (_VARIETY_BANDS * np.log1p(vocabulary) / np.log(2 + lengths)).astype(np.uint64)
+    band = (_VARIETY_BANDS * (1 - np.log1p(vocabulary) / np.log1p(lengths))).astype(np.uint64)
     band_keys = _keys(np.arange(len(texts)), mix(~band))
     saturated_bands = np.repeat(band_keys, 1 + lengths // SATURATION_WORDS)
 
