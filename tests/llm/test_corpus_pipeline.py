@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpora import DOCUMENTS, corpus_sql, documents, edited, split
 from tests.support import column
-from tillhouse.llm import queries
+from tillhouse.llm import bpe, html_text, licenses, queries, substring_dedup
 from tillhouse.llm.fingerprints import fingerprint_documents
 from tillhouse.runtime.literals import literal_frame
 from tillhouse.runtime.workspace import materialize
@@ -80,3 +80,11 @@ def test_empty_tables_give_empty_results(spark, empty_corpus, query):
 
 def test_no_documents_have_no_fingerprints(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def test_bytes_that_are_not_utf8_stop_no_operator(spark):
+    # A text that is corrupted on purpose.
+    docs = spark.range(2).selectExpr("id AS doc_id", "string(X'61FF') || id || ' b c' AS text")
+    found = licenses.scan_licenses(bpe.encode(substring_dedup.remove_repeats(docs, window=2)))
+    pages = html_text.extract_text(found.withColumn("html", F.col("kept_text")))
+    assert sorted(row.text for row in pages.drop("html", "kept_text").collect()) == ["a�0", "a�1"]

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.tasks import as_lists, per_block
+from tillhouse.llm.tasks import as_lists, per_block, strings_of
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -148,13 +148,13 @@ class Tokenizer:
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        encoded = [self._encode_text(text or "") for text in texts.to_pylist()]
+        encoded = [self._encode_text(text) for text in strings_of(texts)]
         ids = np.frombuffer(b"".join(encoded), np.int32)
         return as_lists(np.cumsum([0, *map(len, encoded)]) // ids.itemsize, ids)
 
     def pack(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as bytes."""
-        return pa.array([self._encode_text(text or "") for text in texts.to_pylist()], pa.binary())
+        return pa.array([self._encode_text(text) for text in strings_of(texts)], pa.binary())
 
     def decode_all(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

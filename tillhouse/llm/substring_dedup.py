@@ -131,11 +131,11 @@ def _cut(texts: pa.Array, cleared: pa.ListArray, window: int) -> pa.StructArray:
         cuts = [text_start, *np.append(words.starts[own], text_end)[edges], text_end]
         rewritten.append(b"".join(words.data[a:b] for a, b in zip(cuts[::2], cuts[1::2])).rstrip())
     span_type = pa.struct({"first_word": pa.int64(), "n_words": pa.int64()})
-    versions = pa.concat_arrays([texts.cast(pa.string()), pa.array(rewritten, pa.string())])
+    versions = pa.concat_arrays([texts.cast(pa.binary()), pa.array(rewritten, pa.binary())])
     chosen = np.where(n_removed, len(texts) + np.cumsum(n_removed > 0) - 1, np.arange(len(texts)))
     return as_structs(
         n_words=words.counts(),
         n_removed=n_removed,
         removed_spans=pa.array(spans, pa.list_(span_type)),
-        kept_text=versions.take(chosen),
+        kept_text=versions.take(chosen).view(pa.string()),
     )

@@ -1,6 +1,7 @@
 """Running Python on the executors, over Arrow blocks of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -21,21 +22,23 @@ from tillhouse.runtime.workspace import scratch_folder
 BLOCK_SIZE = 1 << 19
 
 _ARCHIVE = "tillhouse-library.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, where it need not be installed."""
     context, package = spark.sparkContext, Path(tillhouse.__file__).parent
     came_as_archive = not package.is_dir()
-    if came_as_archive or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    path = f"{scratch_folder(spark)}/{_ARCHIVE}"
-    files.create_file(spark, path, content.getvalue())
-    context.addPyFile(files.absolute(spark, path))
+    with _SHIPPING:
+        if came_as_archive or any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        path = f"{scratch_folder(spark)}/{_ARCHIVE}"
+        files.create_file(spark, path, content.getvalue())
+        context.addPyFile(files.absolute(spark, path))
 
 
 def per_block(
@@ -64,11 +67,16 @@ def per_text(
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def compute_block(texts: pa.Array) -> pa.Array:
-        return pa.array([compute(text or "") for text in texts.to_pylist()], arrow_type)
+        return pa.array([compute(text) for text in strings_of(texts)], arrow_type)
 
     return per_block(spark, compute_block, result_type)
 
 
+def strings_of(texts: pa.Array) -> list[str]:
+    """Texts as Python strings. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.binary()).to_pylist()]
+
+
 def blocks_of(column: pa.Array) -> Iterator[slice]:
     """Cut a column of texts or lists into ranges of rows of about ``BLOCK_SIZE``."""
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
