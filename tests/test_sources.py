@@ -123,7 +123,8 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     csv_file(tmp_path, "\ufeffid,price\na,1\n", "1.csv")
     csv_file(tmp_path, '\n"price",batch,id\r\n2,7,b', "2.csv")
     csv_file(tmp_path, "", "3.csv")
-    (tmp_path / "4.csv.gz").write_bytes(gzip.compress(b"id\nc\n"))
+    (tmp_path / "later").mkdir()
+    (tmp_path / "later" / "4.csv.gz").write_bytes(gzip.compress(b"id\nc\n"))
     found = read_csv(spark, str(tmp_path), {"id": "string", "price": "int"}, ordinal="line")
     expected = [("a", 1, None), ("b", 2, 7), ("c", None, None)]
     assert found.orderBy("line").drop("line").collect() == expected

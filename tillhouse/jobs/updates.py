@@ -47,7 +47,9 @@ class CurrentOrders:
             .selectExpr("order_id AS stored_id", f"{version} AS stored_version")
         )
         superseded = F.expr(f"order_id = stored_id AND {version} <= stored_version")
-        self._table.merge(newest_versions(updates).join(stored, superseded, "left_anti"))
+        newer = newest_versions(updates).join(stored, superseded, "left_anti")
+        with staged(updates.sparkSession, newer) as winners:
+            self._table.merge(winners)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """All orders or those with the ids ``among``, each with its ``last_update_id``, if any."""

@@ -9,6 +9,8 @@ from urllib.parse import quote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
@@ -38,15 +40,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
-    """The file at ``path``, or the files in that folder without hidden ones, sorted."""
+    """The sorted files at or under ``path``, which may be a pattern, without hidden ones."""
     file_system, location = _resolve(spark, path)
-    found = (status.getPath() for status in file_system.listStatus(location) if status.isFile())
-    paths = (one.toString() for one in found)
-    return sorted(one for one in paths if not one.rpartition("/")[2].startswith((".", "_")))
+    pending, found = list(file_system.globStatus(location) or ()), []
+    if not pending:
+        raise FileNotFoundError(path)
+    while pending:
+        status = pending.pop()
+        if status.isFile():
+            found.append(status.getPath().toString())
+        else:
+            children = file_system.listStatus(status.getPath())
+            pending += [one for one in children if not one.getPath().getName().startswith(_HIDDEN)]
+    return sorted(found)
 
 
 def size_of(spark: SparkSession, path: str) -> int:

@@ -177,6 +177,7 @@ def _scan_texts(
     text = reader.options(
         **_DIALECT,
         multiLine=multi_line,
+        recursiveFileLookup=True,
         # Spark nulls this text even inside quotes, so it has to be one that cannot occur.
         nullValue=uuid.uuid4().hex,
         # Spark shows a record that has too few or too many fields, but only if it parses them all.

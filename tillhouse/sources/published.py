@@ -7,6 +7,7 @@ atomic on HDFS and on local and most hierarchical file systems, but not on plain
 
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,15 +26,18 @@ def publish(spark: SparkSession, writers: Mapping[str, Callable[[str], object]])
     publication is refused.
     """
     for path in writers:
-        if files.list_names(spark, path) and not files.exists(spark, f"{path}/{_MARKER}"):
+        has_content = files.exists(spark, path) and files.size_of(spark, path) > 0
+        if has_content and not files.exists(spark, f"{path}/{_MARKER}"):
             raise FileExistsError(f"{path} holds files that were not published here")
-    drafts = {path: _beside(spark, path, "_drafts") for path in writers}
-    map_concurrently(spark, lambda path: writers[path](drafts[path]), writers)
-    for path, draft in drafts.items():
-        files.create_file(spark, f"{draft}/{_MARKER}", b"")
-        if files.exists(spark, path):
-            files.move(spark, path, _beside(spark, path, "_superseded"))
-        files.move(spark, draft, path)
+    with ExitStack() as unfinished:
+        folders = (files.temporary_path(spark, _shelf(spark, path, "_drafts")) for path in writers)
+        drafts = dict(zip(writers, map(unfinished.enter_context, folders), strict=True))
+        map_concurrently(spark, lambda path: writers[path](drafts[path]), writers)
+        for path, draft in drafts.items():
+            files.create_file(spark, f"{draft}/{_MARKER}", b"")
+            if files.exists(spark, path):
+                files.move(spark, path, f"{_shelf(spark, path, '_superseded')}/{uuid.uuid4().hex}")
+            files.move(spark, draft, path)
 
 
 def publish_as_view(frame: DataFrame, path: str, view: str) -> None:
@@ -44,7 +48,8 @@ def publish_as_view(frame: DataFrame, path: str, view: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {quoted(view)} AS SELECT * FROM parquet.{location}")
 
 
-def _beside(spark: SparkSession, path: str, shelf: str) -> str:
+def _shelf(spark: SparkSession, path: str, kind: str) -> str:
+    """A hidden folder beside ``path`` for its other versions."""
     parent, _, name = files.absolute(spark, path).rpartition("/")
-    files.make_folder(spark, f"{parent}/{shelf}")
-    return f"{parent}/{shelf}/{name}-{uuid.uuid4().hex}"
+    files.make_folder(spark, f"{parent}/{kind}/{name}")
+    return f"{parent}/{kind}/{name}"

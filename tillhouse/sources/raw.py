@@ -40,7 +40,7 @@ class RawSource:
         path = self._locate(name)
         if path.endswith(".parquet"):
             return self.spark.read.schema(ddl(columns)).parquet(path)
-        if path.endswith(_drop_folder(name)):
+        if path.endswith(drop_folder(name)):
             return drops.typed_records(drops.read_files(self.spark.read, path), columns)
         return scan_csv(
             self.spark,
@@ -57,12 +57,13 @@ class RawSource:
 
     def _locate(self, name: str) -> str:
         chosen = self.file_names.get(name)
-        candidates = [chosen] if chosen else [f"{name}.parquet", f"{name}.csv", _drop_folder(name)]
+        candidates = [chosen] if chosen else [f"{name}.parquet", f"{name}.csv", drop_folder(name)]
         for candidate in candidates:
             if files.exists(self.spark, f"{self.folder}/{candidate}"):
                 return f"{self.folder}/{candidate}"
         raise FileNotFoundError(f"{self.folder} has no {' or '.join(candidates)}")
 
 
-def _drop_folder(name: str) -> str:
+def drop_folder(name: str) -> str:
+    """The name of the drop folder for an export."""
     return f"source={name.removeprefix('raw_')}"
