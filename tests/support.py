@@ -44,10 +44,10 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
-    """Run DuckDB SQL over the raw tables of a folder."""
+    """Run DuckDB SQL over the tables of a folder."""
     connection = duckdb.connect()
-    for name in COLUMNS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection.execute(statement)
 
 
