@@ -6,6 +6,8 @@ is rejected if, per n-gram, it is clearly less likely under the trusted one.
 """
 
 import math
+import re
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,9 @@ MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEATED_PERCENT = 20
 
-_TOKEN = r"[^\s\p{Punct}]++|\p{Punct}++"
+# A word or a run of punctuation. Java matches listed characters much faster than named classes.
+_PUNCTUATION = re.escape(string.punctuation)
+_TOKEN = f"[^{string.whitespace}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 _SYMBOLS = "[#*$%&|<>]+"
 
 
@@ -37,8 +41,11 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     trusted text all ratios are zero, which rejects nothing.
     """
     texts = docs.selectExpr("text", "0L AS trusted").union(trusted.selectExpr("text", "1L"))
+    ngrams = F.array(*_ngrams(F.col("tokens"), F.col("at")))
     counts = (
-        texts.select("trusted", F.explode(_ngram_hashes(F.col("text"))).alias("ngram"))
+        texts.select("trusted", _tokens(F.col("text")).alias("tokens"))
+        .select("*", F.explode(indexes(F.size("tokens"))).alias("at"))
+        .select("trusted", F.explode(ngrams).alias("ngram"))
         .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
         .agg(F.expr("sum(trusted) AS trusted"), F.expr("count(*) - sum(trusted) AS raw"))
         .collect()
@@ -90,27 +97,27 @@ def apply_rules(
     )
 
 
-def _ngram_hashes(text: Column) -> Column:
-    """One hash per word or run of punctuation, and one per pair of it and what follows."""
+def _tokens(text: Column) -> Column:
+    """A hash of each word and each run of punctuation."""
+    return F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token))
 
-    def ngrams(unigrams: Column) -> Column:
-        bigrams = F.transform(unigrams, lambda one, at: F.hash(one, F.get(unigrams, at + 1)))
-        return F.concat(unigrams, bigrams)
 
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.hash(token)), ngrams)
+def _ngrams(tokens: Column, at: Column) -> tuple[Column, Column]:
+    """The hashes of one token, and of it together with whatever follows."""
+    return F.get(tokens, at), F.hash(F.get(tokens, at), F.get(tokens, at + 1))
 
 
 def _mean_log_ratio(text: Column, log_ratios: list[float]) -> Column:
-    table = lookup_table(log_ratios, digits=3)
+    table, buckets = lookup_table(log_ratios, digits=3), F.lit(len(log_ratios))
 
-    def add(total: Column, ngram: Column) -> Column:
-        return total + table[F.pmod(ngram, F.lit(len(log_ratios)))]
+    def mean(tokens: Column) -> Column:
+        def add(total: Column, at: Column) -> Column:
+            return sum((table[F.pmod(ngram, buckets)] for ngram in _ngrams(tokens, at)), total)
 
-    def mean(ngrams: Column) -> Column:
-        return F.aggregate(ngrams, F.lit(0.0), add) / F.greatest(F.size(ngrams), F.lit(1))
+        total = F.aggregate(indexes(F.size(tokens)), F.lit(0.0), add)
+        return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
-    return let(_ngram_hashes(text), mean)
+    return let(_tokens(text), mean)
 
 
 def _surplus(values: Column) -> Column:
