@@ -1,4 +1,8 @@
 """Preparing text for language-model training: extraction, filtering, deduplication and packing.
 
-Operators that add columns keep all others and replace any of the same name.
+Unless its docstring says otherwise, every operator
+
+- reads each text whole, however long it is, and takes a null text as an empty one;
+- gives an empty result for an empty table, and a repeated result for a repeated row;
+- keeps the columns that it does not read, nulls and all, and replaces any named like its own.
 """

@@ -30,7 +30,8 @@ def similarity_groups(
 
     Two rows are linked if the Jaccard similarity of their shingle sets is ``min_percent`` or more,
     and a component is named by the smallest id that links lead to. A null text, or one without
-    words, links with nothing. Rows with a null or repeated id are documents like any other.
+    words, links with nothing. Rows with a null or repeated id are documents like any other. Other
+    columns are ignored.
     """
     spark, similarity, texts = docs.sparkSession, Similarity(min_percent), keyed_texts(docs)
     shingles = shingles_of(spark, "text", width)
