@@ -1,49 +1,70 @@
 """Guessing a product's category from its size and weight."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.training import feature_vector
-from tillhouse.operators.stacking import union_all
+from tillhouse.operators.joins import enrich
 from tillhouse.plans.lake import Catalog
-from tillhouse.runtime.session import map_concurrently
+from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import PRODUCT_MEASURES
 
 FOLDS = 4
 
+# Added to a category's squared deviations, so that one of few products is not taken as exact.
+_PRIOR_SPREAD = 0.25
+
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a category for unlisted products, and a second opinion for listed ones.
 
     Listed products are dealt into folds, and the unlisted ones form a fold of their own. Each fold
     is judged by a Gaussian naive Bayes model learned from the others, so no product's own category
-    can sway the opinion on it.
+    can sway the opinion on it. One aggregate gives all the models, and one pass applies them.
     """
     # An infinite measure counts as a missing one; it would ruin its category's statistics.
-    sizes = feature_vector(f"ln(nullif({measure}, double('inf')))" for measure in PRODUCT_MEASURES)
+    sizes = (F.expr(f"ln(nullif({name}, double('inf'))) AS {name}") for name in PRODUCT_MEASURES)
     known = F.expr("if(missing_listing_info, NULL, product_category_name) AS known_category")
     catalogue = Catalog(spark, data_dir).read("clean_products")
-    products = catalogue.select("product_id", known, sizes.alias("features"))
+    products = catalogue.select("product_id", known, *sizes)
     listed = products.where("known_category IS NOT NULL")
     fold = _fold_leaving_examples(listed)
     if fold is None:
-        return products.drop("features").withColumn("predicted_category", F.expr("string(NULL)"))
-    fold = F.when(F.isnull("known_category"), FOLDS).otherwise(fold)
-
-    def judge(number: int) -> DataFrame:
-        numbering = StringIndexer(inputCol="known_category", outputCol="label")
-        learner = Pipeline(stages=[numbering, NaiveBayes(modelType="gaussian")])
-        names, classifier = learner.fit(listed.where(fold != number)).stages
-        naming = IndexToString(
-            inputCol="prediction", outputCol="predicted_category", labels=names.labels
+        unknown = F.expr("string(NULL) AS predicted_category")
+        return products.select("product_id", "known_category", unknown)
+    dealt = products.withColumn("fold", F.when(F.isnull("known_category"), FOLDS).otherwise(fold))
+
+    def log_odds(model: Column) -> Column:
+        misfits = (
+            (F.col(name) - model[name]["mean"]) ** 2 / model[name]["variance"]
+            + F.ln(model[name]["variance"])
+            for name in PRODUCT_MEASURES
         )
-        judged = naming.transform(classifier.transform(products.where(fold == number)))
-        return judged.select("product_id", "known_category", "predicted_category")
+        score = F.ln(model["n"]) - sum(map(F.zeroifnull, misfits)) / 2
+        return F.struct(score, model["category"].alias("category"))
+
+    best = F.array_max(F.transform("models", log_odds))["category"]
+    judged = enrich(dealt, materialize(_models_by_fold(dealt.where(f"fold < {FOLDS}"))), "fold")
+    return judged.select("product_id", "known_category", best.alias("predicted_category"))
+
+
+def _models_by_fold(listed: DataFrame) -> DataFrame:
+    """For each fold, the size and the measures' mean and variance of every category outside it."""
+    sums = [F.sum(F.col(m) ** p).alias(f"{m}_{p}") for m in PRODUCT_MEASURES for p in (0, 1, 2)]
+
+    def moments(name: str) -> Column:
+        count, total, squares = (F.sum(f"{name}_{power}") for power in (0, 1, 2))
+        variance = (squares - total * total / count + _PRIOR_SPREAD) / count
+        return F.struct((total / count).alias("mean"), variance.alias("variance")).alias(name)
 
-    return union_all(map_concurrently(spark, judge, range(FOLDS + 1)))
+    return (
+        listed.groupBy("fold", F.col("known_category").alias("category"))
+        .agg(F.expr("count(*) AS n"), *sums)
+        .withColumn("fold", F.expr(f"explode(array_remove(sequence(0L, {FOLDS}), fold))"))
+        .groupBy("fold", "category")
+        .agg(F.expr("sum(n) AS n"), *map(moments, PRODUCT_MEASURES))
+        .groupBy("fold")
+        .agg(F.collect_list(F.struct("category", "n", *PRODUCT_MEASURES)).alias("models"))
+    )
 
 
 def _fold_leaving_examples(listed: DataFrame, seed: int = 0) -> Column | None:
