@@ -31,7 +31,8 @@ def path_of(name):
 
 @functools.cache
 def both(name):
-    return bpe.load(bpe.read_definition(path_of(name))), Tokenizer.from_file(path_of(name))
+    own = [bpe.load(bpe.read_definition(path_of(name)), compiled) for compiled in (False, True)]
+    return own, Tokenizer.from_file(path_of(name))
 
 
 def expected(name, text):
@@ -52,9 +53,9 @@ def test_merges_go_by_rank_then_from_the_left_and_skip_stale_entries():
 @settings(deadline=None, max_examples=300)
 @given(text=TEXTS)
 def test_any_text_is_encoded_and_decoded_as_the_library_does(name, text):
-    own = both(name)[0]
-    ids = own.encode_all(pa.array([text]))
-    assert (ids[0].as_py(), own.decode_all(ids)[0].as_py()) == expected(name, text)
+    for own in both(name)[0]:
+        ids = own.encode_all(pa.array([text]))
+        assert (ids[0].as_py(), own.decode_all(ids)[0].as_py()) == expected(name, text)
 
 
 @pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])

@@ -7,6 +7,7 @@ Characters are classified by Python's Unicode tables. Ids can differ from those
 for letters and combining marks that are newer than its own tables.
 """
 
+import codecs
 import functools
 import itertools
 import json
@@ -22,14 +23,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.tasks import as_lists, per_block, strings_of
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# Together these bound what a worker remembers, to about 80 MB for ordinary text.
-MAX_REMEMBERED_WORDS = 600_000
+# Together these bound what a worker remembers, to about 140 MB for ordinary text.
+MAX_REMEMBERED_WORDS = 900_000
 MAX_REMEMBERED_BYTES = 48
 
 # How byte-level tokenizers split a text unless they bring a pattern of their own.
@@ -55,9 +57,14 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
 
 def encode_packed(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """:func:`encode` into ``tokens``, a binary column of little-endian 32-bit ids."""
+    """:func:`encode` into ``tokens``, a binary column of little-endian 32-bit ids.
+
+    Meant for bulk work, it has new words merged by the compiled model of ``tokenizers``.
+    """
     definition = read_definition(tokenizer_file)
-    to_bytes = per_block(docs.sparkSession, lambda texts: load(definition).pack(texts), "binary")
+    to_bytes = per_block(
+        docs.sparkSession, lambda texts: load(definition, compiled=True).pack(texts), "binary"
+    )
     return docs.withColumn("tokens", to_bytes("text"))
 
 
@@ -83,9 +90,9 @@ def read_definition(tokenizer_file: str | None) -> bytes:
 
 
 @functools.lru_cache(maxsize=2)
-def load(definition: bytes) -> "Tokenizer":
+def load(definition: bytes, compiled: bool = False) -> "Tokenizer":
     """The tokenizer of this process for a definition, which keeps its memory from task to task."""
-    return Tokenizer(json.loads(definition))
+    return (CompiledTokenizer if compiled else Tokenizer)(json.loads(definition))
 
 
 class Merges:
@@ -130,7 +137,7 @@ class Tokenizer:
         _check_supported(spec)
         model, letters = spec["model"], _byte_letters()
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+        pairs = _merge_pairs(model)
         self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
         self._inner_ids = [vocabulary[letter] for letter in letters]
         self._final_ids = [vocabulary[letter + word_end] for letter in letters]
@@ -185,10 +192,13 @@ class Tokenizer:
 
     def _encode_stretch(self, stretch: bytes) -> bytes:
         """Encode what stands between two spaces, which the pattern may cut into several words."""
-        words = self._words(stretch.decode())
-        if words == [stretch]:
-            return self._encode_word(stretch)
-        return b"".join(map(self._ids_of.__getitem__, words))
+        known, parts = self._ids_of, []
+        for text in self._split(stretch.decode()):
+            word = text.encode()
+            if word == stretch:
+                return self._encode_word(word)
+            parts.append(known.get(word) or known.remember(word, self._encode_word(word)))
+        return b"".join(parts)
 
     def _encode_word(self, word: bytes) -> bytes:
         symbols = list(map(self._inner_ids.__getitem__, word))
@@ -206,6 +216,25 @@ class Tokenizer:
         return pa.array([strings[number] for number in range(len(strings))], pa.binary())
 
 
+class CompiledTokenizer(Tokenizer):
+    """Gives the same ids, and merges a word about three times as fast."""
+
+    def __init__(self, spec: dict):
+        super().__init__(spec)
+        model = spec["model"]
+        self._letters = "".join(_byte_letters())
+        self._tokenize = tokenizers.models.BPE(
+            model["vocab"],
+            _merge_pairs(model),
+            end_of_word_suffix=model.get("end_of_word_suffix") or "",
+            cache_capacity=0,
+        ).tokenize
+
+    def _encode_word(self, word: bytes) -> bytes:
+        tokens = self._tokenize(codecs.charmap_decode(word, "strict", self._letters)[0])
+        return array("i", [token.id for token in tokens]).tobytes()
+
+
 class _Memory(dict):
     """Results of ``compute``. Common words come early, so it is the newest that make room."""
 
@@ -214,7 +243,9 @@ class _Memory(dict):
         self._compute = compute
 
     def __missing__(self, key: bytes) -> bytes:
-        value = self._compute(key)
+        return self.remember(key, self._compute(key))
+
+    def remember(self, key: bytes, value: bytes) -> bytes:
         if len(self) >= MAX_REMEMBERED_WORDS:
             for _ in range(MAX_REMEMBERED_WORDS // 4):
                 self.popitem()
@@ -230,6 +261,10 @@ def _byte_letters() -> list[str]:
     return [chr(byte if shown else next(substitutes)) for byte, shown in enumerate(printable)]
 
 
+def _merge_pairs(model: dict) -> list[tuple[str, str]]:
+    return [tuple(rule.split(" ") if isinstance(rule, str) else rule) for rule in model["merges"]]
+
+
 def _steps(stage: dict | None, plural: str) -> list[dict]:
     return stage.get(plural, [stage]) if stage else []
 
