@@ -26,7 +26,8 @@ import regex
 import tokenizers
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.tasks import as_lists, per_block, strings_of
+from tillhouse.llm.expressions import with_fields
+from tillhouse.llm.tasks import as_lists, as_structs, per_block, strings_of
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -81,6 +82,18 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     return encoded.withColumn("decoded_text", to_text("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one Python worker, to see what a tokenizer keeps."""
+    definition = read_definition(tokenizer_file)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = load(definition).encode_all(texts)
+        return as_structs(token_ids=ids, decoded_text=load(definition).decode_all(ids))
+
+    both = per_block(docs.sparkSession, there_and_back, "token_ids array<int>, decoded_text string")
+    return with_fields(docs, both("text"))
+
+
 def read_definition(tokenizer_file: str | None) -> bytes:
     """The content of a tokenizer file; ``ValueError`` if it needs an unsupported feature."""
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))

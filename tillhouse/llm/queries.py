@@ -85,9 +85,8 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of their decoded text."""
-    encoded = bpe.encode(read_texts(spark, data_dir), tokenizer_file)
     ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(encoded, tokenizer_file).select(
+    return bpe.round_trip(read_texts(spark, data_dir), tokenizer_file).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids_as_text, 256).alias("ids_sha256"),
