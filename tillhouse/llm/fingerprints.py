@@ -60,7 +60,8 @@ def fingerprint_terms(terms: DataFrame, keys: Sequence[str], samples: int = SAMP
 
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     """The share of samples that two fingerprints agree on; null if either is null."""
-    one, other = as_column(one), as_column(other)
+    # Bytes can be addressed directly, whereas Spark walks a string from its start.
+    one, other = as_column(one).cast("binary"), as_column(other).cast("binary")
 
     def agree(sample: Column) -> Column:
         place = sample * _SAMPLE_DIGITS + 1, F.lit(_SAMPLE_DIGITS)
