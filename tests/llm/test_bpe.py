@@ -22,7 +22,8 @@ WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = st.sampled_from(
     ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\n", "the", "aaa", "Σ", "😀", "漢字", "42"]
 )
-TEXTS = st.lists(FRAGMENTS | st.characters(max_codepoint=0x4FF)).map("".join)
+CHARACTERS = st.characters(max_codepoint=0x4FF) | st.characters(codec="utf-8")
+TEXTS = st.lists(FRAGMENTS | CHARACTERS).map("".join)
 
 
 def path_of(name):
@@ -58,6 +59,14 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(name, text):
         assert (ids[0].as_py(), own.decode_all(ids)[0].as_py()) == expected(name, text)
 
 
+@pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
+@pytest.mark.parametrize("code", [0x088F, 0x1ABF, 0x1C89, 0x1DFA, 0xA7CB, 0x10D50, 0x323B0])
+def test_characters_on_which_versions_of_unicode_disagree(name, code):
+    text = f"Ab{chr(code)}\N{COMBINING DOT BELOW}c {chr(code)}'s 1{chr(code)}! plain words"
+    for own in both(name)[0]:
+        assert own.encode_all(pa.array([text]))[0].as_py() == expected(name, text)[0]
+
+
 @pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
 def test_odd_and_long_texts(spark, name):
     texts = [*ODD_TEXTS, "one", "ab" * 50_000, " ".join(prose(0, 100_000))]

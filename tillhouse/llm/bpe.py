@@ -3,8 +3,8 @@
 Each distinct word is merged once per worker and then remembered, so nearly all of a text costs one
 dictionary lookup per word. Nothing is shuffled.
 
-Characters are classified by Python's Unicode tables. Ids can differ from those of ``tokenizers``
-for letters and combining marks that are newer than its own tables.
+Python and ``tokenizers`` know different versions of Unicode. A text with a character on which they
+may disagree is therefore cut into words by that library, and then merged here like any other.
 """
 
 import codecs
@@ -43,6 +43,11 @@ _UNSUPPORTED_TOKEN_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
 
 _NO_SYMBOL = -1
 
+# Stands before a word that must not be cut again. No text in UTF-8 has this byte.
+_WHOLE_WORD = b"\xff"
+
+_BEYOND_CYRILLIC = re.compile(r"[^\x00-\u04ff]")
+
 
 def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add ``token_ids``, the ids of the whole ``text``; a null or empty text has none.
@@ -158,13 +163,16 @@ class Tokenizer:
         self._split = regex.compile(_split_pattern(spec["pre_tokenizer"])).findall
         self._drops_spaces = " " not in "".join(self._split(" a  1 . 's "))
         self._normalizers = _normalizers(spec["normalizer"], self._drops_spaces)
+        unmerged = {**spec, "model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        self._library = tokenizers.Tokenizer.from_str(json.dumps(unmerged))
+        self._byte_of = {letter: byte for byte, letter in enumerate(letters)}
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._ids_of = _Memory(self._encode_stretch if self._drops_spaces else self._encode_word)
 
         self._restores_bytes = spec["decoder"] is not None
-        self._strings = self._strings_by_id(vocabulary, letters)
+        self._strings = self._strings_by_id(vocabulary)
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -194,6 +202,9 @@ class Tokenizer:
             if part in self._special_ids:
                 parts.append(array("i", [self._special_ids[part]]).tobytes())
                 continue
+            if _has_recent_character(part):
+                parts += map(self._ids_of.__getitem__, self._library_words(part))
+                continue
             for normalize in self._normalizers:
                 part = normalize(part)
             keys = part.encode().split() if self._drops_spaces else self._words(part)
@@ -203,8 +214,17 @@ class Tokenizer:
     def _words(self, text: str) -> list[bytes]:
         return [word.encode() for word in self._split(text)]
 
+    def _library_words(self, text: str) -> list[bytes]:
+        if self._library.normalizer:
+            text = self._library.normalizer.normalize_str(text)
+        mark = _WHOLE_WORD if self._drops_spaces else b""
+        words = self._library.pre_tokenizer.pre_tokenize_str(text)
+        return [mark + bytes(map(self._byte_of.get, word)) for word, _ in words]
+
     def _encode_stretch(self, stretch: bytes) -> bytes:
         """Encode what stands between two spaces, which the pattern may cut into several words."""
+        if stretch.startswith(_WHOLE_WORD):
+            return self._encode_word(stretch.removeprefix(_WHOLE_WORD))
         known, parts = self._ids_of, []
         for text in self._split(stretch.decode()):
             word = text.encode()
@@ -218,10 +238,9 @@ class Tokenizer:
         symbols[-1] = self._final_ids[word[-1]]
         return array("i", self._merges.apply(symbols)).tobytes()
 
-    def _strings_by_id(self, vocabulary: dict[str, int], letters: list[str]) -> pa.Array:
-        byte_of = {letter: byte for byte, letter in enumerate(letters)}
+    def _strings_by_id(self, vocabulary: dict[str, int]) -> pa.Array:
         strings = {
-            number: bytes(map(byte_of.get, token)) if self._restores_bytes else token.encode()
+            number: bytes(map(self._byte_of.get, token)) if self._restores_bytes else token.encode()
             for token, number in vocabulary.items()
             if token not in self._special_ids
         }
@@ -267,6 +286,19 @@ class _Memory(dict):
         return value
 
 
+def _has_recent_character(text: str) -> bool:
+    return not text.isascii() and any(map(_is_recent, set(_BEYOND_CYRILLIC.findall(text))))
+
+
+@functools.lru_cache(maxsize=1 << 16)
+def _is_recent(character: str) -> bool:
+    """Whether a character, plain symbols aside, is unassigned or has changed since Unicode 3.2."""
+    category = unicodedata.category(character)
+    if category[0] in "PS" and not unicodedata.decomposition(character):
+        return False
+    return category == "Cn" or category != unicodedata.ucd_3_2_0.category(character)
+
+
 def _byte_letters() -> list[str]:
     """The character that stands for each byte: itself if printable, else the next from U+0100."""
     substitutes = itertools.count(256)
