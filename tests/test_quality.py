@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
+from tillhouse.operators.joins import orphan_totals
 from tillhouse.quality import rules
 from tillhouse.quality.runner import Check, failed_checks, run_checks, summarize
 from tillhouse.quality.suite import RULES, checks_on
@@ -74,5 +75,26 @@ def test_an_empty_table_fails_only_its_row_count(report_on):
     assert VIOLATIONS_WHEN_DIRTY[failed][0].description == "as many rows as sound"
 
 
+def test_a_unique_key_spares_reading_whole_rows(spark):
+    rows = spark.range(5).withColumn("unreadable", F.expr("string(raise_error('was read'))"))
+    checks = [Check(1, "rows", rules.no_duplicate_rows()), Check(2, "rows", rules.unique("id"))]
+    assert failed_checks(run_checks(spark, {"rows": rows}.get, checks)) == []
+
+
+def test_references_share_one_scan_and_each_meets_only_its_own_parent(spark, tmp_path):
+    lines = [(1, 2, "a"), (2, 2, "a"), (2, 1, None), (None, 1, "b"), (None, None, "a")]
+    path = str(tmp_path / "lines")
+    literal_frame(spark, lines, "buyer int, seller int, code string").write.parquet(path)
+    references = [
+        ("buyer", literal_frame(spark, [(1,), (1,), (None,)], "id bigint")),
+        ("seller", literal_frame(spark, [(2,)], "id int")),
+        ("code", literal_frame(spark, [("a",), ("b",)], "id string")),
+        ("buyer", spark.range(0)),
+    ]
+    totals = orphan_totals(spark.read.parquet(path), references)
+    assert totals._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    assert_rows(totals, [(4, 3, 1, 5)])
+
+
 def test_the_suite_has_sixty_distinct_checks():
     assert sorted(check.number for check in checks_on(RULES)) == list(range(1, 61))

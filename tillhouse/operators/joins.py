@@ -1,12 +1,15 @@
 """Joins for dimensional models. A null key never has a partner."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import total
 from tillhouse.functions.columns import quoted
+from tillhouse.functions.predicates import all_of
 from tillhouse.operators.skew import PARQUET_COMPRESSION, KeySample, balanced_join, find_hot_keys
 from tillhouse.runtime.sizes import is_small
 
@@ -86,6 +89,28 @@ def orphan_counts(
     return used.join(known, "key_value", "left_anti")
 
 
+def orphan_totals(child: DataFrame, references: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """One row with the number of :func:`orphans` of each reference, from one scan of the child.
+
+    A reference is a column of the child, and a frame whose only column holds the parent's keys.
+    """
+    keys = [f"key_{number}" for number in range(len(references))]
+    columns, parents = zip(*references, strict=True)
+    used = (
+        child.select(*map(quoted, columns))
+        .toDF(*keys)
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(*(F.expr(f"if(grouping({key}) = 0, count(*), 0) AS rows_of_{key}") for key in keys))
+    )
+    # On both sides a row has only one of the keys, so it can meet only those of its own reference.
+    known = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (parent.toDF(f"known_{key}").dropna() for key, parent in zip(keys, parents, strict=True)),
+    )
+    is_known = all_of(F.expr(f"{key} <=> known_{key}") for key in keys)
+    return used.join(known, is_known, "left_anti").agg(*(total(f"rows_of_{key}") for key in keys))
+
+
 def join_audit(
     left: DataFrame, right: DataFrame, on: str, right_on: str | None = None
 ) -> DataFrame:

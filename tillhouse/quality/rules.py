@@ -6,13 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import total
 from tillhouse.functions.predicates import all_of, any_null, is_true, precedes
 from tillhouse.functions.text import normalize_label
-from tillhouse.operators.joins import orphan_counts
-from tillhouse.operators.profiling import duplicate_count
-
-Reader = Callable[[str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -35,16 +30,35 @@ class RowRule(Rule):
 
 
 @dataclass(frozen=True)
-class TableRule(Rule):
-    """A rule whose ``violations`` are counted from the whole table and, by name, other tables."""
+class SchemaRule(Rule):
+    """There is one violation unless ``holds`` is true of the table's types by column name."""
+
+    holds: Callable[[dict[str, str]], bool]
+
+
+@dataclass(frozen=True)
+class ReferenceRule(Rule):
+    """Every row whose value is no ``key`` of the table ``parent`` is a violation."""
 
-    violations: Callable[[DataFrame, Reader], int]
+    parent: str
+    key: str
 
 
-class StructuralRule(TableRule):
+class StructuralRule(Rule):
     """A rule on the grain of a table. In a built table, breaking it points to a faulty join."""
 
 
+class KeyRule(StructuralRule):
+    """Every row that repeats another in ``columns``, or without any in all, is a violation."""
+
+
+@dataclass(frozen=True)
+class RowCountRule(StructuralRule):
+    """Every row more or fewer than the table ``other`` has is a violation."""
+
+    other: str
+
+
 def not_null(*columns: str) -> Rule:
     """The given columns, by default all, have a value. A row with several nulls offends once."""
     description = f"no missing values in {', '.join(columns) or 'any column'}"
@@ -53,13 +67,12 @@ def not_null(*columns: str) -> Rule:
 
 def no_duplicate_rows() -> Rule:
     """No two rows are equal."""
-    return StructuralRule("no repeated rows", (), lambda frame, _: _surplus(frame, ()))
+    return KeyRule("no repeated rows", ())
 
 
 def unique(*keys: str) -> Rule:
     """No two rows have the same key. Two nulls are the same."""
-    description = f"one row per {' and '.join(keys)}"
-    return StructuralRule(description, keys, lambda frame, _: _surplus(frame, keys))
+    return KeyRule(f"one row per {' and '.join(keys)}", keys)
 
 
 def in_range(
@@ -119,42 +132,26 @@ def not_before(later: str, earlier: str) -> Rule:
 
 def has_column(name: str) -> Rule:
     """The table has this column."""
-    return _on_schema(f"has column {name}", lambda types: name in types)
+    return SchemaRule(f"has column {name}", (), lambda types: name in types)
 
 
 def no_column_like(text: str) -> Rule:
     """No column name contains this text."""
     description = f"no column name contains {text!r}"
-    return _on_schema(description, lambda types: all(text not in name for name in types))
+    return SchemaRule(description, (), lambda types: all(text not in name for name in types))
 
 
 def has_type(column: str, *data_types: str) -> Rule:
     """The column has one of these types, spelled as in ``DataFrame.dtypes``."""
     description = f"{column} has type {' or '.join(data_types)}"
-    return _on_schema(description, lambda types: types.get(column) in data_types)
+    return SchemaRule(description, (), lambda types: types.get(column) in data_types)
 
 
 def same_row_count(other: str) -> Rule:
     """The table has as many rows as another. Every row more or fewer is a violation."""
-
-    def difference(frame: DataFrame, read: Reader) -> int:
-        return abs(frame.count() - read(other).count())
-
-    return StructuralRule(f"as many rows as {other}", (), difference)
+    return RowCountRule(f"as many rows as {other}", (), other)
 
 
 def references(column: str, parent: str, key: str | None = None) -> Rule:
     """Every row's ``column`` is found in the parent, as ``key`` or by its name. Null offends."""
-
-    def dangling_rows(frame: DataFrame, read: Reader) -> int:
-        return orphan_counts(frame, read(parent), column, key).agg(total("child_rows")).first()[0]
-
-    return TableRule(f"{column} is found in {parent}", (column,), dangling_rows)
-
-
-def _surplus(frame: DataFrame, keys: Sequence[str]) -> int:
-    return duplicate_count(frame, keys).first().surplus_rows
-
-
-def _on_schema(description: str, holds: Callable[[dict[str, str]], bool]) -> Rule:
-    return TableRule(description, (), lambda frame, _: int(not holds(dict(frame.dtypes))))
+    return ReferenceRule(f"{column} is found in {parent}", (column,), parent, key or column)

@@ -1,23 +1,31 @@
 """Running checks and summing up their report.
 
-All row rules of a table share one scan without a shuffle. Rules on keys shuffle only counts per
-key. These measurements run side by side, and each sends back just one number per check.
+A table's row rules and row count share one scan without a shuffle, and all its references share
+another. Rules on keys shuffle only counts per key. These measurements run side by side, and each
+sends back just one number per check.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import distinct_list
-from tillhouse.functions.columns import nan_as_null
-from tillhouse.quality.rules import Reader, RowRule, Rule
+from tillhouse.functions.columns import nan_as_null, quoted
+from tillhouse.operators.joins import orphan_totals
+from tillhouse.operators.profiling import duplicate_count
+from tillhouse.quality.rules import KeyRule, ReferenceRule, RowCountRule, RowRule, Rule, SchemaRule
 from tillhouse.runtime.literals import literal_frame
 from tillhouse.runtime.session import run_concurrently
 
+Reader = Callable[[str], DataFrame]
+
+# Rules by the numbers of their checks.
+Rules = dict[int, Rule]
+
 _REPORT = "check_no int, table_name string, description string, violations bigint"
 
 
@@ -36,13 +44,15 @@ def run_checks(spark: SparkSession, read: Reader, checks: Sequence[Check]) -> Da
     ``read`` gives a table by name. A failed check is a result, and never stops the others.
     """
     table = cache(lambda name: nan_as_null(read(name)))
-    measurements, row_checks = [], defaultdict(list)
+    groups = defaultdict(dict)
     for check in checks:
-        if isinstance(check.rule, RowRule):
-            row_checks[check.table].append(check)
-        else:
-            measurements.append(partial(_measure_table, table, check))
-    measurements += [partial(_measure_rows, table, *group) for group in row_checks.items()]
+        groups[check.table, _MEASURES[type(check.rule)]][check.number] = check.rule
+
+    def measure_group(name: str, measure: Callable, rules: Rules) -> dict[int, int]:
+        fitting = {number: rule for number, rule in rules.items() if rule.fits(table(name))}
+        return measure(table(name), fitting, table) if fitting else {}
+
+    measurements = [partial(measure_group, *group, rules) for group, rules in groups.items()]
 
     # A check whose columns are absent cannot be measured, and keeps this one violation.
     violations = {check.number: 1 for check in checks}
@@ -72,12 +82,38 @@ def failed_checks(report: DataFrame) -> list[int]:
     return sorted(row.check_no for row in report.where("violations > 0").collect())
 
 
-def _measure_rows(table: Reader, name: str, checks: Sequence[Check]) -> dict[int, int]:
-    frame = table(name)
-    counts = {c.number: F.count_if(c.rule.offends(frame)) for c in checks if c.rule.fits(frame)}
-    return dict(zip(counts, frame.agg(*counts.values()).first(), strict=True)) if counts else {}
+def _measure_schema(frame: DataFrame, rules: Rules, _: Reader) -> dict[int, int]:
+    return {number: int(not rule.holds(dict(frame.dtypes))) for number, rule in rules.items()}
+
+
+def _measure_rows(frame: DataFrame, rules: Rules, table: Reader) -> dict[int, int]:
+    def violations(rule: Rule) -> Column:
+        if isinstance(rule, RowCountRule):
+            return F.abs(F.count("*") - table(rule.other).count())
+        return F.count_if(rule.offends(frame))
+
+    return dict(zip(rules, frame.agg(*map(violations, rules.values())).first(), strict=True))
+
+
+def _measure_keys(frame: DataFrame, rules: Rules, _: Reader) -> dict[int, int]:
+    """Narrow keys go first. Where one is unique, so is every wider one, without a shuffle."""
+    keys = {number: set(rule.columns or frame.columns) for number, rule in rules.items()}
+    surplus = {}
+    for number, key in sorted(keys.items(), key=lambda item: len(item[1])):
+        is_implied = any(keys[done] <= key and not found for done, found in surplus.items())
+        surplus[number] = 0 if is_implied else duplicate_count(frame, sorted(key)).first()[0]
+    return surplus
+
+
+def _measure_references(frame: DataFrame, rules: Rules, table: Reader) -> dict[int, int]:
+    references = [(*r.columns, table(r.parent).select(quoted(r.key))) for r in rules.values()]
+    return dict(zip(rules, orphan_totals(frame, references).first(), strict=True))
 
 
-def _measure_table(table: Reader, check: Check) -> dict[int, int]:
-    frame = table(check.table)
-    return {check.number: check.rule.violations(frame, table)} if check.rule.fits(frame) else {}
+_MEASURES = {
+    SchemaRule: _measure_schema,
+    RowRule: _measure_rows,
+    RowCountRule: _measure_rows,
+    KeyRule: _measure_keys,
+    ReferenceRule: _measure_references,
+}
