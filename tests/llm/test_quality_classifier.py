@@ -33,8 +33,8 @@ def test_held_out_documents_are_graded_in_order(spark, large_dir):
     held_out = grade_documents(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model, CLEAN)
     figures = held_out.groupBy("grade").agg(F.expr("avg(int(kept))"), F.avg("expected_grade"))
     kept, expected = zip(*(row[1:] for row in sorted(figures.collect())), strict=True)
-    assert kept[JUNK] < 0.02 and kept[TOXIC] < 0.15 and kept[CLEAN] > 0.98
-    assert expected == pytest.approx([JUNK, TOXIC, CLEAN], abs=0.2)
+    assert kept[JUNK] < 0.02 and kept[TOXIC] < 0.03 and kept[CLEAN] > 0.98
+    assert expected == pytest.approx([TOXIC, JUNK, CLEAN], abs=0.2)
 
 
 def test_odd_texts_and_ratings(spark):
@@ -60,8 +60,8 @@ def test_one_grade_or_none_rejects_only_texts_without_words(spark):
 
 
 def test_labels_become_grades_and_the_sample_is_bounded(spark):
-    flags = [(0, 0), (0, None), (1, 1), (1, 0), (1, None), (None, 0)]
+    flags = [(0, 0), (0, None), (1, 1), (1, 0), (1, None), (None, 0), (0, 1), (None, 1)]
     rows = [(n, *pair) for n, pair in enumerate(flags)]
     ratings = as_ratings(literal_frame(spark, rows, "doc_id long, quality int, toxic int"))
-    assert in_id_order(ratings, "grade") == [JUNK, JUNK, TOXIC, CLEAN, None, None]
+    assert in_id_order(ratings, "grade") == [JUNK, JUNK, TOXIC, CLEAN, None, None, TOXIC, TOXIC]
     assert rated_sample(documents(spark, ["a", "b", "c"]), ratings, size=2).count() == 2

@@ -1,7 +1,8 @@
 """Ordinal regression with a cumulative logit link (McCullagh, 1980) on sparse features.
 
 All grades share one score ``s``, and ``P(grade > k) = sigmoid(s - thresholds[k])``. The weights are
-learned by FTRL-Proximal (McMahan et al., 2013), whose L1 penalty leaves most of them at zero.
+learned by FTRL-Proximal (McMahan et al., 2013), whose L1 penalty leaves most of them at zero. The
+others are then fitted again with the thresholds, on all rows at once.
 """
 
 from dataclasses import dataclass
@@ -18,6 +19,10 @@ THRESHOLD_RATE = 0.3
 # What a feature must explain in each pass over the rows before it gets a weight.
 L1_PENALTY = 0.6
 
+REFIT_STEPS = 300
+L2_PENALTY = 0.03
+
+_MOMENTUM = 0.9
 _MIN_THRESHOLD_GAP = 1e-3
 
 
@@ -43,6 +48,12 @@ class SparseRows(NamedTuple):
         entries = slice(bounds[0], bounds[-1])
         return SparseRows(bounds - bounds[0], self.features[entries], self.values[entries])
 
+    def only(self, features: np.ndarray) -> "SparseRows":
+        """The entries of some sorted features, which are numbered by their places among those."""
+        places = np.searchsorted(features, self.features)
+        kept = np.flatnonzero(np.append(features, -1)[places] == self.features)
+        return SparseRows(np.searchsorted(kept, self.bounds), places[kept], self.values[kept])
+
     def dot(self, entry_weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row's values."""
         return np.bincount(self.owners(), entry_weights * self.values, self.size)
@@ -59,10 +70,8 @@ class OrdinalModel:
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """For each row, the probability of each grade."""
-        slots = np.searchsorted(self.features, rows.features)
-        is_known = np.append(self.features, -1)[slots] == rows.features
-        scores = rows.dot(np.append(self.weights, 0.0)[slots] * is_known)
-        return -np.diff(_tails(scores, self.thresholds))
+        known = rows.only(self.features)
+        return -np.diff(_tails(known.dot(self.weights[known.features]), self.thresholds))
 
 
 def fit_ordinal(rows: SparseRows, row_grades: np.ndarray) -> OrdinalModel:
@@ -92,7 +101,24 @@ def fit_ordinal(rows: SparseRows, row_grades: np.ndarray) -> OrdinalModel:
         threshold_squares += by_threshold**2
         thresholds = _ordered(thresholds - THRESHOLD_RATE * by_threshold / threshold_squares**0.5)
     weights = learner.weights(slice(None), penalty)
-    return OrdinalModel(grades, thresholds, features[weights != 0], weights[weights != 0])
+    rough = OrdinalModel(grades, thresholds, features[weights != 0], weights[weights != 0])
+    return _refitted(rough, rows.only(rough.features), levels)
+
+
+def _refitted(model: OrdinalModel, rows: SparseRows, levels: np.ndarray) -> OrdinalModel:
+    """Remove the noise of the last batches and the L1 shrinkage, by AdaGrad with momentum."""
+    owners, parameters = rows.owners(), np.append(model.weights, model.thresholds)
+    weights, thresholds = np.split(parameters, [len(model.weights)])
+    squares, velocity = np.ones_like(parameters), np.zeros_like(parameters)
+    for _ in range(REFIT_STEPS):
+        by_score, by_threshold = _slopes(rows.dot(weights[rows.features]), thresholds, levels)
+        by_weight = np.bincount(rows.features, by_score[owners] * rows.values, len(weights))
+        slopes = np.append(by_weight + L2_PENALTY * weights, by_threshold)
+        squares += slopes**2
+        velocity = _MOMENTUM * velocity + (1 - _MOMENTUM) * slopes
+        parameters -= velocity / squares**0.5
+        thresholds[:] = _ordered(thresholds)
+    return OrdinalModel(model.grades, thresholds, model.features, weights)
 
 
 class _Ftrl:

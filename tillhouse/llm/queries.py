@@ -69,7 +69,7 @@ def with_rule_verdicts(
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its expected grade (0 junk, 1 toxic, 2 clean), and how likely it is clean."""
+    """Per document: its expected grade (0 toxic, 1 junk, 2 clean), and how likely it is clean."""
     graded = with_grades(read_texts(spark, data_dir), data_dir)
     return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
 

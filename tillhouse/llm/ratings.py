@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-JUNK, TOXIC, CLEAN = 0, 1, 2
+# Toxic is the lowest grade, so that no amount of abuse can carry a text beyond its grade.
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 
 def as_ratings(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``grade`` from ``quality`` and ``toxic`` flags; null if they leave it open."""
     well_written, toxic = F.col("quality") == 1, F.col("toxic") == 1
-    grade = F.when(~well_written, JUNK).when(well_written & toxic, TOXIC)
+    grade = F.when(toxic, TOXIC).when(~well_written, JUNK)
     return labels.select("doc_id", grade.when(well_written & ~toxic, CLEAN).alias("grade"))
 
 
