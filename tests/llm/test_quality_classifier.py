@@ -65,3 +65,15 @@ def test_labels_become_grades_and_the_sample_is_bounded(spark):
     ratings = as_ratings(literal_frame(spark, rows, "doc_id long, quality int, toxic int"))
     assert in_id_order(ratings, "grade") == [JUNK, JUNK, TOXIC, CLEAN, None, None, TOXIC, TOXIC]
     assert rated_sample(documents(spark, ["a", "b", "c"]), ratings, size=2).count() == 2
+
+
+def test_every_rating_is_learned_from_however_many_there_are(spark):
+    # Made-up texts whose word gives their grade away. One document alone has the top grade.
+    ids = spark.range(8_500).toDF("doc_id")
+    docs = ids.selectExpr("doc_id", "if(doc_id % 2 = 0, 'dreadful', 'splendid') AS text")
+    rarity = ids.orderBy(F.xxhash64("doc_id").desc()).first().doc_id
+    ratings = ids.selectExpr("doc_id", f"if(doc_id = {rarity}, 9, 1 + doc_id % 2 * 4) AS grade")
+    model = fit_classifier(docs, ratings)
+    assert model.grades.tolist() == [1, 5, 9]
+    graded = grade_documents(documents(spark, ["dreadful", "splendid"]), model, min_grade=5)
+    assert in_id_order(graded, "expected_grade") == pytest.approx([1, 5], abs=0.1)

@@ -15,6 +15,7 @@ from tillhouse.llm.quality_rules import (
     apply_rules,
     fit_log_ratios,
 )
+from tillhouse.llm.queries import rule_verdicts
 from tillhouse.llm.ratings import CLEAN, JUNK
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -73,3 +74,12 @@ def test_held_out_junk_goes_and_clean_text_stays(spark, sample_dir):
     held_out = apply_rules(rated.where("doc_id % 2 = 1"), ratios).where("NOT base_failed")
     kept = dict(held_out.groupBy("grade").agg(F.expr("avg(int(kept))")).collect())
     assert kept[CLEAN] > 0.98 and kept[JUNK] < 0.05
+
+
+def test_every_clean_document_is_trusted_however_many_there_are(spark, tmp_path):
+    ids = spark.range(250_000).toDF("doc_id")
+    docs = ids.selectExpr("doc_id", "'w' || doc_id % 1000 AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    ids.selectExpr("*", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = rule_verdicts(spark, str(tmp_path)).where("doc_id < 100")
+    assert in_id_order(verdicts, "log_ratio") == [0.0] * 100

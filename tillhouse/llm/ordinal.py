@@ -74,9 +74,15 @@ class OrdinalModel:
         return -np.diff(_tails(known.dot(self.weights[known.features]), self.thresholds))
 
 
-def fit_ordinal(rows: SparseRows, row_grades: np.ndarray) -> OrdinalModel:
-    """Fit by penalised maximum likelihood. There must be a row, and rows should be shuffled."""
-    grades, levels = np.unique(row_grades, return_inverse=True)
+def fit_ordinal(
+    rows: SparseRows, row_grades: np.ndarray, grades: np.ndarray | None = None
+) -> OrdinalModel:
+    """Fit by penalised maximum likelihood. There must be a row, and rows should be shuffled.
+
+    :param grades: the whole scale in ascending order, if the rows may lack some of its grades.
+    """
+    grades = np.unique(row_grades) if grades is None else grades
+    levels = np.searchsorted(grades, row_grades)
     features = np.unique(rows.features)
     batches = []
     for first in range(0, rows.size, BATCH_ROWS):
@@ -85,7 +91,8 @@ def fit_ordinal(rows: SparseRows, row_grades: np.ndarray) -> OrdinalModel:
         batch = batch._replace(features=local.astype(np.int32))
         batches.append((batch, np.searchsorted(features, used), levels[first : first + BATCH_ROWS]))
 
-    share_below = np.cumsum(np.bincount(levels))[:-1] / rows.size
+    per_grade = np.maximum(np.bincount(levels, minlength=len(grades)), 1)
+    share_below = np.cumsum(per_grade)[:-1] / per_grade.sum()
     thresholds = np.log(share_below / (1 - share_below))
     threshold_squares = np.ones_like(thresholds)
     learner = _Ftrl(len(features))

@@ -12,16 +12,13 @@ from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.near_duplicates import similarity_groups
 from tillhouse.llm.quality_classifier import fit_classifier, grade_documents
 from tillhouse.llm.quality_rules import apply_rules, fit_log_ratios
-from tillhouse.llm.ratings import CLEAN, rated_sample
+from tillhouse.llm.ratings import CLEAN, rated_texts
 from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.runtime.workspace import scratch_folder
 
 # The three licence names whose mentions are counted and located on their own.
 BASE_LICENSE_NAMES = ("MIT License", "Apache License", "General Public License")
 
-# At most this many of the documents that are labelled clean make up the trusted target.
-MAX_TRUSTED_DOCUMENTS = 200_000
-
 INSTRUCTION_LIMITS = packing.Limits(tokens=2048, segments=16, loss_tokens=1536)
 
 
@@ -58,13 +55,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_rule_verdicts(
-    docs: DataFrame, data_dir: str, max_trusted: int = MAX_TRUSTED_DOCUMENTS
-) -> DataFrame:
-    """Apply the quality rules to ``docs``, trusting the folder's documents labelled clean."""
+def with_rule_verdicts(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Apply the quality rules to ``docs``, trusting all the folder's documents labelled clean."""
     spark = docs.sparkSession
     clean = read_ratings(spark, data_dir).where(F.col("grade") == CLEAN)
-    trusted = rated_sample(read_texts(spark, data_dir), clean, max_trusted)
+    trusted = rated_texts(read_texts(spark, data_dir), clean)
     return apply_rules(docs, fit_log_ratios(docs, trusted))
 
 

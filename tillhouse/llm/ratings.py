@@ -1,4 +1,4 @@
-"""Turning hand labels into grades, and drawing a bounded sample of the rated documents."""
+"""Turning hand labels into grades, and finding the texts of the rated documents."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Toxic is the lowest grade, so that no amount of abuse can carry a text beyond its grade.
 TOXIC, JUNK, CLEAN = 0, 1, 2
 
+# Up to this many ratings are sent to the texts, so that no text is shuffled.
+MAX_BROADCAST_RATINGS = 1_000_000
+
 
 def as_ratings(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``grade`` from ``quality`` and ``toxic`` flags; null if they leave it open."""
@@ -22,3 +25,10 @@ def rated_sample(docs: DataFrame, ratings: DataFrame, size: int) -> DataFrame:
     present = ratings.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(size)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def rated_texts(docs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The ``text`` and rating of every rated document. ``ratings`` has one row per ``doc_id``."""
+    are_few = ratings.count() <= MAX_BROADCAST_RATINGS
+    texts = docs.select("doc_id", "text")
+    return texts.join(F.broadcast(ratings) if are_few else ratings, "doc_id")
