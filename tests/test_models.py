@@ -204,6 +204,17 @@ def test_offers_are_the_best_of_all_products(spark):
     assert_rows(offers.best_offers(frame), expected)
 
 
+def test_more_candidates_get_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    purchases = spark.range(30 * cores).selectExpr("id", "id % 30", "'c'")
+    expected = offers.best_offers(purchases).collect()
+    monkeypatch.setattr(offers, "CANDIDATES_PER_TASK", 480, raising=False)
+    best = offers.best_offers(purchases)
+    assert_rows(best, expected)
+    assert best.selectExpr("input_file_name()").distinct().count() > cores
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
 def test_offers_hit_more_future_purchases_than_best_sellers(spark, large_dir):
     past, future, offered = defaultdict(set), defaultdict(set), defaultdict(set)
     for person, product, _, time, _ in sales(large_dir):

@@ -8,6 +8,7 @@ person's best offers are certain to be among the first unbought products of the
 their own categories' shelves, so only those are scored, and the result is still exact.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tillhouse.operators.ordering import running_totals, top_per_group
 from tillhouse.operators.skew import balanced_join
 from tillhouse.plans.lake import Catalog
 from tillhouse.plans.views import PURCHASED, with_customer
+from tillhouse.runtime.session import settings
 from tillhouse.runtime.workspace import materialize
 
 # The market's taste weighs as much as this many of a person's own purchases.
@@ -27,6 +29,9 @@ MARKET_WEIGHT = 4
 # Shelves are looked up in pages, so a long history is spread over many tasks.
 _PAGE = 16
 
+# Spark sizes tasks by their input, but a page becomes many candidates, which a task has to hold.
+CANDIDATES_PER_TASK = 250_000
+
 _GENERAL = "''"
 _BOTH_SHELVES = f"explode(array({_GENERAL}, concat('category ', category))) AS shelf"
 
@@ -45,21 +50,17 @@ def best_offers(purchases: DataFrame, offers: int = 10) -> DataFrame:
     )
     last_page = pages.selectExpr("max(page)").scalar()
     shelves = materialize(_shelves(purchases).where(F.col("page") <= last_page))
-    own_taste = f"if(shelf = {_GENERAL}, 0, owned) * category_share"
-    candidates = (
-        balanced_join(pages, shelves, ["shelf", "page"])
-        .where(f"place <= owned + {offers}")
-        .selectExpr("person", "product", f"{own_taste} + {MARKET_WEIGHT} * market_share AS score")
-    )
-    # One shuffle both merges a product's two shelves and strikes out what the person has.
-    unbought = (
-        candidates.unionByName(purchases.drop("category"), allowMissingColumns=True)
-        .groupBy("person", "product")
-        .agg(F.expr("max(score) AS score"), F.expr("any(score IS NULL) AS bought"))
-        .where("NOT bought")
-    )
-    best = top_per_group(unbought, ["person"], [F.desc("score"), "product"], offers, "offer_rank")
-    return best.select("person", "offer_rank", "product")
+    spark = purchases.sparkSession
+    needed = math.ceil(pages.count() * _PAGE / CANDIDATES_PER_TASK)
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    fixed_tasks = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, fixed_tasks):
+        dealt = pages.repartition(tasks, "person", "shelf", "page")
+        opened = balanced_join(dealt, shelves, ["shelf", "page"], keys_like=pages)
+        return materialize(_best_unbought(opened, purchases, offers))
 
 
 def recommend_products(
@@ -81,6 +82,23 @@ def recommend_products(
     return best_offers(purchases, offers).toDF("customer_unique_id", "offer_rank", "product_id")
 
 
+def _best_unbought(opened: DataFrame, purchases: DataFrame, offers: int) -> DataFrame:
+    """Score and rank the products on the pages that were ``opened`` for each person."""
+    own_taste = f"if(shelf = {_GENERAL}, 0, owned) * category_share"
+    candidates = opened.where(f"place <= owned + {offers}").selectExpr(
+        "person", "product", f"{own_taste} + {MARKET_WEIGHT} * market_share AS score"
+    )
+    # One shuffle both merges a product's two shelves and strikes out what the person has.
+    unbought = (
+        candidates.unionByName(purchases.drop("category"), allowMissingColumns=True)
+        .groupBy("person", "product")
+        .agg(F.expr("max(score) AS score"), F.expr("any(score IS NULL) AS bought"))
+        .where("NOT bought")
+    )
+    best = top_per_group(unbought, ["person"], [F.desc("score"), "product"], offers, "offer_rank")
+    return best.select("person", "offer_rank", "product")
+
+
 def _shelves(purchases: DataFrame) -> DataFrame:
     """Each product's ``place`` and ``page`` on its two shelves, and its shares of buyers."""
     buyers = purchases.groupBy("product", "category").agg(F.expr("count(*) AS buyers"))
