@@ -79,7 +79,7 @@ def store_gold(lake: Lake, names: Collection[str] = GOLD) -> None:
     inputs = {name: lake.read(name) for name in silver_inputs(names)}
 
     def audited_draft(name: str) -> Version:
-        draft = lake.draft(name, GOLD[name].derive(inputs.get))
+        draft = lake.draft(name, GOLD[name].build(*map(inputs.get, GOLD[name].inputs)))
         figures = _audit(name, lake.table(name).read(draft), inputs)
         lake.record_figures(name, figures)
         before, after = figures["rows_before"], figures["rows_after"]

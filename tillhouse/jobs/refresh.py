@@ -91,7 +91,7 @@ def build_layers(
 
     :param resume: carry on with the lake's last refresh, leaving its finished tables alone.
     :param profile: add the exports' profiles and the join audits to the lake's audit trail. A
-        profile costs a shuffle of all the export's rows.
+        profile costs a shuffle of all the export's rows, or of a hash of each.
     """
     progress = Progress(lake, resume, profile)
 

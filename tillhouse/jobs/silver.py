@@ -7,38 +7,45 @@ refused go to the table NAME_quarantine instead.
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.ids import pack_ids
 from tillhouse.operators.profiling import cardinality, duplicate_count, overview
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.layers import SILVER
 from tillhouse.quality.anomalies import line_anomalies, order_anomalies, payment_anomalies
 from tillhouse.runtime.session import map_concurrently, run_concurrently
 from tillhouse.runtime.workspace import staged
-from tillhouse.schemas import BUSINESS_KEYS, LINE_NO
+from tillhouse.schemas import BUSINESS_KEYS, CUSTOMER_IDS, LINE_NO
 from tillhouse.sources.csv import REFUSAL
 from tillhouse.sources.raw import RawSource
 
 # One-row measurements by heading: of the export, and of the stored silver table.
 Measurements = dict[str, Callable[[DataFrame], DataFrame]]
 
+# Many pings repeat another, so looking for the few rows that might would only add a pass.
+_OFTEN_REPEATED = ("clean_geolocation",)
+
+_repeated_keys = partial(duplicate_count, rare_repeats=True)
+
 _MEASURED_BEFORE: dict[str, Measurements] = {
     "clean_customers": {
-        "distinct": lambda raw: cardinality(raw, ["customer_id", "customer_unique_id"]),
+        "distinct": lambda raw: cardinality(pack_ids(raw, CUSTOMER_IDS), CUSTOMER_IDS),
     },
     "clean_category_translation": {"distinct": cardinality},
     "clean_order_items": {"anomalies": line_anomalies},
     "clean_payments": {
         "anomalies": payment_anomalies,
-        "repeated_keys": lambda raw: duplicate_count(raw, BUSINESS_KEYS["raw_payments"]),
+        "repeated_keys": lambda raw: _repeated_keys(raw, BUSINESS_KEYS["raw_payments"]),
     },
 }
 
 _MEASURED_AFTER: dict[str, Measurements] = {
     "clean_orders": {"anomalies": order_anomalies},
-    "clean_reviews": {"repeated_keys_left": lambda kept: duplicate_count(kept, ["review_id"])},
+    "clean_reviews": {"repeated_keys_left": lambda kept: _repeated_keys(kept, ["review_id"])},
 }
 
 
@@ -47,7 +54,7 @@ def store_silver(source: RawSource, lake: Lake, names: Iterable[str]) -> None:
 
     def store(name: str) -> None:
         with _accepted_records(source, lake, name) as raw:
-            lake.table(name).replace(SILVER[name].function(raw))
+            lake.table(name).replace(SILVER[name].build(raw))
 
     map_concurrently(lake.spark, store, names)
 
@@ -58,14 +65,14 @@ def run_cleaning(source: RawSource, lake: Lake, name: str) -> DataFrame:
         content = raw.drop(LINE_NO)
 
         def clean_and_measure() -> dict:
-            stored = lake.store(name, SILVER[name].function(raw))
+            stored = lake.store(name, SILVER[name].build(raw))
             measured = _measure(stored, _MEASURED_AFTER.get(name, {}))
             return {"rows_written": stored.count(), **measured}
 
         after, general, before = run_concurrently(
             lake.spark,
             clean_and_measure,
-            lambda: overview(content).first().asDict(recursive=True),
+            lambda: overview(content, name not in _OFTEN_REPEATED).first().asDict(recursive=True),
             lambda: _measure(content, _MEASURED_BEFORE.get(name, {})),
         )
     lake.record_figures(name, general | before | after)

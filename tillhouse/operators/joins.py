@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import total
 from tillhouse.functions.columns import quoted
+from tillhouse.functions.ids import pack_ids
 from tillhouse.functions.predicates import all_of
 from tillhouse.operators.skew import PARQUET_COMPRESSION, KeySample, balanced_join, find_hot_keys
 from tillhouse.runtime.sizes import is_small
@@ -99,6 +100,7 @@ def orphan_totals(child: DataFrame, references: Sequence[tuple[str, DataFrame]])
     used = (
         child.select(*map(quoted, columns))
         .toDF(*keys)
+        .transform(pack_ids, keys)
         .groupingSets([[key] for key in keys], *keys)
         .agg(*(F.expr(f"if(grouping({key}) = 0, count(*), 0) AS rows_of_{key}") for key in keys))
     )
@@ -107,6 +109,7 @@ def orphan_totals(child: DataFrame, references: Sequence[tuple[str, DataFrame]])
         partial(DataFrame.unionByName, allowMissingColumns=True),
         (parent.toDF(f"known_{key}").dropna() for key, parent in zip(keys, parents, strict=True)),
     )
+    known = pack_ids(known, known.columns)
     is_known = all_of(F.expr(f"{key} <=> known_{key}") for key in keys)
     return used.join(known, is_known, "left_anti").agg(*(total(f"rows_of_{key}") for key in keys))
 

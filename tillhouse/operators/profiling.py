@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, as_column, nan_as_null, quoted
 from tillhouse.operators.stacking import union_all
 from tillhouse.runtime.literals import literal_frame
+from tillhouse.runtime.sizes import is_small
+from tillhouse.runtime.workspace import materialize
 
 
 def row_counts(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -39,9 +41,16 @@ def profile(frame: DataFrame) -> DataFrame:
     )
 
 
-def overview(frame: DataFrame) -> DataFrame:
-    """One row, from one scan: ``rows``, a struct of ``nulls`` per column, and ``repeated_rows``."""
+def overview(frame: DataFrame, rare_repeats: bool = False) -> DataFrame:
+    """One row: ``rows``, a struct of ``nulls`` per column, and ``repeated_rows``.
+
+    It takes one scan and a shuffle of all rows. For ``rare_repeats``, see :func:`duplicate_count`.
+    """
     names = map(quoted, frame.columns)
+    if rare_repeats and not is_small(frame):
+        nulls = ", ".join(f"count_if({name} IS NULL) AS {name}" for name in names)
+        counts = nan_as_null(frame).selectExpr("count(*) AS rows", f"struct({nulls}) AS nulls")
+        return counts.crossJoin(duplicate_count(frame, rare_repeats=True).toDF("repeated_rows"))
     nulls = ", ".join(f"coalesce(sum(nvl2({name}, 0, _copies)), 0) AS {name}" for name in names)
     return _copies(frame, frame.columns).selectExpr(
         "coalesce(sum(_copies), 0) AS rows",
@@ -50,12 +59,20 @@ def overview(frame: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_count(frame: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def duplicate_count(
+    frame: DataFrame, keys: Sequence[str] | None = None, rare_repeats: bool = False
+) -> DataFrame:
     """One row with ``surplus_rows``: rows minus distinct rows, or minus distinct ``keys``.
 
     Missing values are equal to each other.
+
+    :param rare_repeats: shuffle a hash of each row first, and then only the rows that share theirs
+        with another. That takes a second scan but far less disk. The count is exact either way.
     """
-    copies = _copies(frame, keys or frame.columns)
+    compared = nan_as_null(frame.select(*map(quoted, dict.fromkeys(keys or frame.columns))))
+    if rare_repeats and not is_small(frame):
+        compared = _possible_repeats(compared)
+    copies = _copies(compared, compared.columns)
     return copies.selectExpr("coalesce(sum(_copies - 1), 0) AS surplus_rows")
 
 
@@ -104,5 +121,15 @@ def count_where(frame: DataFrame, conditions: Mapping[str, Column]) -> DataFrame
     return frame.agg(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
 
 
+def _possible_repeats(frame: DataFrame) -> DataFrame:
+    """The rows whose hash is not unique, or all rows if such hashes are too many to broadcast."""
+    row_hash = F.xxhash64(*map(quoted, frame.columns))
+    tallies = frame.groupBy(row_hash.alias("_shared_hash")).count()
+    shared = materialize(tallies.where("count > 1").drop("count"))
+    if not is_small(shared):
+        return frame
+    return frame.join(F.broadcast(shared), row_hash == F.col("_shared_hash"), "left_semi")
+
+
 def _copies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return nan_as_null(frame).groupBy(*map(quoted, columns)).agg(F.expr("count(*) AS _copies"))

@@ -5,23 +5,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.ids import with_packed_ids
 from tillhouse.plans import gold, silver
+from tillhouse.schemas import CUSTOMER_IDS, SALE_IDS
 
 
 @dataclass(frozen=True)
 class Definition:
-    """A table as a function of other tables."""
+    """A table as a function of other tables.
+
+    :param ids: text columns that the function shuffles, but neither sorts by nor looks into.
+    """
 
     function: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    ids: tuple[str, ...] = ()
 
     def derive(self, read: Callable[[str], DataFrame]) -> DataFrame:
         """The table's rows, given a way to read its inputs by name."""
         return self.function(*map(read, self.inputs))
 
+    def build(self, *inputs: DataFrame) -> DataFrame:
+        """The same rows for storing whole: less is shuffled, but filters on ids reach no scan."""
+        return with_packed_ids(self.function, self.ids, *inputs)
+
 
 SILVER = {
-    "clean_customers": Definition(silver.clean_customers, ("raw_customers",)),
+    "clean_customers": Definition(silver.clean_customers, ("raw_customers",), CUSTOMER_IDS),
     "clean_geolocation": Definition(silver.clean_geolocation, ("raw_geolocation",)),
     "clean_sellers": Definition(silver.clean_sellers, ("raw_sellers",)),
     "clean_category_translation": Definition(
@@ -31,7 +41,7 @@ SILVER = {
     "clean_orders": Definition(silver.clean_orders, ("raw_orders",)),
     "clean_order_items": Definition(silver.clean_order_items, ("raw_order_items",)),
     "clean_payments": Definition(silver.clean_payments, ("raw_payments",)),
-    "clean_reviews": Definition(silver.clean_reviews, ("raw_reviews",)),
+    "clean_reviews": Definition(silver.clean_reviews, ("raw_reviews",), ("review_id",)),
 }
 
 GOLD = {
@@ -39,11 +49,14 @@ GOLD = {
     "dim_products": Definition(gold.dim_products, ("clean_products", "clean_category_translation")),
     "dim_sellers": Definition(gold.dim_sellers, ("clean_sellers",)),
     "fact_orders": Definition(
-        gold.fact_orders, ("clean_orders", "clean_order_items", "clean_payments", "clean_reviews")
+        gold.fact_orders,
+        ("clean_orders", "clean_order_items", "clean_payments", "clean_reviews"),
+        SALE_IDS,
     ),
     "fact_order_items": Definition(
         gold.fact_order_items,
         ("clean_order_items", "clean_orders", "clean_products", "clean_sellers"),
+        SALE_IDS,
     ),
 }
 

@@ -101,7 +101,10 @@ def _measure_keys(frame: DataFrame, rules: Rules, _: Reader) -> dict[int, int]:
     surplus = {}
     for number, key in sorted(keys.items(), key=lambda item: len(item[1])):
         is_implied = any(keys[done] <= key and not found for done, found in surplus.items())
-        surplus[number] = 0 if is_implied else duplicate_count(frame, sorted(key)).first()[0]
+        if is_implied:
+            surplus[number] = 0
+        else:
+            surplus[number] = duplicate_count(frame, sorted(key), rare_repeats=True).first()[0]
     return surplus
 
 

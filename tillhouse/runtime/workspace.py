@@ -40,6 +40,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, f"{shared_folder(spark)}/tillhouse")
 
 
+def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a frame to a new folder. Zstandard shrinks random ids, which Spark's default cannot."""
+    frame.write.parquet(path, partitionBy=partition_by, compression="zstd")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage by writing it to the shared folder.
 
@@ -54,7 +59,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 def staged(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for one block only, so that an endless stream leaves nothing behind."""
     with files.temporary_path(spark, f"{shared_folder(spark)}/tillhouse") as path:
-        yield _written(spark, frame, path)
+        write_parquet(frame, path)
+        yield spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

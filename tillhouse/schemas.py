@@ -13,6 +13,10 @@ TIME = "timestamp_ntz"
 # The position of a ping in its source file. It orders rows but is no part of their content.
 LINE_NO = "line_no"
 
+# The ids that link the tables of a sale.
+SALE_IDS = ("order_id", "customer_id", "product_id", "seller_id")
+CUSTOMER_IDS = ("customer_id", "customer_unique_id")
+
 ORDER_TIMES = (
     "order_purchase_timestamp",
     "order_approved_at",

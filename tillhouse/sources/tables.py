@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import quoted
+from tillhouse.functions.ids import pack_ids, unpack_ids
 from tillhouse.runtime import files
 from tillhouse.runtime.journal import Journal
+from tillhouse.runtime.workspace import write_parquet
+from tillhouse.schemas import SALE_IDS
 
 # Columns with this prefix serve the jobs that maintain a table, and are not shown to its readers.
 BOOKKEEPING = "lake__"
@@ -170,10 +173,11 @@ class StoredTable:
         folder = f"{_DATA}/write={uuid.uuid4()}"
         path = f"{self.path}/{folder}"
         if partition_by is None:
-            frame.write.parquet(path)
+            write_parquet(frame, path)
             return [folder]
         # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        frame.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        rebalanced = pack_ids(frame, SALE_IDS).hint("rebalance", partition_by)
+        write_parquet(unpack_ids(rebalanced, SALE_IDS), path, partition_by)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
 
