@@ -1,6 +1,7 @@
 """Stored tables are compact, and counting repeats shuffles only the rows that may be repeats."""
 
 import math
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from tillhouse.operators import profiling
 from tillhouse.runtime.literals import literal_frame
 from tillhouse.runtime.session import settings
 from tillhouse.runtime.workspace import materialize
+from tillhouse.sources.csv import read_csv, write_csv
 from tillhouse.sources.tables import StoredTable
 
 ROWS = 20_000
@@ -19,6 +21,13 @@ def test_random_ids_are_stored_in_far_less_than_their_length(spark, tmp_path):
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 22 * ROWS
 
 
+def test_compressed_csv_is_read_back_without_loss(spark, tmp_path):
+    rows, path = [(1, 'two\n"lines"'), (2, ""), (3, None)], f"{tmp_path}/texts.csv"
+    write_csv(literal_frame(spark, rows, "id int, text string"), path, "gzip")
+    assert all(file.suffix == ".gz" for file in Path(path).glob("part-*"))
+    assert_rows(read_csv(spark, path, {"id": "int", "text": "string"}, keep_empty=True), rows)
+
+
 @pytest.mark.parametrize(("broadcast_limit", "compared"), [("100k", 6), ("-1", ROWS + 6)])
 def test_rare_repeats_are_counted_exactly(spark, monkeypatch, broadcast_limit, compared):
     # The first two rows differ, but have the same hash.

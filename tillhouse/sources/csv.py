@@ -137,18 +137,18 @@ def scan_csv(
     return text.select(*(value.alias(name) for name, value in typed.items()), REFUSAL)
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, compression: str | None = None) -> None:
     """Export a frame to the folder ``path``, in place of an earlier export once it is complete."""
-    publish(frame.sparkSession, {path: partial(write_new_csv, frame)})
+    publish(frame.sparkSession, {path: partial(write_new_csv, frame, compression=compression)})
 
 
-def write_new_csv(frame: DataFrame, path: str) -> None:
+def write_new_csv(frame: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a frame to a new folder without loss: null is an empty field, empty text is ``""``."""
     times = [name for name, data_type in frame.dtypes if data_type == TIME]
     plain = frame.withColumns({name: F.col(quoted(name)).cast("string") for name in times})
     plain.write.options(
         **_DIALECT, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).csv(path)
+    ).csv(path, compression=compression)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
