@@ -150,6 +150,21 @@ def test_outside_readers_find_one_copy_after_reruns_and_failures(spark, tmp_path
         assert_rows(fresh.sql(f"FROM parquet.`{tmp_path}/{name}.parquet`"), [(0,), (1,), (2,)])
 
 
+def test_a_published_table_is_computed_once_for_both_copies(spark, tmp_path):
+    fickle = spark.range(5).selectExpr("reflect('java.util.UUID', 'randomUUID') AS value")
+    publish_tables(spark, {"a": fickle}, str(tmp_path))
+    typed = spark.read.parquet(f"{tmp_path}/a.parquet")
+    assert_rows(spark.read.csv(f"{tmp_path}/a.csv", header=True), typed.collect())
+
+
+def test_no_csv_is_written_for_a_publication_that_has_failed(spark, tmp_path, monkeypatch):
+    begun = []
+    monkeypatch.setattr("tillhouse.jobs.publishing.write_new_csv", lambda *args: begun.append(args))
+    with pytest.raises(Exception, match="planted"):
+        publish_tables(spark, {"a": spark.range(9), "b": failing(spark.range(99))}, str(tmp_path))
+    assert not begun
+
+
 def test_another_session_sees_the_cube_once_after_a_rerun(spark, awkward_lake, tmp_path):
     for _ in range(2):
         cube = revenue_cube(spark, awkward_lake.folder, str(tmp_path))

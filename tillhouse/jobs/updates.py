@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import money_total
+from tillhouse.functions.ids import pack_ids, unpack_ids
 from tillhouse.functions.predicates import is_among
 from tillhouse.functions.times import month_of
 from tillhouse.jobs.gold import store_gold
@@ -19,6 +20,7 @@ from tillhouse.plans.lake import MONTH, Lake
 from tillhouse.plans.layers import GOLD, silver_inputs
 from tillhouse.plans.views import PURCHASED
 from tillhouse.runtime.workspace import staged
+from tillhouse.schemas import SALE_IDS
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import BOOKKEEPING, without_bookkeeping
 
@@ -142,24 +144,25 @@ def _completed(source: RawSource, lake_dir: str | None, names: Collection[str])
 def _rewrite_months(lake: Lake, changed: DataFrame) -> list[date | None]:
     """Rewrite the months of the order fact that a ``changed`` order was in or moves to."""
     table = lake.table("fact_orders")
-    stored, changed_ids = table.read(), changed.select("order_id")
+    stored, changed = pack_ids(table.read(), SALE_IDS), pack_ids(changed, SALE_IDS)
+    changed_ids = changed.select("order_id")
     left_behind = stored.join(changed_ids, "order_id", "left_semi").select(MONTH)
     touched = left_behind.union(changed.select(month_of(PURCHASED))).distinct()
     months = [row[MONTH] for row in touched.collect()]
 
     children = (
-        balanced_join(lake.read(name), changed_ids, ["order_id"], "left_semi")
+        balanced_join(pack_ids(lake.read(name), SALE_IDS), changed_ids, ["order_id"], "left_semi")
         for name in GOLD["fact_orders"].inputs[1:]
     )
     rebuilt = gold.fact_orders(changed, *children).withColumn(MONTH, month_of(PURCHASED))
     staying = stored.where(is_among(MONTH, months)).join(changed_ids, "order_id", "left_anti")
-    table.replace_partitions(staying.unionByName(rebuilt), months)
+    table.replace_partitions(unpack_ids(staying.unionByName(rebuilt), SALE_IDS), months)
     return months
 
 
 def _gives_lines_another_customer(lake: Lake, changed: DataFrame) -> bool:
     """The customer is all that the line fact takes from an order, so most updates leave it be."""
-    lines = lake.read("fact_order_items").select("order_id", "customer_id")
-    orders = changed.selectExpr("order_id", "customer_id AS current_id")
+    lines = pack_ids(lake.read("fact_order_items"), SALE_IDS).select("order_id", "customer_id")
+    orders = pack_ids(changed, SALE_IDS).selectExpr("order_id", "customer_id AS current_id")
     stale = balanced_join(lines, orders, ["order_id"]).where("NOT customer_id <=> current_id")
     return not stale.isEmpty()

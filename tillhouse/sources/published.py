@@ -19,12 +19,13 @@ from tillhouse.runtime.session import map_concurrently
 _MARKER = ".published"
 
 
-def publish(spark: SparkSession, writers: Mapping[str, Callable[[str], object]]) -> None:
+def publish(spark: SparkSession, *steps: Mapping[str, Callable[[str], object]]) -> None:
     """Replace each path by what its writer puts into the new folder that it is given.
 
-    No path changes unless all writers succeed. A path that holds anything but an earlier
-    publication is refused.
+    The writers of a step run side by side, once those of the step before have succeeded. No path
+    changes unless all succeed. A path that holds anything but an earlier publication is refused.
     """
+    writers = {path: writer for step in steps for path, writer in step.items()}
     for path in writers:
         has_content = files.exists(spark, path) and files.size_of(spark, path) > 0
         if has_content and not files.exists(spark, f"{path}/{_MARKER}"):
@@ -32,7 +33,8 @@ def publish(spark: SparkSession, writers: Mapping[str, Callable[[str], object]])
     with ExitStack() as unfinished:
         folders = (files.temporary_path(spark, _shelf(spark, path, "_drafts")) for path in writers)
         drafts = dict(zip(writers, map(unfinished.enter_context, folders), strict=True))
-        map_concurrently(spark, lambda path: writers[path](drafts[path]), writers)
+        for step in steps:
+            map_concurrently(spark, lambda path: writers[path](drafts[path]), step)
         for path, draft in drafts.items():
             files.create_file(spark, f"{draft}/{_MARKER}", b"")
             if files.exists(spark, path):
